@@ -1,0 +1,116 @@
+"""Exact quantiles and fair samples of groups too large to sort in one task.
+
+Both need the members at a few positions of a group's order. Rows are first put into buckets that
+respect that order. The buckets' sizes alone say which of them hold a wanted position, and only
+those are sorted, each on its own. A row stands for ``n`` equal members.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# A bucket of values spans about 4% of their size, which is at most 2**20 different 32-bit floats.
+BUCKETS_PER_DOUBLING = 16
+# Added to a binary logarithm, this makes it positive for the smallest number a double can hold.
+EXPONENT_SHIFT = 1100
+SAMPLE_BUCKET_BITS = 8
+
+
+def rows_at_positions(
+    rows: DataFrame,
+    by: Sequence[str],
+    bucket: Column,
+    order: Sequence[Column | str],
+    is_wanted: Callable[[Column, Column, Column], Column],
+) -> DataFrame:
+    """Keep the rows for which ``is_wanted(start, end, total)`` holds, and add those columns.
+
+    A row's members have the positions from ``start`` up to but excluding ``end`` among the
+    ``total`` members of its group. ``bucket`` must not fall along ``order``, and ``is_wanted``
+    must hold for every range that contains a range for which it holds. It may read the struct
+    ``_group``.
+    """
+
+    def members_before(partition: Sequence[str], ordering: Sequence[Column | str]) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*ordering)
+        return F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+
+    def wanted(ranges: DataFrame) -> DataFrame:
+        ranges = ranges.withColumn("end", F.col("start") + F.col("n"))
+        return ranges.where(is_wanted(F.col("start"), F.col("end"), F.col("total")))
+
+    # Inside a struct null equals null, so a group named by null finds its buckets again.
+    bucketed = rows.withColumns({"_group": F.struct(*by), "_bucket": bucket})
+    sizes = bucketed.groupBy("_group", "_bucket").agg(F.sum("n").alias("n"))
+    buckets = sizes.withColumns(
+        {
+            "start": members_before(["_group"], ["_bucket"]),
+            "total": F.sum("n").over(Window.partitionBy("_group")),
+        }
+    )
+    candidates = bucketed.join(wanted(buckets).drop("n", "end"), ["_group", "_bucket"])
+    start = F.col("start") + members_before(["_group", "_bucket"], order)
+    return wanted(candidates.withColumn("start", start)).drop("_group", "_bucket")
+
+
+def exact_quantiles(
+    counts: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    """Per group, the ``total`` of ``n`` and one interpolated quantile per entry of ``fractions``.
+
+    ``counts`` holds each finite ``value`` of a group once, with its number of occurrences ``n``.
+    """
+    number = F.col(value).cast("double")
+    magnitude = F.floor((F.log2(F.abs(number)) + EXPONENT_SHIFT) * BUCKETS_PER_DOUBLING)
+    bucket = F.when(number > 0, magnitude).when(number < 0, -magnitude).otherwise(0)
+
+    def borders(fraction: float, start: Column, end: Column, total: Column) -> Column:
+        position = (total - 1) * fraction
+        return (start - 1 < position) & (position < end)
+
+    def borders_any(start: Column, end: Column, total: Column) -> Column:
+        return reduce(or_, (borders(q, start, end, total) for q in fractions.values()))
+
+    def quantile(fraction: float) -> Column:
+        total = F.col("total")
+        neighbour = F.when(borders(fraction, F.col("start"), F.col("end"), total), number)
+        lower, upper, position = F.min(neighbour), F.max(neighbour), (total - 1) * fraction
+        return lower + (upper - lower) * (position - F.floor(position))
+
+    neighbours = rows_at_positions(counts, by, bucket, [value], borders_any)
+    return neighbours.groupBy(*by, "total").agg(
+        *(quantile(fraction).alias(name) for name, fraction in fractions.items())
+    )
+
+
+def sample_per_group(counts: DataFrame, by: Sequence[str], size: int, seed: int) -> DataFrame:
+    """Draw ``size`` members of each group, or all if it has fewer, each with its ``weight``.
+
+    ``counts`` holds distinct rows with their number of occurrences ``n``. The rows are shuffled by
+    a seeded hash and drawn at even steps from a random offset (systematic sampling). Every member
+    has exactly the same chance, none is drawn twice, and the input's order plays no part.
+    """
+    columns = [name for name in counts.columns if name != "n"]
+    shuffled = F.xxhash64(F.lit(seed), *columns)
+
+    def draws(start: Column, end: Column, total: Column) -> Column:
+        offset = F.pmod(F.xxhash64(F.lit(seed), "_group"), total)
+
+        def draws_before(position: Column) -> Column:
+            scaled = position.cast("decimal(20,0)") * F.least(total, F.lit(size)) + offset
+            return F.call_function("div", scaled, total)
+
+        return draws_before(end) - draws_before(start)
+
+    bucket = F.shiftright(shuffled, 64 - SAMPLE_BUCKET_BITS)
+    drawn = rows_at_positions(
+        counts, by, bucket, [shuffled, *columns], lambda *span: draws(*span) > 0
+    )
+    total = F.col("total")
+    times = draws(F.col("start"), F.col("end"), total)
+    return drawn.withColumn("_draw", F.explode(F.sequence(F.lit(1), times))).select(
+        *columns, (total / F.least(total, F.lit(size))).alias("weight")
+    )
