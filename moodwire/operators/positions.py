@@ -5,7 +5,7 @@ respect that order. The buckets' sizes alone say which of them hold a wanted pos
 those are sorted, each on its own. A row stands for ``n`` equal members.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 BUCKETS_PER_DOUBLING = 16
 # Added to a binary logarithm, this makes it positive for the smallest number a double can hold.
 EXPONENT_SHIFT = 1100
-SAMPLE_BUCKET_BITS = 8
+SAMPLE_BUCKET_BITS = 10
 
 
 def rows_at_positions(
@@ -24,14 +24,13 @@ def rows_at_positions(
     by: Sequence[str],
     bucket: Column,
     order: Sequence[Column | str],
-    is_wanted: Callable[[Column, Column, Column], Column],
+    is_wanted: Column,
 ) -> DataFrame:
-    """Keep the rows for which ``is_wanted(start, end, total)`` holds, and add those columns.
+    """Add the columns ``group``, ``start``, ``end`` and ``total``, and keep the wanted rows.
 
     A row's members have the positions from ``start`` up to but excluding ``end`` among the
-    ``total`` members of its group. ``bucket`` must not fall along ``order``, and ``is_wanted``
-    must hold for every range that contains a range for which it holds. It may read the struct
-    ``_group``.
+    ``total`` members of its ``group``. ``bucket`` must not fall along ``order``. ``is_wanted``
+    reads only the four new columns, and must hold for every range that contains a wanted one.
     """
 
     def members_before(partition: Sequence[str], ordering: Sequence[Column | str]) -> Column:
@@ -39,21 +38,20 @@ def rows_at_positions(
         return F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
 
     def wanted(ranges: DataFrame) -> DataFrame:
-        ranges = ranges.withColumn("end", F.col("start") + F.col("n"))
-        return ranges.where(is_wanted(F.col("start"), F.col("end"), F.col("total")))
+        return ranges.withColumn("end", F.col("start") + F.col("n")).where(is_wanted)
 
     # Inside a struct null equals null, so a group named by null finds its buckets again.
-    bucketed = rows.withColumns({"_group": F.struct(*by), "_bucket": bucket})
-    sizes = bucketed.groupBy("_group", "_bucket").agg(F.sum("n").alias("n"))
+    bucketed = rows.withColumns({"group": F.struct(*by), "bucket": bucket})
+    sizes = bucketed.groupBy("group", "bucket").agg(F.sum("n").alias("n"))
     buckets = sizes.withColumns(
         {
-            "start": members_before(["_group"], ["_bucket"]),
-            "total": F.sum("n").over(Window.partitionBy("_group")),
+            "start": members_before(["group"], ["bucket"]),
+            "total": F.sum("n").over(Window.partitionBy("group")),
         }
     )
-    candidates = bucketed.join(wanted(buckets).drop("n", "end"), ["_group", "_bucket"])
-    start = F.col("start") + members_before(["_group", "_bucket"], order)
-    return wanted(candidates.withColumn("start", start)).drop("_group", "_bucket")
+    candidates = bucketed.join(wanted(buckets).drop("n", "end"), ["group", "bucket"])
+    start = F.col("start") + members_before(["group", "bucket"], order)
+    return wanted(candidates.withColumn("start", start)).drop("bucket")
 
 
 def exact_quantiles(
@@ -65,24 +63,22 @@ def exact_quantiles(
     """
     number = F.col(value).cast("double")
     magnitude = F.floor((F.log2(F.abs(number)) + EXPONENT_SHIFT) * BUCKETS_PER_DOUBLING)
-    bucket = F.when(number > 0, magnitude).when(number < 0, -magnitude).otherwise(0)
+    bucket = F.coalesce(F.signum(number) * magnitude, F.lit(0)).cast("int")
+    positions = {name: (F.col("total") - 1) * fraction for name, fraction in fractions.items()}
 
-    def borders(fraction: float, start: Column, end: Column, total: Column) -> Column:
-        position = (total - 1) * fraction
-        return (start - 1 < position) & (position < end)
+    def borders(position: Column) -> Column:
+        return (F.col("start") - 1 < position) & (position < F.col("end"))
 
-    def borders_any(start: Column, end: Column, total: Column) -> Column:
-        return reduce(or_, (borders(q, start, end, total) for q in fractions.values()))
-
-    def quantile(fraction: float) -> Column:
-        total = F.col("total")
-        neighbour = F.when(borders(fraction, F.col("start"), F.col("end"), total), number)
-        lower, upper, position = F.min(neighbour), F.max(neighbour), (total - 1) * fraction
+    def quantile(position: Column) -> Column:
+        neighbour = F.when(borders(position), number)
+        lower, upper = F.min(neighbour), F.max(neighbour)
         return lower + (upper - lower) * (position - F.floor(position))
 
-    neighbours = rows_at_positions(counts, by, bucket, [value], borders_any)
-    return neighbours.groupBy(*by, "total").agg(
-        *(quantile(fraction).alias(name) for name, fraction in fractions.items())
+    is_wanted = reduce(or_, map(borders, positions.values()))
+    return (
+        rows_at_positions(counts, by, bucket, [value], is_wanted)
+        .groupBy(*by, "total")
+        .agg(*(quantile(position).alias(name) for name, position in positions.items()))
     )
 
 
@@ -94,23 +90,19 @@ def sample_per_group(counts: DataFrame, by: Sequence[str], size: int, seed: int)
     has exactly the same chance, none is drawn twice, and the input's order plays no part.
     """
     columns = [name for name in counts.columns if name != "n"]
-    shuffled = F.xxhash64(F.lit(seed), *columns)
-
-    def draws(start: Column, end: Column, total: Column) -> Column:
-        offset = F.pmod(F.xxhash64(F.lit(seed), "_group"), total)
-
-        def draws_before(position: Column) -> Column:
-            scaled = position.cast("decimal(20,0)") * F.least(total, F.lit(size)) + offset
-            return F.call_function("div", scaled, total)
+    total = F.col("total")
+    n_drawn = F.least(total, F.lit(size))
+    offset = F.pmod(F.xxhash64(F.lit(seed), "group"), total)
 
-        return draws_before(end) - draws_before(start)
+    def draws_before(position: str) -> Column:
+        scaled = F.col(position).cast("decimal(20,0)") * n_drawn + offset
+        return F.call_function("div", scaled, total)
 
+    draws = draws_before("end") - draws_before("start")
+    shuffled = F.xxhash64(F.lit(seed), *columns)
     bucket = F.shiftright(shuffled, 64 - SAMPLE_BUCKET_BITS)
-    drawn = rows_at_positions(
-        counts, by, bucket, [shuffled, *columns], lambda *span: draws(*span) > 0
-    )
-    total = F.col("total")
-    times = draws(F.col("start"), F.col("end"), total)
-    return drawn.withColumn("_draw", F.explode(F.sequence(F.lit(1), times))).select(
-        *columns, (total / F.least(total, F.lit(size))).alias("weight")
+    return (
+        rows_at_positions(counts, by, bucket, [shuffled, *columns], draws > 0)
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), draws)))
+        .select(*columns, (total / n_drawn).alias("weight"))
     )

@@ -93,12 +93,13 @@ def theme_rows(
     )
 
 
-def theme_sets(gkg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The array of distinct ``themes`` over all crawls of each named article that has any.
+def theme_sets(gkg: DataFrame, by: Sequence[str] = (), keep_unnamed: bool = False) -> DataFrame:
+    """The array of distinct ``themes`` over all crawls of each article that has any.
 
-    Folding comes first, so what is gathered per article does not grow with its crawls.
+    The empty identifier is an article only with ``keep_unnamed``. Folding comes first, so what is
+    gathered per article does not grow with its crawls.
     """
-    lists = theme_lists(gkg.where(F.col("document_identifier") != ""), by)
+    lists = theme_lists(gkg if keep_unnamed else gkg.where(F.col("document_identifier") != ""), by)
     joined = F.array_join(F.collect_list("themes"), SEPARATOR)
     return (
         lists.where(F.btrim("themes", F.lit(f" {SEPARATOR}")) != "")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from moodwire.operators.joins import union_all
 from moodwire.sources.archive import read_archive, restore_files
-from moodwire.sources.feeds import EVENTS, FEEDS, GKG, MENTIONS, Feed
+from moodwire.sources.feeds import EVENTS, FEEDS, GKG, MENTIONS, Feed, feed_named
 from moodwire.sources.files import read_files
+from moodwire.sources.publisher_names import read_with_publisher_names
 from moodwire.sources.tables import read_table, write_year
 from moodwire.workspace import new_folder, side_by_side
 
@@ -45,6 +46,12 @@ def run_ingestion(
     return dates.groupBy("feed", "record_date").agg(F.count("*").alias("n_rows"))
 
 
+def import_table(spark: SparkSession, feed: str, path: str, output_dir: str, year: int) -> None:
+    """Take over a year's Parquet table that an older loader wrote under the publisher's names."""
+    layout = feed_named(feed)
+    write_year(read_with_publisher_names(spark, path, layout), output_dir, layout, year, False)
+
+
 def ingest_feeds(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
@@ -54,12 +61,17 @@ def ingest_feeds(
 
 
 def ingest_archive(
-    spark: SparkSession, data_dir: str, feed: Feed, year: int, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed,
+    year: int,
+    output_dir: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
-    """Append a year of one feed to its table straight from the archive, and return the table."""
+    """Load a year of one feed into its table straight from the archive, and return the table."""
     output_dir = output_dir or new_folder(spark, "tables")
     rows = feed.parse(read_archive(spark, data_dir, feed, year))
-    write_year(rows, output_dir, feed, year, replace=False)
+    write_year(rows, output_dir, feed, year, replace)
     return read_table(spark, output_dir, feed)
 
 
@@ -82,3 +94,10 @@ def ingest_gkg(
 ) -> DataFrame:
     """Load a year's archived article lines into the typed gkg table, with cleaned themes."""
     return ingest_archive(spark, data_dir, GKG, year, output_dir)
+
+
+def reload_mentions(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, output_dir: str | None = None
+) -> DataFrame:
+    """Load a year's archived mention lines in place of any earlier load, leaving other years."""
+    return ingest_archive(spark, data_dir, MENTIONS, year, output_dir, replace=True)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from moodwire.operators.joins import broadcast_if_small
 from moodwire.sources.archive import read_archive
 from moodwire.sources.commits import CommitLog
-from moodwire.sources.feeds import MENTIONS, Feed
+from moodwire.sources.feeds import MENTIONS, Feed, feed_named
+from moodwire.sources.files import read_files
 from moodwire.workspace import checkpoint, new_folder
 
 FILES_PER_DAY = 96
@@ -53,6 +54,16 @@ class IncrementalLoader:
         return self.rows.written_as(self.ledger.labels())
 
 
+def load_new_files(
+    spark: SparkSession, feed: str, input_dir: str, output_dir: str, max_files: int | None = None
+) -> DataFrame:
+    """Load those raw files of a feed that earlier runs have not loaded, and return the table."""
+    layout = feed_named(feed)
+    loader = IncrementalLoader(spark, f"{output_dir}/{layout.table}", layout)
+    loader.load(read_files(spark, input_dir, layout), max_files)
+    return loader.table()
+
+
 def file_summary(mentions: DataFrame) -> DataFrame:
     """Rows, tone and range of dates per loaded mention file."""
     return mentions.groupBy("file_name").agg(

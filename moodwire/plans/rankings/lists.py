@@ -10,16 +10,9 @@ from moodwire.functions.themes import pieces
 from moodwire.operators.joins import broadcast_if_small
 from moodwire.operators.theme_join import explode_themes
 from moodwire.sources.feeds import GKG, MENTIONS, Feed
-from moodwire.sources.tables import read_gkg, read_mentions, write_result
+from moodwire.sources.tables import CSV_OPTIONS, read_gkg, read_mentions, write_result
 from moodwire.workspace import checkpoint, new_folder, side_by_side
 
-# With these options a CSV row gives back exactly what was written: null, '' and ' a' all differ.
-CSV_OPTIONS = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 @dataclass(frozen=True)
 class Ranking:

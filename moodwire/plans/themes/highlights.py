@@ -49,9 +49,8 @@ def theme_extreme_articles(spark: SparkSession, data_dir: str, per_side: int = 3
         .groupBy("mention_identifier", month_start("mention_time_date").alias("month_start"))
         .agg(extremes.alias("extremes"))
     )
-    themed = articles.join(
-        theme_sets(gkg), F.col("mention_identifier") == F.col("document_identifier")
-    ).withColumn("theme", F.explode("themes"))
+    sets = theme_sets(gkg, keep_unnamed=True).toDF("mention_identifier", "themes")
+    themed = articles.join(sets, "mention_identifier").withColumn("theme", F.explode("themes"))
     candidates = only_listed(themed, THEMES.members(gkg)).select(
         "theme", "month_start", "mention_identifier", F.explode("extremes").alias("side", "tone")
     )

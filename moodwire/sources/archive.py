@@ -11,21 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.sources.feeds import FEEDS, LINES_SCHEMA, Feed
+from moodwire.sources.files import read_files
 from moodwire.sources.folders import Folder
 from moodwire.workspace import new_folder, side_by_side
 
 
+def _path(data_dir: str, feed: Feed) -> str:
+    return f"{data_dir}/{feed.archive}.parquet"
+
+
 def read_archive(
     spark: SparkSession, data_dir: str, feed: Feed, year: int | None = None
 ) -> DataFrame:
     """All archived lines of a feed, or those of the files whose name puts them in ``year``."""
-    lines = spark.read.schema(LINES_SCHEMA).parquet(f"{data_dir}/{feed.archive}.parquet")
+    lines = spark.read.schema(LINES_SCHEMA).parquet(_path(data_dir, feed))
     if year is None:
         return lines
     name = F.col("file_name")
     return lines.where(name.startswith(str(year)) & name.endswith(feed.suffix))
 
 
+def archive_files(
+    spark: SparkSession, input_dir: str, data_dir: str, year: int | None = None
+) -> None:
+    """Append the lines of raw feed files to the three archives that reports on raw lines read."""
+
+    def archive(feed: Feed) -> None:
+        read_files(spark, input_dir, feed, year).write.parquet(_path(data_dir, feed), "append")
+
+    side_by_side(spark, archive, FEEDS)
+
+
 def restore_files(spark: SparkSession, data_dir: str) -> str:
     """Write the three archives back out as feed files, in a new folder whose path is returned.
 

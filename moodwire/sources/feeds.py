@@ -196,6 +196,13 @@ GKG = Feed(
 FEEDS = (MENTIONS, EVENTS, GKG)
 
 
+def feed_named(name: str) -> Feed:
+    for feed in FEEDS:
+        if feed.name == name:
+            return feed
+    raise ValueError(f"feed must be one of {', '.join(feed.name for feed in FEEDS)}")
+
+
 def field_count() -> Column:
     """The number of tab-separated fields in ``raw_line``."""
     without_tabs = F.replace("raw_line", F.lit("\t"))

@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 from moodwire.sources.feeds import EVENTS, GKG, MENTIONS, Feed
 from moodwire.workspace import new_folder
 
+# With these options a CSV row gives back exactly what was written: null, '' and ' a' all differ.
+CSV_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def table_path(data_dir: str, feed: Feed) -> str:
     return f"{data_dir}/{feed.table}.parquet"
