@@ -19,10 +19,6 @@ def _if_matches(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text)
 
 
-def read_text(text: Column) -> Column:
-    return text
-
-
 def read_long(text: Column) -> Column:
     return _if_matches(text, WHOLE_NUMBER).try_cast("bigint")
 

@@ -12,8 +12,9 @@ from moodwire.sources.tables import read_gkg, read_mentions
 from moodwire.workspace import checkpoint
 
 MAX_VOCABULARY = 20_000
-ARTICLES_PER_UPDATE = 4_000
+# Together the updates take one pass over the articles, or several if there are few.
 UPDATES = 40
+MIN_ARTICLES_PER_UPDATE = 4_000
 THEMES_PER_LABEL = 5
 ASSIGNMENTS = "document_identifier string, topic int, leading_themes string, topic_share double"
 
@@ -33,7 +34,7 @@ def assign_topics(articles: DataFrame, n_topics: int, seed: int) -> DataFrame:
         k=n_topics,
         seed=seed,
         maxIter=UPDATES,
-        subsamplingRate=min(1.0, ARTICLES_PER_UPDATE / vectors.count()),
+        subsamplingRate=min(1.0, max(1 / UPDATES, MIN_ARTICLES_PER_UPDATE / vectors.count())),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(vectors)

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.workspace import checkpoint
+
 # For narrow rows (ids, names, a few figures) this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -18,6 +20,12 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute narrow ``rows`` once, count them, and mark them for broadcast if they are few."""
+    rows = checkpoint(rows)
+    return broadcast_if_small(rows, rows.count())
+
+
 def matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that equal some row of ``others`` in all ``columns``, null equalling null."""
     return _filter_join(rows, others, columns, "left_semi")
@@ -28,6 +36,17 @@ def not_matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) ->
     return _filter_join(rows, others, columns, "left_anti")
 
 
+def possibly_matching(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """At least those ``rows`` whose ``column`` is in the one-column table ``values``.
+
+    Only 64-bit hashes are compared, so that long values such as URLs can be broadcast and a large
+    table is thinned where it is read. A later join has to decide exactly.
+    """
+    hashes = values.select(F.xxhash64(*values.columns).alias("_hash"))
+    wanted = broadcast_if_small(hashes.distinct(), values.count())
+    return rows.join(wanted, F.xxhash64(column) == F.col("_hash"), "left_semi")
+
+
 def _filter_join(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
     others = others.select(*(F.col(name).alias(f"_other_{name}") for name in columns))
     equal = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in columns]

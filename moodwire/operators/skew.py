@@ -1,49 +1,70 @@
 """Finding hot keys and giving them a route of their own.
 
-Keys are counted by their 64-bit hash, which is far cheaper to shuffle than the rows. Hot hashes
-are then folded into a fixed number of slots, so the broadcast that marks them has a proven size
-however many there are. A cold key that shares a slot merely takes the hot route as well; both
-routes are exact. Where nothing is hot, adaptive execution drops the hot route from the plan.
+Hot keys are found in a sample, at the cost of one scan of the key column. The sample only chooses
+the route that a row takes. Every row takes exactly one, and all routes give the same result.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Hot keys are folded into this many bits, so their list has a proven size however many there are.
+# A cold key that shares a slot merely takes the hot route as well.
 SLOT_BITS = 20
-ROWS_PER_TASK = 2_000_000
+# A key at the limit has about this many rows in the sample.
+SAMPLED_ROWS = 16
+ROWS_PER_PART = 100_000
+PARTS_PER_SHUFFLE_PARTITION = 4
 
 
-def _slot(key_hash: Column) -> Column:
+def _slot(key_hash: Column | str) -> Column:
     return F.shiftrightunsigned(key_hash, 64 - SLOT_BITS)
 
 
-def _hot_slots(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, Column]:
-    """The slots of keys with over ``max_rows`` rows, and the condition that joins a key to them."""
-    sizes = rows.groupBy(F.xxhash64(key).alias("hash")).count().where(F.col("count") > max_rows)
-    slots = sizes.groupBy(_slot(F.col("hash")).alias("_slot")).agg(F.max("count").alias("_size"))
-    return F.broadcast(slots), _slot(F.xxhash64(key)) == F.col("_slot")
-
-
-def split_hot(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` into a cold part, with at most ``max_rows`` rows per key, and the rest."""
-    slots, in_slot = _hot_slots(rows, key, max_rows)
-    return rows.join(slots, in_slot, "left_anti"), rows.join(slots, in_slot, "left_semi")
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """Inner join of ``rows``, where a key may be hot, with a few ``lookup`` rows per key.
-
-    A hot key is cut into as many parts as its size needs, and only its lookup rows are copied.
-    Adaptive execution cannot do this when ``lookup`` is an aggregate by ``key``, the usual case
-    here. The salt hashes the row and its input partition: identical rows spread out too, and a
-    repeated task sends every row the same way.
-    """
-    slots, in_slot = _hot_slots(rows, key, rows_per_task)
-    parts = F.coalesce(F.ceil(F.col("_size") / rows_per_task), F.lit(1))
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts).alias("_salt")
-    every_salt = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt")
-    spread = rows.join(slots, in_slot, "left").select(*rows.columns, salt)
-    copied = lookup.join(slots, in_slot, "left").select(*lookup.columns, every_salt)
-    return spread.join(copied, [key, "_salt"]).drop("_salt")
+class HotKeys:
+    """The values of ``key`` that have more than about ``max_rows`` rows; false if there are none."""
+
+    def __init__(self, rows: DataFrame, key: str, max_rows: int | None = None):
+        spark, max_rows = rows.sparkSession, max_rows or ROWS_PER_PART
+        limit = min(max_rows, SAMPLED_ROWS)
+        most_parts = PARTS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slots = (
+            rows.sample(limit / max_rows, seed=0)
+            .groupBy(F.xxhash64(key).alias("hash"))
+            .count()
+            .where(F.col("count") > limit)
+            .groupBy(_slot("hash"))
+            .agg(F.least(F.ceil(F.max("count") / limit), F.lit(most_parts)))
+            .toDF("_slot", "_parts")
+            .toArrow()
+        )
+        self.key = key
+        self._slots = F.broadcast(spark.createDataFrame(slots)) if slots.num_rows else None
+
+    def __bool__(self) -> bool:
+        return self._slots is not None
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with a cold key, and those with a hot one."""
+        if not self:
+            return rows, rows.limit(0)
+        return self._with_slots(rows, "left_anti"), self._with_slots(rows, "left_semi")
+
+    def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """Inner join of ``rows`` with a bounded number of ``lookup`` rows per key.
+
+        A hot key is cut into as many parts as its size needs, and only its lookup rows are copied.
+        Adaptive execution cannot do this when ``lookup`` is an aggregate by the key, nor when a
+        key's rows are few and only their product is large. The salt hashes the row and its input
+        partition: identical rows spread out too, and a repeated task sends every row the same way.
+        """
+        if not self:
+            return rows.join(lookup, self.key)
+        parts = F.coalesce("_parts", F.lit(1))
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts).alias("_salt")
+        every_salt = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt")
+        spread = self._with_slots(rows, "left").select(*rows.columns, salt)
+        copied = self._with_slots(lookup, "left").select(*lookup.columns, every_salt)
+        return spread.join(copied, [self.key, "_salt"]).drop("_salt")
+
+    def _with_slots(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._slots, _slot(F.xxhash64(self.key)) == F.col("_slot"), how)

@@ -4,7 +4,7 @@ A *theme row* is one mention with one occurrence of a theme in one crawl of its
 about ten times as many theme rows as mentions, and a live page that is both mentioned and crawled
 all day has the product of the two. So they are counted, not built: mentions are reduced to totals
 per article, lists cross the shuffle as one string and are split after the join, and much-crawled
-articles are folded into one weighted row per theme.
+articles are folded into one weighted row per theme and spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.themes import SEPARATOR, distinct_items, pieces
 from moodwire.functions.tone import summed_totals, tone_totals
-from moodwire.operators.skew import split_hot
+from moodwire.operators.skew import HotKeys
 
-# An article with more crawls than this is folded.
-MAX_CRAWLS = 16
+ARTICLE = "mention_identifier"
+
+# An article with more crawls than this is folded. Up to here, its lists of about eight themes each
+# are together no longer than the list of all themes.
+MAX_CRAWLS = 256
 
 
 def explode_themes(rows: DataFrame, keep_blank: bool = False) -> DataFrame:
@@ -32,28 +35,38 @@ def only_listed(rows: DataFrame, listed: DataFrame | None) -> DataFrame:
     return rows if listed is None else rows.join(listed, listed.columns, "left_semi")
 
 
-def theme_lists(gkg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each article's lists of ``themes``, every one standing for ``copies`` crawls.
+def _theme_lists(
+    crawls: DataFrame, live_pages: HotKeys, themes: DataFrame | None = None
+) -> DataFrame:
+    """The lists of ``themes`` in ``crawls``, every one standing for ``copies`` crawls.
 
-    An article has at most ``MAX_CRAWLS`` rows, or one per theme and value of ``by``.
+    A live page is left with one row per theme, or only per listed one, and value of other columns.
     """
-    article = ["document_identifier", *by]
-    crawls = gkg.where(F.col("document_identifier").isNotNull() & (F.col("themes") != ""))
-    cold, hot = split_hot(crawls.select(*article, "themes"), "document_identifier", MAX_CRAWLS)
+    if not live_pages:
+        return crawls.withColumn("copies", F.lit(1))
+    cold, hot = live_pages.split(crawls)
+    occurrences = only_listed(explode_themes(hot, keep_blank=True), themes)
     folded = (
-        hot.select(*article, F.explode(pieces("themes")).alias("themes"))
-        .groupBy(*article, "themes")
+        occurrences.withColumnRenamed("theme", "themes")
+        .groupBy(*crawls.columns)
         .agg(F.count("*").alias("copies"))
     )
     return cold.withColumn("copies", F.lit(1)).unionByName(folded)
 
 
+def with_theme_lists(rows: DataFrame, gkg: DataFrame, themes: DataFrame | None = None) -> DataFrame:
+    """Pair per-article ``rows`` with lists of ``themes`` that each count ``copies`` times."""
+    crawls = gkg.select("document_identifier", "themes").toDF(ARTICLE, "themes").dropna(subset=ARTICLE)
+    live_pages = HotKeys(crawls, ARTICLE, MAX_CRAWLS)
+    lists = _theme_lists(crawls.where(F.col("themes") != ""), live_pages, themes)
+    return live_pages.join(rows, lists)
+
+
 def with_themes(
     rows: DataFrame, gkg: DataFrame, themes: DataFrame | None = None, keep_blank: bool = False
 ) -> DataFrame:
     """Give per-article ``rows`` a ``theme`` and the number of ``copies`` that the pair counts."""
-    lists = theme_lists(gkg).withColumnRenamed("document_identifier", "mention_identifier")
-    return only_listed(explode_themes(rows.join(lists, "mention_identifier"), keep_blank), themes)
+    return only_listed(explode_themes(with_theme_lists(rows, gkg, themes), keep_blank), themes)
 
 
 def theme_totals(
@@ -69,7 +82,7 @@ def theme_totals(
     ``themes`` and ``sources`` restrict the rows to listed values. ``keep_blank`` counts blank
     pieces as the theme ``''``.
     """
-    per_article = only_listed(mentions, sources).groupBy("mention_identifier", *by)
+    per_article = only_listed(mentions, sources).groupBy(ARTICLE, *by)
     themed = with_themes(per_article.agg(*tone_totals()), gkg, themes, keep_blank)
     return themed.groupBy("theme", *by).agg(*summed_totals(weight="copies"))
 
@@ -86,7 +99,7 @@ def theme_rows(
     Both sides reach the join straight from a shuffle, so adaptive execution splits a hot article.
     """
     crawls = gkg.where(F.col("themes") != "")
-    same_article = F.col("mention_identifier") == F.col("document_identifier")
+    same_article = F.col(ARTICLE) == F.col("document_identifier")
     paired = only_listed(mentions, sources).join(crawls, same_article)
     return only_listed(explode_themes(paired, keep_blank), themes).select(
         "mention_time_date", "mention_source_name", "mention_doc_tone", "theme"
@@ -99,10 +112,15 @@ def theme_sets(gkg: DataFrame, by: Sequence[str] = (), keep_unnamed: bool = Fals
     The empty identifier is an article only with ``keep_unnamed``. Folding comes first, so what is
     gathered per article does not grow with its crawls.
     """
-    lists = theme_lists(gkg if keep_unnamed else gkg.where(F.col("document_identifier") != ""), by)
+    article = "document_identifier"
+    is_article = F.col(article).isNotNull() if keep_unnamed else F.col(article) != ""
+    crawls = gkg.where(is_article).select(article, *by, "themes")
     joined = F.array_join(F.collect_list("themes"), SEPARATOR)
     return (
-        lists.where(F.btrim("themes", F.lit(f" {SEPARATOR}")) != "")
-        .groupBy("document_identifier", *by)
+        _theme_lists(crawls, HotKeys(crawls, article, MAX_CRAWLS))
+        .where(F.btrim("themes", F.lit(f" {SEPARATOR}")) != "")
+        # Nearly every article has one crawl, so gathering before the shuffle would be wasted.
+        .repartition(article, *by)
+        .groupBy(article, *by)
         .agg(distinct_items(joined).alias("themes"))
     )

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from moodwire.functions.parsing import read_float
 from moodwire.functions.periods import month_start
 from moodwire.functions.tone import pooled_tone, tone_totals
-from moodwire.plans.serving.event_tone import with_event_tone
+from moodwire.operators.skew import HotKeys
+from moodwire.plans.serving.event_tone import event_means
 from moodwire.sources.tables import read_events, read_mentions
 
 
 def actor_pair_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly coverage of one actor acting on another, beside the tone of the other direction."""
     first, second = F.col("actor1_name"), F.col("actor2_name")
+    events = read_events(spark, data_dir)
     actions = (
-        read_events(spark, data_dir)
-        .where((first != "") & (second != "") & (first != second))
+        events.where((first != "") & (second != "") & (first != second))
         .select("global_event_id", first, second)
         .distinct()
     )
@@ -26,7 +27,8 @@ def actor_pair_tone(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*tone_totals())
     )
     monthly = (
-        actions.join(coverage, "global_event_id")
+        HotKeys(events, "global_event_id")
+        .join(actions, coverage)
         .groupBy(first, second, "month_start")
         .agg(
             F.count("*").alias("n_events"),
@@ -42,19 +44,17 @@ def actor_pair_tone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_type_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kind of event, the feed's early tone and impact score beside the tone of all mentions."""
-    records = (
-        read_events(spark, data_dir)
-        .distinct()
-        .select(
-            "global_event_id",
-            "event_root_code",
-            "goldstein_scale",
-            read_float(F.col("avg_tone")).alias("feed_tone"),
-        )
+    events = read_events(spark, data_dir)
+    records = events.distinct().select(
+        "global_event_id",
+        "event_root_code",
+        "goldstein_scale",
+        read_float(F.col("avg_tone")).alias("feed_tone"),
     )
     toned = read_mentions(spark, data_dir).where(F.col("mention_doc_tone").isNotNull())
     return (
-        with_event_tone(records, toned)
+        HotKeys(events, "global_event_id")
+        .join(records, event_means(toned))
         .groupBy("event_root_code")
         .agg(
             F.count("*").alias("n_records"),

@@ -8,7 +8,7 @@ from moodwire.functions.periods import month_start
 from moodwire.functions.tone import TOTALS, pooled_tone, summed_totals, total
 from moodwire.operators.components import small_components
 from moodwire.operators.joins import broadcast_if_small, union_all
-from moodwire.operators.skew import salted_join
+from moodwire.operators.skew import HotKeys
 from moodwire.plans.dashboard.maps import event_map, located
 from moodwire.plans.serving.event_tone import event_totals
 from moodwire.sources.tables import read_events, read_mentions
@@ -76,7 +76,7 @@ def _pool_by_spot(
     crowds = events.where(is_ordinary).groupBy(*SPOT)
     return (
         crowds.agg(F.count("*").alias("n_events"), *summed_totals()),
-        salted_join(spots, events.where(~is_ordinary).select(EVENT, *TOTALS), EVENT),
+        HotKeys(spots, EVENT).join(spots, events.where(~is_ordinary).select(EVENT, *TOTALS)),
     )
 
 

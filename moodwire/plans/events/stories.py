@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.tone import pooled_tone
 from moodwire.operators.components import connected_components
-from moodwire.operators.skew import salted_join
+from moodwire.operators.skew import HotKeys
 from moodwire.plans.serving.event_tone import event_totals
 from moodwire.sources.tables import read_mentions
 from moodwire.workspace import checkpoint
@@ -18,7 +18,7 @@ def event_links(mentions: DataFrame) -> DataFrame:
     named = mentions.where(F.col(EVENT).isNotNull() & (F.col(ARTICLE) != ""))
     appearances = named.select(ARTICLE, F.col(EVENT).alias("b")).distinct()
     anchors = appearances.groupBy(ARTICLE).agg(F.min("b").alias("a"))
-    return salted_join(appearances, anchors, ARTICLE).select("a", "b").distinct()
+    return HotKeys(named, ARTICLE).join(appearances, anchors).select("a", "b").distinct()
 
 
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,4 +36,5 @@ def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n_mentions").alias("story_mentions"),
         pooled_tone().alias("story_tone"),
     )
-    return salted_join(events.select(EVENT, "component"), stories, "component").drop("component")
+    members = events.select(EVENT, "component")
+    return HotKeys(members, "component").join(members, stories).drop("component")

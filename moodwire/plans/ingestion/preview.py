@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.sources.archive import read_archive
-from moodwire.sources.feeds import EVENTS, GKG, MENTIONS, Feed, line_text, non_empty
+from moodwire.sources.feeds import EVENTS, FIELDS, GKG, MENTIONS, Feed, line_text, non_empty
 
 
 def named_fields(lines: DataFrame, feed: Feed, cut_at_comma: bool = False) -> DataFrame:
     """Every field of every non-empty line as text, also those that the typed table leaves out."""
-    fields = feed.split(line_text(cut_at_comma), feed.fields)
-    return non_empty(lines).withColumns(fields).drop("raw_line")
+    split = non_empty(lines).withColumn(FIELDS, feed.split(line_text(cut_at_comma), feed.fields))
+    return split.select("file_name", *map(feed.text, feed.fields)).toDF("file_name", *feed.fields)
 
 
 def mention_fields(spark: SparkSession, data_dir: str) -> DataFrame:

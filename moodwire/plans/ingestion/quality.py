@@ -12,11 +12,13 @@ from moodwire.functions.themes import clean_codes, pieces
 from moodwire.functions.tone import total
 from moodwire.operators.joins import union_all
 from moodwire.sources.archive import read_archive
-from moodwire.sources.feeds import FEEDS, GKG, Feed, field_count, line_text, non_empty
+from moodwire.sources.feeds import FEEDS, FIELDS, GKG, TAB, Feed, line_text, non_empty
 from moodwire.workspace import new_folder
 
 # The largest absolute value of each coordinate, in degrees.
 COORDINATE_LIMITS = {"action_geo_lat": 90, "action_geo_long": 180}
+# Up to this length, a value is not much larger than its digest.
+MAX_PLAIN_LENGTH = 128
 
 
 def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,33 +27,32 @@ def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _faults(feed: Feed) -> dict[str, list[Column]]:
+    """The tests behind each reason to reject a line, over its fields and its typed columns."""
+
+    def of_type(*kinds: str) -> list[str]:
+        return [name for name, kind in feed.columns.items() if kind in kinds]
+
+    limits = {name: limit for name, limit in COORDINATE_LIMITS.items() if name in feed.columns}
+    return {
+        "field_count": [F.size(FIELDS) != len(feed.fields)],
+        "event_id": [F.isnull(name) for name in of_type("bigint")],
+        "date": [F.isnull(name) for name in of_type("date")],
+        "identifier": [F.col(name) == "" for name in feed.columns if name.endswith("identifier")],
+        "number": [F.isnull(name) & (feed.text(name) != "") for name in of_type("float", "int")],
+        "coordinates": [F.abs(name) > limit for name, limit in limits.items()],
+    }
+
+
 def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Give each non-empty line the first ``reason`` to reject it, or null if there is none."""
-    text = feed.split(F.col("raw_line"), [name for name in feed.columns if name in feed.fields])
-    value = dict(zip(feed.columns, feed.values(F.col("raw_line"))))
-    of_type = {
-        kind: [name for name in feed.columns if feed.columns[name] == kind]
-        for kind in ("bigint", "date", "float", "int")
-    }
-    faults = {
-        "field_count": [field_count() != len(feed.fields)],
-        "event_id": [value[name].isNull() for name in of_type["bigint"]],
-        "date": [value[name].isNull() for name in of_type["date"]],
-        "identifier": [value[name] == "" for name in feed.columns if name.endswith("identifier")],
-        "number": [
-            value[name].isNull() & (text[name] != "") for name in of_type["float"] + of_type["int"]
-        ],
-        "coordinates": [
-            F.abs(value[name]) > limit for name, limit in COORDINATE_LIMITS.items() if name in value
-        ],
-    }
-    reasons = [F.when(reduce(or_, tests), reason) for reason, tests in faults.items() if tests]
-    return non_empty(lines).select(
-        F.lit(feed.name).alias("feed"),
-        "file_name",
-        "raw_line",
-        # Unlike a chain of conditions, an array lets all the tests share one split of the line.
-        F.get(F.array_compact(F.array(*reasons)), 0).alias("reason"),
+    reasons = [F.when(reduce(or_, tests), name) for name, tests in _faults(feed).items() if tests]
+    return (
+        non_empty(lines)
+        .withColumn(FIELDS, F.split("raw_line", TAB))
+        .withColumns({name: feed.value(name) for name in feed.columns})
+        .select(F.lit(feed.name), "file_name", "raw_line", F.coalesce(*reasons))
+        .toDF("feed", "file_name", "raw_line", "reason")
     )
 
 
@@ -96,18 +97,24 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field position is present, empty and different, to spot a changed layout.
 
-    Lines are first counted per value, which spreads a position over all tasks.
+    Lines are first counted per value, which spreads a position over all tasks. A long value, and
+    these hold most of the bytes, crosses that shuffle as its length and SHA-256 digest.
     """
     fields = non_empty(_all_lines(spark, data_dir)).select(
-        "feed", F.posexplode(F.split("raw_line", "\t")).alias("field_number", "value")
+        "feed", F.posexplode(F.split("raw_line", TAB)).alias("field_number", "value")
+    )
+    length, value = F.col("length"), F.col("value")
+    identity = F.when(length > MAX_PLAIN_LENGTH, F.sha2(value, 256)).otherwise(value)
+    values = (
+        fields.withColumn("length", F.length(value))
+        .groupBy("feed", "field_number", length, identity)
+        .count()
     )
-    is_empty = F.col("value") == ""
-    values = fields.groupBy("feed", "field_number", "value").count()
     profile = values.groupBy("feed", "field_number").agg(
         F.sum("count").alias("n_present"),
-        total(F.when(is_empty, F.col("count"))).alias("n_empty"),
-        F.count_if(~is_empty).alias("n_distinct"),
-        F.max(F.length("value")).alias("max_length"),
+        total(F.when(length == 0, F.col("count"))).alias("n_empty"),
+        F.count_if(length > 0).alias("n_distinct"),
+        F.max(length).alias("max_length"),
     )
     n_lines = F.max("n_present").over(Window.partitionBy("feed"))
     return profile.withColumn("n_missing", n_lines - F.col("n_present")).select(
@@ -117,11 +124,16 @@ def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cut_losses(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per typed column, how many values a cut at the first comma loses or changes."""
-    both = non_empty(lines).select(*feed.values(line_text()), *feed.values(line_text(True)))
-    both = both.toDF(*feed.columns, *(f"cut_{name}" for name in feed.columns))
+    split = non_empty(lines).select(
+        feed.split(line_text(), feed.columns).alias("whole"),
+        feed.split(line_text(cut_at_comma=True), feed.columns).alias("cut"),
+    )
+    both = split.withColumns(
+        {f"{way}_{name}": feed.value(name, way) for way in split.columns for name in feed.columns}
+    )
 
     def losses(name: str) -> Column:
-        whole, cut = F.col(name), F.col(f"cut_{name}")
+        whole, cut = F.col(f"whole_{name}"), F.col(f"cut_{name}")
         return F.struct(
             F.lit(feed.name).alias("feed"),
             F.lit(name).alias("column_name"),

@@ -3,64 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.operators.joins import broadcast_if_small
 from moodwire.sources.archive import read_archive
-from moodwire.sources.commits import CommitLog
-from moodwire.sources.feeds import MENTIONS, Feed, feed_named
-from moodwire.sources.files import read_files
-from moodwire.workspace import checkpoint, new_folder
+from moodwire.sources.feeds import MENTIONS, feed_named
+from moodwire.sources.files import list_files, read_files
+from moodwire.sources.loads import IncrementalLoader
+from moodwire.sources.tables import table_path
+from moodwire.workspace import new_folder
 
 FILES_PER_DAY = 96
 
 
-class IncrementalLoader:
-    """Loads each file of a feed exactly once.
-
-    A load first stores its rows and then enters its files in a ledger, under the name of the
-    stored write. That one entry makes the rows part of the table and the files count as loaded,
-    so a write that was stored but never recorded is simply done again.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, feed: Feed):
-        self.feed = feed
-        self.rows = CommitLog(spark, f"{path}/rows", f"file_name string, {feed.schema}")
-        self.ledger = CommitLog(spark, f"{path}/ledger", "file_name string")
-
-    def load(self, lines: DataFrame, max_files: int | None = None) -> int:
-        """Load the files not loaded yet, or the oldest ``max_files`` of them; say how many."""
-        files = self.pending_files(lines, max_files)
-        n_files = files.count()
-        if n_files:
-            self.record(files, self.store(lines, files))
-        return n_files
-
-    def pending_files(self, lines: DataFrame, max_files: int | None = None) -> DataFrame:
-        pending = lines.select("file_name").distinct().join(self.ledger.read(), "file_name", "anti")
-        if max_files is not None:
-            pending = pending.orderBy("file_name").limit(max_files)
-        return checkpoint(pending)
-
-    def store(self, lines: DataFrame, files: DataFrame) -> str:
-        """Write the rows of ``files`` and return the name of that write."""
-        write = f"load-{len(self.rows.commits())}"
-        chosen = lines.join(broadcast_if_small(files, files.count()), "file_name", "left_semi")
-        self.rows.append(self.feed.parse(chosen, keep=["file_name"]), write)
-        return write
-
-    def record(self, files: DataFrame, write: str) -> None:
-        self.ledger.append(files, write)
-
-    def table(self) -> DataFrame:
-        return self.rows.written_as(self.ledger.labels())
-
-
 def load_new_files(
     spark: SparkSession, feed: str, input_dir: str, output_dir: str, max_files: int | None = None
 ) -> DataFrame:
-    """Load those raw files of a feed that earlier runs have not loaded, and return the table."""
+    """Load those raw files of a feed that earlier runs have not loaded, and return the table.
+
+    All other jobs can take ``output_dir`` as their ``data_dir``, and see only finished loads.
+    """
     layout = feed_named(feed)
-    loader = IncrementalLoader(spark, f"{output_dir}/{layout.table}", layout)
-    loader.load(read_files(spark, input_dir, layout), max_files)
+    loader = IncrementalLoader(spark, table_path(output_dir, layout), layout)
+    lines, listing = read_files(spark, input_dir, layout), list_files(spark, input_dir, layout)
+    loader.load(lines, max_files, listing)
     return loader.table()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.tone import TOTALS_SCHEMA, mean_tone
-from moodwire.operators.joins import broadcast_if_small
+from moodwire.operators.joins import possibly_matching
 from moodwire.operators.theme_join import theme_totals
 from moodwire.sources.archive import read_archive
 from moodwire.sources.commits import CommitLog, KeyedTable
@@ -48,8 +48,9 @@ class DailyThemeTone:
         old_mentions = self.mentions.unionByName(self.later_mentions.written_as(applied))
         old_gkg = self.gkg.unionByName(self.later_gkg.written_as(applied))
 
-        mentioned = _about(old_gkg, "document_identifier", new_mentions, "mention_identifier")
-        crawled = _about(old_mentions, "mention_identifier", new_gkg, "document_identifier")
+        mention, document = "mention_identifier", "document_identifier"
+        mentioned = possibly_matching(old_gkg, document, new_mentions.select(mention))
+        crawled = possibly_matching(old_mentions, mention, new_gkg.select(document))
         added = _daily_totals(new_mentions, checkpoint(mentioned).unionByName(new_gkg))
         self.totals.add(added.unionByName(_daily_totals(crawled, new_gkg)), delivery)
 
@@ -58,13 +59,6 @@ def _daily_totals(mentions: DataFrame, gkg: DataFrame) -> DataFrame:
     return theme_totals(mentions, gkg, ["mention_time_date"])
 
 
-def _about(rows: DataFrame, article: str, others: DataFrame, other_article: str) -> DataFrame:
-    """The rows whose article may be one of the others'; the join that follows decides exactly."""
-    hashes = others.select(F.xxhash64(other_article).alias("article_hash"))
-    wanted = broadcast_if_small(hashes.distinct(), others.count())
-    return rows.join(wanted, F.xxhash64(article) == F.col("article_hash"), "left_semi")
-
-
 def theme_daily_tone_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "delivery"
 ) -> DataFrame:

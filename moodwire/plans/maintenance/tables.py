@@ -1,9 +1,10 @@
 """Merging, upserting and compacting the three typed tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.operators.joins import broadcast_if_small, matching, not_matching
+from moodwire.operators.skew import HotKeys
 from moodwire.operators.top import top_per_group
 from moodwire.plans.serving.event_tone import most_mentioned_first
 from moodwire.sources.archive import read_archive
@@ -77,12 +78,15 @@ class CurrentEvents:
 
 
 def _latest_revisions(records: DataFrame) -> DataFrame:
-    """The best record per event: latest file, then most mentions, then the other columns."""
-    order = [F.desc_nulls_last("file_name"), *most_mentioned_first()]
-    identified = records.where(F.col("global_event_id").isNotNull())
-    best = top_per_group(identified.drop("in_history"), ["global_event_id"], order, 1)
-    known = identified.groupBy("global_event_id").agg(F.bool_or("in_history").alias("in_history"))
-    return best.join(known, "global_event_id")
+    """The best record per event: latest file, then most mentions, then the other columns.
+
+    Each task first cuts an event down to two finalists, its best record and the one that knows
+    whether the history had it.
+    """
+    event, order = ["global_event_id"], [F.desc_nulls_last("file_name"), *most_mentioned_first()]
+    finalists = top_per_group(records.dropna(subset=event), event, [F.desc("in_history"), *order], 2)
+    in_history = F.bool_or("in_history").over(Window.partitionBy(*event))
+    return top_per_group(finalists.withColumn("in_history", in_history), event, order, 1)
 
 
 def events_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,14 +98,24 @@ def events_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def latest_crawls(gkg: DataFrame) -> DataFrame:
-    """The latest crawl of each named article, with its numbers of rows and of different rows."""
-    named = gkg.where(F.col("document_identifier") != "")
-    versions = named.groupBy(*GKG.columns).count()
-    articles = versions.groupBy("document_identifier").agg(
-        F.max(F.struct("gkg_date", "themes", "source_common_name")).alias("latest"),
-        F.sum("count").alias("n_rows"),
-        F.count("*").alias("n_versions"),
-    )
+    """The latest crawl of each named article, with its numbers of rows and of different rows.
+
+    Ordinary articles are shuffled once. The crawls of a live page are first counted by version,
+    which spreads them over all tasks.
+    """
+    article = "document_identifier"
+
+    def latest(crawls: DataFrame) -> DataFrame:
+        versions = crawls.groupBy(*GKG.columns).count()
+        return versions.groupBy(article).agg(
+            F.max(F.struct("gkg_date", "themes", "source_common_name")).alias("latest"),
+            F.sum("count").alias("n_rows"),
+            F.count("*").alias("n_versions"),
+        )
+
+    named = gkg.where(F.col(article) != "")
+    cold, hot = HotKeys(named, article).split(named)
+    articles = latest(cold.repartition(article)).unionByName(latest(hot))
     return articles.select("*", "latest.*").select(*GKG.columns, "n_rows", "n_versions")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.periods import MINUTE, seconds_between
 from moodwire.operators.cooccurrence import item_counts, pair_counts, with_item_counts
 from moodwire.operators.pagerank import pagerank
-from moodwire.operators.positions import exact_quantiles
+from moodwire.operators.quantiles import exact_quantiles
 from moodwire.operators.theme_join import only_listed
 from moodwire.plans.rankings.lists import SOURCES
 from moodwire.sources.archive import read_archive

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.tone import mean_tone, tone_totals
 from moodwire.operators.effects import rater_effects
-from moodwire.operators.positions import exact_quantiles
+from moodwire.operators.quantiles import exact_quantiles
 from moodwire.sources.tables import read_mentions
 
 BOX_PLOT = {"min_tone": 0.0, "q1": 0.25, "q2": 0.5, "q3": 0.75, "max_tone": 1.0}
@@ -64,11 +64,8 @@ def adjusted_source_tone(
 
 def source_tone_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot figures of tone for every source, the largest included."""
-    counts = (
-        read_mentions(spark, data_dir)
-        .where(F.col("mention_doc_tone").isNotNull())
-        .groupBy("mention_source_name", "mention_doc_tone")
-        .agg(F.count("*").alias("n"))
+    toned = read_mentions(spark, data_dir).dropna(subset="mention_doc_tone")
+    figures = exact_quantiles(
+        toned.withColumn("n", F.lit(1)), ["mention_source_name"], "mention_doc_tone", BOX_PLOT
     )
-    figures = exact_quantiles(counts, ["mention_source_name"], "mention_doc_tone", BOX_PLOT)
     return figures.withColumnRenamed("total", "n_toned")

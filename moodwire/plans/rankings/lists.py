@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.themes import pieces
-from moodwire.operators.joins import broadcast_if_small
+from moodwire.operators.joins import broadcast_if_small, lookup_table
 from moodwire.operators.theme_join import explode_themes
 from moodwire.sources.feeds import GKG, MENTIONS, Feed
 from moodwire.sources.tables import CSV_OPTIONS, read_gkg, read_mentions, write_result
-from moodwire.workspace import checkpoint, new_folder, side_by_side
+from moodwire.workspace import new_folder, side_by_side
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,10 @@ class Ranking:
         position = F.row_number().over(Window.orderBy(*self.order))
         return self.top(counts).withColumn(rank, position)
 
-    def members(self, table: DataFrame) -> DataFrame:
-        """The listed values, ready to filter by."""
+    def members(self, table: DataFrame, lists_dir: str | None = None) -> DataFrame:
+        """The listed values, ready to filter by: as published in ``lists_dir``, or else counted."""
+        if lists_dir is not None:
+            return self.published_members(table.sparkSession, lists_dir)
         return broadcast_if_small(self.top(self.counts(table)).select(self.key), self.length)
 
     def names(self, table: DataFrame) -> list[str]:
@@ -67,8 +69,7 @@ class Ranking:
     def published_members(self, spark: SparkSession, lists_dir: str) -> DataFrame:
         """A copy of the published values, ready to filter by and safe from the next overwrite."""
         published = spark.read.schema(self.schema).parquet(f"{lists_dir}/top_{self.name}.parquet")
-        members = checkpoint(published.select(self.key))
-        return broadcast_if_small(members, members.count())
+        return lookup_table(published.select(self.key))
 
 
 def _themes_trimmed_last(gkg: DataFrame) -> DataFrame:

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.operators.positions import sample_per_group
-from moodwire.operators.theme_join import theme_rows
+from moodwire.operators.joins import broadcast_if_small
+from moodwire.operators.sampling import sample_per_group
+from moodwire.operators.theme_join import only_listed, theme_rows, with_themes
 from moodwire.plans.rankings.lists import SOURCES, THEMES
-from moodwire.plans.serving.theme_tone import listed_totals
 from moodwire.sources.tables import read_gkg, read_mentions, write_result
+from moodwire.workspace import checkpoint
+
+ARTICLE = "mention_identifier"
+DETAILS = ("mention_time_date", "mention_source_name", "mention_doc_tone")
 
 
 def mentions_with_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,20 +31,59 @@ def legacy_mention_theme(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mention_theme_filtered(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lists_dir: str | None = None,
+    first: int | None = None,
 ) -> DataFrame:
-    """Export every mention by a top source, once for each top theme of its article."""
+    """Export every mention by a top source, once for each top theme of its article.
+
+    The lists are those published in ``lists_dir``, if it is given. For a quick look, ``first``
+    keeps only that many rows, in the order of all four columns.
+    """
     mentions, gkg = read_mentions(spark, data_dir), read_gkg(spark, data_dir)
-    rows = theme_rows(mentions, gkg, THEMES.members(gkg), SOURCES.members(mentions))
+    themes, sources = THEMES.members(gkg, lists_dir), SOURCES.members(mentions, lists_dir)
+    rows = theme_rows(mentions, gkg, themes, sources)
+    if first is not None:
+        rows = rows.orderBy(*rows.columns).limit(first)
     return write_result(rows, "mention_theme", output_dir)
 
 
 def mention_theme_sample(
     spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """A fair preview of the exported detail rows: ``size`` per theme, weighted to the full count."""
-    columns = ["mention_time_date", "mention_source_name", "mention_doc_tone"]
-    counts = listed_totals(spark, data_dir, *columns).select(
-        "theme", *columns, F.col("n_mentions").alias("n")
+    """A fair preview of the exported detail rows: ``size`` per theme, weighted to the full count.
+
+    The detail rows are never built. Each theme first draws articles, in proportion to the rows they
+    stand for. Each draw then takes another mention from a random line-up of its article, so the
+    mentions of a live page are not multiplied by its themes.
+    """
+    mentions, gkg = read_mentions(spark, data_dir), read_gkg(spark, data_dir)
+    listed = only_listed(mentions, SOURCES.members(mentions))
+    draws = checkpoint(_draw_articles(listed, gkg, size, seed))
+    drawn = broadcast_if_small(draws.select(ARTICLE), THEMES.length * size)
+    counts = only_listed(listed, drawn).groupBy(ARTICLE, *DETAILS).agg(F.count("*").alias("n"))
+    line_ups = sample_per_group(counts, [ARTICLE], size, seed)
+    return draws.join(line_ups, [ARTICLE, "draw"]).select("theme", *DETAILS, "weight")
+
+
+def _draw_articles(mentions: DataFrame, gkg: DataFrame, size: int, seed: int) -> DataFrame:
+    """Per drawn row: its theme and ``weight``, its article and the ``draw`` it takes there.
+
+    Draws go round the line-up, so a mention is repeated no more often than the theme is.
+    """
+    articles = mentions.groupBy(ARTICLE).agg(F.count("*").alias("n_mentions"))
+    pairs = (
+        with_themes(articles, gkg, THEMES.members(gkg))
+        .groupBy(ARTICLE, "n_mentions", "theme")
+        .agg((F.col("n_mentions") * F.sum("copies")).alias("n"))
+    )
+    weights = pairs.groupBy("theme").agg(F.greatest(F.sum("n") / size, F.lit(1.0)).alias("weight"))
+    length = F.least("n_mentions", F.lit(size))
+    start = F.pmod(F.xxhash64(F.lit(seed), "theme", ARTICLE), length)
+    return (
+        sample_per_group(pairs, ["theme"], size, seed)
+        .join(weights, "theme")
+        .select("theme", "weight", ARTICLE, ((start + F.col("nth")) % length + 1).alias("draw"))
     )
-    return sample_per_group(counts, ["theme"], size, seed)

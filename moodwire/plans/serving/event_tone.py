@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.tone import mean_tone, tone_totals
 from moodwire.operators.joins import broadcast_if_small
-from moodwire.operators.skew import salted_join
+from moodwire.operators.skew import HotKeys
 from moodwire.plans.serving.theme_tone import EVENT_TABLE
 from moodwire.sources.feeds import EVENTS
 from moodwire.sources.tables import read_events, read_mentions, write_result
@@ -27,7 +27,7 @@ def event_means(mentions: DataFrame) -> DataFrame:
 
 def with_event_tone(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """The event records that have mentions, each with their mean tone as ``event_avg_tone``."""
-    return salted_join(events, event_means(mentions), "global_event_id")
+    return HotKeys(events, "global_event_id").join(events, event_means(mentions))
 
 
 def most_mentioned_first() -> list[Column | str]:

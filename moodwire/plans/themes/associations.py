@@ -1,5 +1,6 @@
 """Which themes are reported together. An article counts once, with all themes of all its crawls."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,7 +113,7 @@ def theme_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     gkg = read_gkg(spark, data_dir)
     listed = THEMES.names(gkg)
     families = modularity_communities(pair_counts(theme_sets(gkg), "themes", only=listed))
-    themes = spark.range(1).select(F.explode(F.lit(listed).cast("array<string>")).alias("node"))
+    themes = spark.createDataFrame(pa.table({"node": pa.array(listed, pa.string())}))
     return themes.join(families, "node", "left").select(
         F.col("node").alias("theme"),
         F.coalesce("strength", F.lit(0)).alias("strength"),

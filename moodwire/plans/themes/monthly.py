@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.periods import month_start
-from moodwire.operators.positions import exact_quantiles
-from moodwire.operators.theme_join import theme_totals, with_themes
+from moodwire.operators.quantiles import exact_quantiles, thin_out
+from moodwire.operators.skew import HotKeys
+from moodwire.operators.theme_join import explode_themes, with_theme_lists, with_themes
 from moodwire.sources.tables import read_gkg, read_mentions, write_result
+from moodwire.workspace import checkpoint
 
 # 2**13 registers give a standard error of 1.15% in at most 8 KB.
 SKETCH_BITS = 13
@@ -18,6 +20,8 @@ REACH = {
     "events": "global_event_id",
 }
 TONE_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+# The tones of an article with more mentions than this are thinned out before they meet its themes.
+MAX_MENTIONS = 10_000
 
 
 def _by_month(mentions: DataFrame) -> DataFrame:
@@ -86,12 +90,18 @@ def approx_theme_reach(
 def theme_tone_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the tails of tone for every theme and month, which a mean hides.
 
-    Spark's quantile sketches take no weights and would need every theme row to be built. A
-    histogram of weighted tones avoids that, and refining three of its buckets leaves no error.
+    Spark's quantile sketches take no weights and would need every theme row to be built. Here each
+    article contributes its different tones with their counts, and the quantiles of those are exact.
+    Only a live page, which can have any number of tones, is thinned out first; that shifts a
+    quantile by less than 0.8% of the rows that the page contributes.
     """
-    mentions = _by_month(read_mentions(spark, data_dir))
-    toned = mentions.where(F.col("mention_doc_tone").isNotNull())
-    counts = theme_totals(toned, read_gkg(spark, data_dir), ["month_start", "mention_doc_tone"])
-    counts = counts.withColumnRenamed("n_mentions", "n")
-    quantiles = exact_quantiles(counts, ["theme", "month_start"], "mention_doc_tone", TONE_QUANTILES)
+    article, tone = ["mention_identifier", "month_start"], "mention_doc_tone"
+    toned = _by_month(read_mentions(spark, data_dir)).dropna(subset=[*article, tone])
+    cold, hot = HotKeys(toned, "mention_identifier", MAX_MENTIONS).split(toned)
+    counts = cold.groupBy(*article, tone).agg(F.count("*").alias("n"))
+    paired = with_theme_lists(
+        counts.unionByName(thin_out(hot, article, tone)), read_gkg(spark, data_dir)
+    ).select("month_start", tone, "themes", (F.col("n") * F.col("copies")).alias("n"))
+    rows = explode_themes(checkpoint(paired))
+    quantiles = exact_quantiles(rows, ["theme", "month_start"], tone, TONE_QUANTILES)
     return quantiles.withColumnRenamed("total", "n_toned")

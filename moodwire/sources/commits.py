@@ -130,16 +130,18 @@ class KeyedTable(CommitLog):
     def merge(
         self, changes: DataFrame, label: str | None, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Upsert what ``combine`` makes of ``changes`` and the stored rows of the same keys."""
+        """Upsert what ``combine`` makes of ``changes`` and the stored rows of the same keys.
+
+        ``combine`` is applied to the changes alone first, so a hot key reaches the join reduced.
+        """
         if label in self.labels():
             return
-        current = self._current()
+        changes, current = combine(changes).select(*self.schema.names), self._current()
         if not current:
-            self.upsert(combine(changes), label)
+            self.upsert(changes, label)
             return
         with cached(changes):
-            keys = changes.select(*self.key).distinct()
-            stored = self._latest(current, only=broadcast_if_small(keys, keys.count()))
+            stored = self._latest(current, touched_by=changes)
             self.upsert(combine(union_all([stored, changes])), label)
 
     def add(self, changes: DataFrame, label: str) -> None:
@@ -147,10 +149,22 @@ class KeyedTable(CommitLog):
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
         self.merge(changes, label, lambda rows: rows.groupBy(*self.key).agg(*sums))
 
-    def _latest(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        super()._write(rows.sortWithinPartitions(self.key[0]), kind, label)
+
+    def _touched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The ``rows`` whose key occurs in ``changes``."""
+        first = self.key[0]
+        extent = changes.agg(F.count("*"), F.min(first), F.max(first)).toArrow()
+        n_changes, lowest, highest = (column[0].as_py() for column in extent.columns)
+        # Ids and dates rise over time, so this range lets the scan skip most of the history.
+        recent = rows.where(F.col(first).between(lowest, highest) | F.isnull(first))
+        return matching(recent, broadcast_if_small(changes, n_changes), self.key)
+
+    def _latest(self, commits: Sequence[Commit], touched_by: DataFrame | None = None) -> DataFrame:
         rows = self._scan(commits)
-        if only is not None:
-            rows = matching(rows, only, self.key)
+        if touched_by is not None:
+            rows = self._touched(rows, touched_by)
         if len(commits) > 1:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)

@@ -1,5 +1,6 @@
 """Serving tables in a JDBC database."""
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,6 +13,9 @@ from moodwire.workspace import cached, runs_on_one_machine
 
 SETTINGS_PREFIX = "spark.moodwire.jdbc."
 LOAD_ATTEMPTS = 3
+ROWS_PER_READER = 250_000
+# Derby's writers wait for each other on a table's last page, so more of them only slow it down.
+EMBEDDED_WRITERS = 2
 
 # The SQL state with which Derby reports that it has dropped a database.
 _DERBY_DROPPED = "08006"
@@ -45,9 +49,22 @@ class Database:
         return cls(spark, url, options, writers)
 
     def read(self, table: str) -> DataFrame:
-        """A table or a parenthesised, named subquery."""
+        """A small table or a parenthesised, named subquery, over one connection."""
         return self.spark.read.jdbc(self.url, table, properties=self._options())
 
+    def read_in_ranges(self, table: str, column: str) -> DataFrame:
+        """A table of any size, fetched in parallel by ranges of a number, date or time column."""
+        name = self.quoted(column)
+        extent = f"(SELECT COUNT(*) AS n, MIN({name}) AS low, MAX({name}) AS high FROM {table}) t"
+        n_rows, low, high = self.read(extent).selectExpr("n", "string(low)", "string(high)").first()
+        if low is None or n_rows <= ROWS_PER_READER:
+            return self.read(table)
+        readers = min(self.writers, math.ceil(n_rows / ROWS_PER_READER))
+        ranges = self.spark.read.options(
+            partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=readers
+        )
+        return ranges.jdbc(self.url, table, properties=self._options())
+
     def quoted(self, column: str) -> str:
         """A column name as this database's SQL has to spell it."""
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
@@ -116,7 +133,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:moodwire_{uuid.uuid4().hex}"
     Database(spark, f"{url};create=true").execute()
     try:
-        yield Database(spark, url)
+        yield Database(spark, url, writers=EMBEDDED_WRITERS)
     finally:
         try:
             Database(spark, f"{url};drop=true").execute()

@@ -4,8 +4,9 @@ Every reader of raw input yields *lines*: a DataFrame, batch or streaming, with
 ``raw_line``. A :class:`Feed` turns lines into named fields and typed columns without a shuffle.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,14 @@ from moodwire.functions.parsing import (
     read_long,
     read_stamp,
     read_stamp_day,
-    read_text,
 )
 from moodwire.functions.themes import clean_codes
 from moodwire.operators.combine import combine_in_tasks
 
 LINES_SCHEMA = "file_name string, raw_line string"
+TAB = "\t"
+# The column that holds a line once it is split.
+FIELDS = "fields"
 
 
 def non_empty(lines: DataFrame) -> DataFrame:
@@ -34,6 +37,13 @@ def line_text(cut_at_comma: bool = False) -> Column:
     return F.substring_index("raw_line", ",", 1) if cut_at_comma else F.col("raw_line")
 
 
+class Reader(NamedTuple):
+    """Where a typed value comes from: a field and the function that reads its text."""
+
+    field: str
+    read: Callable[[Column], Column]
+
+
 @dataclass(frozen=True, eq=False)
 class Feed:
     """One feed: how its files are named, what its lines hold and which table they go to."""
@@ -47,8 +57,8 @@ class Feed:
     fields: tuple[str, ...]
     # The columns of the typed table with their types.
     columns: Mapping[str, str]
-    # For every value that is not just a field's text: that field and the function that reads it.
-    readers: Mapping[str, tuple[str, Callable[[Column], Column]]]
+    # The values that are not just the text of the field with their name.
+    readers: Mapping[str, Reader]
 
     @property
     def schema(self) -> str:
@@ -57,24 +67,40 @@ class Feed:
     def file_pattern(self, year: int | None = None) -> str:
         return f"{year or ''}*{self.suffix}"
 
-    def split(self, line: Column, fields: Sequence[str]) -> dict[str, Column]:
-        """The text of the named fields; null for those that a short line lacks."""
-        positions = {field: self.fields.index(field) for field in fields}
-        # Most of a line's bytes lie behind the last wanted field and need not be decoded.
-        parts = F.split(F.substring_index(line, "\t", max(positions.values()) + 1), "\t")
-        return {field: F.get(parts, position) for field, position in positions.items()}
+    def split(self, line: Column, names: Iterable[str]) -> Column:
+        """The array of a line's fields, as far as the named values need them.
+
+        Most of an article line's bytes lie behind the last wanted field and are never decoded.
+        """
+        n_fields = max(self._position(name) for name in names) + 1
+        return F.split(F.substring_index(line, TAB, n_fields), TAB)
 
-    def values(self, line: Column, names: Sequence[str] = ()) -> list[Column]:
-        """The named values of a line, by default the columns of the typed table."""
-        wanted = {name: self.readers.get(name, (name, read_text)) for name in names or self.columns}
-        text = self.split(line, [field for field, _ in wanted.values()])
-        return [read(text[field]).alias(name) for name, (field, read) in wanted.items()]
+    def text(self, name: str, fields: str = FIELDS) -> Column:
+        """The text that a value is read from, in the array ``fields``; null if a line lacks it."""
+        return F.get(fields, self._position(name))
+
+    def value(self, name: str, fields: str = FIELDS) -> Column:
+        """A typed value from the array ``fields``; null if it is missing or unreadable."""
+        text = self.text(name, fields)
+        return self.readers[name].read(text) if name in self.readers else text
 
     def parse(
         self, lines: DataFrame, *names: str, keep: Sequence[str] = (), cut_at_comma: bool = False
     ) -> DataFrame:
-        """One row of typed values per non-empty line, after the columns named in ``keep``."""
-        return non_empty(lines).select(*keep, *self.values(line_text(cut_at_comma), names))
+        """One row per non-empty line: the columns in ``keep``, then the named values.
+
+        Without names, the values are the columns of the typed table.
+        """
+        names = names or tuple(self.columns)
+        fields = self.split(line_text(cut_at_comma), names).alias(FIELDS)
+        typed = (
+            non_empty(lines)
+            .select(*keep, fields)
+            .select(*keep, *(self.value(name).alias(name) for name in names))
+        )
+        # A later filter would be pushed below these projections and split the line again for every
+        # value that it tests. It stops at a generator.
+        return typed.select(*keep, F.inline(F.array(F.struct(*names))))
 
     def parse_distinct(self, lines: DataFrame, *names: str) -> DataFrame:
         """Like :meth:`parse`, but a line that was sent more than once counts once.
@@ -88,6 +114,9 @@ class Feed:
             return combine_in_tasks(rows).dropDuplicates(["digest"]).drop("digest")
         return rows.distinct().drop("digest")
 
+    def _position(self, name: str) -> int:
+        return self.fields.index(self.readers[name].field if name in self.readers else name)
+
 
 def _names(text: str, prefix: str = "") -> tuple[str, ...]:
     return tuple(prefix + name for name in text.split())
@@ -116,11 +145,11 @@ MENTIONS = Feed(
         "mention_doc_tone": "float",
     },
     readers={
-        "global_event_id": ("global_event_id", read_long),
-        "mention_time": ("mention_stamp", read_stamp),
-        "mention_time_date": ("mention_stamp", read_stamp_day),
-        "sentence_id": ("sentence_id", read_int),
-        "mention_doc_tone": ("mention_doc_tone", read_float),
+        "global_event_id": Reader("global_event_id", read_long),
+        "mention_time": Reader("mention_stamp", read_stamp),
+        "mention_time_date": Reader("mention_stamp", read_stamp_day),
+        "sentence_id": Reader("sentence_id", read_int),
+        "mention_doc_tone": Reader("mention_doc_tone", read_float),
     },
 )
 
@@ -158,12 +187,12 @@ EVENTS = Feed(
         "action_geo_long": "float",
     },
     readers={
-        "global_event_id": ("global_event_id", read_long),
-        "sql_date": ("sql_date", read_day),
-        "goldstein_scale": ("goldstein_scale", read_float),
-        "num_mentions": ("num_mentions", read_int),
-        "action_geo_lat": ("action_geo_lat", read_float),
-        "action_geo_long": ("action_geo_long", read_float),
+        "global_event_id": Reader("global_event_id", read_long),
+        "sql_date": Reader("sql_date", read_day),
+        "goldstein_scale": Reader("goldstein_scale", read_float),
+        "num_mentions": Reader("num_mentions", read_int),
+        "action_geo_lat": Reader("action_geo_lat", read_float),
+        "action_geo_long": Reader("action_geo_long", read_float),
     },
 )
 
@@ -187,9 +216,9 @@ GKG = Feed(
         "themes": "string",
     },
     readers={
-        "gkg_date": ("crawl_stamp", read_stamp_day),
-        "themes": ("theme_codes", clean_codes),
-        "tone": ("tone_figures", _read_first_figure),
+        "gkg_date": Reader("crawl_stamp", read_stamp_day),
+        "themes": Reader("theme_codes", clean_codes),
+        "tone": Reader("tone_figures", _read_first_figure),
     },
 )
 
@@ -205,5 +234,5 @@ def feed_named(name: str) -> Feed:
 
 def field_count() -> Column:
     """The number of tab-separated fields in ``raw_line``."""
-    without_tabs = F.replace("raw_line", F.lit("\t"))
+    without_tabs = F.replace("raw_line", F.lit(TAB))
     return F.octet_length("raw_line") - F.octet_length(without_tabs) + 1

@@ -24,6 +24,12 @@ def read_files(spark: SparkSession, folder: str, feed: Feed, year: int | None =
     return _as_lines(reader.text(folder))
 
 
+def list_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The ``file_name`` of each of a feed's files anywhere below ``folder``; none is opened."""
+    reader = spark.read.options(pathGlobFilter=feed.file_pattern(), recursiveFileLookup=True)
+    return reader.load(folder, "binaryFile").select("_metadata.file_name")
+
+
 def stream_files(spark: SparkSession, folder: str, feed: Feed, **options: str) -> DataFrame:
     """The lines of a feed's files as they arrive below ``folder``."""
     options = {"pathGlobFilter": feed.file_pattern(), **STREAM_OPTIONS, **options}

@@ -7,7 +7,8 @@ class Folder:
     """A folder reached through Hadoop's file system layer, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -15,14 +16,22 @@ class Folder:
     def uri(self) -> str:
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        entries = self._system.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # As the text "{path,path}", a listing of any length takes one call to the JVM.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = self._system.makeQualified(self._path).toString()
+        return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
     def touch(self, name: str) -> None:
         """Create an empty marker file, which appears atomically on object stores too."""

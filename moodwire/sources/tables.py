@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.sources.feeds import EVENTS, GKG, MENTIONS, Feed
+from moodwire.sources.folders import Folder
+from moodwire.sources.loads import LEDGER, IncrementalLoader
 from moodwire.workspace import new_folder
 
+YEAR = "delivery_year"
+
 # With these options a CSV row gives back exactly what was written: null, '' and ' a' all differ.
 CSV_OPTIONS = {
     "escape": '"',
@@ -18,8 +22,16 @@ def table_path(data_dir: str, feed: Feed) -> str:
     return f"{data_dir}/{feed.table}.parquet"
 
 
+def _has_ledger(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, f"{path}/{LEDGER}").exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return spark.read.schema(feed.schema).parquet(table_path(data_dir, feed)).select(*feed.columns)
+    """A feed's typed table, whether it was loaded by year, file by file or by a stream."""
+    path = table_path(data_dir, feed)
+    if _has_ledger(spark, path):
+        return IncrementalLoader(spark, path, feed).table().drop("file_name")
+    return spark.read.schema(feed.schema).parquet(path).select(*feed.columns)
 
 
 def read_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +55,13 @@ def write_year(rows: DataFrame, data_dir: str, feed: Feed, year: int, replace: b
     Tables are partitioned by the year of delivery, not by the date in the record. Records arrive
     months late, so replacing a record date would wipe rows that came in other deliveries.
     """
-    writer = rows.withColumn("delivery_year", F.lit(year)).write.partitionBy("delivery_year")
+    path = table_path(data_dir, feed)
+    if _has_ledger(rows.sparkSession, path):
+        raise ValueError(f"{path} is loaded file by file and cannot take a whole year")
+    writer = rows.withColumn(YEAR, F.lit(year)).write.partitionBy(YEAR)
     if replace:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite" if replace else "append").parquet(table_path(data_dir, feed))
+    writer.mode("overwrite" if replace else "append").parquet(path)
 
 
 def write_result(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:

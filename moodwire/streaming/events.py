@@ -46,7 +46,8 @@ class LiveEventTone(LiveJob):
             streamed = {"n_streamed": F.col("n_mentions"), "previous_tone": F.lit(None)}
             self.table.add(event_totals(mentions).withColumns(streamed), label)
 
-        return {"event_tone": each_batch(MENTIONS.parse(open_feed(MENTIONS)), self.table, add)}
+        mentions = MENTIONS.parse(open_feed(MENTIONS), EVENT, "mention_doc_tone")
+        return {"event_tone": each_batch(mentions, self.table, add)}
 
     def result(self) -> DataFrame:
         return self.table.read().select(

@@ -4,70 +4,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from moodwire.functions.tone import TOTALS, TOTALS_SCHEMA, summed_totals
-from moodwire.operators.combine import combine_in_tasks
-from moodwire.operators.theme_join import explode_themes, only_listed
+from moodwire.functions.tone import TOTALS, TOTALS_SCHEMA, summed_totals, tone_totals
+from moodwire.operators.joins import possibly_matching, union_all
+from moodwire.operators.theme_join import ARTICLE, explode_themes, only_listed
 from moodwire.operators.top import top_per_group
 from moodwire.plans.rankings.lists import SOURCES, THEMES, publish_lists
 from moodwire.plans.serving.theme_tone import THEME_TABLE, volume_and_tone
-from moodwire.sources.commits import KeyedTable
+from moodwire.sources.commits import CommitLog, KeyedTable
 from moodwire.sources.feeds import GKG, MENTIONS
 from moodwire.streaming.job import LiveJob, OpenFeed, each_batch
 from moodwire.streaming.replay import replay
 from moodwire.workspace import new_folder
 
+DAY, TONE = "mention_time_date", "mention_doc_tone"
+
 
 class LiveThemeTone(LiveJob):
     """Keeps the daily tone of the listed themes in the listed sources.
 
-    The two streams are joined, so it does not matter whether a mention or its article comes first.
-    Both are filtered by the lists and combined before the join, whose state therefore holds totals
-    per article rather than every mention of a live page.
+    A mention can come months before or after its article, so both streams are remembered, as
+    *facts*: an article's totals per day and its occurrences per theme. A batch adds the products in
+    which one of its own facts takes part. A live page thus costs its days times its themes, where a
+    join of the two streams would pair each of its mentions with each of its crawls in one task.
     """
 
     feeds = (MENTIONS, GKG)
 
     def __init__(self, spark: SparkSession, folder: str, lists_dir: str):
         super().__init__(spark, folder)
-        self.lists_dir = lists_dir
-        self.table = KeyedTable(
-            spark,
-            f"{folder}/{THEME_TABLE}",
-            f"theme string, mention_time_date date, {TOTALS_SCHEMA}",
-            key=["theme", "mention_time_date"],
-        )
+        self.themes = THEMES.published_members(spark, lists_dir)
+        self.sources = SOURCES.published_members(spark, lists_dir)
+        schema = f"theme string, {DAY} date, {TOTALS_SCHEMA}"
+        self.facts = CommitLog(spark, f"{folder}/article_facts", f"{ARTICLE} string, {schema}")
+        self.table = KeyedTable(spark, f"{folder}/{THEME_TABLE}", schema, key=["theme", DAY])
 
     def writers(self, open_feed: OpenFeed) -> dict[str, DataStreamWriter]:
-        pairs = self._mentions(open_feed(MENTIONS)).join(self._themes(open_feed(GKG)), "article")
-
-        def add(batch: DataFrame, label: str) -> None:
-            self.table.add(batch.groupBy(*self.table.key).agg(*summed_totals("copies")), label)
-
-        return {"theme_tone": each_batch(pairs, self.table, add, mode="append")}
+        mentions = MENTIONS.parse(open_feed(MENTIONS), ARTICLE, SOURCES.key, DAY, TONE)
+        crawls = GKG.parse(open_feed(GKG), "document_identifier", "themes").toDF(ARTICLE, "themes")
+        listed = union_all(
+            [only_listed(mentions, self.sources), only_listed(explode_themes(crawls), self.themes)]
+        )
+        return {"theme_tone": each_batch(listed, self.table, self._add, mode="append")}
 
     def result(self) -> DataFrame:
         return volume_and_tone(self.table.read())
 
-    def _mentions(self, lines: DataFrame) -> DataFrame:
-        listed = SOURCES.published_members(self.spark, self.lists_dir)
-        tone = F.col("mention_doc_tone")
-        totals = only_listed(MENTIONS.parse(lines), listed).select(
-            F.col("mention_identifier").alias("article"),
-            "mention_time_date",
-            F.lit(1).cast("bigint").alias("n_mentions"),
-            tone.isNotNull().cast("bigint").alias("n_toned"),
-            tone.cast("double").alias("tone_sum"),
-        )
-        return combine_in_tasks(totals, TOTALS)
-
-    def _themes(self, lines: DataFrame) -> DataFrame:
-        listed = THEMES.published_members(self.spark, self.lists_dir)
-        occurrences = only_listed(explode_themes(GKG.parse(lines)), listed).select(
-            F.col("document_identifier").alias("article"),
-            "theme",
-            F.lit(1).cast("bigint").alias("copies"),
-        )
-        return combine_in_tasks(occurrences, ["copies"])
+    def _add(self, batch: DataFrame, label: str) -> None:
+        fact = [ARTICLE, *self.table.key]
+        self.facts.append(batch.groupBy(*fact).agg(*tone_totals()), label)
+        new = self.facts.written_as([label])
+        earlier = possibly_matching(self.facts.read(before=label), ARTICLE, new.select(ARTICLE))
+        aged = [earlier.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))]
+        facts = union_all(aged).groupBy(*fact, "is_new").agg(*summed_totals())
+        days = facts.where(F.isnull("theme")).select(ARTICLE, DAY, *TOTALS, "is_new")
+        themes = facts.dropna(subset="theme").select(ARTICLE, "theme", "n_mentions", "is_new")
+        pairs = days.join(themes.toDF(ARTICLE, "theme", "copies", "is_new_theme"), ARTICLE)
+        added = pairs.where(F.col("is_new") | F.col("is_new_theme"))
+        self.table.add(added.groupBy(*self.table.key).agg(*summed_totals("copies")), label)
 
 
 class LiveTopThemes(LiveJob):
@@ -86,7 +79,7 @@ class LiveTopThemes(LiveJob):
         self.table = KeyedTable(spark, f"{folder}/top_themes", schema, key=["gkg_date"])
 
     def writers(self, open_feed: OpenFeed) -> dict[str, DataStreamWriter]:
-        dated = GKG.parse(open_feed(GKG)).where(F.col("gkg_date").isNotNull())
+        dated = GKG.parse(open_feed(GKG), "gkg_date", "themes").where(F.col("gkg_date").isNotNull())
         counts = explode_themes(dated).groupBy("gkg_date", "theme").agg(
             F.count("*").alias("n_occurrences")
         )

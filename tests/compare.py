@@ -69,8 +69,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """``result`` has the columns, types and rows of the SQL definition ``name``."""
-    actual, expected = result.toArrow(), sql_table(data_dir, definition(name))
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = sql_table(data_dir, definition(name))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(rows_of(actual), rows_of(expected))

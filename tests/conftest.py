@@ -2,18 +2,25 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.session import build_session
 from tests import samples
 
+REPORTS_AT_A_TIME = 6
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
+    # The tables are too small to repay the JVM's optimising compiler.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = build_session(
         "moodwire tests",
         {
@@ -47,6 +54,31 @@ def settings(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="module")
+def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
+    """The outcome of each ``report`` on each of the ``tables`` that a module's tests ask for.
+
+    On small tables a report mostly waits for its next stage, so several are run at a time.
+    """
+
+    def run(report: Callable[[SparkSession, str], DataFrame], folder: str) -> pa.Table:
+        return report(spark, folder).toArrow()
+
+    cases = [
+        (test.callspec.params["report"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.module is request.module and "results" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(REPORTS_AT_A_TIME)
+    yield {
+        (report, tables): pool.submit(
+            inheritable_thread_target(spark)(run), report, request.getfixturevalue(tables)
+        )
+        for report, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -7,12 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.operators.positions import exact_quantiles, sample_per_group
+from moodwire.operators.quantiles import THINNED_VALUES, exact_quantiles, thin_out
+from moodwire.operators.sampling import sample_per_group
 from moodwire.plans.rankings import heavy_hitters
 from moodwire.plans.serving.detail import mention_theme_sample
+from moodwire.plans.themes import monthly
 from moodwire.plans.themes.monthly import approx_theme_reach, reach_between, reach_sketches
 from moodwire.sources.tables import read_gkg, read_mentions
 from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.samples import write_tables
 
 EXACT_REACH = """
     count(*), count(DISTINCT mention_identifier), count(DISTINCT mention_source_name),
@@ -100,6 +103,37 @@ def test_quantiles_of_weighted_values_at_every_magnitude(spark):
     assert_same_rows(exact_quantiles(counts, ["key"], "value", fractions), expected)
 
 
+def test_thinning_keeps_small_groups_whole_and_moves_no_rank_by_a_step(spark):
+    rng = np.random.default_rng(5)
+    groups = {n: np.sort(rng.normal(size=n)) for n in (1, 7, 100, THINNED_VALUES, 129, 3001)}
+    rows = spark.createDataFrame(
+        [(n, float(value)) for n in groups for value in groups[n]], "size int, value double"
+    )
+    thinned = sorted(rows_of(thin_out(rows, ["size"], "value")))
+    for size, values in groups.items():
+        kept, counts = zip(*(row[1:] for row in thinned if row[0] == size))
+        assert len(kept) == min(size, THINNED_VALUES)
+        shifts = np.searchsorted(values, np.repeat(kept, counts)) - np.arange(size)
+        assert np.abs(shifts).max() < size / THINNED_VALUES
+
+
+def test_quantiles_stay_within_one_percent_when_a_live_page_is_thinned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monthly, "MAX_MENTIONS", 100)
+    day, tones = date(2018, 5, 5), np.random.default_rng(6).normal(size=5000).astype("float32")
+    folder = write_tables(
+        tmp_path,
+        mentions=[(1, "live" if n % 5 else f"u{n}", day, "s", tone) for n, tone in enumerate(tones)],
+        gkg=[("live", day, "s", "A;B;B"), *((f"u{n}", day, "s", "A") for n in range(5000))],
+    )
+    live = tones[np.arange(5000) % 5 > 0]
+    members = {"A": tones, "B": np.repeat(live, 2)}
+    result = rows_of(monthly.theme_tone_quantiles(spark, folder))
+    assert {row[0]: row[2] for row in result} == {"A": 5000, "B": 8000}
+    for theme, _, _, *estimates in result:
+        ranks = [(members[theme] < estimate).mean() for estimate in estimates]
+        assert ranks == pytest.approx([0.05, 0.5, 0.95], abs=0.01)
+
+
 def test_sample_is_a_weighted_part_of_the_detail_rows(spark, data_dir):
     population, drawn, weights = defaultdict(list), defaultdict(list), Counter()
     for *row, theme in sql_rows(data_dir, "FROM $mention_theme_filtered"):
@@ -123,13 +157,28 @@ def test_every_member_has_the_same_chance_and_only_the_seed_decides(spark):
     counts = spark.range(4000).withColumn("n", F.explode(F.lit([1, 2, 3, 4])))
     counts = counts.withColumn("value", F.col("n"))
     drawn = rows_of(sample_per_group(counts, ["id"], 3, seed=1))
-    times = Counter(value for _, value, _ in drawn)
+    times = Counter(value for _, value, *_ in drawn)
     assert times == pytest.approx({n: 4000 * n * 0.3 for n in (1, 2, 3, 4)}, rel=0.08)
     assert_same_rows(sample_per_group(counts.repartition(3), ["id"], 3, seed=1), drawn)
     assert sorted(rows_of(sample_per_group(counts, ["id"], 3, seed=2))) != sorted(drawn)
 
 
 def test_a_huge_number_of_copies_is_sampled_without_being_built(spark):
-    counts = spark.createDataFrame([("g", "copy", 3 * 10**17), ("g", "other", 10**17)], "k: string, v: string, n: bigint")
-    drawn = sample_per_group(counts, ["k"], 1000, seed=0).groupBy("v").count()
-    assert_same_rows(drawn, [("copy", 750), ("other", 250)])
+    rows = [(group, copies, copies * 10**17) for group in range(100) for copies in (1, 3)]
+    counts = spark.createDataFrame(rows, "group int, copies int, n bigint")
+    drawn = dict(rows_of(sample_per_group(counts, ["group"], 1000, seed=0).groupBy("copies").count()))
+    assert sum(drawn.values()) == 100_000
+    assert drawn[3] == pytest.approx(75_000, abs=4 * (100_000 * 0.75 * 0.25) ** 0.5)
+
+
+def test_the_mentions_of_long_and_short_articles_have_the_same_chance(spark, tmp_path):
+    # Each theme has one article with tones 1, 1, 1, 2, 2, 3 and one, listed twice, with tones 4, 5.
+    tones = {"long": [1.0, 1.0, 1.0, 2.0, 2.0, 3.0], "short": [4.0, 5.0]}
+    folder = write_tables(
+        tmp_path,
+        mentions=[(1, f"{a}{n}", None, "s", t) for n in range(200) for a in tones for t in tones[a]],
+        gkg=[(f"{a}{n}", None, "s", f"T{n}") for n in range(200) for a in ("long", "short", "short")],
+    )
+    samples = [mention_theme_sample(spark, folder, size=5, seed=seed) for seed in range(3)]
+    times = Counter(row.mention_doc_tone for sample in samples for row in sample.collect())
+    assert times == pytest.approx({1.0: 900, 2.0: 600, 3.0: 300, 4.0: 600, 5.0: 600}, abs=70)

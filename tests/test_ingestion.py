@@ -6,9 +6,11 @@ import pytest
 
 from moodwire.plans.ingestion.load import import_table, reload_mentions, run_ingestion
 from moodwire.plans.ingestion.quality import feed_gaps, feed_quarantine
-from moodwire.plans.ingestion.resume import IncrementalLoader, load_new_files
+from moodwire.plans.ingestion.resume import load_new_files
 from moodwire.sources.archive import archive_files, read_archive, restore_files
 from moodwire.sources.feeds import FEEDS, MENTIONS
+from moodwire.sources.files import list_files, read_files
+from moodwire.sources.loads import IncrementalLoader
 from moodwire.sources.tables import read_events, read_gkg, read_mentions
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.samples import event_line, gkg_line, mention_line, write_files, write_tables
@@ -101,6 +103,29 @@ def test_only_files_that_arrived_since_the_last_run_are_loaded(spark, tmp_path,
     assert load(max_files=1) == [1, 2, None]
     write_files(tmp_path / "feeds", {"20180101000000.mentions.csv": [mention_line(6, "")]})
     assert load() == load() == [1, 2, 4, 6, None]
+    assert event_ids(read_mentions(spark, f"{tmp_path}/out")) == [1, 2, 4, 6, None]
+
+
+def test_files_loaded_earlier_are_not_opened_again(spark, tmp_path, input_dir, output_dir):
+    loader = IncrementalLoader(spark, output_dir, MENTIONS)
+    lines, listing = read_files(spark, input_dir, MENTIONS), list_files(spark, input_dir, MENTIONS)
+    assert loader.load(lines, 1, listing) == 1
+    # A made-up checksum, with which reading the loaded file would fail.
+    checksum = b"crc\0" + (512).to_bytes(4, "big") + b"none"
+    (tmp_path / "feeds" / ".20181231234500.mentions.csv.crc").write_bytes(checksum)
+    assert loader.load(lines, None, listing) == 1
+    assert event_ids(loader.table()) == [1, 2, 4, None]
+    with pytest.raises(Exception, match="Checksum"):
+        lines.collect()
+
+
+def test_a_table_is_loaded_either_by_year_or_file_by_file(spark, tmp_path, input_dir):
+    run_ingestion(spark, input_dir, f"{tmp_path}/by_year", 2018)
+    with pytest.raises(ValueError, match="ledger"):
+        load_new_files(spark, "mentions", input_dir, f"{tmp_path}/by_year")
+    load_new_files(spark, "mentions", input_dir, f"{tmp_path}/by_file")
+    with pytest.raises(ValueError, match="file by file"):
+        run_ingestion(spark, input_dir, f"{tmp_path}/by_file", 2018)
 
 
 @pytest.mark.parametrize("recorded_files", [0, 5])

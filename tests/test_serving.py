@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.plans.rankings.lists import SOURCES, top_sources, top_themes
 from moodwire.plans.serving.analysis import analysis_publish
 from moodwire.plans.serving.declared_types import fit_declared_types, serving_schema_load
+from moodwire.plans.serving.detail import mention_theme_filtered
 from moodwire.plans.serving.event_tone import top_events
 from moodwire.sources.database import SETTINGS_PREFIX, Database, embedded_database
 from moodwire.sources.tables import CSV_OPTIONS
@@ -75,6 +76,22 @@ def test_analysis_follows_the_published_lists_and_appends_or_replaces(
     assert publish(replace=True) == once
 
 
+def test_the_detail_export_follows_published_lists_and_can_stop_early(spark, awkward_dir, tmp_path):
+    (theme, _), (source, _) = (
+        job(spark, awkward_dir, str(tmp_path), length=1).first() for job in (top_themes, top_sources)
+    )
+    expected = sql_rows(
+        awkward_dir,
+        f"""
+        FROM $mention_theme WHERE theme = '{theme}' AND mention_source_name = '{source}'
+        ORDER BY ALL NULLS FIRST LIMIT 300
+        """,
+    )
+    assert len(expected) == 300
+    exported = mention_theme_filtered(spark, awkward_dir, lists_dir=str(tmp_path), first=300)
+    assert_same_rows(exported, expected)
+
+
 def test_connection_settings_are_read_from_the_session_and_never_shown(spark, settings):
     # The address and the password are made up for the test.
     for key, value in {"url": "jdbc:x://db.example", "password": "made-up", "writers": "3"}.items():
@@ -91,6 +108,15 @@ def test_text_nulls_and_fractions_reach_the_database_unchanged(spark, database):
     assert_same_rows(database.read("notes"), rows, tolerance=0)
 
 
+def test_a_large_table_is_read_back_whole_by_several_tasks(spark, database, monkeypatch):
+    monkeypatch.setattr("moodwire.sources.database.ROWS_PER_READER", 10)
+    rows = [(n, date(2018, 1, n) if n else None) for n in range(30)]
+    database.load(spark.createDataFrame(rows, "n int, day date"), "days")
+    fetched = database.read_in_ranges("days", "day")
+    assert fetched.select(F.spark_partition_id()).distinct().count() == database.writers
+    assert_same_rows(fetched, rows)
+
+
 def test_rows_that_a_repeated_task_wrote_twice_never_reach_the_table(spark, database, monkeypatch):
     count, repeated = Database._count, []
 
