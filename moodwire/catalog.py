@@ -2,11 +2,11 @@
 
 from moodwire.models import article_tone, completion, follow_up, segments, tone_series, topics
 from moodwire.plans.dashboard import cube, maps, views
-from moodwire.plans.events import actions, coverage, places, stories
-from moodwire.plans.ingestion import links, load, preview, quality, resume
+from moodwire.plans.events import actions, coverage, places, revisions, stories
+from moodwire.plans.ingestion import delays, links, load, preview, quality, resume
 from moodwire.plans.maintenance import daily_tone, tables
 from moodwire.plans.publishers import reporting, slant
-from moodwire.plans.rankings import heavy_hitters, lists, refresh
+from moodwire.plans.rankings import blind_spots, heavy_hitters, lists, refresh
 from moodwire.plans.serving import (
     analysis,
     dashboard_names,
@@ -41,6 +41,7 @@ REPORTS = (
     quality.comma_cut_loss,
     quality.theme_dictionary,
     links.link_audit,
+    delays.delivery_delays,
     # Rankings
     lists.top_themes,
     lists.top_sources,
@@ -50,6 +51,8 @@ REPORTS = (
     lists.source_counts,
     refresh.rankings_refresh,
     heavy_hitters.approx_top_mentions,
+    blind_spots.list_coverage,
+    blind_spots.source_name_variants,
     # Analysis and serving
     theme_tone.theme_daily_tone,
     theme_tone.theme_source_daily_tone,
@@ -84,6 +87,7 @@ REPORTS = (
     series.negative_tone_spells,
     series.theme_tone_correlation,
     series.theme_tone_as_of,
+    series.theme_daily_article_tone,
     highlights.trending_themes,
     highlights.theme_extreme_articles,
     associations.theme_cooccurrence,
@@ -109,6 +113,7 @@ REPORTS = (
     places.event_surroundings,
     places.event_hotspots,
     stories.story_clusters,
+    revisions.event_revisions,
     # Streaming
     ingestion.stream_ingest_feeds,
     ingestion.stream_distinct_mentions,

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
@@ -10,9 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from moodwire.catalog import REPORTS
+from moodwire.models.market import tone_before_returns
 from moodwire.plans.ingestion.load import import_table, run_ingestion
 from moodwire.plans.ingestion.resume import load_new_files
 from moodwire.plans.serving.workflow import run_workflow
+from moodwire.plans.themes.monthly import stored_theme_reach
 from moodwire.session import build_session
 from moodwire.sources.archive import archive_files
 from moodwire.sources.tables import CSV_OPTIONS
@@ -26,6 +29,8 @@ COMMANDS = (
     archive_files,
     import_table,
     *REPORTS,
+    stored_theme_reach,
+    tone_before_returns,
 )
 SAVE_OPTIONS = {"parquet": {}, "json": {}, "csv": {"header": "true", **CSV_OPTIONS}}
 
@@ -59,7 +64,7 @@ def _setting(text: str) -> tuple[str, str]:
 def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     general = shared.add_argument_group("options of every command")
-    general.add_argument("--save", metavar="PATH", help="write the result here instead of showing it")
+    general.add_argument("--save", metavar="PATH", help="write the result instead of showing it")
     general.add_argument("--format", choices=SAVE_OPTIONS, default="parquet", help="used by --save")
     general.add_argument(
         "--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting"
@@ -83,6 +88,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("moodwire").setLevel(logging.INFO)
     job = arguments.command
     spark = build_session(f"moodwire {job.__name__}", dict(arguments.conf or ()))
     result = job(spark, **{p.name: getattr(arguments, p.name) for p in _parameters(job)})

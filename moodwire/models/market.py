@@ -5,9 +5,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodwire.plans.themes.series import daily_tones
+
 TESTS_SCHEMA = (
     "theme string, lag int, n_days int, slope double, t_statistic double, p_value double, "
     "holdout_correlation double"
@@ -15,6 +17,14 @@ TESTS_SCHEMA = (
 TRAINING_SHARE = 0.7
 
 
+def tone_before_returns(spark: SparkSession, data_dir: str, returns_path: str) -> DataFrame:
+    """Test which themes' daily tone leads the returns of an index or a stock.
+
+    ``returns_path`` is a Parquet table with a ``daily_return`` per ``trading_day``.
+    """
+    return tone_lead_tests(daily_tones(spark, data_dir), spark.read.parquet(returns_path))
+
+
 def tone_lead_tests(
     daily: DataFrame,
     returns: DataFrame,

@@ -72,7 +72,11 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
 
 
 def source_segments(
-    spark: SparkSession, data_dir: str, n_segments: int = 8, min_occurrences: int = 20, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    n_segments: int = 8,
+    min_occurrences: int = 20,
+    seed: int = 0,
 ) -> DataFrame:
     """Cluster the sources by their mix of top themes, to compare like with like."""
     profiles = theme_profiles(read_gkg(spark, data_dir), min_occurrences)

@@ -38,7 +38,8 @@ def smoothed_forecast(
         .withColumn("rmse", F.sqrt(F.col("fit.squares") / (F.col("n_days") - 1)))
         .withColumn("least", F.min("rmse").over(Window.partitionBy("theme")))
     )
-    best = top_per_group(fits.where(F.col("rmse") <= F.col("least") + TIE_MARGIN), ["theme"], ["alpha"], 1)
+    tied = fits.where(F.col("rmse") <= F.col("least") + TIE_MARGIN)
+    best = top_per_group(tied, ["theme"], ["alpha"], 1)
     forecast = F.col("fit.level").alias("forecast_tone")
     return best.select("theme", "n_days", "last_day", "alpha", "rmse", forecast)
 

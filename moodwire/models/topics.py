@@ -54,7 +54,9 @@ def assign_topics(articles: DataFrame, n_topics: int, seed: int) -> DataFrame:
     return checkpoint(assigned).where(F.col("topic_share") > 0)
 
 
-def theme_topics(spark: SparkSession, data_dir: str, n_topics: int = 24, seed: int = 0) -> DataFrame:
+def theme_topics(
+    spark: SparkSession, data_dir: str, n_topics: int = 24, seed: int = 0
+) -> DataFrame:
     """Daily volume and tone of a few dozen topics, where the themes are thousands.
 
     Every mention of an article with themes counts once, for the article's main topic (null if it

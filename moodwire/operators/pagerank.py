@@ -11,7 +11,7 @@ from moodwire.workspace import cached, checkpoint
 HUB = ""
 HUB_LINGER = 0.3
 
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_CHECKPOINT = 5
 MAX_CHECKPOINTS = 100
 
 
@@ -27,7 +27,8 @@ def pagerank(
     nodes = checkpoint(nodes)
     n_nodes = max(nodes.count(), 1)
     mass = nodes.withColumn("mass", F.lit(1 / n_nodes))
-    with cached(_transitions(nodes, n_nodes, edges, damping).repartition("node")) as transitions:
+    transitions = checkpoint(_transitions(nodes, n_nodes, edges, damping)).repartition("node")
+    with cached(transitions):
         transitions.count()
         for _ in range(MAX_CHECKPOINTS):
             before = mass.withColumnRenamed("mass", "before")

@@ -62,7 +62,7 @@ def exact_quantiles(
 
 
 def thin_out(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Replace each group's members by at most ``THINNED_VALUES`` of their values, with counts ``n``.
+    """Reduce each group to at most ``THINNED_VALUES`` of its values, with counts ``n``.
 
     A kept value stands for the members since the one before it, so no rank moves by as much as one
     such step. A group with no more members than that keeps them all.

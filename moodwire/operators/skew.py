@@ -4,16 +4,21 @@ Hot keys are found in a sample, at the cost of one scan of the key column. The s
 the route that a row takes. Every row takes exactly one, and all routes give the same result.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Hot keys are folded into this many bits, so their list has a proven size however many there are.
 # A cold key that shares a slot merely takes the hot route as well.
 SLOT_BITS = 20
 # A key at the limit has about this many rows in the sample.
 SAMPLED_ROWS = 16
 ROWS_PER_PART = 100_000
-PARTS_PER_SHUFFLE_PARTITION = 4
+# More parts than this per shuffle partition would only copy more lookup rows.
+PARTS_PER_PARTITION = 4
 
 
 def _slot(key_hash: Column | str) -> Column:
@@ -21,12 +26,12 @@ def _slot(key_hash: Column | str) -> Column:
 
 
 class HotKeys:
-    """The values of ``key`` that have more than about ``max_rows`` rows; false if there are none."""
+    """The values of ``key`` with more than about ``max_rows`` rows; false if there are none."""
 
     def __init__(self, rows: DataFrame, key: str, max_rows: int | None = None):
         spark, max_rows = rows.sparkSession, max_rows or ROWS_PER_PART
         limit = min(max_rows, SAMPLED_ROWS)
-        most_parts = PARTS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most_parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
         slots = (
             rows.sample(limit / max_rows, seed=0)
             .groupBy(F.xxhash64(key).alias("hash"))
@@ -37,6 +42,7 @@ class HotKeys:
             .toDF("_slot", "_parts")
             .toArrow()
         )
+        log.info("about %d values of %s have over %d rows", slots.num_rows, key, max_rows)
         self.key = key
         self._slots = F.broadcast(spark.createDataFrame(slots)) if slots.num_rows else None
 

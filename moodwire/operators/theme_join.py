@@ -35,13 +35,17 @@ def only_listed(rows: DataFrame, listed: DataFrame | None) -> DataFrame:
     return rows if listed is None else rows.join(listed, listed.columns, "left_semi")
 
 
-def _theme_lists(
-    crawls: DataFrame, live_pages: HotKeys, themes: DataFrame | None = None
-) -> DataFrame:
-    """The lists of ``themes`` in ``crawls``, every one standing for ``copies`` crawls.
+def _crawls(gkg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    article = F.col("document_identifier")
+    return gkg.where(article.isNotNull()).select(article.alias(ARTICLE), *by, "themes")
+
+
+def _fold(crawls: DataFrame, live_pages: HotKeys, themes: DataFrame | None = None) -> DataFrame:
+    """The non-empty lists of ``themes`` in ``crawls``, every one standing for ``copies`` crawls.
 
     A live page is left with one row per theme, or only per listed one, and value of other columns.
     """
+    crawls = crawls.where(F.col("themes") != "")
     if not live_pages:
         return crawls.withColumn("copies", F.lit(1))
     cold, hot = live_pages.split(crawls)
@@ -54,12 +58,20 @@ def _theme_lists(
     return cold.withColumn("copies", F.lit(1)).unionByName(folded)
 
 
+def gathered_lists(gkg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The lists of ``themes`` with their ``copies``, folded and then partitioned by article.
+
+    Nearly every article has one crawl, so grouping them before this shuffle would be wasted.
+    """
+    crawls = _crawls(gkg, by)
+    return _fold(crawls, HotKeys(crawls, ARTICLE, MAX_CRAWLS)).repartition(ARTICLE, *by)
+
+
 def with_theme_lists(rows: DataFrame, gkg: DataFrame, themes: DataFrame | None = None) -> DataFrame:
     """Pair per-article ``rows`` with lists of ``themes`` that each count ``copies`` times."""
-    crawls = gkg.select("document_identifier", "themes").toDF(ARTICLE, "themes").dropna(subset=ARTICLE)
+    crawls = _crawls(gkg)
     live_pages = HotKeys(crawls, ARTICLE, MAX_CRAWLS)
-    lists = _theme_lists(crawls.where(F.col("themes") != ""), live_pages, themes)
-    return live_pages.join(rows, lists)
+    return live_pages.join(rows, _fold(crawls, live_pages, themes))
 
 
 def with_themes(
@@ -112,15 +124,11 @@ def theme_sets(gkg: DataFrame, by: Sequence[str] = (), keep_unnamed: bool = Fals
     The empty identifier is an article only with ``keep_unnamed``. Folding comes first, so what is
     gathered per article does not grow with its crawls.
     """
-    article = "document_identifier"
-    is_article = F.col(article).isNotNull() if keep_unnamed else F.col(article) != ""
-    crawls = gkg.where(is_article).select(article, *by, "themes")
+    articles = gkg if keep_unnamed else gkg.where(F.col("document_identifier") != "")
     joined = F.array_join(F.collect_list("themes"), SEPARATOR)
     return (
-        _theme_lists(crawls, HotKeys(crawls, article, MAX_CRAWLS))
+        gathered_lists(articles, by)
         .where(F.btrim("themes", F.lit(f" {SEPARATOR}")) != "")
-        # Nearly every article has one crawl, so gathering before the shuffle would be wasted.
-        .repartition(article, *by)
-        .groupBy(article, *by)
+        .groupBy(F.col(ARTICLE).alias("document_identifier"), *by)
         .agg(distinct_items(joined).alias("themes"))
     )

@@ -5,10 +5,27 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.periods import month_start
 from moodwire.functions.tone import mean_tone, summed_totals, tone_totals
-from moodwire.operators.theme_join import explode_themes, only_listed
+from moodwire.operators.theme_join import ARTICLE, explode_themes, gathered_lists, only_listed
 from moodwire.plans.rankings.lists import SOURCES, THEMES
 from moodwire.sources.tables import read_gkg, read_mentions
 
+SOURCE, MONTH = "mention_source_name", "month_start"
+# What a dimension adds to ``total_level`` where it is totalled.
+LEVELS = {"theme": 4, SOURCE: 2, MONTH: 1}
+
+
+def _with_subtotals(rows: DataFrame, level: str, levels: list[int]) -> DataFrame:
+    """Each row once per level, with null for the dimensions which that level totals.
+
+    Unlike grouping sets, this keeps the rows' partitioning.
+    """
+    blanked = {
+        name: F.when(F.col(level).bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in LEVELS.items()
+        if name in rows.columns
+    }
+    return rows.withColumn(level, F.explode(F.lit(levels))).withColumns(blanked)
+
 
 def theme_source_month_cube(
     mentions: DataFrame, gkg: DataFrame, themes: DataFrame, sources: DataFrame
@@ -19,26 +36,30 @@ def theme_source_month_cube(
 
     An article's cells are the product of its sources and months with its themes. Each factor is
     rolled up per article before the join, which then yields each article once per cell, so a plain
-    count replaces a distinct count over eight copies of all theme rows.
+    count replaces a distinct count over eight copies of all theme rows. Both roll-ups happen after
+    the shuffle by article, so the copies are never shuffled.
     """
-    article, source, month = "mention_identifier", "mention_source_name", "month_start"
-    groupings = [[article, source, month], [article, source], [article, month], [article]]
-    by_place = (
+    places = (
         only_listed(mentions, sources)
-        .withColumn(month, month_start("mention_time_date"))
-        .groupingSets(groupings, article, source, month)
-        .agg(F.grouping_id().alias("place_level"), *tone_totals())
+        .groupBy(ARTICLE, SOURCE, month_start("mention_time_date").alias(MONTH))
+        .agg(*tone_totals())
+        .repartition(ARTICLE)
+    )
+    by_place = (
+        _with_subtotals(places, "place_level", [0, 1, 2, 3])
+        .groupBy(ARTICLE, "place_level", SOURCE, MONTH)
+        .agg(*summed_totals())
     )
-    occurrences = explode_themes(gkg.select(F.col("document_identifier").alias(article), "themes"))
+    occurrences = only_listed(explode_themes(gathered_lists(gkg)), themes)
     by_theme = (
-        only_listed(occurrences, themes)
-        .groupingSets([[article, "theme"], [article]], article, "theme")
-        .agg(F.grouping_id().alias("theme_level"), F.count("*").alias("copies"))
+        _with_subtotals(occurrences, "theme_level", [0, 4])
+        .groupBy(ARTICLE, "theme_level", "theme")
+        .agg(F.sum("copies").alias("copies"))
     )
-    level = (4 * F.col("theme_level") + F.col("place_level")).cast("int").alias("total_level")
+    level = (F.col("theme_level") + F.col("place_level")).alias("total_level")
     cells = (
-        by_place.join(by_theme, article)
-        .groupBy(level, "theme", source, month)
+        by_place.join(by_theme, ARTICLE)
+        .groupBy(level, *LEVELS)
         .agg(*summed_totals(weight="copies"), F.count("*").alias("n_articles"))
     )
     return cells.withColumn("avg_tone", mean_tone()).drop("n_toned", "tone_sum")

@@ -21,7 +21,8 @@ def event_tone_spread(spark: SparkSession, data_dir: str, min_sources: int = 5)
     event, view = Window.partitionBy(EVENT), F.col("view")
 
     def source_at(extreme: str) -> Column:
-        return F.min(F.when(F.abs(view - F.col(extreme)) <= TIE_MARGIN, F.col("mention_source_name")))
+        is_tied = F.abs(view - F.col(extreme)) <= TIE_MARGIN
+        return F.min(F.when(is_tied, F.col("mention_source_name")))
 
     views = source_views(read_mentions(spark, data_dir)).withColumns(
         {

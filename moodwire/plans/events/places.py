@@ -65,12 +65,12 @@ def _pool_by_spot(
     spots: DataFrame, centres: DataFrame, totals: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The totals of ordinary events per spot, and those of the others per event and spot."""
-    centre_ids = centres.groupBy(F.col("centre_id").alias(EVENT)).agg(F.lit(True).alias("is_centre"))
+    ids = centres.groupBy(F.col("centre_id").alias(EVENT)).agg(F.lit(True).alias("is_centre"))
     events = checkpoint(
         spots.groupBy(EVENT)
         .agg(F.count("*").alias("n_spots"), *(F.min(name).alias(name) for name in SPOT))
         .join(totals, EVENT, "left")
-        .join(centre_ids, EVENT, "left")
+        .join(ids, EVENT, "left")
     )
     is_ordinary = (F.col("n_spots") == 1) & F.col("is_centre").isNull()
     crowds = events.where(is_ordinary).groupBy(*SPOT)

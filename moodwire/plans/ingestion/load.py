@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.operators.joins import union_all
+from moodwire.session import default_settings
 from moodwire.sources.archive import read_archive, restore_files
 from moodwire.sources.feeds import EVENTS, FEEDS, GKG, MENTIONS, Feed, feed_named
 from moodwire.sources.files import read_files
@@ -17,6 +18,13 @@ from moodwire.workspace import new_folder, side_by_side
 
 DEFAULT_YEAR = 2018
 
+# Feed files are small and shrink to about a tenth. Unless a task takes hundreds of them, the tables
+# end up in tiny files.
+SCAN_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "1g",
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 
 def run_ingestion(
     spark: SparkSession,
@@ -36,7 +44,8 @@ def run_ingestion(
         rows = feed.parse(read_files(spark, input_dir, feed, year), cut_at_comma=cut_at_comma)
         write_year(rows, output_dir, feed, year, replace)
 
-    side_by_side(spark, load, FEEDS)
+    with default_settings(spark, SCAN_SETTINGS):
+        side_by_side(spark, load, FEEDS)
     dates = union_all(
         read_table(spark, output_dir, feed).select(
             F.lit(feed.name).alias("feed"), F.col(feed.date_column).alias("record_date")

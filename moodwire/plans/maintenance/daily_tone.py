@@ -62,7 +62,7 @@ def _daily_totals(mentions: DataFrame, gkg: DataFrame) -> DataFrame:
 def theme_daily_tone_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "delivery"
 ) -> DataFrame:
-    """Fold the archived lines into the daily tone of all themes; ``n_added`` shows what they add."""
+    """Fold the archived lines into the daily tone of all themes, and show what they add."""
     path = output_dir or new_folder(spark, "theme-tone")
     table = DailyThemeTone(spark, path, read_mentions(spark, data_dir), read_gkg(spark, data_dir))
     table.start()

@@ -9,7 +9,7 @@ from moodwire.operators.top import top_per_group
 from moodwire.plans.serving.event_tone import most_mentioned_first
 from moodwire.sources.archive import read_archive
 from moodwire.sources.commits import CommitLog, KeyedTable
-from moodwire.sources.feeds import EVENTS, GKG, MENTIONS, field_count
+from moodwire.sources.feeds import EVENTS, GKG, MENTIONS
 from moodwire.sources.tables import read_events, read_gkg, read_mentions, write_result
 from moodwire.workspace import cached, new_folder
 
@@ -64,9 +64,8 @@ class CurrentEvents:
 
     def upsert(self, lines: DataFrame) -> None:
         """Apply event lines. One that is cut short would blank out good values, and is ignored."""
-        whole = lines.where(field_count() >= len(EVENTS.fields))
-        records = EVENTS.parse(whole, keep=["file_name"]).withColumn("in_history", F.lit(False))
-        self.table.merge(records, None, _latest_revisions)
+        records = EVENTS.parse(EVENTS.whole(lines), keep=["file_name"])
+        self.table.merge(records.withColumn("in_history", F.lit(False)), None, _latest_revisions)
 
     def read(self) -> DataFrame:
         outcome = (
@@ -84,7 +83,8 @@ def _latest_revisions(records: DataFrame) -> DataFrame:
     whether the history had it.
     """
     event, order = ["global_event_id"], [F.desc_nulls_last("file_name"), *most_mentioned_first()]
-    finalists = top_per_group(records.dropna(subset=event), event, [F.desc("in_history"), *order], 2)
+    identified = records.dropna(subset=event)
+    finalists = top_per_group(identified, event, [F.desc("in_history"), *order], 2)
     in_history = F.bool_or("in_history").over(Window.partitionBy(*event))
     return top_per_group(finalists.withColumn("in_history", in_history), event, order, 1)
 

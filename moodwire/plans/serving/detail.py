@@ -71,7 +71,7 @@ def mention_theme_sample(
 def _draw_articles(mentions: DataFrame, gkg: DataFrame, size: int, seed: int) -> DataFrame:
     """Per drawn row: its theme and ``weight``, its article and the ``draw`` it takes there.
 
-    Draws go round the line-up, so a mention is repeated no more often than the theme is.
+    Draws cycle through the line-up, so a mention is repeated no more often than the theme is.
     """
     articles = mentions.groupBy(ARTICLE).agg(F.count("*").alias("n_mentions"))
     pairs = (

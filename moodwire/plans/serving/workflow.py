@@ -1,5 +1,6 @@
 """All four jobs in one restartable run, from raw files to serving tables."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -15,6 +16,8 @@ from moodwire.sources.folders import Folder
 from moodwire.sources.tables import write_result
 from moodwire.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def run_workflow(
     spark: SparkSession,
@@ -22,6 +25,7 @@ def run_workflow(
     output_dir: str,
     year: int,
     to_database: bool = False,
+    cut_at_comma: bool = False,
     stop_after: str | None = None,
 ) -> list[str]:
     """Ingest a year, rank themes and sources, and analyse; return the stages that had to run.
@@ -39,8 +43,9 @@ def run_workflow(
         serve = partial(database.load, replace=True)
     else:
         serve = partial(write_result, output_dir=f"{output_dir}/serving")
+    ingest = partial(run_ingestion, spark, input_dir, tables_dir, year)
     stages: dict[str, Callable[[], object]] = {
-        "ingestion": partial(run_ingestion, spark, input_dir, tables_dir, year, replace=True),
+        "ingestion": partial(ingest, replace=True, cut_at_comma=cut_at_comma),
         "themes": partial(top_themes, spark, tables_dir, lists_dir),
         "sources": partial(top_sources, spark, tables_dir, lists_dir),
         "analysis": partial(run_analysis, spark, tables_dir, lists_dir, serve),
@@ -51,7 +56,10 @@ def run_workflow(
     markers = Folder(spark, f"{output_dir}/finished/{year}")
     finished, ran = markers.names(), []
     for name, run in stages.items():
-        if name not in finished:
+        if name in finished:
+            log.info("skipping %s of %d, which an earlier run finished", name, year)
+        else:
+            log.info("running %s of %d", name, year)
             run()
             markers.touch(name)
             ran.append(name)

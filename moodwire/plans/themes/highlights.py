@@ -26,7 +26,8 @@ def trending_themes(spark: SparkSession, data_dir: str, per_week: int = 10) -> D
         .groupBy("week_start", "theme")
         .agg(F.count("*").alias("n_articles"))
     )
-    week_before = Window.partitionBy("theme").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_day = Window.partitionBy("theme").orderBy(F.unix_date("week_start"))
+    week_before = by_day.rangeBetween(-7, -7)
     growth = (F.col("n_articles") + GROWTH_SMOOTHING) / (F.col("n_before") + GROWTH_SMOOTHING)
     first_week = crawls.agg(F.min("week_start").alias("week_start"))
     rising = (

@@ -12,6 +12,7 @@ from moodwire.operators.theme_join import explode_themes, with_theme_lists, with
 from moodwire.sources.tables import read_gkg, read_mentions, write_result
 from moodwire.workspace import checkpoint
 
+SKETCHES = "reach_sketches"
 # 2**13 registers give a standard error of 1.15% in at most 8 KB.
 SKETCH_BITS = 13
 REACH = {
@@ -83,10 +84,17 @@ def approx_theme_reach(
 ) -> DataFrame:
     """Store the monthly sketches and estimate each theme's reach per month and (null) overall."""
     sketches = reach_sketches(read_mentions(spark, data_dir), read_gkg(spark, data_dir))
-    stored = write_result(sketches, "reach_sketches", output_dir)
+    stored = write_result(sketches, SKETCHES, output_dir)
     return reach_estimates(stored).unionByName(reach_between(stored), allowMissingColumns=True)
 
 
+def stored_theme_reach(
+    spark: SparkSession, sketches_dir: str, first_month: date, last_month: date
+) -> DataFrame:
+    """Each theme's reach over a range of months, from an output folder of the reach job."""
+    return reach_between(spark.read.parquet(f"{sketches_dir}/{SKETCHES}"), first_month, last_month)
+
+
 def theme_tone_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the tails of tone for every theme and month, which a mean hides.
 

@@ -10,7 +10,7 @@ from moodwire.functions.themes import distinct_items
 from moodwire.functions.tone import mean_tone, pooled_tone, tone_totals
 from moodwire.operators.correlation import pairwise_correlation
 from moodwire.operators.joins import union_all
-from moodwire.operators.theme_join import theme_totals
+from moodwire.operators.theme_join import ARTICLE, theme_sets, theme_totals
 from moodwire.plans.rankings.lists import THEMES
 from moodwire.sources.tables import read_gkg, read_mentions
 
@@ -29,6 +29,30 @@ def daily_tones(spark: SparkSession, data_dir: str, top_only: bool = False) -> D
     return totals.withColumn("avg_tone", mean_tone())
 
 
+def theme_daily_article_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each theme's daily tone with one vote per article, and that mean's standard error.
+
+    In the serving tables an article counts once per event it names and per crawl, so a single live
+    page can set a day's tone. Here it cannot.
+    """
+    votes = (
+        read_mentions(spark, data_dir)
+        .dropna(subset=[DAY, "mention_doc_tone"])
+        .groupBy(ARTICLE, DAY)
+        .agg(F.avg("mention_doc_tone").alias("tone"))
+    )
+    return (
+        votes.join(theme_sets(read_gkg(spark, data_dir)).toDF(ARTICLE, "themes"), ARTICLE)
+        .withColumn("theme", F.explode("themes"))
+        .groupBy("theme", DAY)
+        .agg(
+            F.count("*").alias("n_articles"),
+            F.avg("tone").alias("avg_tone"),
+            (F.stddev_samp("tone") / F.sqrt(F.count("*"))).alias("standard_error"),
+        )
+    )
+
+
 def tone_shocks(
     daily: DataFrame, baseline_days: int = 28, min_days: int = 7, min_z: float = 3.0
 ) -> DataFrame:
@@ -97,16 +121,15 @@ def tone_as_known(mentions: DataFrame, gkg: DataFrame) -> DataFrame:
     This as-of join makes no pairs. Crawls and mentions, each reduced to a row per article and day,
     are laid on one timeline per article, and the last theme list is carried forward.
     """
-    article = "mention_identifier"
-    known = F.col(article).isNotNull() & F.col(DAY).isNotNull()
+    known = F.col(ARTICLE).isNotNull() & F.col(DAY).isNotNull()
     crawls = (
-        gkg.withColumnsRenamed({"document_identifier": article, "gkg_date": DAY})
+        gkg.withColumnsRenamed({"document_identifier": ARTICLE, "gkg_date": DAY})
         .where(known)
-        .groupBy(article, DAY)
+        .groupBy(ARTICLE, DAY)
         .agg(F.max("themes").alias("themes"))
     )
-    mentioned = mentions.where(known).groupBy(article, DAY).agg(*tone_totals())
-    up_to_the_day = Window.partitionBy(article).orderBy(DAY)
+    mentioned = mentions.where(known).groupBy(ARTICLE, DAY).agg(*tone_totals())
+    up_to_the_day = Window.partitionBy(ARTICLE).orderBy(DAY)
     return (
         union_all([crawls, mentioned])
         .withColumn("themes", F.last("themes", ignorenulls=True).over(up_to_the_day))

@@ -62,13 +62,18 @@ def restore_files(spark: SparkSession, data_dir: str) -> str:
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A repeated attempt at a task writes the same bytes to the same paths."""
+    """A file gets its name only when it is whole, and a repeated task leaves whole files alone."""
     system, root = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    task = TaskContext.get()
     for number, batch in enumerate(batches):
-        folder = f"{root}/part-{TaskContext.get().partitionId()}-{number}"
+        folder = f"{root}/part-{task.partitionId()}-{number}"
+        unfinished = f"{folder}/_attempt-{task.taskAttemptId()}"
         system.create_dir(folder)
         by_file = pa.table(batch).group_by("file_name", use_threads=False)
         for file in by_file.aggregate([("raw_line", "list")]).to_pylist():
-            with system.open_output_stream(f"{folder}/{quote(file['file_name'], safe='')}") as out:
-                out.write("\n".join([*file["raw_line_list"], ""]).encode())
+            path = f"{folder}/{quote(file['file_name'], safe='')}"
+            if not system.get_file_info(path).is_file:
+                with system.open_output_stream(unfinished) as out:
+                    out.write("\n".join([*file["raw_line_list"], ""]).encode())
+                system.move(unfinished, path)
         yield pa.record_batch({"n": [batch.num_rows]})

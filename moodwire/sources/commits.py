@@ -5,6 +5,7 @@ also carries the write's *label* (a delivery, a micro-batch), so a job that is r
 it has already done. Nothing is ever overwritten or removed. A table has one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
@@ -19,6 +20,8 @@ from moodwire.operators.joins import broadcast_if_small, matching, not_matching,
 from moodwire.sources.folders import Folder
 from moodwire.workspace import cached
 
+log = logging.getLogger(__name__)
+
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 
@@ -62,7 +65,7 @@ class CommitLog:
         return self._scan([c for c in self.commits() if c.label in labels]).drop("commit")
 
     def unused_paths(self) -> list[str]:
-        """Superseded and abandoned writes, which a retention job may remove while none is running."""
+        """Superseded and abandoned writes, which a retention job may remove between writes."""
         current = {self._data_path(commit.folder) for commit in self._current()}
         stored = Folder(self.spark, f"{self.path}/data").names()
         return sorted({f"{self.path}/data/{name}" for name in stored} - current)
@@ -72,6 +75,7 @@ class CommitLog:
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
         commits = self.commits()
         if any(commit.label == label for commit in commits):
+            log.info("%s already holds %s", self.path, label)
             return
         folder = f"{len(commits):010d}-{uuid.uuid4().hex}"
         rows.select(*self.schema.names).write.parquet(self._data_path(folder))

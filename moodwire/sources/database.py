@@ -1,5 +1,6 @@
 """Serving tables in a JDBC database."""
 
+import logging
 import math
 import uuid
 from collections.abc import Iterator, Mapping
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.workspace import cached, runs_on_one_machine
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.moodwire.jdbc."
 LOAD_ATTEMPTS = 3
 ROWS_PER_READER = 250_000
@@ -73,7 +76,7 @@ class Database:
     def load(
         self, rows: DataFrame, table: str, replace: bool = False, column_types: str | None = None
     ) -> None:
-        """Append ``rows`` to ``table``, or swap them in for its rows. A missing table is created."""
+        """Append ``rows`` to ``table`` or swap them in for its rows, creating it if need be."""
         options = self._options()
         if column_types:
             options["createTableColumnTypes"] = column_types
@@ -87,7 +90,9 @@ class Database:
                         clear = [f"DELETE FROM {table}"] if replace else []
                         move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
                         self.execute(*clear, move)
+                        log.info("loaded %d rows into %s", expected, table)
                         return
+                log.warning("a repeated task staged rows of %s twice; starting over", table)
         raise RuntimeError(f"{LOAD_ATTEMPTS} attempts to stage exactly the rows of {table} failed")
 
     def execute(self, *statements: str) -> None:

@@ -67,6 +67,11 @@ class Feed:
     def file_pattern(self, year: int | None = None) -> str:
         return f"{year or ''}*{self.suffix}"
 
+    def whole(self, lines: DataFrame) -> DataFrame:
+        """The lines that are not cut short."""
+        n_tabs = F.octet_length("raw_line") - F.octet_length(F.replace("raw_line", F.lit(TAB)))
+        return lines.where(n_tabs >= len(self.fields) - 1)
+
     def split(self, line: Column, names: Iterable[str]) -> Column:
         """The array of a line's fields, as far as the named values need them.
 
@@ -216,6 +221,7 @@ GKG = Feed(
         "themes": "string",
     },
     readers={
+        "crawl_time": Reader("crawl_stamp", read_stamp),
         "gkg_date": Reader("crawl_stamp", read_stamp_day),
         "themes": Reader("theme_codes", clean_codes),
         "tone": Reader("tone_figures", _read_first_figure),
@@ -230,9 +236,3 @@ def feed_named(name: str) -> Feed:
         if feed.name == name:
             return feed
     raise ValueError(f"feed must be one of {', '.join(feed.name for feed in FEEDS)}")
-
-
-def field_count() -> Column:
-    """The number of tab-separated fields in ``raw_line``."""
-    without_tabs = F.replace("raw_line", F.lit(TAB))
-    return F.octet_length("raw_line") - F.octet_length(without_tabs) + 1

@@ -52,8 +52,9 @@ class IncrementalLoader:
 
         Names start with the time of delivery, so their range keeps the scan away from old files.
         """
-        n_files, first, last = files.agg(F.count("*"), F.min("file_name"), F.max("file_name")).first()
-        recent = lines.where(F.col("file_name").between(first, last))
+        name = F.col("file_name")
+        n_files, first, last = files.agg(F.count("*"), F.min(name), F.max(name)).first()
+        recent = lines.where(name.between(first, last))
         chosen = recent.join(broadcast_if_small(files, n_files), "file_name", "left_semi")
         write = f"load-{len(self.rows.commits())}"
         self.rows.append(self.feed.parse(chosen, keep=["file_name"]), write)

@@ -72,7 +72,7 @@ class EventBursts(LiveJob):
     def writers(self, open_feed: OpenFeed) -> dict[str, DataStreamWriter]:
         def add(mentions: DataFrame, label: str) -> None:
             timed = mentions.where(F.col(EVENT).isNotNull() & F.col(TIME).isNotNull())
-            spans = timed.groupBy(EVENT, SOURCE, period_number(TIME, self.silence).alias("slot")).agg(
+            spans = timed.groupBy(EVENT, SOURCE, period_number(TIME, self.silence)).agg(
                 F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time"), *tone_totals()
             )
             self.table.merge(spans, label, self._join_spans)

@@ -93,7 +93,8 @@ class LiveTopThemes(LiveJob):
         return self.table.read()
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
-        latest = counts.groupBy("gkg_date", "theme").agg(F.max(THEMES.measure).alias(THEMES.measure))
+        highest = F.max("n_occurrences").alias("n_occurrences")
+        latest = counts.groupBy("gkg_date", "theme").agg(highest)
         return top_per_group(latest, ["gkg_date"], THEMES.order, self.length, "theme_rank")
 
 

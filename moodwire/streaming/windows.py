@@ -21,7 +21,8 @@ class SlidingTone(LiveJob):
         self.table = KeyedTable(
             spark,
             f"{folder}/sliding_tone",
-            "mention_source_name string, window_start timestamp, n_mentions bigint, avg_tone double",
+            "mention_source_name string, window_start timestamp, n_mentions bigint, "
+            "avg_tone double",
             key=["mention_source_name", "window_start"],
         )
 

@@ -1,11 +1,13 @@
 """Comparing Spark results with SQL definitions and with rows worked out in Python."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from moodwire.definitions import definition, expand
@@ -14,6 +16,12 @@ from moodwire.sources.feeds import FEEDS
 TABLES = [name for feed in FEEDS for name in (feed.table, feed.archive)]
 
 
+def runs(*reports: Callable, on: Sequence[str] = ("medium", "awkward")) -> pytest.MarkDecorator:
+    """Give a test the ``result`` of each report on each named folder, and that ``data_dir``."""
+    cases = [(report, tables) for report in reports for tables in on]
+    return pytest.mark.parametrize(("report", "tables"), cases)
+
+
 def sql_table(data_dir: str, statement: str) -> pa.Table:
     """Run a statement, which may use ``$name`` definitions, over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
@@ -52,17 +60,18 @@ def _same(a: object, b: object, tolerance: float) -> bool:
 
 
 def assert_same_rows(
-    actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9
+    actual: DataFrame | pa.Table | Iterable[tuple],
+    expected: Iterable[tuple],
+    tolerance: float = 1e-9,
 ) -> None:
     """Both sides hold the same rows as often, in any order."""
-    actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
-    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
-    for got, wanted in zip(actual, expected):
-        matches = got == wanted or all(
-            _same(a, b, tolerance) for a, b in zip(got, wanted, strict=True)
-        )
+    actual = Counter(rows_of(actual) if isinstance(actual, DataFrame | pa.Table) else actual)
+    expected = Counter(expected)
+    unequal = actual - expected, expected - actual
+    for got, wanted in zip(*(sorted(rows.elements(), key=_sort_key) for rows in unequal)):
+        matches = all(_same(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
         assert matches, f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+    assert actual.total() == expected.total(), f"got {actual.total()} of {expected.total()} rows"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -20,7 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
     # The tables are too small to repay the JVM's optimising compiler.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_compiler)
     session = build_session(
         "moodwire tests",
         {
@@ -56,7 +57,7 @@ def settings(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture(scope="module")
 def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
-    """The outcome of each ``report`` on each of the ``tables`` that a module's tests ask for.
+    """Starts the runs that a module's selected tests have asked for with ``runs``.
 
     On small tables a report mostly waits for its next stage, so several are run at a time.
     """
@@ -64,21 +65,31 @@ def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dic
     def run(report: Callable[[SparkSession, str], DataFrame], folder: str) -> pa.Table:
         return report(spark, folder).toArrow()
 
-    cases = [
+    cases = dict.fromkeys(
         (test.callspec.params["report"], test.callspec.params["tables"])
         for test in request.session.items
         if test.module is request.module and "results" in test.fixturenames
-    ]
+    )
     pool = ThreadPoolExecutor(REPORTS_AT_A_TIME)
     yield {
         (report, tables): pool.submit(
-            inheritable_thread_target(spark)(run), report, request.getfixturevalue(tables)
+            inheritable_thread_target(spark)(run), report, request.getfixturevalue(f"{tables}_dir")
         )
         for report, tables in cases
     }
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def result(results: dict[tuple, Future], report: Callable, tables: str) -> pa.Table:
+    return results[report, tables].result()
+
+
+@pytest.fixture
+def data_dir(request: pytest.FixtureRequest, tables: str) -> str:
+    return request.getfixturevalue(f"{tables}_dir")
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -102,9 +113,3 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["medium", "awkward"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Runs a test on generated tables and again on hand-picked awkward values."""
-    return request.getfixturevalue(f"{request.param}_dir")

@@ -1,33 +1,44 @@
 """Small tables built for the tests. All names, addresses and corrupted lines here are made up."""
 
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.sources.feeds import FEEDS
+from moodwire.sources.feeds import FEEDS, LINES_SCHEMA
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "float": pa.float32(),
+    "double": pa.float64(),
     "date": pa.date32(),
     "string": pa.string(),
+    "array<string>": pa.list_(pa.string()),
 }
 
 
+def _table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    columns = {name: ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
+    named = [dict(zip(columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, pa.schema(columns))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame held in the JVM, which no task needs a Python worker to read."""
+    return spark.createDataFrame(_table(rows, schema))
+
+
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write all six input tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for feed in FEEDS:
-        lines = {"file_name": "string", "raw_line": "string"}
-        for name, columns in ((feed.table, feed.columns), (feed.archive, lines)):
-            schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
-            rows = [dict(zip(columns, row, strict=True)) for row in tables.get(name, ())]
-            pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        for name, schema in ((feed.table, feed.schema), (feed.archive, LINES_SCHEMA)):
+            pq.write_table(_table(tables.get(name, ()), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -101,7 +112,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
     def stamp(minutes=15):
         time = datetime(2018, 12, 31, 8) + timedelta(minutes=minutes * rng.randrange(80))
-        return mostly(f"{time + timedelta(seconds=pick([0, 0, 0, 1])):%Y%m%d%H%M%S}", BAD_STAMPS, 0.9)
+        time += timedelta(seconds=pick([0, 0, 0, 1]))
+        return mostly(f"{time:%Y%m%d%H%M%S}", BAD_STAMPS, 0.9)
 
     def delivered(suffix, make, n):
         names = [stamp() + suffix for _ in range(25)] + ["20181231080000.other.csv"]

@@ -1,5 +1,6 @@
 """The command line and the session helpers behind it."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +16,7 @@ from tests.compare import rows_of, sql_rows
 
 def test_a_report_runs_with_its_own_options_and_is_saved(spark, small_dir, tmp_path):
     target = f"{tmp_path}/themes"
-    main(["top-themes", "--data-dir", small_dir, "--length", "3", "--save", target, "--format", "csv"])
+    main(["top-themes", "--data-dir", small_dir, "--length=3", "--save", target, "--format=csv"])
     saved = spark.read.csv(target, header=True, inferSchema=True)
     assert rows_of(saved) == sql_rows(small_dir, "FROM $top_themes")[:3]
 
@@ -41,6 +42,12 @@ def test_every_command_explains_itself(capsys):
         assert job.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = [job.__name__.replace("_", "-") for job in COMMANDS]
+    assert [name for name in names if not re.search(f"`{name}[` ]", readme)] == []
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert workspace.new_folder(spark, "x").startswith(f"{shared}/x-")

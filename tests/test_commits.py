@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from moodwire.operators import joins
 from moodwire.sources.commits import CommitLog, KeyedTable
 from tests.compare import assert_same_rows
+from tests.samples import frame
 
 SCHEMA = "key string, n bigint"
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: spark.createDataFrame(values, SCHEMA)
+    return lambda *values: frame(spark, values, SCHEMA)
 
 
 @pytest.fixture

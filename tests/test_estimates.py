@@ -14,8 +14,8 @@ from moodwire.plans.serving.detail import mention_theme_sample
 from moodwire.plans.themes import monthly
 from moodwire.plans.themes.monthly import approx_theme_reach, reach_between, reach_sketches
 from moodwire.sources.tables import read_gkg, read_mentions
-from tests.compare import assert_same_rows, rows_of, sql_rows
-from tests.samples import write_tables
+from tests.compare import assert_same_rows, rows_of, runs, sql_rows
+from tests.samples import frame, write_tables
 
 EXACT_REACH = """
     count(*), count(DISTINCT mention_identifier), count(DISTINCT mention_source_name),
@@ -31,24 +31,23 @@ def assert_close_counts(estimated: dict, exact: dict) -> None:
     assert (errors <= np.maximum(0.05 * truth, 2)).all()
 
 
-@pytest.mark.parametrize("size", ["awkward_dir", "large_dir"])
-def test_reach_estimates_are_within_five_percent(spark, request, size):
-    folder = request.getfixturevalue(size)
+@runs(approx_theme_reach, on=["awkward", "large"])
+def test_reach_estimates_are_within_five_percent(result, data_dir):
     exact = sql_rows(
-        folder,
+        data_dir,
         f"""
         SELECT theme, month_start, {EXACT_REACH} FROM $theme_rows
         WHERE month_start IS NOT NULL GROUP BY theme, ROLLUP (month_start)
         """,
     )
-    estimated = rows_of(approx_theme_reach(spark, folder))
+    estimated = rows_of(result)
     assert_close_counts(*({row[:2]: row[2:] for row in rows} for rows in (estimated, exact)))
 
 
 def test_stored_sketches_answer_a_range_of_months(spark, medium_dir, tmp_path):
     approx_theme_reach(spark, medium_dir, str(tmp_path))
-    stored = spark.read.parquet(f"{tmp_path}/reach_sketches")
-    estimated = rows_of(reach_between(stored, date(2018, 3, 1), date(2018, 6, 1)))
+    months = date(2018, 3, 1), date(2018, 6, 1)
+    estimated = rows_of(monthly.stored_theme_reach(spark, str(tmp_path), *months))
     exact = sql_rows(
         medium_dir,
         f"""
@@ -99,14 +98,15 @@ def test_quantiles_of_weighted_values_at_every_magnitude(spark):
     for key in groups:
         members = [value for group, value, n in rows if group == key for _ in range(n)]
         expected.append((key, len(members), *np.quantile(members, list(fractions.values()))))
-    counts = spark.createDataFrame(rows, "key string, value double, n bigint")
+    counts = frame(spark, rows, "key string, value double, n bigint")
     assert_same_rows(exact_quantiles(counts, ["key"], "value", fractions), expected)
 
 
 def test_thinning_keeps_small_groups_whole_and_moves_no_rank_by_a_step(spark):
     rng = np.random.default_rng(5)
     groups = {n: np.sort(rng.normal(size=n)) for n in (1, 7, 100, THINNED_VALUES, 129, 3001)}
-    rows = spark.createDataFrame(
+    rows = frame(
+        spark,
         [(n, float(value)) for n in groups for value in groups[n]], "size int, value double"
     )
     thinned = sorted(rows_of(thin_out(rows, ["size"], "value")))
@@ -117,12 +117,12 @@ def test_thinning_keeps_small_groups_whole_and_moves_no_rank_by_a_step(spark):
         assert np.abs(shifts).max() < size / THINNED_VALUES
 
 
-def test_quantiles_stay_within_one_percent_when_a_live_page_is_thinned(spark, tmp_path, monkeypatch):
+def test_thinning_a_live_page_keeps_quantiles_within_one_percent(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(monthly, "MAX_MENTIONS", 100)
     day, tones = date(2018, 5, 5), np.random.default_rng(6).normal(size=5000).astype("float32")
     folder = write_tables(
         tmp_path,
-        mentions=[(1, "live" if n % 5 else f"u{n}", day, "s", tone) for n, tone in enumerate(tones)],
+        mentions=[(1, "live" if n % 5 else f"u{n}", day, "s", t) for n, t in enumerate(tones)],
         gkg=[("live", day, "s", "A;B;B"), *((f"u{n}", day, "s", "A") for n in range(5000))],
     )
     live = tones[np.arange(5000) % 5 > 0]
@@ -134,11 +134,12 @@ def test_quantiles_stay_within_one_percent_when_a_live_page_is_thinned(spark, tm
         assert ranks == pytest.approx([0.05, 0.5, 0.95], abs=0.01)
 
 
-def test_sample_is_a_weighted_part_of_the_detail_rows(spark, data_dir):
+@runs(mention_theme_sample)
+def test_sample_is_a_weighted_part_of_the_detail_rows(result, data_dir):
     population, drawn, weights = defaultdict(list), defaultdict(list), Counter()
     for *row, theme in sql_rows(data_dir, "FROM $mention_theme_filtered"):
         population[theme].append(tuple(row))
-    for theme, *row, weight in rows_of(mention_theme_sample(spark, data_dir)):
+    for theme, *row, weight in rows_of(result):
         drawn[theme].append(tuple(row))
         weights[theme] += weight
 
@@ -147,7 +148,8 @@ def test_sample_is_a_weighted_part_of_the_detail_rows(spark, data_dir):
         assert len(drawn[theme]) == min(len(members), 1000)
         assert Counter(drawn[theme]) <= Counter(members)
         assert weights[theme] == pytest.approx(len(members))
-        tones, sampled = ([t for *_, t in rows if t is not None] for rows in (members, drawn[theme]))
+        tones = [tone for *_, tone in members if tone is not None]
+        sampled = [tone for *_, tone in drawn[theme] if tone is not None]
         if len(sampled) >= 100:
             assert abs(np.mean(sampled) - np.mean(tones)) <= 5 * np.std(tones) / len(sampled) ** 0.5
 
@@ -165,8 +167,9 @@ def test_every_member_has_the_same_chance_and_only_the_seed_decides(spark):
 
 def test_a_huge_number_of_copies_is_sampled_without_being_built(spark):
     rows = [(group, copies, copies * 10**17) for group in range(100) for copies in (1, 3)]
-    counts = spark.createDataFrame(rows, "group int, copies int, n bigint")
-    drawn = dict(rows_of(sample_per_group(counts, ["group"], 1000, seed=0).groupBy("copies").count()))
+    counts = frame(spark, rows, "group int, copies int, n bigint")
+    sample = sample_per_group(counts, ["group"], 1000, seed=0)
+    drawn = dict(rows_of(sample.groupBy("copies").count()))
     assert sum(drawn.values()) == 100_000
     assert drawn[3] == pytest.approx(75_000, abs=4 * (100_000 * 0.75 * 0.25) ** 0.5)
 
@@ -174,11 +177,11 @@ def test_a_huge_number_of_copies_is_sampled_without_being_built(spark):
 def test_the_mentions_of_long_and_short_articles_have_the_same_chance(spark, tmp_path):
     # Each theme has one article with tones 1, 1, 1, 2, 2, 3 and one, listed twice, with tones 4, 5.
     tones = {"long": [1.0, 1.0, 1.0, 2.0, 2.0, 3.0], "short": [4.0, 5.0]}
-    folder = write_tables(
-        tmp_path,
-        mentions=[(1, f"{a}{n}", None, "s", t) for n in range(200) for a in tones for t in tones[a]],
-        gkg=[(f"{a}{n}", None, "s", f"T{n}") for n in range(200) for a in ("long", "short", "short")],
-    )
+    mentions, gkg = [], []
+    for n in range(200):
+        mentions += [(1, f"{name}{n}", None, "s", tone) for name in tones for tone in tones[name]]
+        gkg += [(f"{name}{n}", None, "s", f"T{n}") for name in ("long", "short", "short")]
+    folder = write_tables(tmp_path, mentions=mentions, gkg=gkg)
     samples = [mention_theme_sample(spark, folder, size=5, seed=seed) for seed in range(3)]
     times = Counter(row.mention_doc_tone for sample in samples for row in sample.collect())
     assert times == pytest.approx({1.0: 900, 2.0: 600, 3.0: 300, 4.0: 600, 5.0: 600}, abs=70)

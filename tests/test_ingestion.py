@@ -13,7 +13,7 @@ from moodwire.sources.files import list_files, read_files
 from moodwire.sources.loads import IncrementalLoader
 from moodwire.sources.tables import read_events, read_gkg, read_mentions
 from tests.compare import assert_same_rows, rows_of, sql_rows
-from tests.samples import event_line, gkg_line, mention_line, write_files, write_tables
+from tests.samples import event_line, frame, gkg_line, mention_line, write_files, write_tables
 
 # Made up for the test; the broken lines are deliberate.
 FILES = {
@@ -91,7 +91,7 @@ def test_a_table_under_the_publishers_names_can_be_taken_over(spark, tmp_path, o
         "GLOBALEVENTID int, MentionIdentifier string, MentionTimeDate date, "
         "MentionSourceName string, MentionDocTone float"
     )
-    spark.createDataFrame([row], schema).write.parquet(f"{tmp_path}/old")
+    frame(spark, [row], schema).write.parquet(f"{tmp_path}/old")
     import_table(spark, "mentions", f"{tmp_path}/old", output_dir, 2018)
     assert rows_of(read_mentions(spark, output_dir)) == [row]
 

@@ -17,6 +17,7 @@ from moodwire.sources.archive import read_archive
 from moodwire.sources.feeds import EVENTS, GKG, MENTIONS
 from moodwire.sources.tables import read_events, read_gkg, read_mentions
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of, sql_rows
+from tests.samples import frame
 
 
 def early_and_late(lines):
@@ -47,7 +48,8 @@ def test_theme_tone_equals_a_rebuild_when_a_delivery_overtakes_an_interrupted_on
     history = read_mentions(spark, awkward_dir), read_gkg(spark, awkward_dir)
     table = DailyThemeTone(spark, str(tmp_path), *history)
     table.start()
-    early, late = zip(*(early_and_late(read_archive(spark, awkward_dir, f)) for f in (MENTIONS, GKG)))
+    archives = [read_archive(spark, awkward_dir, feed) for feed in (MENTIONS, GKG)]
+    early, late = zip(*map(early_and_late, archives))
     with monkeypatch.context() as patch:
         patch.setattr(table.totals, "add", lambda changes, label: None)
         table.apply(*early, "early")
@@ -69,7 +71,7 @@ def test_a_refresh_writes_only_the_groups_that_it_changes(spark, small_dir, tmp_
 
 def test_a_source_enters_the_list_with_the_count_it_had_outside(spark, tmp_path):
     def mentions(*names):
-        return spark.createDataFrame(zip(names), "mention_source_name string")
+        return frame(spark, zip(names), "mention_source_name string")
 
     ranking = StoredRanking(spark, str(tmp_path), SOURCES.of_length(2))
     ranking.start(mentions("a", "a", "a", None, None, "c", "d"))

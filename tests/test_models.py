@@ -15,8 +15,8 @@ from moodwire.models.market import tone_lead_tests
 from moodwire.models.segments import source_segments
 from moodwire.models.tone_series import best_cuts, theme_tone_forecast, tone_regimes
 from moodwire.models.topics import theme_topics
-from tests.compare import assert_same_rows, rows_of, sql_rows, sql_table
-from tests.samples import awkward_tables, write_tables
+from tests.compare import assert_same_rows, rows_of, runs, sql_rows, sql_table
+from tests.samples import awkward_tables, frame, write_tables
 
 ARTICLE_TONES = """
     SELECT document_identifier, avg(mention_doc_tone) AS tone
@@ -48,7 +48,8 @@ def tone_series(data_dir: str, themes: str) -> list[tuple]:
     )
 
 
-def test_theme_weights_solve_the_normal_equations(spark, data_dir):
+@runs(theme_tone_weights)
+def test_theme_weights_solve_the_normal_equations(result, data_dir):
     themes = [theme for theme, _ in sql_rows(data_dir, "FROM $top_themes")]
     labels = pd.Series(dict(sql_rows(data_dir, ARTICLE_TONES))).dropna()
     held = sql_table(data_dir, "FROM $article_themes").to_pandas()
@@ -61,11 +62,12 @@ def test_theme_weights_solve_the_normal_equations(spark, data_dir):
     intercept = y.mean() - x.mean(axis=0) @ weights
 
     expected = [(*row, intercept) for row in zip(themes, x.sum(axis=0), weights)]
-    assert_same_rows(theme_tone_weights(spark, data_dir), expected, tolerance=1e-6)
+    assert_same_rows(result, expected, tolerance=1e-6)
 
 
-def test_every_article_gets_its_split_and_a_finite_prediction(spark, data_dir):
-    result = rows_of(article_tone_prediction(spark, data_dir))
+@runs(article_tone_prediction)
+def test_every_article_gets_its_split_and_a_finite_prediction(result, data_dir):
+    result = rows_of(result)
     expected = [
         (article, "unlabelled" if tone is None else "train" if len(article) % 5 else "test", tone)
         for article, tone in sql_rows(data_dir, ARTICLE_TONES)
@@ -74,11 +76,9 @@ def test_every_article_gets_its_split_and_a_finite_prediction(spark, data_dir):
     assert np.isfinite([row[3] for row in result]).all()
 
 
-@pytest.mark.parametrize("size", ["medium_dir", "large_dir"])
-@pytest.mark.parametrize("model", [article_tone_prediction, source_theme_tone_completion])
-def test_tone_estimates_beat_the_mean_on_held_out_rows(spark, request, model, size):
-    ratio = error_ratio(model(spark, request.getfixturevalue(size)).toPandas())
-    assert ratio <= 0.92
+@runs(article_tone_prediction, source_theme_tone_completion, on=["medium", "large"])
+def test_tone_estimates_beat_the_mean_on_held_out_rows(result):
+    assert error_ratio(result.to_pandas()) <= 0.92
 
 
 def test_held_out_tones_do_not_influence_predictions(spark, awkward_dir, tmp_path):
@@ -93,7 +93,8 @@ def test_held_out_tones_do_not_influence_predictions(spark, awkward_dir, tmp_pat
     assert_same_rows(after, rows_of(before), tolerance=1e-6)
 
 
-def test_completion_covers_the_whole_grid(spark, data_dir):
+@runs(source_theme_tone_completion)
+def test_completion_covers_the_whole_grid(result, data_dir):
     expected = sql_rows(
         data_dir,
         """
@@ -101,7 +102,9 @@ def test_completion_covers_the_whole_grid(spark, data_dir):
             theme,
             mention_source_name,
             CASE
-                WHEN avg_tone IS NULL THEN 'unlabelled' WHEN (i + j) % 5 = 0 THEN 'test' ELSE 'train'
+                WHEN avg_tone IS NULL THEN 'unlabelled'
+                WHEN (i + j) % 5 = 0 THEN 'test'
+                ELSE 'train'
             END,
             avg_tone
         FROM (SELECT theme, row_number() OVER (ORDER BY -n_occurrences, theme) i FROM $top_themes)
@@ -112,12 +115,13 @@ def test_completion_covers_the_whole_grid(spark, data_dir):
         LEFT JOIN $topic_by_source USING (theme, mention_source_name)
         """,
     )
-    result = rows_of(source_theme_tone_completion(spark, data_dir))
+    result = rows_of(result)
     assert_same_rows([row[:4] for row in result], expected)
     assert np.isfinite([row[4] for row in result]).all()
 
 
-def test_follow_up_outcomes_and_splits(spark, data_dir):
+@runs(event_follow_up_model)
+def test_follow_up_outcomes_and_splits(result, data_dir):
     days = sql_rows(
         data_dir,
         """
@@ -133,20 +137,22 @@ def test_follow_up_outcomes_and_splits(spark, data_dir):
         outcome = split, any(first < day <= first + week for day in seen)
         expected.append((event, first, *(("open", None) if first + week > latest else outcome)))
 
-    result = rows_of(event_follow_up_model(spark, data_dir))
+    result = rows_of(result)
     assert_same_rows([row[:4] for row in result], expected)
     assert all(0 <= row[4] <= 1 for row in result)
 
 
-def test_follow_up_probabilities_rank_later_events_and_are_calibrated(spark, large_dir):
-    test = event_follow_up_model(spark, large_dir).where("data_split = 'test'").toPandas()
+@runs(event_follow_up_model, on=["large"])
+def test_follow_up_probabilities_rank_later_events_and_are_calibrated(result):
+    test = result.to_pandas().query("data_split == 'test'").astype({"followed": bool})
     n_followed, n_other = test.followed.sum(), (~test.followed).sum()
     area = (test.probability.rank()[test.followed].mean() - (n_followed + 1) / 2) / n_other
     assert area >= 0.58
     assert test.probability.mean() == pytest.approx(test.followed.mean(), abs=0.05)
 
 
-def test_forecast_equals_plain_exponential_smoothing(spark, data_dir):
+@runs(theme_tone_forecast)
+def test_forecast_equals_plain_exponential_smoothing(result, data_dir):
     expected = []
     for theme, days, tones in tone_series(data_dir, "$theme_counts"):
         if len(tones) < 10:
@@ -161,7 +167,7 @@ def test_forecast_equals_plain_exponential_smoothing(spark, data_dir):
         least = min(rmse for _, rmse, _ in fits)
         best = next(fit for fit in fits if fit[1] <= least + 1e-9)
         expected.append((theme, len(tones), days[-1], *best))
-    assert_same_rows(theme_tone_forecast(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def cut_cost(values: np.ndarray, bounds: list[int], penalty: float) -> float:
@@ -178,20 +184,21 @@ def test_best_cuts_beat_every_other_way_to_cut(n):
     assert cut_cost(values, best_cuts(values, 3), 3) == pytest.approx(least)
 
 
-def test_regimes_cover_each_top_theme_by_its_best_cuts(spark, data_dir):
+@runs(tone_regimes)
+def test_regimes_cover_each_top_theme_by_its_best_cuts(result, data_dir):
     expected = [
         (theme, days[a], days[b - 1], b - a, float(np.mean(tones[a:b])))
         for theme, days, tones in tone_series(data_dir, "$top_themes")
         for a, b in itertools.pairwise(best_cuts(np.array(tones), 50))
     ]
-    assert_same_rows(tone_regimes(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("size", ["awkward_dir", "small_dir", "medium_dir", "large_dir"])
-def test_segments_are_a_good_and_repeatable_clustering(spark, request, size):
-    folder = request.getfixturevalue(size)
+@runs(source_segments, on=["awkward", "small", "medium", "large"])
+def test_segments_are_a_good_and_repeatable_clustering(spark, result, data_dir):
+    assert_same_rows(source_segments(spark, data_dir), rows_of(result))
     occurrences = sql_table(
-        folder,
+        data_dir,
         """
         FROM $theme_occurrences
         WHERE source_common_name <> '' AND theme IN (SELECT theme FROM $top_themes)
@@ -200,8 +207,7 @@ def test_segments_are_a_good_and_repeatable_clustering(spark, request, size):
     ).to_pandas()
     counts = pd.crosstab(occurrences.source_common_name, occurrences.theme)
     profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
-    segments = source_segments(spark, folder)
-    result = segments.toPandas().set_index("source_common_name")
+    result = result.to_pandas().set_index("source_common_name")
     assert sorted(result.index) == list(counts.index)
     result = result.loc[counts.index]
 
@@ -213,7 +219,6 @@ def test_segments_are_a_good_and_repeatable_clustering(spark, request, size):
     assert result.distance.to_numpy() == pytest.approx(own)
     assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.9
     assert (own**2).sum() <= 0.9 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
-    assert_same_rows(source_segments(spark, folder), rows_of(segments))
 
 
 @pytest.mark.parametrize("n_profiles", [1, 3])
@@ -242,15 +247,16 @@ def test_topics_recover_families_of_themes_with_their_tone(spark, tmp_path):
         assert topic.avg_tone == pytest.approx(moods[family])
 
 
-def test_topics_count_every_mention_of_a_themed_article_once(spark, awkward_dir):
+@runs(theme_topics, on=["awkward"])
+def test_topics_count_every_mention_of_a_themed_article_once(result, data_dir):
     expected = sql_rows(
-        awkward_dir,
+        data_dir,
         """
         SELECT mention_time_date, count(*) FROM mentions
         WHERE mention_identifier IN (SELECT document_identifier FROM $article_themes) GROUP BY ALL
         """,
     )
-    daily = theme_topics(spark, awkward_dir).groupBy("mention_time_date").sum("n_mentions")
+    daily = result.group_by("mention_time_date").aggregate([("n_mentions", "sum")])
     assert_same_rows(daily, expected)
 
 
@@ -267,11 +273,13 @@ def test_lead_tests_tell_a_leading_theme_from_echoes_and_noise(spark):
         "RARE": signal[:10],
         **{f"NOISE {n}": rng.normal(size=len(days)) for n in range(30)},
     }
-    daily = spark.createDataFrame(
+    daily = frame(
+        spark,
         [(theme, day, 1, float(tone)) for theme in tones for day, tone in zip(days, tones[theme])],
         "theme string, mention_time_date date, n_toned bigint, tone_sum double",
     )
-    returns = spark.createDataFrame(
+    returns = frame(
+        spark,
         [*zip(days, market.tolist()), (None, 0.1), (days[0], None)],
         "trading_day date, daily_return double",
     )

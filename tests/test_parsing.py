@@ -9,6 +9,7 @@ from moodwire.functions import parsing
 from moodwire.functions.themes import clean_codes, distinct_items
 from moodwire.sources.feeds import FEEDS
 from tests.compare import rows_of
+from tests.samples import frame
 
 UNREADABLE = [None, "", " ", "n/a", "1 2", "\t1", "1\u2028", "\u00a01", "٣", "--1", "1,5"]
 BAD_STAMPS = [
@@ -31,7 +32,8 @@ CASES = {
         "3.": 3.0,
         "25E-1": 2.5,
         "1e-60": 0.0,
-        **dict.fromkeys(["1e39", "-1e39", "NaN", "Infinity", "inf", "1f", "1d", "0x1p3", ".", "1e"]),
+        **dict.fromkeys(["1e39", "-1e39", "NaN", "Infinity", "inf"]),
+        **dict.fromkeys(["1f", "1d", "0x1p3", ".", "1e"]),
     },
     parsing.read_day: {
         "20160229": date(2016, 2, 29),
@@ -48,7 +50,7 @@ CASES = {
 
 
 def apply(spark, function, texts) -> dict:
-    table = spark.createDataFrame(zip(texts), "text string")
+    table = frame(spark, zip(texts), "text string")
     return dict(rows_of(table.select("text", function(F.col("text")))))
 
 

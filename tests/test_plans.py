@@ -70,7 +70,8 @@ def test_mentions_are_filtered_and_summed_below_the_join_and_themes_split_above_
     ]
     places = [re.search(step, plan).start() for step in from_the_top]
     assert places == sorted(places)
-    assert not {"global_event_id", "gkg_date", "source_common_name"} & set().union(*columns_read(plan))
+    unused = {"global_event_id", "gkg_date", "source_common_name"}
+    assert all(unused.isdisjoint(scan) for scan in columns_read(plan))
 
 
 def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(spark, small_dir, plan_of):

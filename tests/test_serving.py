@@ -13,7 +13,7 @@ from moodwire.plans.serving.event_tone import top_events
 from moodwire.sources.database import SETTINGS_PREFIX, Database, embedded_database
 from moodwire.sources.tables import CSV_OPTIONS
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of, sql_rows
-from tests.samples import event_row, write_tables
+from tests.samples import event_row, frame, write_tables
 
 
 @pytest.fixture
@@ -77,9 +77,8 @@ def test_analysis_follows_the_published_lists_and_appends_or_replaces(
 
 
 def test_the_detail_export_follows_published_lists_and_can_stop_early(spark, awkward_dir, tmp_path):
-    (theme, _), (source, _) = (
-        job(spark, awkward_dir, str(tmp_path), length=1).first() for job in (top_themes, top_sources)
-    )
+    theme, _ = top_themes(spark, awkward_dir, str(tmp_path), length=1).first()
+    source, _ = top_sources(spark, awkward_dir, str(tmp_path), length=1).first()
     expected = sql_rows(
         awkward_dir,
         f"""
@@ -103,7 +102,7 @@ def test_connection_settings_are_read_from_the_session_and_never_shown(spark, se
 
 def test_text_nulls_and_fractions_reach_the_database_unchanged(spark, database):
     rows = [("a", None, 1 / 3), (" A\u00a0\U0001f600 ", "", None), ("b", "x" * 40_000, -1e-9)]
-    table = spark.createDataFrame(rows, "name string, note string, tone double")
+    table = frame(spark, rows, "name string, note string, tone double")
     database.load(table, "notes", column_types="name VARCHAR(45)")
     assert_same_rows(database.read("notes"), rows, tolerance=0)
 
@@ -111,7 +110,7 @@ def test_text_nulls_and_fractions_reach_the_database_unchanged(spark, database):
 def test_a_large_table_is_read_back_whole_by_several_tasks(spark, database, monkeypatch):
     monkeypatch.setattr("moodwire.sources.database.ROWS_PER_READER", 10)
     rows = [(n, date(2018, 1, n) if n else None) for n in range(30)]
-    database.load(spark.createDataFrame(rows, "n int, day date"), "days")
+    database.load(frame(spark, rows, "n int, day date"), "days")
     fetched = database.read_in_ranges("days", "day")
     assert fetched.select(F.spark_partition_id()).distinct().count() == database.writers
     assert_same_rows(fetched, rows)
@@ -151,7 +150,8 @@ def test_figures_are_rounded_half_away_from_zero_or_rejected(spark):
         (("t", "s" * 46, 2**31, 0.0), (None, 0, "source_too_long")),
         (("t" * 46, "s" * 46, 1, 0.0), (1, 0, "theme_too_long")),
     ]
-    rows = spark.createDataFrame(
+    rows = frame(
+        spark,
         [given for given, _ in cases],
         "theme string, mention_source_name string, n_mentions bigint, avg_tone double",
     ).withColumns({"table_name": F.lit("agg2"), "mention_time_date": F.lit(date(2018, 7, 1))})

@@ -12,7 +12,7 @@ from moodwire.plans.maintenance.tables import events_upsert, gkg_compact, mentio
 from moodwire.plans.serving import event_tone, theme_tone
 from moodwire.plans.themes import associations, highlights, monthly
 from moodwire.streaming.themes import stream_theme_daily_tone
-from tests.compare import assert_matches_definition, assert_same_rows, rows_of
+from tests.compare import assert_matches_definition, assert_same_rows, rows_of, runs
 
 ROUTED_REPORTS = [
     theme_tone.theme_source_daily_tone,
@@ -51,10 +51,9 @@ def a_third_hot(spark, n_rows: int):
     return spark.range(n_rows, numPartitions=8).withColumn("key", key)
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir"])
-@pytest.mark.parametrize("report", ROUTED_REPORTS)
-def test_the_routes_for_large_data_give_the_same_result(results, awkward_dir, report, tables):
-    assert_matches_definition(results[report, tables].result(), report.__name__, awkward_dir)
+@runs(*ROUTED_REPORTS, on=["awkward"])
+def test_the_routes_for_large_data_give_the_same_result(result, report, data_dir):
+    assert_matches_definition(result, report.__name__, data_dir)
 
 
 def test_a_sample_finds_the_hot_key_and_no_other(spark):
@@ -84,10 +83,8 @@ def test_the_pairs_of_a_live_page_are_counted_without_being_built(spark):
     pages = a_third_hot(spark, 600_000)
     mentions = pages.selectExpr("key AS mention_identifier", "2F AS mention_doc_tone")
     gkg = pages.selectExpr("key AS document_identifier", "'WAR; WAR;;PEACE' AS themes")
-    n_pairs = 200_000**2 + 400_000
-    assert_same_rows(
-        theme_totals(mentions, gkg, by=[]),
-        [("WAR", 2 * n_pairs, 2 * n_pairs, 4.0 * n_pairs), ("PEACE", n_pairs, n_pairs, 2.0 * n_pairs)],
-    )
+    n = 200_000**2 + 400_000
+    expected = [("WAR", 2 * n, 2 * n, 4.0 * n), ("PEACE", n, n, 2.0 * n)]
+    assert_same_rows(theme_totals(mentions, gkg, by=[]), expected)
     live_page = theme_sets(gkg).where("document_identifier = 'hot'").first()
     assert sorted(live_page.themes) == ["PEACE", "WAR"]

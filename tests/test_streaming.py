@@ -54,10 +54,11 @@ def history_dir(tmp_path) -> str:
 def test_a_late_line_joins_two_bursts_without_counting_a_source_twice(deliver):
     apart = [mention_line(1, stamp(1), "a"), mention_line(1, stamp(5), "a")]
     assert len(deliver("event-bursts", apart)) == 2
-    bursts = deliver(
-        "event-bursts", [mention_line(1, stamp(3), "b", tone="4"), mention_line(1, stamp(7, 0, 1), "")]
+    later = [mention_line(1, stamp(3), "b", tone="4"), mention_line(1, stamp(7, 0, 1), "")]
+    assert_same_rows(
+        deliver("event-bursts", later),
+        [(1, at(1), at(5), 3, 2, 2.0), (1, at(7, 0, 1), at(7, 0, 1), 1, 0, 1.0)],
     )
-    assert_same_rows(bursts, [(1, at(1), at(5), 3, 2, 2.0), (1, at(7, 0, 1), at(7, 0, 1), 1, 0, 1.0)])
 
 
 def test_an_alert_is_raised_with_the_fifth_source_and_corrected_in_place(deliver):

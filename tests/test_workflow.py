@@ -36,8 +36,10 @@ FILES = {
         gkg_line("x/4", "20180103000000", "TAX_ROLE_POLICE;", counts="KILL#10#Town, Land;"),
     ],
     "events/20180103000000.export.csv": [
-        event_line(100, "20180101", "POLICE", "LAND", "04", "1", 5, "2.5", "Town, Land", 48.5, 2.25),
-        event_line(101, "20180102", "ISLE", "", "19", -10, 9, -1, "Isle", 36, 138, actor_place="A, B"),
+        event_line(100, "20180101", "POLICE", "LAND", "04", 1, 5, 2.5, "Town, Land", 48.5, 2.25),
+        event_line(
+            101, "20180102", "ISLE", "", "19", -10, 9, -1, "Isle", 36, 138, actor_place="A, B"
+        ),
         event_line(102, "20180102", "", "", "01", "3.5", 9, "0.0"),
         event_line(103, "20180103", "UNION", "", "02", "", 50, "1.0"),
     ],
