@@ -3,26 +3,27 @@
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodwire.plans.themes.series import daily_tones
+from moodwire.functions.tone import pooled_tone
+from moodwire.operators.joins import lookup_table
+from moodwire.plans.themes.series import DAY, daily_tones
 
-TESTS_SCHEMA = (
-    "theme string, lag int, n_days int, slope double, t_statistic double, p_value double, "
-    "holdout_correlation double"
-)
 TRAINING_SHARE = 0.7
+# A series whose variance is below this counts as flat.
+MIN_VARIANCE = 1e-12
+MAX_CORRELATION = 1 - 1e-12
 
 
-def tone_before_returns(spark: SparkSession, data_dir: str, returns_path: str) -> DataFrame:
+def tone_before_returns(
+    spark: SparkSession, data_dir: str, returns_path: str, tone_dir: str | None = None
+) -> DataFrame:
     """Test which themes' daily tone leads the returns of an index or a stock.
 
     ``returns_path`` is a Parquet table with a ``daily_return`` per ``trading_day``.
     """
-    return tone_lead_tests(daily_tones(spark, data_dir), spark.read.parquet(returns_path))
+    return tone_lead_tests(daily_tones(spark, data_dir, tone_dir), spark.read.parquet(returns_path))
 
 
 def tone_lead_tests(
@@ -42,69 +43,83 @@ def tone_lead_tests(
     ``q_value`` corrects for the thousands of tests (Benjamini and Hochberg, 1995), and ``leads``
     also asks that the effect keeps its sign in the remaining days.
     """
+    test = Window.partitionBy("theme", "lag")
+    n_train = F.floor(F.col("n_days") * TRAINING_SHARE)
+    fits = (
+        daily.join(lookup_table(_sessions(returns, lags)), DAY)
+        .groupBy("theme", "trading_day", "own_return", "later")
+        .agg(pooled_tone().alias("tone"))
+        .select("*", F.inline("later"))
+        .dropna(subset="later_return")
+        .withColumn("n_days", F.count("*").over(test).cast("int"))
+        .where(F.col("n_days") >= min_days)
+        .withColumn("is_held_out", F.row_number().over(test.orderBy("trading_day")) > n_train)
+        .groupBy("theme", "lag", "n_days", "is_held_out")
+        .agg(*_partial_regression("later_return", "tone", control="own_return"))
+        .withColumn("held_out", F.lead("correlation").over(test.orderBy("is_held_out")))
+    )
+    r = F.col("correlation") * MAX_CORRELATION
+    tests = fits.where(~F.col("is_held_out") & r.isNotNull()).select(
+        "theme",
+        "lag",
+        "n_days",
+        "slope",
+        (r * F.sqrt((n_train - 3) / (1 - r * r))).alias("t_statistic"),
+        _two_sided_p(F.atanh(r) * F.sqrt(n_train - 4)).alias("p_value"),
+        F.coalesce("held_out", F.lit(0.0)).alias("holdout_correlation"),
+    )
+    keeps_sign = F.col("slope") * F.col("holdout_correlation") > 0
+    leads = (F.col("q_value") <= false_discovery_rate) & keeps_sign
+    return with_q_values(tests).withColumn("leads", leads)
+
+
+def with_q_values(tests: DataFrame) -> DataFrame:
+    """Add the smallest false discovery rate at which each ``p_value`` counts as a discovery.
+
+    The windows see one row per test, so a few per theme.
+    """
+    scaled = F.col("p_value") / F.cume_dist().over(Window.orderBy("p_value"))
+    ranked = tests.withColumn("q_value", scaled)
+    return ranked.withColumn("q_value", F.min("q_value").over(Window.orderBy(F.desc("p_value"))))
+
+
+def _sessions(returns: DataFrame, lags: Sequence[int]) -> DataFrame:
+    """For each calendar day: the trading day that it counts for, its return and ``later`` ones."""
     day = F.col("trading_day")
     # There is one row per trading day, so this window is as small as the calendar.
     in_order = Window.orderBy(day)
-    sessions = (
-        returns.where(day.isNotNull() & F.col("daily_return").isNotNull())
+
+    def after(lag: int) -> Column:
+        later_return = F.lead("own_return", lag).over(in_order)
+        return F.struct(F.lit(lag).alias("lag"), later_return.alias("later_return"))
+
+    return (
+        returns.dropna(subset=["trading_day", "daily_return"])
         .groupBy(day)
         .agg(F.avg("daily_return").alias("own_return"))
-        .withColumns({f"return_{lag}": F.lead("own_return", lag).over(in_order) for lag in lags})
+        .withColumn("later", F.array(*map(after, lags)))
         .withColumn("until", F.coalesce(F.lead(day).over(in_order) - 1, day))
         # News of a weekend or holiday is known before the next session, like that of the last one.
-        .withColumn("mention_time_date", F.explode(F.sequence(day, "until")))
+        .withColumn(DAY, F.explode(F.sequence(day, "until")))
     )
 
-    def test(rows: pd.DataFrame) -> pd.DataFrame:
-        _, first, session = np.unique(rows["session"], return_index=True, return_inverse=True)
-        tone = np.bincount(session, rows["tone_sum"]) / np.bincount(session, rows["n_toned"])
-        own_return, results = rows["own_return"].to_numpy()[first], []
-        for lag in lags:
-            later = rows[f"return_{lag}"].to_numpy(float)[first]
-            known = ~np.isnan(later)
-            fit = known.sum() >= min_days and _fit(tone[known], own_return[known], later[known])
-            if fit:
-                results.append((rows["theme"].iloc[0], lag, known.sum(), *fit))
-        return pd.DataFrame(results)
-
-    tests = (
-        daily.join(sessions, "mention_time_date")
-        .withColumn("session", F.unix_date(day))
-        .drop("mention_time_date", "trading_day", "until")
-        .groupBy("theme")
-        .applyInPandas(test, TESTS_SCHEMA)
-    )
-    keeps_sign = F.col("slope") * F.col("holdout_correlation") > 0
-    leads = (F.col("q_value") <= false_discovery_rate) & keeps_sign
-    return with_q_values(tests).withColumn("leads", leads)
 
+def _partial_regression(y: str, x: str, control: str) -> list[Column]:
+    """Aggregates: ``slope`` and ``correlation`` of what ``control`` leaves of both columns."""
 
-def with_q_values(tests: DataFrame) -> DataFrame:
-    """Add the smallest false discovery rate at which each ``p_value`` counts as a discovery."""
-    by_p = Window.orderBy("p_value")
-    scaled = F.col("p_value") / F.cume_dist().over(by_p)
-    ranked = tests.withColumn("q_value", scaled)
-    return ranked.withColumn("q_value", F.min("q_value").over(Window.orderBy(F.desc("p_value"))))
+    def covariance(a: str, b: str) -> Column:
+        shared = F.try_divide(F.covar_pop(a, control) * F.covar_pop(b, control), F.var_pop(control))
+        return F.covar_pop(a, b) - F.coalesce(shared, F.lit(0.0))
+
+    xx, xy, yy = covariance(x, x), covariance(x, y), covariance(y, y)
+    varies = F.least(xx, yy) >= MIN_VARIANCE
+    return [
+        F.when(varies, xy / xx).alias("slope"),
+        F.when(varies, xy / F.greatest(F.sqrt(xx * yy), F.abs(xy))).alias("correlation"),
+    ]
 
 
-def _fit(tone: np.ndarray, control: np.ndarray, outcome: np.ndarray) -> tuple[float, ...] | None:
-    """Slope, t statistic, two-sided p value and held-out correlation; none for a flat series."""
-    n_train = int(len(tone) * TRAINING_SHARE)
-    train, holdout = slice(n_train), slice(n_train, None)
-
-    def partial_regression(part: slice) -> tuple[float, float]:
-        controls = np.column_stack([np.ones(len(tone)), control])[part]
-        both = np.column_stack([tone, outcome])[part]
-        x, y = (both - controls @ np.linalg.lstsq(controls, both, rcond=None)[0]).T
-        if min(x.std(), y.std()) < 1e-9:
-            return math.nan, 0.0
-        return (x @ y) / (x @ x), (x @ y) / math.sqrt((x @ x) * (y @ y))
-
-    slope, correlation = partial_regression(train)
-    if math.isnan(slope):
-        return None
-    correlation = np.clip(correlation, -1 + 1e-12, 1 - 1e-12)
-    t_statistic = correlation * math.sqrt((n_train - 3) / (1 - correlation**2))
-    fisher_z = math.atanh(correlation) * math.sqrt(n_train - 4)
-    p_value = math.erfc(abs(fisher_z) / math.sqrt(2))
-    return slope, t_statistic, p_value, partial_regression(holdout)[1]
+def _two_sided_p(z: Column) -> Column:
+    """Both tails of the normal distribution, to within 0.3% (Börjesson and Sundberg, 1979)."""
+    density = F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
+    return F.least(2 * density / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51)), F.lit(1.0))

@@ -32,13 +32,13 @@ class TokenRidge:
         """Add a ``prediction`` for the array ``tokens``."""
         if self.regression is None:
             return rows.withColumn("prediction", F.lit(self.intercept))
-        return self.regression.transform(with_features(rows, self.vocabulary)).drop("features")
+        encoded = token_encoder(self.vocabulary).transform(rows)
+        return self.regression.transform(encoded).drop("features")
 
 
-def with_features(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add the vector ``features``, which is 1 for each word of ``vocabulary`` in ``tokens``."""
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
-    return encoder.transform(rows)
+def token_encoder(vocabulary: Sequence[str]) -> CountVectorizerModel:
+    """Adds the vector ``features``, which is 1 for each word of ``vocabulary`` in ``tokens``."""
+    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
 
 
 def common_tokens(rows: DataFrame, min_rows: int, limit: int) -> list[str]:
@@ -58,5 +58,5 @@ def fit_ridge(examples: DataFrame, vocabulary: Sequence[str], penalty: float) ->
         standardization=False,
         solver="normal" if len(vocabulary) <= MAX_DIRECT_FEATURES else "l-bfgs",
         tol=1e-4,
-    ).fit(with_features(examples, vocabulary))
+    ).fit(token_encoder(vocabulary).transform(examples))
     return TokenRidge(vocabulary, regression.intercept, regression)

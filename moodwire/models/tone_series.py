@@ -44,9 +44,11 @@ def smoothed_forecast(
     return best.select("theme", "n_days", "last_day", "alpha", "rmse", forecast)
 
 
-def theme_tone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def theme_tone_forecast(
+    spark: SparkSession, data_dir: str, tone_dir: str | None = None
+) -> DataFrame:
     """Forecast the next daily tone of every theme with at least ten days of history."""
-    return smoothed_forecast(daily_tones(spark, data_dir))
+    return smoothed_forecast(daily_tones(spark, data_dir, tone_dir))
 
 
 def best_cuts(values: np.ndarray, penalty: float) -> list[int]:
@@ -88,6 +90,6 @@ def regimes(daily: DataFrame, penalty: float = 50.0) -> DataFrame:
     return daily.select("theme", DAY, "avg_tone").groupBy("theme").applyInPandas(cut, schema)
 
 
-def tone_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def tone_regimes(spark: SparkSession, data_dir: str, tone_dir: str | None = None) -> DataFrame:
     """When the mood on each top theme turned, and what it was in between."""
-    return regimes(daily_tones(spark, data_dir, top_only=True))
+    return regimes(daily_tones(spark, data_dir, tone_dir, top_only=True))

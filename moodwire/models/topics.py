@@ -1,13 +1,16 @@
 """Broad topics learned from the theme lists of articles."""
 
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.tone import pooled_tone, tone_totals
-from moodwire.models.ridge import common_tokens, with_features
+from moodwire.models.ridge import common_tokens, token_encoder
 from moodwire.operators.theme_join import theme_sets
+from moodwire.sources.folders import Folder
 from moodwire.sources.tables import read_gkg, read_mentions
 from moodwire.workspace import checkpoint
 
@@ -16,62 +19,86 @@ MAX_VOCABULARY = 20_000
 UPDATES = 40
 MIN_ARTICLES_PER_UPDATE = 4_000
 THEMES_PER_LABEL = 5
-ASSIGNMENTS = "document_identifier string, topic int, leading_themes string, topic_share double"
+# How strongly a label discounts themes that are common in all topics (Sievert and Shirley, 2014).
+COMMON_THEME_DISCOUNT = 0.4
 
 
-def assign_topics(articles: DataFrame, n_topics: int, seed: int) -> DataFrame:
-    """Each article's main ``topic``, that topic's ``leading_themes`` and its ``topic_share``.
+def fit_topics(articles: DataFrame, n_topics: int, seed: int) -> PipelineModel | None:
+    """Online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010) over ``tokens``.
 
-    Topics come from online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010) over the
-    ``tokens`` of the articles. An article whose themes are all too rare to learn has no topic.
+    There is no model if no two articles share a token.
     """
-    spark = articles.sparkSession
     vocabulary = common_tokens(articles, min_rows=2, limit=MAX_VOCABULARY)
     if not vocabulary:
-        return spark.createDataFrame([], ASSIGNMENTS)
-    vectors = checkpoint(with_features(articles, vocabulary).drop("tokens"))
-    model = LDA(
+        return None
+    encoder = token_encoder(vocabulary)
+    allocation = LDA(
         k=n_topics,
         seed=seed,
         maxIter=UPDATES,
-        subsamplingRate=min(1.0, max(1 / UPDATES, MIN_ARTICLES_PER_UPDATE / vectors.count())),
+        subsamplingRate=min(1.0, max(1 / UPDATES, MIN_ARTICLES_PER_UPDATE / articles.count())),
         learningOffset=1.0,
         optimizeDocConcentration=False,
-    ).fit(vectors)
-    labels = [
-        "; ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in model.describeTopics(THEMES_PER_LABEL).orderBy("topic").collect()
-    ]
-    mix = F.col("mix")
-    topic = (F.array_position(mix, F.array_max(mix)) - 1).cast("int")
-    mixes = model.transform(vectors).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    assigned = mixes.select(
+    )
+    return PipelineModel([encoder, allocation.fit(encoder.transform(articles))])
+
+
+def topic_labels(model: PipelineModel) -> list[str]:
+    """For each topic, the themes that best tell it from the others."""
+    encoder, allocation = model.stages
+    weights, vocabulary = allocation.topicsMatrix().toArray(), encoder.vocabulary
+    relevance = weights / weights.sum(axis=1, keepdims=True) ** COMMON_THEME_DISCOUNT
+    leaders = np.argsort(-relevance, axis=0, kind="stable")[:THEMES_PER_LABEL]
+    return ["; ".join(vocabulary[theme] for theme in topic) for topic in leaders.T]
+
+
+def assign_topics(articles: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Each article's main ``topic``, that topic's ``leading_themes`` and its ``topic_share``.
+
+    All three are null for an article with no theme that the model knows.
+    """
+    mix, share = F.col("mix"), F.col("topic_share")
+    if model is None:
+        mixes, labels = articles.withColumn("mix", F.lit([0.0])), [""]
+    else:
+        distribution = vector_to_array(F.col("topicDistribution"))
+        mixes = model.transform(articles).withColumn("mix", distribution)
+        labels = topic_labels(model)
+    topic = (F.array_position(mix, share) - 1).cast("int")
+    return mixes.withColumn("topic_share", F.nullifzero(F.array_max(mix))).select(
         "document_identifier",
         topic.alias("topic"),
         F.get(F.lit(labels), topic).alias("leading_themes"),
-        F.array_max(mix).alias("topic_share"),
+        share,
     )
-    return checkpoint(assigned).where(F.col("topic_share") > 0)
 
 
 def theme_topics(
-    spark: SparkSession, data_dir: str, n_topics: int = 24, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    n_topics: int = 24,
+    seed: int = 0,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Daily volume and tone of a few dozen topics, where the themes are thousands.
 
     Every mention of an article with themes counts once, for the article's main topic (null if it
-    has none). ``avg_topic_share`` says how purely those articles are about it.
+    has none). ``avg_topic_share`` says how purely those articles are about it. The first run with a
+    ``model_dir`` saves its topics there, and later runs follow the same ones.
     """
     articles = theme_sets(read_gkg(spark, data_dir)).withColumnRenamed("themes", "tokens")
     articles = checkpoint(articles)
-    coverage = (
+    if model_dir and Folder(spark, model_dir).exists():
+        model = PipelineModel.load(model_dir)
+    else:
+        model = fit_topics(articles, n_topics, seed)
+        if model and model_dir:
+            model.save(model_dir)
+    return (
         read_mentions(spark, data_dir)
         .groupBy(F.col("mention_identifier").alias("document_identifier"), "mention_time_date")
         .agg(*tone_totals())
-    )
-    return (
-        coverage.join(articles, "document_identifier", "left_semi")
-        .join(assign_topics(articles, n_topics, seed), "document_identifier", "left")
+        .join(assign_topics(articles, model), "document_identifier")
         .groupBy("topic", "leading_themes", "mention_time_date")
         .agg(
             F.count("*").alias("n_articles"),

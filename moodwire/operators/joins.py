@@ -1,5 +1,6 @@
 """Joins that treat null as a value, and broadcasting behind a size check."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -10,6 +11,8 @@ from moodwire.workspace import checkpoint
 
 # For narrow rows (ids, names, a few figures) this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+# A narrow row takes about as much memory as this many hashes.
+HASHES_PER_ROW = 4
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
@@ -36,15 +39,15 @@ def not_matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) ->
     return _filter_join(rows, others, columns, "left_anti")
 
 
-def possibly_matching(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """At least those ``rows`` whose ``column`` is in the one-column table ``values``.
+def possibly_matching(rows: DataFrame, columns: Sequence[str], values: DataFrame) -> DataFrame:
+    """At least those ``rows`` whose ``columns`` equal a row of ``values``.
 
     Only 64-bit hashes are compared, so that long values such as URLs can be broadcast and a large
     table is thinned where it is read. A later join has to decide exactly.
     """
-    hashes = values.select(F.xxhash64(*values.columns).alias("_hash"))
-    wanted = broadcast_if_small(hashes.distinct(), values.count())
-    return rows.join(wanted, F.xxhash64(column) == F.col("_hash"), "left_semi")
+    hashes = values.select(F.xxhash64(*values.columns).alias("_hash")).distinct()
+    wanted = broadcast_if_small(hashes, math.ceil(values.count() / HASHES_PER_ROW))
+    return rows.join(wanted, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
 
 
 def _filter_join(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:

@@ -15,6 +15,12 @@ from moodwire.workspace import checkpoint, new_folder, side_by_side
 KEY = ["theme", "mention_time_date"]
 
 
+def stored_totals(spark: SparkSession, path: str) -> KeyedTable:
+    """The tone totals per theme and day that the refresh job keeps below ``path``."""
+    schema = f"theme string, mention_time_date date, {TOTALS_SCHEMA}"
+    return KeyedTable(spark, f"{path}/totals", schema, KEY)
+
+
 class DailyThemeTone:
     """Tone totals per theme and day over the typed history and every delivery applied since.
 
@@ -28,8 +34,7 @@ class DailyThemeTone:
         self.mentions, self.gkg = mentions, gkg
         self.later_mentions = CommitLog(spark, f"{path}/mentions", MENTIONS.schema)
         self.later_gkg = CommitLog(spark, f"{path}/gkg", GKG.schema)
-        schema = f"theme string, mention_time_date date, {TOTALS_SCHEMA}"
-        self.totals = KeyedTable(spark, f"{path}/totals", schema, KEY)
+        self.totals = stored_totals(spark, path)
 
     def start(self) -> None:
         self.totals.replace(_daily_totals(self.mentions, self.gkg), "history")
@@ -49,8 +54,8 @@ class DailyThemeTone:
         old_gkg = self.gkg.unionByName(self.later_gkg.written_as(applied))
 
         mention, document = "mention_identifier", "document_identifier"
-        mentioned = possibly_matching(old_gkg, document, new_mentions.select(mention))
-        crawled = possibly_matching(old_mentions, mention, new_gkg.select(document))
+        mentioned = possibly_matching(old_gkg, [document], new_mentions.select(mention))
+        crawled = possibly_matching(old_mentions, [mention], new_gkg.select(document))
         added = _daily_totals(new_mentions, checkpoint(mentioned).unionByName(new_gkg))
         self.totals.add(added.unionByName(_daily_totals(crawled, new_gkg)), delivery)
 

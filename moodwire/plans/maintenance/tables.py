@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodwire.operators.joins import broadcast_if_small, matching, not_matching
+from moodwire.operators.joins import not_matching, possibly_matching
 from moodwire.operators.skew import HotKeys
 from moodwire.operators.top import top_per_group
 from moodwire.plans.serving.event_tone import most_mentioned_first
@@ -27,14 +27,12 @@ class MergedMentions:
         """Insert the typed rows of the distinct ``lines`` that equal no stored row.
 
         Different lines can give equal rows, as two sentences of one article do; all of them are
-        inserted. The stored table is scanned for the delivery's fingerprints, and only the few
-        rows that have one are shuffled and compared in full.
+        inserted. The stored table is scanned for the hashes of the delivery's rows, and only the
+        few rows that have one are shuffled and compared in full.
         """
         columns = list(MENTIONS.columns)
-        fingerprint = F.xxhash64(*columns).alias("fingerprint")
         with cached(MENTIONS.parse_distinct(lines)) as incoming:
-            wanted = broadcast_if_small(incoming.select(fingerprint), incoming.count())
-            similar = matching(self.table.read().select("*", fingerprint), wanted, ["fingerprint"])
+            similar = possibly_matching(self.table.read(), columns, incoming)
             new = not_matching(incoming, similar.select(*columns).distinct(), columns)
             self.table.append(new.withColumn("is_new", F.lit(True)))
 

@@ -20,6 +20,8 @@ class Ranking:
 
     name: str
     feed: Feed
+    # The one column of the feed's table that the ranking reads.
+    column: str
     key: str
     measure: str
     length: int
@@ -77,8 +79,8 @@ def _themes_trimmed_last(gkg: DataFrame) -> DataFrame:
     return written.select(F.trim("piece").alias("theme"))
 
 
-THEMES = Ranking("theme", GKG, "theme", "n_occurrences", 200, explode_themes)
-SOURCES = Ranking("source", MENTIONS, "mention_source_name", "n_mentions", 100)
+THEMES = Ranking("theme", GKG, "themes", "theme", "n_occurrences", 200, explode_themes)
+SOURCES = Ranking("source", MENTIONS, "mention_source_name", "mention_source_name", "n_mentions", 100)
 LEGACY_THEMES = replace(THEMES, occurrences=_themes_trimmed_last)
 
 

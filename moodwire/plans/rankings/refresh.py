@@ -62,6 +62,7 @@ def rankings_refresh(
         feed = ranking.feed
         stored = StoredRanking(spark, lists_dir, ranking)
         stored.start(read_table(spark, data_dir, feed))
-        return stored.refresh(feed.parse(read_archive(spark, data_dir, feed)), delivery)
+        delivered = feed.parse(read_archive(spark, data_dir, feed), ranking.column)
+        return stored.refresh(delivered, delivery)
 
     return union_all(side_by_side(spark, refresh, [THEMES, SOURCES]))

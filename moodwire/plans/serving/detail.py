@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.operators.joins import broadcast_if_small
+from moodwire.operators.joins import possibly_matching
 from moodwire.operators.sampling import sample_per_group
 from moodwire.operators.theme_join import only_listed, theme_rows, with_themes
 from moodwire.plans.rankings.lists import SOURCES, THEMES
@@ -62,8 +62,8 @@ def mention_theme_sample(
     mentions, gkg = read_mentions(spark, data_dir), read_gkg(spark, data_dir)
     listed = only_listed(mentions, SOURCES.members(mentions))
     draws = checkpoint(_draw_articles(listed, gkg, size, seed))
-    drawn = broadcast_if_small(draws.select(ARTICLE), THEMES.length * size)
-    counts = only_listed(listed, drawn).groupBy(ARTICLE, *DETAILS).agg(F.count("*").alias("n"))
+    drawn = possibly_matching(listed, [ARTICLE], draws.select(ARTICLE))
+    counts = drawn.groupBy(ARTICLE, *DETAILS).agg(F.count("*").alias("n"))
     line_ups = sample_per_group(counts, [ARTICLE], size, seed)
     return draws.join(line_ups, [ARTICLE, "draw"]).select("theme", *DETAILS, "weight")
 

@@ -1,6 +1,8 @@
 """Each theme's tone as a daily series: shocks, spells, co-movement and a view without hindsight.
 
 A series has one row per day however many mentions there are, so a window over a theme is small.
+Given a ``tone_dir``, the output folder of the daily tone refresh, a report reads the series from
+there and need not join mentions and articles again.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +12,8 @@ from moodwire.functions.themes import distinct_items
 from moodwire.functions.tone import mean_tone, pooled_tone, tone_totals
 from moodwire.operators.correlation import pairwise_correlation
 from moodwire.operators.joins import union_all
-from moodwire.operators.theme_join import ARTICLE, theme_sets, theme_totals
+from moodwire.operators.theme_join import ARTICLE, only_listed, theme_sets, theme_totals
+from moodwire.plans.maintenance.daily_tone import stored_totals
 from moodwire.plans.rankings.lists import THEMES
 from moodwire.sources.tables import read_gkg, read_mentions
 
@@ -19,14 +22,22 @@ DAY = "mention_time_date"
 MIN_SPREAD = 0.001
 
 
-def daily_tones(spark: SparkSession, data_dir: str, top_only: bool = False) -> DataFrame:
-    """Per theme and day, the totals and ``avg_tone`` of its toned mentions in all sources."""
+def daily_tones(
+    spark: SparkSession, data_dir: str, tone_dir: str | None = None, top_only: bool = False
+) -> DataFrame:
+    """Per theme and day, ``n_toned``, ``tone_sum`` and ``avg_tone`` over all sources."""
     gkg = read_gkg(spark, data_dir)
-    mentions = read_mentions(spark, data_dir).where(
-        F.col(DAY).isNotNull() & F.col("mention_doc_tone").isNotNull()
-    )
-    totals = theme_totals(mentions, gkg, [DAY], THEMES.members(gkg) if top_only else None)
-    return totals.withColumn("avg_tone", mean_tone())
+    themes = THEMES.members(gkg) if top_only else None
+    if tone_dir is None:
+        mentions = read_mentions(spark, data_dir).dropna(subset=[DAY, "mention_doc_tone"])
+        totals = theme_totals(mentions, gkg, [DAY], themes)
+    else:
+        stored = stored_totals(spark, tone_dir)
+        if not stored.commits():
+            raise ValueError(f"{tone_dir} holds no daily tone table")
+        toned = stored.read().where(F.col(DAY).isNotNull() & (F.col("n_toned") > 0))
+        totals = only_listed(toned, themes)
+    return totals.select("theme", DAY, "n_toned", "tone_sum", mean_tone().alias("avg_tone"))
 
 
 def theme_daily_article_tone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +88,9 @@ def tone_shocks(
     )
 
 
-def theme_tone_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def theme_tone_shocks(spark: SparkSession, data_dir: str, tone_dir: str | None = None) -> DataFrame:
     """Alerts for days on which a theme's tone breaks sharply from its previous four weeks."""
-    return tone_shocks(daily_tones(spark, data_dir))
+    return tone_shocks(daily_tones(spark, data_dir, tone_dir))
 
 
 def negative_spells(daily: DataFrame, min_days: int = 3) -> DataFrame:
@@ -102,14 +113,18 @@ def negative_spells(daily: DataFrame, min_days: int = 3) -> DataFrame:
     return spells.where(F.col("n_days") >= min_days).drop("run")
 
 
-def negative_tone_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_tone_spells(
+    spark: SparkSession, data_dir: str, tone_dir: str | None = None
+) -> DataFrame:
     """Unbroken runs of at least three days in which a theme's coverage stays negative."""
-    return negative_spells(daily_tones(spark, data_dir))
+    return negative_spells(daily_tones(spark, data_dir, tone_dir))
 
 
-def theme_tone_correlation(spark: SparkSession, data_dir: str, min_days: int = 14) -> DataFrame:
+def theme_tone_correlation(
+    spark: SparkSession, data_dir: str, tone_dir: str | None = None, min_days: int = 14
+) -> DataFrame:
     """How closely the daily tones of two top themes move together, over the days both have."""
-    daily = daily_tones(spark, data_dir, top_only=True)
+    daily = daily_tones(spark, data_dir, tone_dir, top_only=True)
     pairs = pairwise_correlation(daily, "theme", DAY, "avg_tone", MIN_SPREAD)
     named = pairs.toDF("theme_a", "theme_b", "n_days", "correlation")
     return named.where(F.col("n_days") >= min_days)

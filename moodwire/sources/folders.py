@@ -10,7 +10,7 @@ class Folder:
         self._jvm = spark._jvm
         self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     @property
     def uri(self) -> str:

@@ -53,7 +53,7 @@ class LiveThemeTone(LiveJob):
         fact = [ARTICLE, *self.table.key]
         self.facts.append(batch.groupBy(*fact).agg(*tone_totals()), label)
         new = self.facts.written_as([label])
-        earlier = possibly_matching(self.facts.read(before=label), ARTICLE, new.select(ARTICLE))
+        earlier = possibly_matching(self.facts.read(before=label), [ARTICLE], new.select(ARTICLE))
         aged = [earlier.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))]
         facts = union_all(aged).groupBy(*fact, "is_new").agg(*summed_totals())
         days = facts.where(F.isnull("theme")).select(ARTICLE, DAY, *TOTALS, "is_new")

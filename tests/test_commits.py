@@ -43,7 +43,8 @@ def test_an_upsert_replaces_all_rows_of_its_keys_including_null(table, rows):
 
 def test_a_write_that_fails_halfway_leaves_the_old_table(table, rows):
     table.upsert(rows(("a", 1), ("b", 1)), "first")
-    new = rows(("a", 2), ("b", 2))
+    # Behind a shuffle, the error is raised by a writing task and not while planning.
+    new = rows(("a", 2), ("b", 2)).repartition(2)
     failing = F.when(F.col("key") == "b", F.raise_error("lost")).otherwise(F.col("n"))
     with pytest.raises(Exception, match="lost"):
         table.upsert(new.withColumn("n", failing), "second")

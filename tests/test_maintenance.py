@@ -13,6 +13,7 @@ from moodwire.plans.maintenance.tables import (
 )
 from moodwire.plans.rankings.lists import SOURCES
 from moodwire.plans.rankings.refresh import StoredRanking, rankings_refresh
+from moodwire.plans.themes.series import negative_tone_spells, theme_tone_correlation
 from moodwire.sources.archive import read_archive
 from moodwire.sources.feeds import EVENTS, GKG, MENTIONS
 from moodwire.sources.tables import read_events, read_gkg, read_mentions
@@ -69,6 +70,17 @@ def test_a_refresh_writes_only_the_groups_that_it_changes(spark, small_dir, tmp_
     assert 0 < written.count() == result.where("n_added > 0").count() < result.count()
 
 
+def test_series_reports_can_start_from_the_stored_daily_tone(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="no daily tone"):
+        negative_tone_spells(spark, awkward_dir, str(tmp_path))
+    history = read_mentions(spark, awkward_dir), read_gkg(spark, awkward_dir)
+    DailyThemeTone(spark, str(tmp_path), *history).start()
+    for report in (negative_tone_spells, theme_tone_correlation):
+        stored = report(spark, awkward_dir, str(tmp_path))
+        assert not [path for path in stored.inputFiles() if path.endswith("mentions.parquet")]
+        assert_matches_definition(stored, report.__name__, awkward_dir)
+
+
 def test_a_source_enters_the_list_with_the_count_it_had_outside(spark, tmp_path):
     def mentions(*names):
         return frame(spark, zip(names), "mention_source_name string")

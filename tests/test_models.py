@@ -1,6 +1,7 @@
 """The models against exact solutions worked out with numpy, or their accuracy on held-out rows."""
 
 import itertools
+import math
 import random
 from datetime import date, timedelta
 
@@ -229,7 +230,7 @@ def test_there_are_no_more_segments_than_different_profiles(spark, tmp_path, n_p
     assert result.distance.max() == pytest.approx(0)
 
 
-def test_topics_recover_families_of_themes_with_their_tone(spark, tmp_path):
+def test_saved_topics_recover_families_of_themes_with_their_tone(spark, tmp_path):
     rng, day = random.Random(3), date(2018, 5, 1)
     moods = {"SPORT": 4.0, "CRIME": -6.0, "MARKET": 1.0}
     families = rng.choices(list(moods), k=600)
@@ -240,7 +241,8 @@ def test_topics_recover_families_of_themes_with_their_tone(spark, tmp_path):
     mentions = [(n, f"u{n}", day, "s", moods[family]) for n, family in enumerate(families)]
     folder = write_tables(tmp_path, gkg=gkg, mentions=mentions)
 
-    topics = theme_topics(spark, folder, n_topics=6).collect()
+    topics = theme_topics(spark, folder, n_topics=6, model_dir=f"{tmp_path}/model").collect()
+    assert_same_rows(theme_topics(spark, folder, seed=9, model_dir=f"{tmp_path}/model"), topics)
     assert sum(topic.n_mentions for topic in topics) == len(mentions)
     for topic in topics:
         (family,) = {theme.split()[0] for theme in topic.leading_themes.split("; ")}
@@ -295,5 +297,9 @@ def test_lead_tests_tell_a_leading_theme_from_echoes_and_noise(spark):
     standard_error = np.sqrt(squares / (n_train - 3) * np.linalg.inv(x.T @ x)[0, 0])
     assert found.slope == pytest.approx(coefficients[0])
     assert found.t_statistic == pytest.approx(coefficients[0] / standard_error)
+    n_fitted = (result.n_days * 0.7).astype(int)
+    z = np.arcsinh(result.t_statistic.abs() / np.sqrt(n_fitted - 3)) * np.sqrt(n_fitted - 4)
+    exact_p = [math.erfc(value / math.sqrt(2)) for value in z]
+    assert list(result.p_value) == pytest.approx(exact_p, rel=0.003, abs=0)
     scaled = result.p_value.to_numpy() * len(result) / np.arange(1, len(result) + 1)
     assert result.q_value.to_numpy() == pytest.approx(np.minimum.accumulate(scaled[::-1])[::-1])

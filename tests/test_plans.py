@@ -1,10 +1,12 @@
 """The physical plans of the main jobs keep the shape that their cost on large data depends on."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
+from moodwire.models.market import tone_lead_tests
 from moodwire.plans.dashboard.cube import tone_cube
 from moodwire.plans.dashboard.views import tone_evolution, topic_by_source
 from moodwire.plans.ingestion.links import link_audit
@@ -14,10 +16,11 @@ from moodwire.plans.publishers.slant import source_tone_bias
 from moodwire.plans.rankings.lists import SOURCES, THEMES
 from moodwire.plans.serving.theme_tone import listed_totals
 from moodwire.plans.themes.highlights import theme_extreme_articles, trending_themes
-from moodwire.plans.themes.series import theme_tone_as_of
+from moodwire.plans.themes.series import daily_tones, theme_tone_as_of
 from moodwire.sources.archive import read_archive
 from moodwire.sources.feeds import FEEDS, MENTIONS
 from moodwire.sources.tables import read_table
+from tests.samples import frame
 
 
 @pytest.fixture
@@ -93,3 +96,12 @@ def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(spark, small_di
 def test_reports_use_only_equi_joins_and_stay_in_the_jvm(spark, small_dir, plan_of, report):
     plan = plan_of(report(spark, small_dir))
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", plan)
+
+
+def test_lead_tests_are_spread_by_theme_although_the_calendar_is_one_partition(
+    spark, small_dir, plan_of
+):
+    returns = frame(spark, [(date(2018, 3, 1), 0.1)], "trading_day date, daily_return double")
+    plan = plan_of(tone_lead_tests(daily_tones(spark, small_dir), returns))
+    assert re.search(r"BroadcastHashJoin \[mention_time_date.*BuildRight", plan)
+    assert re.search(r"hashpartitioning\(theme#\d+, lag", plan)

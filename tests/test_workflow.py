@@ -132,3 +132,22 @@ def test_the_serving_tables_can_go_to_a_database(spark, settings, input_dir, fin
         for table in ("agg1", "agg2", "event"):
             expected = rows_of(spark.read.parquet(f"{finished}/serving/{table}"))
             assert_same_rows(database.read(table), expected)
+
+
+def test_the_workflow_runs_on_another_file_system(spark, settings, input_dir, finished, tmp_path):
+    settings("fs.viewfs.mounttable.store.link./feeds", f"file://{input_dir}")
+    settings("fs.viewfs.mounttable.store.link./warehouse", tmp_path.as_uri())
+    paths = "viewfs://store/feeds", "viewfs://store/warehouse/news"
+    assert (run_workflow(spark, *paths, 2018), run_workflow(spark, *paths, 2018)) == (STAGES, [])
+    assert_same_outputs(spark, f"{tmp_path}/news", finished)
+
+
+def test_cutting_at_commas_carries_through_to_the_serving_tables(spark, input_dir, tmp_path):
+    run_workflow(spark, input_dir, str(tmp_path), 2018, cut_at_comma=True)
+    themes = spark.read.parquet(f"{tmp_path}/lists/top_theme.parquet")
+    assert rows_of(themes) == [(WATER, 2), (POLICE, 1)]
+    events = spark.read.parquet(f"{tmp_path}/serving/event")
+    assert_same_rows(
+        events.select("global_event_id", "action_geo_full_name", "event_avg_tone"),
+        [(101, None, -1.5), (102, "", None), (100, "Town", 3.0)],
+    )
