@@ -65,14 +65,22 @@ def _daily_totals(mentions: DataFrame, gkg: DataFrame) -> DataFrame:
 
 
 def theme_daily_tone_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "delivery"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_dir: str | None = None,
+    delivery: str = "delivery",
 ) -> DataFrame:
-    """Fold the archived lines into the daily tone of all themes, and show what they add."""
+    """Fold a delivery into the daily tone of all themes, and show what it adds.
+
+    The delivery is the archive in ``delivery_dir``, or else the one in ``data_dir``. It is applied
+    once per ``delivery`` label, so every new one needs a label of its own.
+    """
     path = output_dir or new_folder(spark, "theme-tone")
     table = DailyThemeTone(spark, path, read_mentions(spark, data_dir), read_gkg(spark, data_dir))
     table.start()
-    mention_lines, gkg_lines = (read_archive(spark, data_dir, feed) for feed in (MENTIONS, GKG))
-    table.apply(mention_lines, gkg_lines, delivery)
+    lines = [read_archive(spark, delivery_dir or data_dir, feed) for feed in (MENTIONS, GKG)]
+    table.apply(*lines, delivery)
 
     group = F.struct(*KEY).alias("group")
     before = table.totals.read(before=delivery).select(group, F.col("n_mentions").alias("n_before"))

@@ -1,4 +1,9 @@
-"""Merging, upserting and compacting the three typed tables."""
+"""Merging, upserting and compacting the three typed tables.
+
+The jobs leave ``data_dir`` untouched. Given one ``output_dir``, they make it a data folder of its
+own that all other jobs can read. A delivery is the archive in ``delivery_dir``, or else the one in
+``data_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +15,7 @@ from moodwire.plans.serving.event_tone import most_mentioned_first
 from moodwire.sources.archive import read_archive
 from moodwire.sources.commits import CommitLog, KeyedTable
 from moodwire.sources.feeds import EVENTS, GKG, MENTIONS
-from moodwire.sources.tables import read_events, read_gkg, read_mentions, write_result
+from moodwire.sources.tables import read_events, read_gkg, read_mentions, table_path
 from moodwire.workspace import cached, new_folder
 
 
@@ -37,11 +42,17 @@ class MergedMentions:
             self.table.append(new.withColumn("is_new", F.lit(True)))
 
 
-def mentions_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the archived mention lines into a copy of the mentions table, and return it."""
-    mentions = MergedMentions(spark, output_dir or new_folder(spark, "mentions"))
+def mentions_merge(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_dir: str | None = None,
+) -> DataFrame:
+    """Merge a delivery's mention lines into a copy of the mentions table, and return it."""
+    output_dir = output_dir or new_folder(spark, "tables")
+    mentions = MergedMentions(spark, table_path(output_dir, MENTIONS))
     mentions.start(read_mentions(spark, data_dir))
-    mentions.merge(read_archive(spark, data_dir, MENTIONS))
+    mentions.merge(read_archive(spark, delivery_dir or data_dir, MENTIONS))
     return mentions.table.read()
 
 
@@ -87,11 +98,17 @@ def _latest_revisions(records: DataFrame) -> DataFrame:
     return top_per_group(finalists.withColumn("in_history", in_history), event, order, 1)
 
 
-def events_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the archived event lines into the stored events, leaving one row per event."""
-    events = CurrentEvents(spark, output_dir or new_folder(spark, "events"))
+def events_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_dir: str | None = None,
+) -> DataFrame:
+    """Upsert a delivery's event lines into a copy of the events, leaving one row per event."""
+    output_dir = output_dir or new_folder(spark, "tables")
+    events = CurrentEvents(spark, table_path(output_dir, EVENTS))
     events.start(read_events(spark, data_dir))
-    events.upsert(read_archive(spark, data_dir, EVENTS))
+    events.upsert(read_archive(spark, delivery_dir or data_dir, EVENTS))
     return events.read()
 
 
@@ -118,5 +135,8 @@ def latest_crawls(gkg: DataFrame) -> DataFrame:
 
 
 def gkg_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the gkg table with one row per article, so that re-crawls stop multiplying mentions."""
-    return write_result(latest_crawls(read_gkg(spark, data_dir)), "gkg_compact", output_dir)
+    """Write a new gkg table with one row per article, so re-crawls stop multiplying mentions."""
+    path = table_path(output_dir or new_folder(spark, "tables"), GKG)
+    compacted = latest_crawls(read_gkg(spark, data_dir))
+    compacted.write.parquet(path)
+    return spark.read.schema(compacted.schema).parquet(path)

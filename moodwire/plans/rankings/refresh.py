@@ -53,16 +53,24 @@ class StoredRanking:
 
 
 def rankings_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "delivery"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_dir: str | None = None,
+    delivery: str = "delivery",
 ) -> DataFrame:
-    """Add the archived lines to both ranked lists and show who entered, left or moved."""
+    """Add a delivery to both ranked lists and show who entered, left or moved.
+
+    The delivery is the archive in ``delivery_dir``, or else the one in ``data_dir``. It is applied
+    once per ``delivery`` label, so every new one needs a label of its own.
+    """
     lists_dir = output_dir or new_folder(spark, "lists")
 
     def refresh(ranking: Ranking) -> DataFrame:
         feed = ranking.feed
         stored = StoredRanking(spark, lists_dir, ranking)
         stored.start(read_table(spark, data_dir, feed))
-        delivered = feed.parse(read_archive(spark, data_dir, feed), ranking.column)
-        return stored.refresh(delivered, delivery)
+        lines = read_archive(spark, delivery_dir or data_dir, feed)
+        return stored.refresh(feed.parse(lines, ranking.column), delivery)
 
     return union_all(side_by_side(spark, refresh, [THEMES, SOURCES]))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructType
 
 from moodwire.operators.joins import broadcast_if_small, matching, not_matching, union_all
 from moodwire.sources.folders import Folder
@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
+# The two subfolders of a table.
+MARKERS, DATA = "commits", "data"
 
 
 class Commit(NamedTuple):
@@ -39,7 +41,7 @@ class CommitLog:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self._markers = Folder(spark, f"{path}/commits")
+        self._markers = Folder(spark, f"{path}/{MARKERS}")
 
     def commits(self) -> list[Commit]:
         """The published writes, oldest first."""
@@ -67,8 +69,8 @@ class CommitLog:
     def unused_paths(self) -> list[str]:
         """Superseded and abandoned writes, which a retention job may remove between writes."""
         current = {self._data_path(commit.folder) for commit in self._current()}
-        stored = Folder(self.spark, f"{self.path}/data").names()
-        return sorted({f"{self.path}/data/{name}" for name in stored} - current)
+        stored = Folder(self.spark, f"{self.path}/{DATA}").names()
+        return sorted({f"{self.path}/{DATA}/{name}" for name in stored} - current)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if label is not None and not re.fullmatch(r"[\w.-]+", label, re.ASCII):
@@ -77,12 +79,14 @@ class CommitLog:
         if any(commit.label == label for commit in commits):
             log.info("%s already holds %s", self.path, label)
             return
+        if not commits and set(Folder(self.spark, self.path).names()) - {MARKERS, DATA}:
+            raise ValueError(f"{self.path} already holds another kind of table")
         folder = f"{len(commits):010d}-{uuid.uuid4().hex}"
         rows.select(*self.schema.names).write.parquet(self._data_path(folder))
         self._markers.touch(".".join(Commit(folder, kind, label or folder)))
 
     def _data_path(self, folder: str) -> str:
-        return f"{self.path}/data/commit={folder}"
+        return f"{self.path}/{DATA}/commit={folder}"
 
     def _current(self, before: str | None = None) -> list[Commit]:
         """The latest snapshot and everything after it."""
@@ -94,7 +98,7 @@ class CommitLog:
         schema = StructType(list(self.schema)).add("commit", "string")
         reader = self.spark.read.schema(schema)
         if commits:
-            reader = reader.option("basePath", f"{self.path}/data")
+            reader = reader.option("basePath", f"{self.path}/{DATA}")
         return reader.parquet(*(self._data_path(commit.folder) for commit in commits))
 
 
@@ -158,12 +162,14 @@ class KeyedTable(CommitLog):
 
     def _touched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """The ``rows`` whose key occurs in ``changes``."""
-        first = self.key[0]
-        extent = changes.agg(F.count("*"), F.min(first), F.max(first)).toArrow()
-        n_changes, lowest, highest = (column[0].as_py() for column in extent.columns)
-        # Ids and dates rise over time, so this range lets the scan skip most of the history.
-        recent = rows.where(F.col(first).between(lowest, highest) | F.isnull(first))
-        return matching(recent, broadcast_if_small(changes, n_changes), self.key)
+        first, kind = F.col(self.key[0]), self.schema[self.key[0]].dataType
+        extent = F.min(first).cast("string"), F.max(first).cast("string")
+        n_changes, *ends = changes.agg(F.count("*"), *extent).first()
+        if isinstance(kind, LongType | DateType):
+            # Ids and dates rise over time, so their range lets the scan skip most of the history.
+            lowest, highest = (F.lit(end).cast(kind) for end in ends)
+            rows = rows.where(first.between(lowest, highest) | first.isNull())
+        return matching(rows, broadcast_if_small(changes, n_changes), self.key)
 
     def _latest(self, commits: Sequence[Commit], touched_by: DataFrame | None = None) -> DataFrame:
         rows = self._scan(commits)

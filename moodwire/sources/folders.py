@@ -19,6 +19,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._to_path(self._path, name))
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 

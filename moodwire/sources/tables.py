@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.sources.commits import MARKERS, CommitLog, KeyedTable
 from moodwire.sources.feeds import EVENTS, GKG, MENTIONS, Feed
 from moodwire.sources.folders import Folder
 from moodwire.sources.loads import LEDGER, IncrementalLoader
@@ -22,16 +23,19 @@ def table_path(data_dir: str, feed: Feed) -> str:
     return f"{data_dir}/{feed.table}.parquet"
 
 
-def _has_ledger(spark: SparkSession, path: str) -> bool:
-    return Folder(spark, f"{path}/{LEDGER}").exists()
-
-
 def read_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's typed table, whether it was loaded by year, file by file or by a stream."""
+    """A feed's typed table, whether it is plain Parquet, loaded file by file or merged into."""
     path = table_path(data_dir, feed)
-    if _has_ledger(spark, path):
-        return IncrementalLoader(spark, path, feed).table().drop("file_name")
-    return spark.read.schema(feed.schema).parquet(path).select(*feed.columns)
+    folder = Folder(spark, path)
+    if folder.holds(LEDGER):
+        rows = IncrementalLoader(spark, path, feed).table()
+    elif not folder.holds(MARKERS):
+        rows = spark.read.schema(feed.schema).parquet(path)
+    elif feed is EVENTS:
+        rows = KeyedTable(spark, path, feed.schema, ["global_event_id"]).read()
+    else:
+        rows = CommitLog(spark, path, feed.schema).read()
+    return rows.select(*feed.columns)
 
 
 def read_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +60,8 @@ def write_year(rows: DataFrame, data_dir: str, feed: Feed, year: int, replace: b
     months late, so replacing a record date would wipe rows that came in other deliveries.
     """
     path = table_path(data_dir, feed)
-    if _has_ledger(rows.sparkSession, path):
-        raise ValueError(f"{path} is loaded file by file and cannot take a whole year")
+    if any(map(Folder(rows.sparkSession, path).holds, (LEDGER, MARKERS))):
+        raise ValueError(f"{path} is loaded file by file or merged into, and cannot take a year")
     writer = rows.withColumn(YEAR, F.lit(year)).write.partitionBy(YEAR)
     if replace:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -1,5 +1,7 @@
 """Tables whose writes take effect whole, once, or not at all."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +64,18 @@ def test_sums_and_labels_survive_compaction(table, rows, settings, monkeypatch,
         table.add(rows((None, 1), (f"k{delivery % 2}", 10)), f"delivery-{delivery}")
     assert_same_rows(table.read(), [(None, 5), ("k0", 30), ("k1", 20)])
     assert len(table.unused_paths()) == 4
+
+
+def test_merging_finds_date_keys_anywhere_in_the_calendar(spark, tmp_path):
+    schema, days = "day date, n bigint", [date.min, date(1582, 10, 10), date.max, None]
+    table = KeyedTable(spark, str(tmp_path), schema, ["day"])
+    table.add(frame(spark, [(day, 1) for day in days], schema), "history")
+    for number, day in enumerate(days):
+        table.add(frame(spark, [(day, 1)], schema), f"delivery-{number}")
+    assert_same_rows(table.read(), [(day, 2) for day in days])
+
+
+def test_a_folder_that_holds_other_data_is_left_alone(spark, tmp_path, rows):
+    rows(("a", 1)).write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(ValueError, match="another kind of table"):
+        CommitLog(spark, f"{tmp_path}/plain", SCHEMA).append(rows(("b", 2)))

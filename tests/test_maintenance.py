@@ -1,5 +1,7 @@
 """Deliveries give the same tables in whatever portions, order and number of times they come."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,17 +10,20 @@ from moodwire.plans.maintenance.daily_tone import DailyThemeTone, theme_daily_to
 from moodwire.plans.maintenance.tables import (
     CurrentEvents,
     events_upsert,
+    gkg_compact,
     latest_crawls,
     mentions_merge,
 )
 from moodwire.plans.rankings.lists import SOURCES
 from moodwire.plans.rankings.refresh import StoredRanking, rankings_refresh
+from moodwire.plans.serving.event_tone import top_events
+from moodwire.plans.serving.theme_tone import theme_daily_tone
 from moodwire.plans.themes.series import negative_tone_spells, theme_tone_correlation
 from moodwire.sources.archive import read_archive
 from moodwire.sources.feeds import EVENTS, GKG, MENTIONS
 from moodwire.sources.tables import read_events, read_gkg, read_mentions
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of, sql_rows
-from tests.samples import frame
+from tests.samples import event_line, event_row, frame, mention_line, write_tables
 
 
 def early_and_late(lines):
@@ -34,6 +39,27 @@ def test_applying_a_delivery_again_changes_nothing(spark, awkward_dir, tmp_path,
     assert_matches_definition(job(spark, awkward_dir, str(tmp_path)), job.__name__, awkward_dir)
 
 
+def test_merged_tables_form_a_data_folder_for_all_other_jobs(spark, tmp_path):
+    day, stamp, current = date(2018, 3, 1), "20180301120000", f"{tmp_path}/current"
+    history = write_tables(
+        tmp_path / "history",
+        mentions=[(1, "u1", day, "a.example", 1.0)],
+        news_events=[event_row(1, mentions=2), event_row(1, mentions=3)],
+        gkg=[("u1", day, "a.example", "WAR;"), ("u1", None, "a.example", "OLD;")],
+    )
+    delivery = write_tables(
+        tmp_path / "delivery",
+        mention_lines=[("m", mention_line(1, stamp, tone=tone)) for tone in ("1", "4")],
+        event_lines=[("e", event_line(1, stamp[:8], "A", "B", "04", 1, 9))],
+    )
+    mentions_merge(spark, history, current, delivery)
+    events_upsert(spark, history, current, delivery)
+    gkg_compact(spark, history, current)
+    assert_same_rows(theme_daily_tone(spark, current), [("WAR", day, 2, 2.5)])
+    (event,) = top_events(spark, current).collect()
+    assert (event.num_mentions, event.event_avg_tone) == (9, 2.5)
+
+
 @pytest.mark.parametrize("order", [list, reversed])
 def test_event_files_can_be_applied_in_portions(spark, awkward_dir, tmp_path, order):
     events = CurrentEvents(spark, str(tmp_path))
