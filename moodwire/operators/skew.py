@@ -5,6 +5,7 @@ the route that a row takes. Every row takes exactly one, and all routes give the
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,16 @@ class HotKeys:
             return rows, rows.limit(0)
         return self._with_slots(rows, "left_anti"), self._with_slots(rows, "left_semi")
 
+    def aggregate(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``steps``, a chain of ever coarser groupings that all include the key.
+
+        Cold keys are shuffled once for the whole chain. Hot ones are shuffled for each grouping,
+        which spreads them over all tasks.
+        """
+        cold, hot = self.split(rows)
+        gathered = steps(cold.repartition(self.key))
+        return gathered.unionByName(steps(hot)) if self else gathered
+
     def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """Inner join of ``rows`` with a bounded number of ``lookup`` rows per key.
 

@@ -1,6 +1,6 @@
 """Stories: events that a chain of shared articles ties together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.tone import pooled_tone
@@ -16,9 +16,12 @@ EVENT, ARTICLE = "global_event_id", "mention_identifier"
 def event_links(mentions: DataFrame) -> DataFrame:
     """Link each event of an article to the article's smallest: as connected as all pairs are."""
     named = mentions.where(F.col(EVENT).isNotNull() & (F.col(ARTICLE) != ""))
-    appearances = named.select(ARTICLE, F.col(EVENT).alias("b")).distinct()
-    anchors = appearances.groupBy(ARTICLE).agg(F.min("b").alias("a"))
-    return HotKeys(named, ARTICLE).join(appearances, anchors).select("a", "b").distinct()
+    appearances = named.select(ARTICLE, F.col(EVENT).alias("b"))
+    live_pages = HotKeys(appearances, ARTICLE)
+    cold, hot = live_pages.split(appearances)
+    ordinary = cold.withColumn("a", F.min("b").over(Window.partitionBy(ARTICLE)))
+    crowded = live_pages.join(hot, hot.groupBy(ARTICLE).agg(F.min("b").alias("a")))
+    return ordinary.unionByName(crowded).select("a", "b").distinct()
 
 
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

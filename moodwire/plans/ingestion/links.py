@@ -5,37 +5,45 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.tone import total
 from moodwire.operators.joins import union_all
+from moodwire.operators.skew import HotKeys
 from moodwire.sources.tables import read_events, read_gkg, read_mentions
 
+DAY, ARTICLE, EVENT = "mention_time_date", "mention_identifier", "global_event_id"
+
+
+def _rows_per_article(mentions: DataFrame) -> DataFrame:
+    copies = mentions.groupBy(*mentions.columns).count()
+    return copies.groupBy(ARTICLE, DAY).agg(
+        F.sum("count").alias("count"), F.count("*").alias("n_different")
+    )
+
 
 def link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the mentions that the analysis would lose or multiply, and why.
 
     Both sides of each join are counts, so an article's matches are multiplied and never built.
     """
-    day, article, event = "mention_time_date", "mention_identifier", "global_event_id"
     mentions = read_mentions(spark, data_dir)
     crawls = (
         read_gkg(spark, data_dir)
-        .groupBy(F.col("document_identifier").alias(article))
+        .groupBy(F.col("document_identifier").alias(ARTICLE))
         .agg(F.count("*").alias("n_crawls"))
     )
-    records = read_events(spark, data_dir).groupBy(event).agg(F.count("*").alias("n_records"))
-    by_article = mentions.groupBy(article, day).count().join(crawls, article, "left")
+    records = read_events(spark, data_dir).groupBy(EVENT).agg(F.count("*").alias("n_records"))
+    articles = HotKeys(mentions, ARTICLE).aggregate(mentions, _rows_per_article)
     without_event = (
-        mentions.groupBy(event, day)
+        mentions.groupBy(EVENT, DAY)
         .agg(F.count("*").alias("n_no_event"))
-        .join(records, event, "left")
+        .join(records, EVENT, "left")
         .where(F.col("n_records").isNull())
     )
-    different = mentions.distinct().select(day, F.lit(1).alias("n_different"))
 
     def n_mentions_with(condition: Column) -> Column:
         return total(F.when(condition, F.col("count")))
 
     return (
-        union_all([by_article, without_event, different])
-        .groupBy(day)
+        union_all([articles.join(crawls, ARTICLE, "left"), without_event])
+        .groupBy(DAY)
         .agg(
             total("count").alias("n_mentions"),
             (total("count") - total("n_different")).alias("n_repeats"),

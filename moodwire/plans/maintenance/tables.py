@@ -113,11 +113,7 @@ def events_upsert(
 
 
 def latest_crawls(gkg: DataFrame) -> DataFrame:
-    """The latest crawl of each named article, with its numbers of rows and of different rows.
-
-    Ordinary articles are shuffled once. The crawls of a live page are first counted by version,
-    which spreads them over all tasks.
-    """
+    """The latest crawl of each named article, with its numbers of rows and of different rows."""
     article = "document_identifier"
 
     def latest(crawls: DataFrame) -> DataFrame:
@@ -129,8 +125,7 @@ def latest_crawls(gkg: DataFrame) -> DataFrame:
         )
 
     named = gkg.where(F.col(article) != "")
-    cold, hot = HotKeys(named, article).split(named)
-    articles = latest(cold.repartition(article)).unionByName(latest(hot))
+    articles = HotKeys(named, article).aggregate(named, latest)
     return articles.select("*", "latest.*").select(*GKG.columns, "n_rows", "n_versions")
 
 

@@ -79,8 +79,23 @@ def _themes_trimmed_last(gkg: DataFrame) -> DataFrame:
     return written.select(F.trim("piece").alias("theme"))
 
 
-THEMES = Ranking("theme", GKG, "themes", "theme", "n_occurrences", 200, explode_themes)
-SOURCES = Ranking("source", MENTIONS, "mention_source_name", "mention_source_name", "n_mentions", 100)
+THEMES = Ranking(
+    name="theme",
+    feed=GKG,
+    column="themes",
+    key="theme",
+    measure="n_occurrences",
+    length=200,
+    occurrences=explode_themes,
+)
+SOURCES = Ranking(
+    name="source",
+    feed=MENTIONS,
+    column="mention_source_name",
+    key="mention_source_name",
+    measure="n_mentions",
+    length=100,
+)
 LEGACY_THEMES = replace(THEMES, occurrences=_themes_trimmed_last)
 
 

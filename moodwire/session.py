@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Have Spark drop a checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keep generated code across the steps of a job and across the restarts of a stream.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -26,6 +26,8 @@ SNAPSHOT = "snapshot"
 CHANGES = "changes"
 # The two subfolders of a table.
 MARKERS, DATA = "commits", "data"
+# A day of quarter-hourly writes.
+COMPACT_AFTER = 96
 
 
 class Commit(NamedTuple):
@@ -58,6 +60,11 @@ class CommitLog:
         """Make ``rows`` the whole table, unless this label has been published before."""
         self._write(rows, SNAPSHOT, label)
 
+    def compact(self, max_writes: int) -> None:
+        """Fold the table into one snapshot if it is spread over more than ``max_writes``."""
+        if len(self._current()) > max_writes:
+            self.replace(self.read())
+
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is, or as it was just ``before`` the write with that label."""
         return self._scan(self._current(before)).drop("commit")
@@ -116,7 +123,7 @@ class KeyedTable(CommitLog):
         path: str,
         schema: str,
         key: Sequence[str],
-        compact_after: int = 96,
+        compact_after: int = COMPACT_AFTER,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
@@ -132,8 +139,7 @@ class KeyedTable(CommitLog):
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         self.append(rows, label)
-        if len(self._current()) > self.compact_after:
-            self.replace(self.read())
+        self.compact(self.compact_after)
 
     def merge(
         self, changes: DataFrame, label: str | None, combine: Callable[[DataFrame], DataFrame]

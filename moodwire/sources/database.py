@@ -135,6 +135,9 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An empty in-memory Derby database inside a local session's own process, for dry runs."""
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+    # Errors arrive as exceptions, so Derby need not leave a log file in the working directory.
+    properties = spark._jvm.java.lang.System.getProperties()
+    properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:moodwire_{uuid.uuid4().hex}"
     Database(spark, f"{url};create=true").execute()
     try:

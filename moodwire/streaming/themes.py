@@ -61,6 +61,7 @@ class LiveThemeTone(LiveJob):
         pairs = days.join(themes.toDF(ARTICLE, "theme", "copies", "is_new_theme"), ARTICLE)
         added = pairs.where(F.col("is_new") | F.col("is_new_theme"))
         self.table.add(added.groupBy(*self.table.key).agg(*summed_totals("copies")), label)
+        self.facts.compact(self.table.compact_after)
 
 
 class LiveTopThemes(LiveJob):

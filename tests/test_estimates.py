@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.operators.quantiles import THINNED_VALUES, exact_quantiles, thin_out
+from moodwire.operators.quantiles import SUMMARY_POINTS, exact_quantiles, quantile_summary
 from moodwire.operators.sampling import sample_per_group
 from moodwire.plans.rankings import heavy_hitters
 from moodwire.plans.serving.detail import mention_theme_sample
@@ -102,22 +102,22 @@ def test_quantiles_of_weighted_values_at_every_magnitude(spark):
     assert_same_rows(exact_quantiles(counts, ["key"], "value", fractions), expected)
 
 
-def test_thinning_keeps_small_groups_whole_and_moves_no_rank_by_a_step(spark):
+def test_a_summary_keeps_small_groups_whole_and_moves_no_rank_by_a_step(spark):
     rng = np.random.default_rng(5)
-    groups = {n: np.sort(rng.normal(size=n)) for n in (1, 7, 100, THINNED_VALUES, 129, 3001)}
+    groups = {n: np.sort(rng.normal(size=n)) for n in (1, 7, 100, SUMMARY_POINTS, 129, 3001)}
     rows = frame(
         spark,
         [(n, float(value)) for n in groups for value in groups[n]], "size int, value double"
     )
-    thinned = sorted(rows_of(thin_out(rows, ["size"], "value")))
+    points = sorted(rows_of(quantile_summary(rows, ["size"], "value")))
     for size, values in groups.items():
-        kept, counts = zip(*(row[1:] for row in thinned if row[0] == size))
-        assert len(kept) == min(size, THINNED_VALUES)
+        kept, counts = zip(*(row[1:] for row in points if row[0] == size))
+        assert len(kept) == min(size, SUMMARY_POINTS)
         shifts = np.searchsorted(values, np.repeat(kept, counts)) - np.arange(size)
-        assert np.abs(shifts).max() < size / THINNED_VALUES
+        assert np.abs(shifts).max() < size / SUMMARY_POINTS
 
 
-def test_thinning_a_live_page_keeps_quantiles_within_one_percent(spark, tmp_path, monkeypatch):
+def test_a_live_pages_summary_keeps_quantiles_within_one_percent(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(monthly, "MAX_MENTIONS", 100)
     day, tones = date(2018, 5, 5), np.random.default_rng(6).normal(size=5000).astype("float32")
     folder = write_tables(

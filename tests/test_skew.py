@@ -6,18 +6,23 @@ from pyspark.sql import functions as F
 from moodwire.operators import joins, skew, theme_join
 from moodwire.operators.skew import HotKeys
 from moodwire.operators.theme_join import theme_sets, theme_totals
-from moodwire.plans.events import actions, coverage, places
+from moodwire.plans.dashboard.cube import tone_cube
+from moodwire.plans.events import actions, coverage, places, stories
+from moodwire.plans.ingestion.links import link_audit
 from moodwire.plans.maintenance import daily_tone
 from moodwire.plans.maintenance.tables import events_upsert, gkg_compact, mentions_merge
 from moodwire.plans.serving import event_tone, theme_tone
 from moodwire.plans.themes import associations, highlights, monthly
+from moodwire.sources.tables import read_mentions
 from moodwire.streaming.themes import stream_theme_daily_tone
-from tests.compare import assert_matches_definition, assert_same_rows, rows_of, runs
+from tests.compare import assert_matches_definition, assert_same_rows, rows_of, runs, sql_rows
 
 ROUTED_REPORTS = [
     theme_tone.theme_source_daily_tone,
     theme_tone.legacy_theme_daily_tone,
     event_tone.events_with_tone,
+    link_audit,
+    tone_cube,
     mentions_merge,
     events_upsert,
     gkg_compact,
@@ -56,6 +61,17 @@ def test_the_routes_for_large_data_give_the_same_result(result, report, data_dir
     assert_matches_definition(result, report.__name__, data_dir)
 
 
+def test_events_of_hot_and_cold_articles_are_linked_alike(spark, awkward_dir):
+    expected = sql_rows(
+        awkward_dir,
+        """
+        SELECT DISTINCT min(global_event_id) OVER (PARTITION BY mention_identifier), global_event_id
+        FROM mentions WHERE global_event_id IS NOT NULL AND mention_identifier <> ''
+        """,
+    )
+    assert_same_rows(stories.event_links(read_mentions(spark, awkward_dir)), expected)
+
+
 def test_a_sample_finds_the_hot_key_and_no_other(spark):
     rows = a_third_hot(spark, 90_000)
     cold, hot = HotKeys(rows, "key", max_rows=1000).split(rows)

@@ -13,6 +13,7 @@ from moodwire.sources.tables import read_mentions
 from moodwire.streaming.events import EventBursts
 from moodwire.streaming.follow import follow_feeds
 from moodwire.streaming.replay import replay
+from moodwire.streaming.themes import LiveThemeTone
 from moodwire.streaming.windows import HourlyTone
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.samples import gkg_line, mention_line, write_files, write_tables
@@ -133,6 +134,13 @@ def test_batch_boundaries_do_not_change_the_bursts(spark, awkward_dir, tmp_path,
     assert_matches_definition(result, "stream_event_bursts", awkward_dir)
 
 
+def test_live_theme_tone_pairs_facts_across_a_compaction(spark, awkward_dir, tmp_path):
+    job = LiveThemeTone(spark, str(tmp_path), publish_lists(spark, awkward_dir))
+    job.table.compact_after = 1
+    assert_matches_definition(replay(job, awkward_dir, 3), "stream_theme_daily_tone", awkward_dir)
+    assert job.facts.unused_paths()
+
+
 def test_a_job_without_its_history_is_refused(deliver):
     with pytest.raises(ValueError, match="data_dir"):
         deliver("event-tone")
