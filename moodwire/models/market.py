@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from moodwire.functions.tone import pooled_tone
 from moodwire.operators.joins import lookup_table
 from moodwire.plans.themes.series import DAY, daily_tones
+from moodwire.workspace import checkpoint
 
+TEST = ["theme", "lag"]
 TRAINING_SHARE = 0.7
 # A series whose variance is below this counts as flat.
 MIN_VARIANCE = 1e-12
@@ -40,37 +42,26 @@ def tone_lead_tests(
 
     The return is regressed on the earlier tone and on the return of that earlier day, so that news
     which merely echoes the market earns no credit. The fit uses the first 70% of a theme's days.
-    ``q_value`` corrects for the thousands of tests (Benjamini and Hochberg, 1995), and ``leads``
+    ``q_value`` corrects for the thousands of tests (Benjamini and Hochberg, 1995), and ``predicts``
     also asks that the effect keeps its sign in the remaining days.
+
+    Themes share articles, so many predict only by moving with another. One ``leads`` if it is the
+    strongest predictor, or still predicts once that one is accounted for.
     """
-    test = Window.partitionBy("theme", "lag")
-    n_train = F.floor(F.col("n_days") * TRAINING_SHARE)
-    fits = (
-        daily.join(lookup_table(_sessions(returns, lags)), DAY)
-        .groupBy("theme", "trading_day", "own_return", "later")
-        .agg(pooled_tone().alias("tone"))
-        .select("*", F.inline("later"))
-        .dropna(subset="later_return")
-        .withColumn("n_days", F.count("*").over(test).cast("int"))
-        .where(F.col("n_days") >= min_days)
-        .withColumn("is_held_out", F.row_number().over(test.orderBy("trading_day")) > n_train)
-        .groupBy("theme", "lag", "n_days", "is_held_out")
-        .agg(*_partial_regression("later_return", "tone", control="own_return"))
-        .withColumn("held_out", F.lead("correlation").over(test.orderBy("is_held_out")))
-    )
-    r = F.col("correlation") * MAX_CORRELATION
-    tests = fits.where(~F.col("is_held_out") & r.isNotNull()).select(
-        "theme",
-        "lag",
-        "n_days",
-        "slope",
-        (r * F.sqrt((n_train - 3) / (1 - r * r))).alias("t_statistic"),
-        _two_sided_p(F.atanh(r) * F.sqrt(n_train - 4)).alias("p_value"),
-        F.coalesce("held_out", F.lit(0.0)).alias("holdout_correlation"),
-    )
+    observations = checkpoint(_observations(daily, _sessions(returns, lags), min_days))
+    is_discovery = F.col("q_value") <= false_discovery_rate
     keeps_sign = F.col("slope") * F.col("holdout_correlation") > 0
-    leads = (F.col("q_value") <= false_discovery_rate) & keeps_sign
-    return with_q_values(tests).withColumn("leads", leads)
+    tests = with_q_values(_fits(observations)).withColumn("predicts", is_discovery & keeps_sign)
+    tests = checkpoint(tests)
+    strongest = tests.where("predicts").orderBy(F.abs("t_statistic").desc(), *TEST).first()
+    if strongest is None:
+        return tests.withColumn("leads", F.lit(False))
+
+    is_strongest = (F.col("theme") == strongest.theme) & (F.col("lag") == strongest.lag)
+    beyond = with_q_values(_fits_beyond(observations, observations.where(is_strongest)))
+    adding = beyond.select(*TEST, is_discovery.alias("adds"))
+    leads = F.col("predicts") & (is_strongest | F.coalesce("adds", F.lit(False)))
+    return tests.join(adding, TEST, "left").withColumn("leads", leads).drop("adds")
 
 
 def with_q_values(tests: DataFrame) -> DataFrame:
@@ -90,8 +81,11 @@ def _sessions(returns: DataFrame, lags: Sequence[int]) -> DataFrame:
     in_order = Window.orderBy(day)
 
     def after(lag: int) -> Column:
-        later_return = F.lead("own_return", lag).over(in_order)
-        return F.struct(F.lit(lag).alias("lag"), later_return.alias("later_return"))
+        return F.struct(
+            F.lit(lag).alias("lag"),
+            F.lead(day, lag).over(in_order).alias("later_day"),
+            F.lead("own_return", lag).over(in_order).alias("later_return"),
+        )
 
     return (
         returns.dropna(subset=["trading_day", "daily_return"])
@@ -104,6 +98,48 @@ def _sessions(returns: DataFrame, lags: Sequence[int]) -> DataFrame:
     )
 
 
+def _observations(daily: DataFrame, sessions: DataFrame, min_days: int) -> DataFrame:
+    """Per theme, lag and trading day: the ``tone``, both returns, and whether it is held out."""
+    test = Window.partitionBy(*TEST)
+    nth_day = F.row_number().over(test.orderBy("trading_day"))
+    return (
+        daily.join(lookup_table(sessions), DAY)
+        .groupBy("theme", "trading_day", "own_return", "later")
+        .agg(pooled_tone().alias("tone"))
+        .select("theme", "trading_day", "own_return", "tone", F.inline("later"))
+        .dropna(subset="later_return")
+        .withColumn("n_days", F.count("*").over(test).cast("int"))
+        .where(F.col("n_days") >= min_days)
+        .withColumn("is_held_out", nth_day > F.col("n_days") * TRAINING_SHARE)
+    )
+
+
+def _fits(observations: DataFrame) -> DataFrame:
+    """Each test's fit on its early days, and its correlation on the held-out ones."""
+    held_out = F.lead("correlation").over(Window.partitionBy(*TEST).orderBy("is_held_out"))
+    r = F.col("correlation")
+    t_statistic = (r * F.sqrt((F.col("n") - 3) / (1 - r * r))).alias("t_statistic")
+    return (
+        observations.groupBy(*TEST, "n_days", "is_held_out")
+        .agg(*_partial_regression("later_return", "tone", control="own_return"))
+        .withColumn("holdout_correlation", F.coalesce(held_out, F.lit(0.0)))
+        .where(~F.col("is_held_out") & r.isNotNull())
+        .select(*TEST, "n_days", "slope", t_statistic, _p_value(), "holdout_correlation")
+    )
+
+
+def _fits_beyond(observations: DataFrame, rival: DataFrame) -> DataFrame:
+    """Each test's ``p_value`` for what the tone of one ``rival`` test leaves of the returns."""
+    rival_tones = lookup_table(rival.select("later_day", F.col("tone").alias("rival_tone")))
+    return (
+        observations.join(rival_tones, "later_day")
+        .groupBy(*TEST)
+        .agg(*_partial_regression("later_return", "tone", control="rival_tone"))
+        .dropna(subset="correlation")
+        .select(*TEST, _p_value())
+    )
+
+
 def _partial_regression(y: str, x: str, control: str) -> list[Column]:
     """Aggregates: ``slope`` and ``correlation`` of what ``control`` leaves of both columns."""
 
@@ -112,14 +148,18 @@ def _partial_regression(y: str, x: str, control: str) -> list[Column]:
         return F.covar_pop(a, b) - F.coalesce(shared, F.lit(0.0))
 
     xx, xy, yy = covariance(x, x), covariance(x, y), covariance(y, y)
-    varies = F.least(xx, yy) >= MIN_VARIANCE
+    is_defined = (F.least(xx, yy) >= MIN_VARIANCE) & (F.count("*") > 4)
+    correlation = MAX_CORRELATION * xy / F.greatest(F.sqrt(xx * yy), F.abs(xy))
     return [
-        F.when(varies, xy / xx).alias("slope"),
-        F.when(varies, xy / F.greatest(F.sqrt(xx * yy), F.abs(xy))).alias("correlation"),
+        F.count("*").alias("n"),
+        F.when(is_defined, xy / xx).alias("slope"),
+        F.when(is_defined, correlation).alias("correlation"),
     ]
 
 
-def _two_sided_p(z: Column) -> Column:
-    """Both tails of the normal distribution, to within 0.3% (Börjesson and Sundberg, 1979)."""
+def _p_value() -> Column:
+    """Two-sided, by Fisher's z. The normal tail is within 0.3% (Börjesson and Sundberg, 1979)."""
+    z = F.abs(F.atanh("correlation")) * F.sqrt(F.col("n") - 4)
     density = F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
-    return F.least(2 * density / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51)), F.lit(1.0))
+    tail = density / (0.661 * z + 0.339 * F.sqrt(z * z + 5.51))
+    return F.least(2 * tail, F.lit(1.0)).alias("p_value")

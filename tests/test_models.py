@@ -303,3 +303,20 @@ def test_lead_tests_tell_a_leading_theme_from_echoes_and_noise(spark):
     assert list(result.p_value) == pytest.approx(exact_p, rel=0.003, abs=0)
     scaled = result.p_value.to_numpy() * len(result) / np.arange(1, len(result) + 1)
     assert result.q_value.to_numpy() == pytest.approx(np.minimum.accumulate(scaled[::-1])[::-1])
+
+
+def test_two_independent_themes_both_lead_and_a_companion_only_predicts(spark):
+    days = [day.date() for day in pd.bdate_range("2018-01-01", periods=250)]
+    first, second, blur, noise = np.random.default_rng(8).normal(size=(4, len(days)))
+    market = 0.01 * (1.5 * np.roll(first, 1) + np.roll(second, 3) + noise / 2)
+    tones = {"FIRST": first, "SECOND": second, "COMPANION": first + blur}
+    daily = frame(
+        spark,
+        [(theme, day, 1, tone) for theme in tones for day, tone in zip(days, tones[theme])],
+        "theme string, mention_time_date date, n_toned bigint, tone_sum double",
+    )
+    returns = frame(spark, zip(days, market), "trading_day date, daily_return double")
+    assert_same_rows(
+        tone_lead_tests(daily, returns).where("predicts").select("theme", "lag", "leads"),
+        [("FIRST", 1, True), ("SECOND", 3, True), ("COMPANION", 1, False)],
+    )

@@ -99,8 +99,9 @@ def test_reports_use_only_equi_joins_and_stay_in_the_jvm(spark, small_dir, plan_
 
 
 def test_lead_tests_are_spread_by_theme_although_the_calendar_is_one_partition(
-    spark, small_dir, plan_of
+    spark, small_dir, plan_of, monkeypatch
 ):
+    monkeypatch.setattr("moodwire.models.market.checkpoint", lambda rows: rows)
     returns = frame(spark, [(date(2018, 3, 1), 0.1)], "trading_day date, daily_return double")
     plan = plan_of(tone_lead_tests(daily_tones(spark, small_dir), returns))
     assert re.search(r"BroadcastHashJoin \[mention_time_date.*BuildRight", plan)
