@@ -8,33 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodwire.operators.joins import broadcast_if_small
 from moodwire.workspace import checkpoint
 
-# Once contraction has left no more edges than this, a single task finishes the rest.
-MAX_REMAINING_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, max_remaining: int = MAX_REMAINING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is named after one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
-    with the smallest hash, which shrinks any graph, long chains included, by a constant factor.
-    Each step is an aggregate and two joins over what is left, and is checkpointed. The joins read
-    checkpoints on both sides, so adaptive execution can split a node with a huge degree.
+    with the smallest hash, which shrinks any graph, long chains included, by a constant factor,
+    until no edge is left. Each step is an aggregate and two joins, and is checkpointed. The joins
+    read checkpoints on both sides, so adaptive execution can split a node with a huge degree.
     """
-    edges = checkpoint(edges.where(F.col("a") != F.col("b")))
-    merges = []
-    while True:
-        merges.append(checkpoint(_merge_targets(edges, seed=len(merges))))
-        edges = checkpoint(_contract(edges, merges[-1]))
-        if edges.count() <= max_remaining:
-            break
-
-    labels = small_components(edges, by=[])
-    for merged in reversed(merges):
-        labels = merged.join(labels.withColumnRenamed("node", "target"), "target", "left").select(
+    edges = checkpoint(edges.select("a", "b").where(F.col("a") != F.col("b")))
+    steps = []
+    while most_nodes := 2 * edges.count():
+        merged = checkpoint(_merge_targets(edges, seed=len(steps)))
+        edges = checkpoint(_contract(edges, broadcast_if_small(merged, most_nodes)))
+        steps.append((merged, most_nodes))
+
+    labels, most_labels = edges.limit(0).toDF("node", "component"), 0
+    for merged, most_nodes in reversed(steps):
+        later = broadcast_if_small(labels.toDF("target", "component"), most_labels)
+        labels = merged.join(later, "target", "left").select(
             "node", F.coalesce("component", "target").alias("component")
         )
+        most_labels = most_nodes
     return labels
 
 
