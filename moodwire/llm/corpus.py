@@ -36,10 +36,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``findings`` by :data:`KEY`. The two sides are named ``doc`` and ``found``."""
+    """Join ``findings`` to rows that have a text or only its hash, as ``doc`` and ``found``."""
+    own_hash = text_hash("doc.text") if "text" in docs.columns else F.col("doc.text_hash")
     same_row = [
         F.col("doc.doc_id").eqNullSafe(F.col("found.doc_id")),
-        text_hash("doc.text") == F.col("found.text_hash"),
+        own_hash == F.col("found.text_hash"),
     ]
     return docs.alias("doc").join(findings.alias("found"), same_row, how)
 

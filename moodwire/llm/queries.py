@@ -3,12 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.llm import extraction, licenses, quality, sharding
+from moodwire.llm import (
+    decontamination,
+    extraction,
+    jaccard,
+    language_model,
+    licenses,
+    pieces,
+    pii,
+    quality,
+    sharding,
+    substrings,
+)
 from moodwire.llm.corpus import read_table, texts
+from moodwire.llm.identifiers import PATTERNS
 from moodwire.llm.license_templates import FAMILY_NAMES
 from moodwire.workspace import checkpoint
 
 N_SHARDS = 16
+# Documents are dealt to folds by a checksum of their id, and one fold is not trained on.
+N_FOLDS, HELD_OUT_FOLD = 7, 2
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +90,63 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     grown = sharding.shard_of(F.col("doc_id"), sharding.even_tree(N_SHARDS + 1))
     return placed.withColumn("grown_shard", grown)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles, a similarity of 0.8."""
+    classes = jaccard.similarity_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, as it is or with other values."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    flagged = decontamination.flag_documents(docs, benchmark)
+    return flagged.withColumn("item_ids", F.array_join("item_ids", ","))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 20 words, and a digest of the rest."""
+    cut = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identifiers in each document, counted and digested, and all ``spans`` to sanitise."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return pii.find_spans(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return pieces.encode(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of six sevenths of the corpus.
+
+    ``base_score`` is that under unigrams alone.
+    """
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % N_FOLDS
+    docs = read_table(spark, data_dir, "documents")
+    return language_model.score_documents(docs, ~fold.eqNullSafe(HELD_OUT_FOLD)).select(
+        "doc_id",
+        (~F.col("trained_on")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
