@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodwire.operators.joins import broadcast_if_small
-from moodwire.workspace import checkpoint
+from moodwire.workspace import checkpoint, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,14 +17,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
     with the smallest hash, which shrinks any graph, long chains included, by a constant factor,
-    until no edge is left. Each step is an aggregate and two joins, and is checkpointed. The joins
-    read checkpoints on both sides, so adaptive execution can split a node with a huge degree.
+    until no edge is left. Each step is an aggregate and two joins, and is stored. The joins read
+    stored rows on both sides, so adaptive execution can split a node with a huge degree.
     """
-    edges = checkpoint(edges.select("a", "b").where(F.col("a") != F.col("b")))
+    edges = stored(edges.select("a", "b").where(F.col("a") != F.col("b")), "edges")
     steps = []
     while most_nodes := 2 * edges.count():
         merged = checkpoint(_merge_targets(edges, seed=len(steps)))
-        edges = checkpoint(_contract(edges, broadcast_if_small(merged, most_nodes)))
+        edges = stored(_contract(edges, broadcast_if_small(merged, most_nodes)), "edges")
         steps.append((merged, most_nodes))
 
     labels, most_labels = edges.limit(0).toDF("node", "component"), 0
