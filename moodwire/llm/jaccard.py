@@ -19,12 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.corpus import KEY, later_copies, stored, text_hash, texts, without
+from moodwire.llm.corpus import KEY, later_copies, text_hash, texts, without
 from moodwire.llm.counting import map_with_counts
 from moodwire.llm.words import MULTIPLIER, Words, offsets_of, ranges
 from moodwire.operators.components import connected_components
 from moodwire.operators.joins import lookup_table
-from moodwire.workspace import checkpoint
+from moodwire.workspace import checkpoint, stored
 
 # Meeting a posting is a row of a join, which costs about as much as comparing so many shingles.
 POSTING_COST = 8
@@ -90,7 +90,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
         return kept
     first = F.min_by(F.struct("*"), F.struct("text")).alias("row")
     firsts = kept.join(reused, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("row.*")
-    return kept.limit(0).unionByName(kept.join(reused, "doc_id", "left_anti")).unionByName(firsts)
+    return kept.join(reused, "doc_id", "left_anti").unionByName(firsts).to(docs.schema)
 
 
 def choose_matches(frequencies: np.ndarray, shortest_prefix: int) -> int:

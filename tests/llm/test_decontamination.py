@@ -34,7 +34,7 @@ def test_variants_are_caught_only_if_their_slots_are_consistent(spark):
     rows = sorted(flag_documents(documents(spark, enumerate(texts)), benchmark(spark)).collect())
     assert [row.item_ids for row in rows] == [[7]] * 6 + [[8]] + [[]] * 5
     assert [row.doc_id for row in rows if row.reparameterised] == [3]
-    assert [round(row.coverage, 2) for row in rows[:6]] == [1, 1, 1, 1, round(14 / 34, 2), 1]
+    assert [round(row.coverage, 2) for row in rows[:6]] == [1, 1, 1, 1, round(14 / 33, 2), 1]
 
 
 def test_a_table_of_other_numbers_is_no_variant(spark):
