@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.llm import decontamination, jaccard, pieces, pii, quality
-from moodwire.llm.corpus import read_table, stored
+from moodwire.llm.corpus import read_table
+from moodwire.workspace import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
