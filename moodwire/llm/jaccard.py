@@ -90,7 +90,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
         return kept
     first = F.min_by(F.struct("*"), F.struct("text")).alias("row")
     firsts = kept.join(reused, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("row.*")
-    return kept.join(reused, "doc_id", "left_anti").unionByName(firsts).to(docs.schema)
+    return firsts.unionByName(kept.join(reused, "doc_id", "left_anti"))
 
 
 def choose_matches(frequencies: np.ndarray, shortest_prefix: int) -> int:
