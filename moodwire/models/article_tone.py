@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.themes import SEPARATOR
-from moodwire.models.ridge import common_tokens, fit_ridge
+from moodwire.models.ridge import fit_hashed, fit_listed
 from moodwire.operators.cooccurrence import item_counts
 from moodwire.operators.theme_join import theme_sets
 from moodwire.plans.rankings.lists import THEMES
 from moodwire.sources.tables import read_gkg, read_mentions
 from moodwire.workspace import checkpoint
 
-MAX_VOCABULARY = 100_000
 # A token needs about this many articles before half of its apparent effect is believed.
 PRIOR_ARTICLES = 10
 
@@ -36,10 +35,10 @@ def theme_tone_weights(spark: SparkSession, data_dir: str, penalty: float = 0.00
     gkg = read_gkg(spark, data_dir)
     articles = labelled_articles(read_mentions(spark, data_dir), gkg)
     examples = checkpoint(articles.where(F.col("label").isNotNull()).select("tokens", "label"))
-    model = fit_ridge(examples, THEMES.names(gkg), penalty)
-    weights = spark.createDataFrame(
-        list(zip(model.vocabulary, model.weights)), "item string, weight double"
-    )
+    themes = THEMES.names(gkg)
+    model = fit_listed(examples, themes, penalty)
+    fitted = model.regression.coefficients.toArray() if model.regression else [0] * len(themes)
+    weights = spark.createDataFrame(zip(themes, map(float, fitted)), "item string, weight double")
     return weights.join(item_counts(examples, "tokens"), "item", "left").select(
         F.col("item").alias("theme"),
         F.coalesce("n", F.lit(0)).alias("n_articles"),
@@ -62,8 +61,7 @@ def article_tone_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = labelled_articles(read_mentions(spark, data_dir), read_gkg(spark, data_dir))
     articles = checkpoint(articles.withColumn("data_split", data_split))
     train = articles.where(F.col("data_split") == "train")
-    vocabulary = common_tokens(train, min_rows=3, limit=MAX_VOCABULARY)
-    model = fit_ridge(train, vocabulary, penalty=PRIOR_ARTICLES / max(train.count(), 1))
+    model = fit_hashed(train, penalty=PRIOR_ARTICLES / max(train.count(), 1))
     return model.predict(articles).select(
         "document_identifier",
         "data_split",

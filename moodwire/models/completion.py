@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.tone import mean_tone
-from moodwire.models.ridge import common_tokens, fit_ridge
+from moodwire.models.ridge import fit_listed
 from moodwire.operators.joins import broadcast_if_small
 from moodwire.operators.theme_join import theme_totals
 from moodwire.plans.rankings.lists import SOURCES, THEMES
@@ -30,11 +30,8 @@ def tone_grid(mentions: DataFrame, gkg: DataFrame) -> DataFrame:
         themes=broadcast_if_small(themes.select(THEMES.key), THEMES.length),
         sources=broadcast_if_small(sources.select(SOURCES.key), SOURCES.length),
     ).select(THEMES.key, SOURCES.key, mean_tone().alias("label"))
-    return (
-        themes.withColumn("source_rank", F.explode(F.sequence(F.lit(1), F.lit(SOURCES.length))))
-        .join(sources, "source_rank")
-        .join(observed, [THEMES.key, SOURCES.key], "left")
-    )
+    grid = themes.crossJoin(broadcast_if_small(sources, SOURCES.length))
+    return grid.join(observed, [THEMES.key, SOURCES.key], "left")
 
 
 def source_theme_tone_completion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +50,8 @@ def source_theme_tone_completion(spark: SparkSession, data_dir: str) -> DataFram
     grid = tone_grid(read_mentions(spark, data_dir), read_gkg(spark, data_dir))
     grid = checkpoint(grid.withColumns({"data_split": data_split, "tokens": tokens}))
     train = grid.where(F.col("data_split") == "train")
-    vocabulary = common_tokens(train, min_rows=1, limit=THEMES.length + SOURCES.length)
-    model = fit_ridge(train, vocabulary, penalty=PRIOR_PAIRS / max(train.count(), 1))
+    vocabulary = [f"{axis.name} {n + 1}" for axis in (THEMES, SOURCES) for n in range(axis.length)]
+    model = fit_listed(train, vocabulary, penalty=PRIOR_PAIRS / max(train.count(), 1))
     return model.predict(grid).select(
         THEMES.key,
         SOURCES.key,

@@ -1,62 +1,66 @@
-"""Ridge regression on sets of tokens, such as an article's themes and its source."""
+"""Ridge regression on sets of tokens, such as an article's themes and its source.
+
+Both fits minimise the mean squared error on ``label`` plus ``penalty`` times the squared weights.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml import Transformer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.operators.cooccurrence import item_counts
-
-# Up to this many features, one pass that sums the normal equations beats an iterative solver.
-MAX_DIRECT_FEATURES = 512
+HASHED_WEIGHTS = 2**17
+MAX_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
 class TokenRidge:
-    """A label as an intercept plus one weight per token. Unknown tokens weigh nothing."""
+    """A label as an intercept plus the weights of the tokens; without examples, a constant."""
 
-    vocabulary: Sequence[str]
     intercept: float
+    encoder: Transformer | None = None
     regression: LinearRegressionModel | None = None
 
-    @property
-    def weights(self) -> list[float]:
-        if self.regression is None:
-            return [0.0] * len(self.vocabulary)
-        return self.regression.coefficients.toArray().tolist()
-
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` for the array ``tokens``."""
         if self.regression is None:
             return rows.withColumn("prediction", F.lit(self.intercept))
-        encoded = token_encoder(self.vocabulary).transform(rows)
-        return self.regression.transform(encoded).drop("features")
+        return self.regression.transform(self.encoder.transform(rows)).drop("features")
 
 
-def token_encoder(vocabulary: Sequence[str]) -> CountVectorizerModel:
-    """Adds the vector ``features``, which is 1 for each word of ``vocabulary`` in ``tokens``."""
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+def fit_listed(examples: DataFrame, vocabulary: Sequence[str], penalty: float) -> TokenRidge:
+    """One weight for each of a few hundred given tokens, solved exactly in one pass."""
+    if not vocabulary:
+        return _fit(examples, None, penalty, solver="normal")
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+    return _fit(examples, encoder, penalty, solver="normal")
 
 
-def common_tokens(rows: DataFrame, min_rows: int, limit: int) -> list[str]:
-    """A model's vocabulary: the most common of the ``tokens`` that enough rows have."""
-    counts = item_counts(rows, "tokens").where(F.col("n") >= min_rows)
-    return [row.item for row in counts.orderBy(F.desc("n"), "item").limit(limit).collect()]
+def fit_hashed(examples: DataFrame, penalty: float) -> TokenRidge:
+    """Weights for any number of tokens, which share them by hash, solved iteratively."""
+    encoder = HashingTF(
+        numFeatures=HASHED_WEIGHTS, binary=True, inputCol="tokens", outputCol="features"
+    )
+    return _fit(examples, encoder, penalty, solver="l-bfgs")
 
 
-def fit_ridge(examples: DataFrame, vocabulary: Sequence[str], penalty: float) -> TokenRidge:
-    """Minimise the mean squared error on ``label`` plus ``penalty`` times the squared weights."""
+def _fit(
+    examples: DataFrame, encoder: Transformer | None, penalty: float, solver: str
+) -> TokenRidge:
     mean, spread = examples.agg(F.avg("label"), F.stddev_pop("label")).first()
-    if not vocabulary or not spread:
-        return TokenRidge(vocabulary, mean or 0.0)
+    if encoder is None or not spread:
+        return TokenRidge(mean or 0.0)
     regression = LinearRegression(
         # Spark divides the penalty by the label's standard deviation.
         regParam=penalty * spread,
         standardization=False,
-        solver="normal" if len(vocabulary) <= MAX_DIRECT_FEATURES else "l-bfgs",
+        solver=solver,
         tol=1e-4,
-    ).fit(token_encoder(vocabulary).transform(examples))
-    return TokenRidge(vocabulary, regression.intercept, regression)
+        maxIter=MAX_ITERATIONS,
+    ).fit(encoder.transform(examples))
+    if regression.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the regression did not converge in {MAX_ITERATIONS} iterations")
+    return TokenRidge(regression.intercept, encoder, regression)

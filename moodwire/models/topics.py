@@ -1,76 +1,40 @@
 """Broad topics learned from the theme lists of articles."""
 
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.tone import pooled_tone, tone_totals
-from moodwire.models.ridge import common_tokens, token_encoder
+from moodwire.models.allocation import fit_allocation, with_mixes
+from moodwire.operators.joins import lookup_table
 from moodwire.operators.theme_join import theme_sets
+from moodwire.operators.top import top_per_group
 from moodwire.sources.folders import Folder
 from moodwire.sources.tables import read_gkg, read_mentions
 from moodwire.workspace import checkpoint
 
-MAX_VOCABULARY = 20_000
-# Together the updates take one pass over the articles, or several if there are few.
-UPDATES = 40
-MIN_ARTICLES_PER_UPDATE = 4_000
 THEMES_PER_LABEL = 5
 # How strongly a label discounts themes that are common in all topics (Sievert and Shirley, 2014).
 COMMON_THEME_DISCOUNT = 0.4
 
 
-def fit_topics(articles: DataFrame, n_topics: int, seed: int) -> PipelineModel | None:
-    """Online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010) over ``tokens``.
-
-    There is no model if no two articles share a token.
-    """
-    vocabulary = common_tokens(articles, min_rows=2, limit=MAX_VOCABULARY)
-    if not vocabulary:
-        return None
-    encoder = token_encoder(vocabulary)
-    allocation = LDA(
-        k=n_topics,
-        seed=seed,
-        maxIter=UPDATES,
-        subsamplingRate=min(1.0, max(1 / UPDATES, MIN_ARTICLES_PER_UPDATE / articles.count())),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    )
-    return PipelineModel([encoder, allocation.fit(encoder.transform(articles))])
-
-
-def topic_labels(model: PipelineModel) -> list[str]:
-    """For each topic, the themes that best tell it from the others."""
-    encoder, allocation = model.stages
-    weights, vocabulary = allocation.topicsMatrix().toArray(), encoder.vocabulary
-    relevance = weights / weights.sum(axis=1, keepdims=True) ** COMMON_THEME_DISCOUNT
-    leaders = np.argsort(-relevance, axis=0, kind="stable")[:THEMES_PER_LABEL]
-    return ["; ".join(vocabulary[theme] for theme in topic) for topic in leaders.T]
+def assign_topics(articles: DataFrame, model: pa.Table) -> DataFrame:
+    """Each article's main ``topic``, its ``topic_share`` and that topic's ``leading_themes``."""
+    mixes = with_mixes(articles, model)
+    share = F.array_max("mix")
+    topic = (F.array_position("mix", share) - 1).cast("int").alias("topic")
+    assigned = checkpoint(mixes.select(*articles.columns, topic, share.alias("topic_share")))
+    return assigned.join(lookup_table(topic_labels(assigned)), "topic").drop("tokens")
 
 
-def assign_topics(articles: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Each article's main ``topic``, that topic's ``leading_themes`` and its ``topic_share``.
-
-    All three are null for an article with no theme that the model knows.
-    """
-    mix, share = F.col("mix"), F.col("topic_share")
-    if model is None:
-        mixes, labels = articles.withColumn("mix", F.lit([0.0])), [""]
-    else:
-        distribution = vector_to_array(F.col("topicDistribution"))
-        mixes = model.transform(articles).withColumn("mix", distribution)
-        labels = topic_labels(model)
-    topic = (F.array_position(mix, share) - 1).cast("int")
-    return mixes.withColumn("topic_share", F.nullifzero(F.array_max(mix))).select(
-        "document_identifier",
-        topic.alias("topic"),
-        F.get(F.lit(labels), topic).alias("leading_themes"),
-        share,
-    )
+def topic_labels(assigned: DataFrame) -> DataFrame:
+    """For each topic, the themes that best tell its articles from all others."""
+    counts = assigned.select("topic", F.explode("tokens").alias("theme")).groupBy("topic", "theme")
+    overall = F.sum("count").over(Window.partitionBy("theme"))
+    rated = counts.count().withColumn("relevance", F.col("count") / overall**COMMON_THEME_DISCOUNT)
+    leaders = top_per_group(rated, ["topic"], [F.desc("relevance"), "theme"], THEMES_PER_LABEL)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "theme")))
+    return leaders.groupBy("topic").agg(F.array_join(in_order.theme, "; ").alias("leading_themes"))
 
 
 def theme_topics(
@@ -82,18 +46,18 @@ def theme_topics(
 ) -> DataFrame:
     """Daily volume and tone of a few dozen topics, where the themes are thousands.
 
-    Every mention of an article with themes counts once, for the article's main topic (null if it
-    has none). ``avg_topic_share`` says how purely those articles are about it. The first run with a
+    Every mention of an article with themes counts once, for the article's main topic.
+    ``avg_topic_share`` says how purely those articles are about it. The first run with a
     ``model_dir`` saves its topics there, and later runs follow the same ones.
     """
     articles = theme_sets(read_gkg(spark, data_dir)).withColumnRenamed("themes", "tokens")
     articles = checkpoint(articles)
     if model_dir and Folder(spark, model_dir).exists():
-        model = PipelineModel.load(model_dir)
+        model = spark.read.parquet(model_dir).toArrow()
     else:
-        model = fit_topics(articles, n_topics, seed)
-        if model and model_dir:
-            model.save(model_dir)
+        model = fit_allocation(articles, n_topics, seed)
+        if len(model) and model_dir:
+            spark.createDataFrame(model).write.parquet(model_dir)
     return (
         read_mentions(spark, data_dir)
         .groupBy(F.col("mention_identifier").alias("document_identifier"), "mention_time_date")

@@ -18,8 +18,6 @@ from moodwire.operators.joins import lookup_table
 BUCKETS_PER_DOUBLING = 8
 # Added to a binary logarithm, this makes it positive for the smallest number a double can hold.
 EXPONENT_SHIFT = 1100
-# A power of two, so that the fractions of a group are exact floats.
-SUMMARY_POINTS = 128
 
 
 def exact_quantiles(
@@ -61,27 +59,6 @@ def exact_quantiles(
     )
 
 
-def quantile_summary(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each group as at most ``SUMMARY_POINTS`` values, whose counts ``n`` add up to its size.
-
-    A point stands for the members since the one before it, so no rank moves by as much as one such
-    step. A group with no more members than points is reproduced exactly.
-    """
-    steps = F.expr(f"array{tuple((step + 1) / SUMMARY_POINTS for step in range(SUMMARY_POINTS))}")
-
-    def members_up_to(step: Column) -> Column:
-        return F.ceil(F.col("total") * step / SUMMARY_POINTS)
-
-    return (
-        rows.groupBy(*by)
-        .agg(F.count("*").alias("total"), F.percentile_approx(value, steps).alias("points"))
-        .select(*by, "total", F.posexplode("points").alias("step", value))
-        .withColumn("n", members_up_to(F.col("step") + 1) - members_up_to(F.col("step")))
-        .where(F.col("n") > 0)
-        .select(*by, value, "n")
-    )
-
-
 def _bucket(number: Column) -> Column:
     magnitude = F.floor((F.log2(F.abs(number)) + EXPONENT_SHIFT) * BUCKETS_PER_DOUBLING)
     return F.coalesce(F.signum(number) * magnitude, F.lit(0)).cast("int")

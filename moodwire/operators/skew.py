@@ -5,6 +5,7 @@ the route that a row takes. Every row takes exactly one, and all routes give the
 """
 
 import logging
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -85,3 +86,53 @@ class HotKeys:
 
     def _with_slots(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self._slots, _slot(F.xxhash64(self.key)) == F.col("_slot"), how)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner join in which no task makes all the pairs of a key that is frequent on either side.
+
+    Adaptive execution sees only the bytes that go in, not their product. Here a key with too many
+    pairs is laid out as a grid: each left row joins one line of it and each right row one column.
+    """
+    spark = left.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grids = _grids(left, right, key, PARTS_PER_PARTITION * n_partitions).toArrow()
+    if not grids.num_rows:
+        return left.join(right, key)
+    grids = F.broadcast(spark.createDataFrame(grids))
+    cell = [key, "_line", "_column"]
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
+        placed = rows.join(grids, _slot(F.xxhash64(key)) == F.col("_slot"), "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_own).alias(own),
+            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
+        )
+        # A fixed number of partitions keeps small cells from being coalesced into one task again.
+        return placed.repartition(n_partitions, *cell)
+
+    lines = spread(left.dropna(subset=key), "_line", "_column")
+    return lines.join(spread(right.dropna(subset=key), "_column", "_line"), cell).drop(*cell[1:])
+
+
+def _grids(left: DataFrame, right: DataFrame, key: str, most_cells: int) -> DataFrame:
+    """Per slot of keys with too many pairs, a grid whose cells take as much from either side."""
+    rate = min(1.0, SAMPLED_ROWS / math.sqrt(ROWS_PER_PART))
+    first, second = (
+        rows.select(key).dropna().sample(rate, seed=0).select(F.xxhash64(key), F.lit(side))
+        for side, rows in enumerate((left, right))
+    )
+    n_left, n_right = (F.greatest(F.count_if(F.col("side") == n) / rate, F.lit(1)) for n in (0, 1))
+    cells = F.least(F.ceil(n_left * n_right / ROWS_PER_PART), F.lit(most_cells))
+    lines = F.least(F.ceil(F.sqrt(cells * n_left / n_right)), cells)
+    return (
+        first.union(second)
+        .toDF("hash", "side")
+        .groupBy("hash")
+        .agg(lines.alias("lines"), F.ceil(cells / lines).alias("columns"))
+        .where(F.col("lines") * F.col("columns") > 1)
+        .groupBy(_slot("hash"))
+        .agg(F.max("lines"), F.max("columns"))
+        .toDF("_slot", "_lines", "_columns")
+    )

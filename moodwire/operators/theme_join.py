@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.themes import SEPARATOR, distinct_items, pieces
 from moodwire.functions.tone import summed_totals, tone_totals
-from moodwire.operators.skew import HotKeys
+from moodwire.operators.skew import HotKeys, many_to_many_join
 
 ARTICLE = "mention_identifier"
 
@@ -58,18 +58,28 @@ def _fold(crawls: DataFrame, live_pages: HotKeys, themes: DataFrame | None = Non
     return cold.withColumn("copies", F.lit(1)).unionByName(folded)
 
 
+def folded_lists(gkg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The lists of ``themes`` with their ``copies``, of which an article has a bounded number."""
+    crawls = _crawls(gkg, by)
+    return _fold(crawls, HotKeys(crawls, ARTICLE, MAX_CRAWLS))
+
+
 def gathered_lists(gkg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The lists of ``themes`` with their ``copies``, folded and then partitioned by article.
+    """The folded lists, partitioned by article.
 
     Nearly every article has one crawl, so grouping them before this shuffle would be wasted.
     """
-    crawls = _crawls(gkg, by)
-    return _fold(crawls, HotKeys(crawls, ARTICLE, MAX_CRAWLS)).repartition(ARTICLE, *by)
+    return folded_lists(gkg, by).repartition(ARTICLE, *by)
+
 
+def with_theme_lists(
+    rows: DataFrame, gkg: DataFrame, themes: DataFrame | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Pair per-article ``rows`` with lists of ``themes`` that each count ``copies`` times.
 
-def with_theme_lists(rows: DataFrame, gkg: DataFrame, themes: DataFrame | None = None) -> DataFrame:
-    """Pair per-article ``rows`` with lists of ``themes`` that each count ``copies`` times."""
-    crawls = _crawls(gkg)
+    The columns of the crawls that are named in ``by`` come along.
+    """
+    crawls = _crawls(gkg, by)
     live_pages = HotKeys(crawls, ARTICLE, MAX_CRAWLS)
     return live_pages.join(rows, _fold(crawls, live_pages, themes))
 
@@ -106,13 +116,9 @@ def theme_rows(
     sources: DataFrame | None = None,
     keep_blank: bool = False,
 ) -> DataFrame:
-    """The theme rows themselves, for exports.
-
-    Both sides reach the join straight from a shuffle, so adaptive execution splits a hot article.
-    """
-    crawls = gkg.where(F.col("themes") != "")
-    same_article = F.col(ARTICLE) == F.col("document_identifier")
-    paired = only_listed(mentions, sources).join(crawls, same_article)
+    """The theme rows themselves, for exports."""
+    crawls = _crawls(gkg).where(F.col("themes") != "")
+    paired = many_to_many_join(only_listed(mentions, sources), crawls, ARTICLE)
     return only_listed(explode_themes(paired, keep_blank), themes).select(
         "mention_time_date", "mention_source_name", "mention_doc_tone", "theme"
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moodwire.operators.joins import possibly_matching
 from moodwire.operators.sampling import sample_per_group
+from moodwire.operators.skew import many_to_many_join
 from moodwire.operators.theme_join import only_listed, theme_rows, with_themes
 from moodwire.plans.rankings.lists import SOURCES, THEMES
 from moodwire.sources.tables import read_gkg, read_mentions, write_result
@@ -16,8 +17,11 @@ DETAILS = ("mention_time_date", "mention_source_name", "mention_doc_tone")
 
 def mentions_with_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention beside every crawl of its article."""
-    same_article = F.col("mention_identifier") == F.col("document_identifier")
-    return read_mentions(spark, data_dir).join(read_gkg(spark, data_dir), same_article)
+    mentions, gkg = read_mentions(spark, data_dir), read_gkg(spark, data_dir)
+    crawls = gkg.withColumnRenamed("document_identifier", ARTICLE)
+    paired = many_to_many_join(mentions, crawls, ARTICLE)
+    named_twice = paired.withColumn("document_identifier", F.col(ARTICLE))
+    return named_twice.select(*mentions.columns, *gkg.columns)
 
 
 def mention_theme(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,23 +35,15 @@ def legacy_mention_theme(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mention_theme_filtered(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    lists_dir: str | None = None,
-    first: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lists_dir: str | None = None
 ) -> DataFrame:
     """Export every mention by a top source, once for each top theme of its article.
 
-    The lists are those published in ``lists_dir``, if it is given. For a quick look, ``first``
-    keeps only that many rows, in the order of all four columns.
+    The lists are those published in ``lists_dir``, if it is given.
     """
     mentions, gkg = read_mentions(spark, data_dir), read_gkg(spark, data_dir)
     themes, sources = THEMES.members(gkg, lists_dir), SOURCES.members(mentions, lists_dir)
-    rows = theme_rows(mentions, gkg, themes, sources)
-    if first is not None:
-        rows = rows.orderBy(*rows.columns).limit(first)
-    return write_result(rows, "mention_theme", output_dir)
+    return write_result(theme_rows(mentions, gkg, themes, sources), "mention_theme", output_dir)
 
 
 def mention_theme_sample(

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.periods import month_start
-from moodwire.operators.quantiles import exact_quantiles, quantile_summary
+from moodwire.operators.quantiles import exact_quantiles
 from moodwire.operators.skew import HotKeys
-from moodwire.operators.theme_join import explode_themes, with_theme_lists, with_themes
+from moodwire.operators.theme_join import explode_themes, folded_lists, with_themes
 from moodwire.sources.tables import read_gkg, read_mentions, write_result
 from moodwire.workspace import checkpoint
 
@@ -21,8 +21,8 @@ REACH = {
     "events": "global_event_id",
 }
 TONE_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-# The tones of an article with more mentions than this are summarised before they meet its themes.
-MAX_MENTIONS = 10_000
+# An article's tones meet its themes in parts of about so many mentions.
+MENTIONS_PER_PART = 10_000
 
 
 def _by_month(mentions: DataFrame) -> DataFrame:
@@ -100,16 +100,16 @@ def theme_tone_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spark's quantile sketches take no weights and would need every theme row to be built. Here each
     article contributes its different tones with their counts, and the quantiles of those are exact.
-    A live page, which can have any number of tones, contributes a quantile summary instead. All its
-    mentions still count, and a quantile shifts by less than 0.8% of the page's rows.
+    The tones of a live page, which can be any number, are spread over many tasks.
     """
     article, tone = ["mention_identifier", "month_start"], "mention_doc_tone"
     toned = _by_month(read_mentions(spark, data_dir)).dropna(subset=[*article, tone])
-    cold, hot = HotKeys(toned, "mention_identifier", MAX_MENTIONS).split(toned)
-    counts = cold.groupBy(*article, tone).agg(F.count("*").alias("n"))
-    paired = with_theme_lists(
-        counts.unionByName(quantile_summary(hot, article, tone)), read_gkg(spark, data_dir)
-    ).select("month_start", tone, "themes", (F.col("n") * F.col("copies")).alias("n"))
+    counts = toned.groupBy(*article, tone).agg(F.count("*").alias("n"))
+    paired = (
+        HotKeys(toned, "mention_identifier", MENTIONS_PER_PART)
+        .join(counts, folded_lists(read_gkg(spark, data_dir)))
+        .select("month_start", tone, "themes", (F.col("n") * F.col("copies")).alias("n"))
+    )
     rows = explode_themes(checkpoint(paired))
     quantiles = exact_quantiles(rows, ["theme", "month_start"], tone, TONE_QUANTILES)
     return quantiles.withColumnRenamed("total", "n_toned")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.operators.quantiles import SUMMARY_POINTS, exact_quantiles, quantile_summary
+from moodwire.operators.quantiles import exact_quantiles
 from moodwire.operators.sampling import sample_per_group
 from moodwire.plans.rankings import heavy_hitters
 from moodwire.plans.serving.detail import mention_theme_sample
@@ -102,36 +102,20 @@ def test_quantiles_of_weighted_values_at_every_magnitude(spark):
     assert_same_rows(exact_quantiles(counts, ["key"], "value", fractions), expected)
 
 
-def test_a_summary_keeps_small_groups_whole_and_moves_no_rank_by_a_step(spark):
-    rng = np.random.default_rng(5)
-    groups = {n: np.sort(rng.normal(size=n)) for n in (1, 7, 100, SUMMARY_POINTS, 129, 3001)}
-    rows = frame(
-        spark,
-        [(n, float(value)) for n in groups for value in groups[n]], "size int, value double"
-    )
-    points = sorted(rows_of(quantile_summary(rows, ["size"], "value")))
-    for size, values in groups.items():
-        kept, counts = zip(*(row[1:] for row in points if row[0] == size))
-        assert len(kept) == min(size, SUMMARY_POINTS)
-        shifts = np.searchsorted(values, np.repeat(kept, counts)) - np.arange(size)
-        assert np.abs(shifts).max() < size / SUMMARY_POINTS
-
-
-def test_a_live_pages_summary_keeps_quantiles_within_one_percent(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(monthly, "MAX_MENTIONS", 100)
-    day, tones = date(2018, 5, 5), np.random.default_rng(6).normal(size=5000).astype("float32")
+def test_a_live_page_of_forty_thousand_mentions_gets_its_exact_quantiles(spark, tmp_path):
+    day, tones = date(2018, 5, 5), np.random.default_rng(6).normal(size=50_000).astype("float32")
     folder = write_tables(
         tmp_path,
         mentions=[(1, "live" if n % 5 else f"u{n}", day, "s", t) for n, t in enumerate(tones)],
-        gkg=[("live", day, "s", "A;B;B"), *((f"u{n}", day, "s", "A") for n in range(5000))],
+        gkg=[("live", day, "s", "A;B;B"), *((f"u{n}", day, "s", "A") for n in range(50_000))],
     )
-    live = tones[np.arange(5000) % 5 > 0]
+    live = tones[np.arange(50_000) % 5 > 0]
     members = {"A": tones, "B": np.repeat(live, 2)}
     result = rows_of(monthly.theme_tone_quantiles(spark, folder))
-    assert {row[0]: row[2] for row in result} == {"A": 5000, "B": 8000}
+    assert {row[0]: row[2] for row in result} == {"A": 50_000, "B": 80_000}
     for theme, _, _, *estimates in result:
-        ranks = [(members[theme] < estimate).mean() for estimate in estimates]
-        assert ranks == pytest.approx([0.05, 0.5, 0.95], abs=0.01)
+        exact = np.quantile(members[theme].astype(float), [0.05, 0.5, 0.95])
+        assert estimates == pytest.approx(exact, abs=1e-9)
 
 
 @runs(mention_theme_sample)

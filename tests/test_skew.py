@@ -4,14 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.operators import joins, skew, theme_join
-from moodwire.operators.skew import HotKeys
+from moodwire.operators.skew import HotKeys, many_to_many_join
 from moodwire.operators.theme_join import theme_sets, theme_totals
 from moodwire.plans.dashboard.cube import tone_cube
 from moodwire.plans.events import actions, coverage, places, stories
 from moodwire.plans.ingestion.links import link_audit
 from moodwire.plans.maintenance import daily_tone
 from moodwire.plans.maintenance.tables import events_upsert, gkg_compact, mentions_merge
-from moodwire.plans.serving import event_tone, theme_tone
+from moodwire.plans.serving import detail, event_tone, theme_tone
 from moodwire.plans.themes import associations, highlights, monthly
 from moodwire.sources.tables import read_mentions
 from moodwire.streaming.themes import stream_theme_daily_tone
@@ -21,6 +21,10 @@ ROUTED_REPORTS = [
     theme_tone.theme_source_daily_tone,
     theme_tone.legacy_theme_daily_tone,
     event_tone.events_with_tone,
+    detail.mentions_with_crawls,
+    detail.mention_theme,
+    detail.legacy_mention_theme,
+    detail.mention_theme_filtered,
     link_audit,
     tone_cube,
     mentions_merge,
@@ -104,3 +108,16 @@ def test_the_pairs_of_a_live_page_are_counted_without_being_built(spark):
     assert_same_rows(theme_totals(mentions, gkg, by=[]), expected)
     live_page = theme_sets(gkg).where("document_identifier = 'hot'").first()
     assert sorted(live_page.themes) == ["PEACE", "WAR"]
+
+
+@pytest.mark.parametrize(("n_left", "n_right"), [(6000, 3000), (30, 600_000)])
+def test_no_task_makes_a_quarter_of_the_pairs_of_a_hot_key(
+    spark, settings, monkeypatch, n_left, n_right
+):
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 20_000)
+    settings("spark.sql.shuffle.partitions", "32")
+    left, right = a_third_hot(spark, n_left), a_third_hot(spark, n_right).toDF("other", "key")
+    by_task = many_to_many_join(left, right, "key").groupBy(F.spark_partition_id()).count()
+    loads = [n_rows for _, n_rows in rows_of(by_task)]
+    assert sum(loads) == n_left * n_right // 9 + min(n_left, n_right) * 2 // 3
+    assert max(loads) < sum(loads) / 4
