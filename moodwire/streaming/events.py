@@ -1,9 +1,13 @@
 """Live event tables.
 
-Each job reduces a micro-batch to a small summary per event and merges it into a keyed table. The
-table is the only state: it can start from history, and it can be queried while the job runs.
+Each job keeps small summaries in Spark's state store and upserts those that a micro-batch changes.
+No batch reads a table, so it costs what it holds and not what came before it.
 """
 
+from collections.abc import Iterable
+from itertools import chain
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,18 +19,21 @@ from moodwire.functions.tone import (
     pooled_tone,
     summed_totals,
     tone_totals,
+    total,
 )
-from moodwire.operators.top import top_per_group
 from moodwire.plans.publishers.reporting import timed_reports
 from moodwire.plans.serving.event_tone import event_totals
 from moodwire.sources.commits import KeyedTable
 from moodwire.sources.feeds import MENTIONS
+from moodwire.sources.folders import Folder
 from moodwire.sources.tables import read_mentions
 from moodwire.streaming.job import LiveJob, OpenFeed, each_batch
 from moodwire.streaming.replay import replay
+from moodwire.streaming.state import summarise_by_key
 from moodwire.workspace import new_folder
 
 EVENT, SOURCE, TIME = "global_event_id", "mention_source_name", "mention_time"
+SOURCES_TO_ALERT = 5
 
 
 class LiveEventTone(LiveJob):
@@ -39,50 +46,69 @@ class LiveEventTone(LiveJob):
         self.table = KeyedTable(spark, f"{folder}/event_tone", schema, key=[EVENT])
 
     def writers(self, open_feed: OpenFeed) -> dict[str, DataStreamWriter]:
-        from_history = {"n_streamed": F.lit(0).cast("bigint"), "previous_tone": mean_tone()}
-        self.table.replace(event_totals(self.history).withColumns(from_history), "history")
-
-        def add(mentions: DataFrame, label: str) -> None:
-            streamed = {"n_streamed": F.col("n_mentions"), "previous_tone": F.lit(None)}
-            self.table.add(event_totals(mentions).withColumns(streamed), label)
-
-        mentions = MENTIONS.parse(open_feed(MENTIONS), EVENT, "mention_doc_tone")
-        return {"event_tone": each_batch(mentions, self.table, add)}
+        tone = F.col("mention_doc_tone")
+        streamed = MENTIONS.parse(open_feed(MENTIONS), EVENT, "mention_doc_tone").select(
+            EVENT,
+            F.lit(1).alias("n_mentions"),
+            tone.isNotNull().cast("int").alias("n_toned"),
+            tone.alias("tone_sum"),
+            F.lit(1).alias("n_streamed"),
+        )
+        totals = (
+            streamed.dropna(subset=EVENT)
+            .unionByName(self._opening_totals(), allowMissingColumns=True)
+            .groupBy(EVENT)
+            .agg(
+                *summed_totals(),
+                total("n_streamed").alias("n_streamed"),
+                F.max("previous_tone").alias("previous_tone"),
+            )
+        )
+        return {"event_tone": each_batch(totals, self.table, self.table.upsert)}
 
     def result(self) -> DataFrame:
         return self.table.read().select(
             EVENT, "n_mentions", "n_streamed", mean_tone().alias("event_avg_tone"), "previous_tone"
         )
 
+    def _opening_totals(self) -> DataFrame:
+        """The history's totals as a stream that delivers them once, with the first batch."""
+        opening = event_totals(self.history).withColumn("previous_tone", mean_tone())
+        path, markers = f"{self.folder}/opening_totals", Folder(self.spark, self.folder)
+        if not markers.holds("opened"):
+            opening.write.parquet(path, "overwrite")
+            markers.touch("opened")
+        return self.spark.readStream.schema(opening.schema).parquet(path)
+
 
 class EventBursts(LiveJob):
     """Splits each event's coverage into bursts, wherever it falls silent for over ``silence``.
 
-    The table has one row per burst and source, so sources are counted exactly even after a late
-    line has joined two bursts. Spark's session windows would need a watermark for that.
+    Time is cut into slots as long as the silence, so the lines of one slot always share a burst.
+    State and table hold one span per event, slot and source, which spreads a big event over all
+    tasks and counts sources exactly even after a late line has joined two bursts. Reading the
+    result joins the spans. Spark's session windows would need a watermark for that.
     """
 
     def __init__(self, spark: SparkSession, folder: str, silence: int = 2 * HOUR):
         super().__init__(spark, folder)
         self.silence = silence
         span = "first_time timestamp, last_time timestamp"
-        schema = f"{EVENT} bigint, {span}, {SOURCE} string, {TOTALS_SCHEMA}"
-        self.table = KeyedTable(spark, f"{folder}/bursts", schema, key=[EVENT])
+        schema = f"{EVENT} bigint, slot bigint, {SOURCE} string, {span}, {TOTALS_SCHEMA}"
+        self.table = KeyedTable(spark, f"{folder}/spans", schema, key=[EVENT, "slot", SOURCE])
 
     def writers(self, open_feed: OpenFeed) -> dict[str, DataStreamWriter]:
-        def add(mentions: DataFrame, label: str) -> None:
-            timed = mentions.where(F.col(EVENT).isNotNull() & F.col(TIME).isNotNull())
-            spans = timed.groupBy(EVENT, SOURCE, period_number(TIME, self.silence)).agg(
-                F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time"), *tone_totals()
-            )
-            self.table.merge(spans, label, self._join_spans)
-
-        mentions = MENTIONS.parse(open_feed(MENTIONS), EVENT, SOURCE, TIME, "mention_doc_tone")
-        return {"bursts": each_batch(mentions, self.table, add)}
+        spans = (
+            MENTIONS.parse(open_feed(MENTIONS), EVENT, SOURCE, TIME, "mention_doc_tone")
+            .dropna(subset=[EVENT, TIME])
+            .groupBy(EVENT, period_number(TIME, self.silence).alias("slot"), SOURCE)
+            .agg(F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time"), *tone_totals())
+        )
+        return {"bursts": each_batch(spans, self.table, self.table.upsert)}
 
     def result(self) -> DataFrame:
         return (
-            self.table.read()
+            self._join_spans(self.table.read())
             .groupBy(EVENT, "first_time", "last_time")
             .agg(
                 F.sum("n_mentions").alias("n_mentions"),
@@ -92,17 +118,12 @@ class EventBursts(LiveJob):
         )
 
     def _join_spans(self, spans: DataFrame) -> DataFrame:
-        """Widen every span to its burst.
-
-        Spans that start in the same slot, as long as the silence, always share a burst. So only
-        one row per slot is put in order, however many sources cover the event.
-        """
-        slotted = spans.withColumn("slot", period_number("first_time", self.silence))
+        """Widen every span to its burst. Only one row per slot has to be put in order."""
         in_order = Window.partitionBy(EVENT).orderBy("slot")
         covered_until = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         burst = Window.partitionBy(EVENT, "burst")
         bursts = (
-            slotted.groupBy(EVENT, "slot")
+            spans.groupBy(EVENT, "slot")
             .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
             .withColumn("is_new", seconds_between(covered_until, "first_time") > self.silence)
             .withColumn("burst", F.count_if("is_new").over(in_order))
@@ -114,7 +135,7 @@ class EventBursts(LiveJob):
             )
         )
         return (
-            slotted.drop("first_time", "last_time")
+            spans.drop("first_time", "last_time")
             .join(bursts, [EVENT, "slot"])
             .groupBy(EVENT, "first_time", "last_time", SOURCE)
             .agg(*summed_totals())
@@ -128,16 +149,8 @@ class BreakingEvents(LiveJob):
     new, earlier line, which brings its time along. Such a line corrects the alert in place.
     """
 
-    SOURCES_TO_ALERT = 5
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.earliest = KeyedTable(
-            spark,
-            f"{folder}/earliest_sources",
-            f"{EVENT} bigint, rank int, {SOURCE} string, {TIME} timestamp",
-            key=[EVENT],
-        )
         self.alerts = KeyedTable(
             spark,
             f"{folder}/alerts",
@@ -147,29 +160,34 @@ class BreakingEvents(LiveJob):
         )
 
     def writers(self, open_feed: OpenFeed) -> dict[str, DataStreamWriter]:
-        def add(reports: DataFrame, label: str) -> None:
-            self.earliest.merge(reports, label, self._earliest_sources)
-            self.alerts.upsert(self._alerts(self.earliest.written_as([label])), label)
-
-        return {"alerts": each_batch(timed_reports(open_feed(MENTIONS)), self.alerts, add)}
+        reports = timed_reports(open_feed(MENTIONS)).select(
+            EVENT, F.unix_seconds(TIME).alias("second"), SOURCE
+        )
+        ends = "first bigint, first_source string, fifth bigint, fifth_source string"
+        alerts = summarise_by_key(reports, _earliest_reports, _update_alert, ends).withColumns(
+            {
+                "first_time": F.timestamp_seconds("first"),
+                "alert_time": F.timestamp_seconds("fifth"),
+                "seconds_to_alert": F.col("fifth") - F.col("first"),
+            }
+        )
+        return {"alerts": each_batch(alerts, self.alerts, self.alerts.upsert, mode="append")}
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _earliest_sources(self, reports: DataFrame) -> DataFrame:
-        firsts = reports.groupBy(EVENT, SOURCE).agg(F.min(TIME).alias(TIME))
-        return top_per_group(firsts, [EVENT], [TIME, SOURCE], self.SOURCES_TO_ALERT)
-
-    def _alerts(self, earliest: DataFrame) -> DataFrame:
-        ends = earliest.groupBy(EVENT).agg(
-            F.count("*").alias("n_sources"),
-            F.min_by(SOURCE, "rank").alias("first_source"),
-            F.min(TIME).alias("first_time"),
-            F.max_by(SOURCE, "rank").alias("fifth_source"),
-            F.max(TIME).alias("alert_time"),
-        )
-        breaking = ends.where(F.col("n_sources") == self.SOURCES_TO_ALERT)
-        return breaking.withColumn("seconds_to_alert", seconds_between("first_time", "alert_time"))
+
+def _earliest_reports(reports: pd.DataFrame) -> pd.DataFrame:
+    firsts = reports.sort_values(["second", SOURCE]).drop_duplicates([EVENT, SOURCE])
+    return firsts.groupby(EVENT).head(SOURCES_TO_ALERT)
+
+
+def _update_alert(known: list[tuple], new: Iterable[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """An event's earliest sources with their times, and its alert if they have changed."""
+    first_seen = {source: second for second, source in sorted(chain(known, new), reverse=True)}
+    earliest = sorted((second, source) for source, second in first_seen.items())[:SOURCES_TO_ALERT]
+    is_due = len(earliest) == SOURCES_TO_ALERT and earliest != known
+    return earliest, [earliest[0] + earliest[-1]] if is_due else []
 
 
 def stream_event_tone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,31 +1,38 @@
 """Live theme tables."""
 
+from collections.abc import Iterable
+from itertools import chain, product
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from moodwire.functions.tone import TOTALS, TOTALS_SCHEMA, summed_totals, tone_totals
-from moodwire.operators.joins import possibly_matching, union_all
+from moodwire.functions.tone import TOTALS_SCHEMA, summed_totals
+from moodwire.operators.joins import union_all
 from moodwire.operators.theme_join import ARTICLE, explode_themes, only_listed
 from moodwire.operators.top import top_per_group
 from moodwire.plans.rankings.lists import SOURCES, THEMES, publish_lists
 from moodwire.plans.serving.theme_tone import THEME_TABLE, volume_and_tone
-from moodwire.sources.commits import CommitLog, KeyedTable
+from moodwire.sources.commits import KeyedTable
 from moodwire.sources.feeds import GKG, MENTIONS
 from moodwire.streaming.job import LiveJob, OpenFeed, each_batch
 from moodwire.streaming.replay import replay
+from moodwire.streaming.state import summarise_by_key
 from moodwire.workspace import new_folder
 
 DAY, TONE = "mention_time_date", "mention_doc_tone"
+# Facts hold no nulls. One about mentions has no theme, and an undated one this day number.
+NO_THEME, NO_DAY = "", -(2**31)
 
 
 class LiveThemeTone(LiveJob):
     """Keeps the daily tone of the listed themes in the listed sources.
 
-    A mention can come months before or after its article, so both streams are remembered, as
-    *facts*: an article's totals per day and its occurrences per theme. A batch adds the products in
-    which one of its own facts takes part. A live page thus costs its days times its themes, where a
-    join of the two streams would pair each of its mentions with each of its crawls in one task.
+    A mention can come months before or after its article, so the state store keeps each article's
+    *facts*: its totals per day and its occurrences per theme. A batch looks up its own articles and
+    adds the products in which a new fact takes part. A live page thus costs its days times its
+    themes, where a join of the two streams would pair each of its mentions with each of its crawls.
     """
 
     feeds = (MENTIONS, GKG)
@@ -35,7 +42,6 @@ class LiveThemeTone(LiveJob):
         self.themes = THEMES.published_members(spark, lists_dir)
         self.sources = SOURCES.published_members(spark, lists_dir)
         schema = f"theme string, {DAY} date, {TOTALS_SCHEMA}"
-        self.facts = CommitLog(spark, f"{folder}/article_facts", f"{ARTICLE} string, {schema}")
         self.table = KeyedTable(spark, f"{folder}/{THEME_TABLE}", schema, key=["theme", DAY])
 
     def writers(self, open_feed: OpenFeed) -> dict[str, DataStreamWriter]:
@@ -44,24 +50,52 @@ class LiveThemeTone(LiveJob):
         listed = union_all(
             [only_listed(mentions, self.sources), only_listed(explode_themes(crawls), self.themes)]
         )
-        return {"theme_tone": each_batch(listed, self.table, self._add, mode="append")}
+        facts = listed.dropna(subset=ARTICLE).select(
+            ARTICLE,
+            F.coalesce("theme", F.lit(NO_THEME)).alias("theme"),
+            F.coalesce(F.unix_date(DAY), F.lit(NO_DAY)).alias("day"),
+            F.lit(1).cast("bigint").alias("n"),
+            F.isnotnull(TONE).cast("bigint").alias("n_toned"),
+            F.coalesce(TONE, F.lit(0.0)).alias("tone_sum"),
+        )
+        added = f"theme string, day int, {TOTALS_SCHEMA}"
+        totals = (
+            summarise_by_key(facts, _add_up_facts, _pair_facts, added)
+            .withColumn(DAY, F.date_from_unix_date(F.nullif("day", F.lit(NO_DAY))))
+            .groupBy(*self.table.key)
+            .agg(*summed_totals())
+        )
+        return {"theme_tone": each_batch(totals, self.table, self.table.upsert)}
 
     def result(self) -> DataFrame:
         return volume_and_tone(self.table.read())
 
-    def _add(self, batch: DataFrame, label: str) -> None:
-        fact = [ARTICLE, *self.table.key]
-        self.facts.append(batch.groupBy(*fact).agg(*tone_totals()), label)
-        new = self.facts.written_as([label])
-        earlier = possibly_matching(self.facts.read(before=label), [ARTICLE], new.select(ARTICLE))
-        aged = [earlier.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))]
-        facts = union_all(aged).groupBy(*fact, "is_new").agg(*summed_totals())
-        days = facts.where(F.isnull("theme")).select(ARTICLE, DAY, *TOTALS, "is_new")
-        themes = facts.dropna(subset="theme").select(ARTICLE, "theme", "n_mentions", "is_new")
-        pairs = days.join(themes.toDF(ARTICLE, "theme", "copies", "is_new_theme"), ARTICLE)
-        added = pairs.where(F.col("is_new") | F.col("is_new_theme"))
-        self.table.add(added.groupBy(*self.table.key).agg(*summed_totals("copies")), label)
-        self.facts.compact(self.table.compact_after)
+
+def _add_up_facts(facts: pd.DataFrame) -> pd.DataFrame:
+    return facts.groupby([ARTICLE, "theme", "day"], as_index=False, sort=False).sum()
+
+
+def _merged(facts: Iterable[tuple]) -> list[tuple]:
+    sums = {}
+    for theme, day, *totals in facts:
+        sums[theme, day] = [a + b for a, b in zip(totals, sums.get((theme, day), (0, 0, 0)))]
+    return [(*key, *totals) for key, totals in sums.items()]
+
+
+def _products(of_mentions: list[tuple], of_crawls: list[tuple]) -> list[tuple]:
+    days = [fact[1:] for fact in of_mentions if fact[0] == NO_THEME]
+    themes = [(theme, copies) for theme, _, copies, _, _ in of_crawls if theme != NO_THEME]
+    return [
+        (theme, day, *(copies * figure for figure in totals))
+        for (day, *totals), (theme, copies) in product(days, themes)
+    ]
+
+
+def _pair_facts(known: list[tuple], new: Iterable[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """All facts of an article, and what the new ones add to the totals of its themes and days."""
+    new = _merged(new)
+    every = _merged(chain(known, new))
+    return every, _products(new, every) + _products(known, new)
 
 
 class LiveTopThemes(LiveJob):

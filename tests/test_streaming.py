@@ -10,7 +10,7 @@ from moodwire.plans.rankings.lists import publish_lists
 from moodwire.sources.commits import KeyedTable
 from moodwire.sources.files import stream_files
 from moodwire.sources.tables import read_mentions
-from moodwire.streaming.events import EventBursts
+from moodwire.streaming.events import BreakingEvents, EventBursts, LiveEventTone
 from moodwire.streaming.follow import follow_feeds
 from moodwire.streaming.replay import replay
 from moodwire.streaming.themes import LiveThemeTone
@@ -138,9 +138,39 @@ def test_live_theme_tone_pairs_facts_across_a_compaction(spark, awkward_dir, tmp
     job = LiveThemeTone(spark, str(tmp_path), publish_lists(spark, awkward_dir))
     job.table.compact_after = 1
     assert_matches_definition(replay(job, awkward_dir, 3), "stream_theme_daily_tone", awkward_dir)
-    assert job.facts.unused_paths()
+    assert job.table.unused_paths()
 
 
 def test_a_job_without_its_history_is_refused(deliver):
     with pytest.raises(ValueError, match="data_dir"):
         deliver("event-tone")
+
+
+@pytest.mark.parametrize("kind", [LiveThemeTone, LiveEventTone, EventBursts, BreakingEvents])
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(
+    spark, settings, history_dir, tmp_path, kind
+):
+    settings("spark.sql.shuffle.partitions", "2")
+    needs = {LiveThemeTone: publish_lists, LiveEventTone: read_mentions}.get(kind)
+    job = kind(spark, f"{tmp_path}/live", *([needs(spark, history_dir)] if needs else []))
+    (feeds := tmp_path / "feeds").mkdir()
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    local_files = statistics.get("file")
+    (query,) = job.start(lambda feed: stream_files(spark, str(feeds), feed), every="0.1 seconds")
+
+    def bytes_read(hour: int, keys) -> int:
+        lines = [mention_line(key, stamp(hour), article=f"u{key}") for key in keys]
+        write_files(tmp_path / "landing", {f"{stamp(hour)}.mentions.csv": lines})
+        before = local_files.getLong("bytesRead")
+        (tmp_path / "landing").rename(feeds / str(hour))
+        query.processAllAvailable()
+        return local_files.getLong("bytesRead") - before
+
+    try:
+        bytes_read(1, range(1, 200))
+        early = bytes_read(2, [1, 10**6])
+        bytes_read(3, range(200, 2000))
+        late = bytes_read(4, [1, 10**6])
+    finally:
+        query.stop()
+    assert 0 < late <= 1.1 * early
