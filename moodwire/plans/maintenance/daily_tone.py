@@ -8,6 +8,7 @@ from moodwire.operators.joins import possibly_matching
 from moodwire.operators.theme_join import theme_totals
 from moodwire.sources.archive import read_archive
 from moodwire.sources.commits import CommitLog, KeyedTable
+from moodwire.sources.deliveries import admit_new_files
 from moodwire.sources.feeds import GKG, MENTIONS
 from moodwire.sources.tables import read_gkg, read_mentions
 from moodwire.workspace import checkpoint, new_folder, side_by_side
@@ -69,17 +70,18 @@ def theme_daily_tone_refresh(
     data_dir: str,
     output_dir: str | None = None,
     delivery_dir: str | None = None,
-    delivery: str = "delivery",
 ) -> DataFrame:
     """Fold a delivery into the daily tone of all themes, and show what it adds.
 
-    The delivery is the archive in ``delivery_dir``, or else the one in ``data_dir``. It is applied
-    once per ``delivery`` label, so every new one needs a label of its own.
+    The delivery is the archive in ``delivery_dir``, or else the one in ``data_dir``. Each file
+    counts once, however often it is delivered. If none is new, the latest delivery is shown again.
     """
     path = output_dir or new_folder(spark, "theme-tone")
     table = DailyThemeTone(spark, path, read_mentions(spark, data_dir), read_gkg(spark, data_dir))
     table.start()
-    lines = [read_archive(spark, delivery_dir or data_dir, feed) for feed in (MENTIONS, GKG)]
+    folder = delivery_dir or data_dir
+    delivered = {feed: read_archive(spark, folder, feed) for feed in (MENTIONS, GKG)}
+    lines, delivery = admit_new_files(table.totals, delivered)
     table.apply(*lines, delivery)
 
     group = F.struct(*KEY).alias("group")

@@ -5,6 +5,8 @@ own that all other jobs can read. A delivery is the archive in ``delivery_dir``,
 ``data_dir``.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,23 +25,27 @@ class MergedMentions:
     """A mentions table that a delivery only adds to with mentions not sent before."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = CommitLog(spark, path, f"{MENTIONS.schema}, is_new boolean")
+        self.table = CommitLog(spark, path, MENTIONS.schema)
 
     def start(self, history: DataFrame) -> None:
-        self.table.append(history.withColumn("is_new", F.lit(False)), "history")
+        self.table.append(history, "history")
 
-    def merge(self, lines: DataFrame) -> None:
+    def merge(self, lines: DataFrame) -> DataFrame:
         """Insert the typed rows of the distinct ``lines`` that equal no stored row.
 
         Different lines can give equal rows, as two sentences of one article do; all of them are
         inserted. The stored table is scanned for the hashes of the delivery's rows, and only the
         few rows that have one are shuffled and compared in full.
+
+        Returns the whole table, with ``is_new`` for the rows that this call inserted.
         """
-        columns = list(MENTIONS.columns)
+        columns, label = list(MENTIONS.columns), f"merge-{uuid.uuid4().hex}"
         with cached(MENTIONS.parse_distinct(lines)) as incoming:
             similar = possibly_matching(self.table.read(), columns, incoming)
             new = not_matching(incoming, similar.select(*columns).distinct(), columns)
-            self.table.append(new.withColumn("is_new", F.lit(True)))
+            self.table.append(new, label)
+        earlier = self.table.read(before=label).withColumn("is_new", F.lit(False))
+        return earlier.union(self.table.written_as([label]).withColumn("is_new", F.lit(True)))
 
 
 def mentions_merge(
@@ -52,8 +58,7 @@ def mentions_merge(
     output_dir = output_dir or new_folder(spark, "tables")
     mentions = MergedMentions(spark, table_path(output_dir, MENTIONS))
     mentions.start(read_mentions(spark, data_dir))
-    mentions.merge(read_archive(spark, delivery_dir or data_dir, MENTIONS))
-    return mentions.table.read()
+    return mentions.merge(read_archive(spark, delivery_dir or data_dir, MENTIONS))
 
 
 class CurrentEvents:
@@ -130,8 +135,8 @@ def latest_crawls(gkg: DataFrame) -> DataFrame:
 
 
 def gkg_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a new gkg table with one row per article, so re-crawls stop multiplying mentions."""
+    """Publish a gkg table with one row per article, so re-crawls stop multiplying mentions."""
     path = table_path(output_dir or new_folder(spark, "tables"), GKG)
-    compacted = latest_crawls(read_gkg(spark, data_dir))
-    compacted.write.parquet(path)
-    return spark.read.schema(compacted.schema).parquet(path)
+    table = CommitLog(spark, path, f"{GKG.schema}, n_rows bigint, n_versions bigint")
+    table.replace(latest_crawls(read_gkg(spark, data_dir)))
+    return table.read()

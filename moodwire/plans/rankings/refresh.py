@@ -8,6 +8,7 @@ from moodwire.operators.joins import union_all
 from moodwire.plans.rankings.lists import SOURCES, THEMES, Ranking
 from moodwire.sources.archive import read_archive
 from moodwire.sources.commits import KeyedTable
+from moodwire.sources.deliveries import admit_new_files
 from moodwire.sources.tables import read_table
 from moodwire.workspace import checkpoint, new_folder, side_by_side
 
@@ -57,12 +58,11 @@ def rankings_refresh(
     data_dir: str,
     output_dir: str | None = None,
     delivery_dir: str | None = None,
-    delivery: str = "delivery",
 ) -> DataFrame:
     """Add a delivery to both ranked lists and show who entered, left or moved.
 
-    The delivery is the archive in ``delivery_dir``, or else the one in ``data_dir``. It is applied
-    once per ``delivery`` label, so every new one needs a label of its own.
+    The delivery is the archive in ``delivery_dir``, or else the one in ``data_dir``. Each file
+    counts once, however often it is delivered. If none is new, the latest delivery is shown again.
     """
     lists_dir = output_dir or new_folder(spark, "lists")
 
@@ -70,7 +70,8 @@ def rankings_refresh(
         feed = ranking.feed
         stored = StoredRanking(spark, lists_dir, ranking)
         stored.start(read_table(spark, data_dir, feed))
-        lines = read_archive(spark, delivery_dir or data_dir, feed)
-        return stored.refresh(feed.parse(lines, ranking.column), delivery)
+        delivered = {feed: read_archive(spark, delivery_dir or data_dir, feed)}
+        (lines,), label = admit_new_files(stored.counts, delivered)
+        return stored.refresh(feed.parse(lines, ranking.column), label)
 
     return union_all(side_by_side(spark, refresh, [THEMES, SOURCES]))

@@ -23,7 +23,7 @@ from moodwire.sources.archive import read_archive
 from moodwire.sources.feeds import EVENTS, GKG, MENTIONS
 from moodwire.sources.tables import read_events, read_gkg, read_mentions
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of, sql_rows
-from tests.samples import event_line, event_row, frame, mention_line, write_tables
+from tests.samples import event_line, event_row, frame, gkg_line, mention_line, write_tables
 
 
 def early_and_late(lines):
@@ -32,13 +32,36 @@ def early_and_late(lines):
 
 
 @pytest.mark.parametrize(
-    "job", [mentions_merge, events_upsert, theme_daily_tone_refresh, rankings_refresh]
+    "job", [gkg_compact, events_upsert, theme_daily_tone_refresh, rankings_refresh]
 )
 def test_applying_a_delivery_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
     assert_matches_definition(job(spark, awkward_dir, str(tmp_path)), job.__name__, awkward_dir)
 
 
+def test_a_repeated_merge_inserts_nothing_and_says_so(spark, awkward_dir, tmp_path):
+    mentions_merge(spark, awkward_dir, str(tmp_path))
+    expected = sql_rows(awkward_dir, "SELECT * REPLACE (false AS is_new) FROM $mentions_merge")
+    assert_same_rows(mentions_merge(spark, awkward_dir, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "volume"), [(rankings_refresh, "new_count"), (theme_daily_tone_refresh, "n_mentions")]
+)
+def test_every_delivered_file_counts_exactly_once(spark, tmp_path, job, volume):
+    history, stamp = write_tables(tmp_path / "history"), "20180301120000"
+
+    def deliver(files: str) -> set[int]:
+        delivery = write_tables(
+            tmp_path / files,
+            mention_lines=[(name, mention_line(1, stamp, article=name)) for name in files],
+            gkg_lines=[(name, gkg_line(name, stamp, "WAR;")) for name in files],
+        )
+        return {row[volume] for row in job(spark, history, f"{tmp_path}/out", delivery).collect()}
+
+    assert [deliver(files) for files in ("a", "bc", "cb", "cd")] == [{1}, {3}, {3}, {4}]
+
+
 def test_merged_tables_form_a_data_folder_for_all_other_jobs(spark, tmp_path):
     day, stamp, current = date(2018, 3, 1), "20180301120000", f"{tmp_path}/current"
     history = write_tables(
@@ -92,7 +115,8 @@ def test_theme_tone_equals_a_rebuild_when_a_delivery_overtakes_an_interrupted_on
 def test_a_refresh_writes_only_the_groups_that_it_changes(spark, small_dir, tmp_path):
     result = theme_daily_tone_refresh(spark, small_dir, str(tmp_path))
     history = read_mentions(spark, small_dir), read_gkg(spark, small_dir)
-    written = DailyThemeTone(spark, str(tmp_path), *history).totals.written_as(["delivery"])
+    totals = DailyThemeTone(spark, str(tmp_path), *history).totals
+    written = totals.written_as(totals.labels() - {"history"})
     assert 0 < written.count() == result.where("n_added > 0").count() < result.count()
 
 
