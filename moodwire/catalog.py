@@ -1,9 +1,18 @@
 """Every job and report that runs on a folder of tables, as ``report(spark, data_dir)``."""
 
-from moodwire.models import article_tone, completion, follow_up, segments, tone_series, topics
+from moodwire.models import (
+    article_tone,
+    backtest,
+    completion,
+    follow_up,
+    market,
+    segments,
+    tone_series,
+    topics,
+)
 from moodwire.plans.dashboard import cube, maps, views
-from moodwire.plans.events import actions, coverage, places, revisions, stories
-from moodwire.plans.ingestion import delays, links, load, preview, quality, resume
+from moodwire.plans.events import actions, coverage, duplicates, places, revisions, stories
+from moodwire.plans.ingestion import delays, entity_tables, links, load, preview, quality, resume
 from moodwire.plans.maintenance import daily_tone, tables
 from moodwire.plans.publishers import reporting, slant
 from moodwire.plans.rankings import blind_spots, heavy_hitters, lists, refresh
@@ -13,6 +22,8 @@ from moodwire.plans.serving import (
     declared_types,
     detail,
     event_tone,
+    periods,
+    sync,
     theme_tone,
     workflow,
 )
@@ -25,7 +36,7 @@ REPORTS = (
     load.ingest_mentions,
     load.ingest_events,
     load.ingest_gkg,
-    load.reload_mentions,
+    load.reload_drill,
     resume.ingest_resume,
     preview.mention_fields,
     preview.event_fields,
@@ -41,6 +52,7 @@ REPORTS = (
     quality.comma_cut_loss,
     quality.theme_dictionary,
     links.link_audit,
+    entity_tables.gkg_entity_tables,
     delays.delivery_delays,
     # Rankings
     lists.top_themes,
@@ -69,6 +81,8 @@ REPORTS = (
     dashboard_names.dashboard_theme_table,
     dashboard_names.dashboard_theme_source_table,
     declared_types.serving_schema_load,
+    sync.serving_database_sync,
+    periods.period_analysis,
     workflow.feeds_to_dashboard,
     # Table maintenance
     tables.mentions_merge,
@@ -114,6 +128,7 @@ REPORTS = (
     places.event_hotspots,
     stories.story_clusters,
     revisions.event_revisions,
+    duplicates.duplicate_events,
     # Streaming
     ingestion.stream_ingest_feeds,
     ingestion.stream_distinct_mentions,
@@ -133,4 +148,6 @@ REPORTS = (
     tone_series.tone_regimes,
     segments.source_segments,
     topics.theme_topics,
+    market.tone_return_signal,
+    backtest.tone_strategy_backtest,
 )

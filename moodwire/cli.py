@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from moodwire.catalog import REPORTS
+from moodwire.functions.periods import Period
 from moodwire.models.market import tone_before_returns
-from moodwire.plans.ingestion.load import import_table, run_ingestion
+from moodwire.plans.ingestion.load import import_table, reload_mentions, run_ingestion
 from moodwire.plans.ingestion.resume import load_new_files
 from moodwire.plans.serving.workflow import run_workflow
 from moodwire.plans.themes.monthly import stored_theme_reach
@@ -28,10 +29,12 @@ COMMANDS = (
     follow_feeds,
     archive_files,
     import_table,
+    reload_mentions,
     *REPORTS,
     stored_theme_reach,
     tone_before_returns,
 )
+READERS = {date: date.fromisoformat, Period: Period.parse}
 SAVE_OPTIONS = {"parquet": {}, "json": {}, "csv": {"header": "true", **CSV_OPTIONS}}
 
 
@@ -42,9 +45,12 @@ def _option(parameter: inspect.Parameter) -> dict[str, object]:
         kind = typing.get_args(kind)[0]
     if kind is bool:
         return {"action": "store_true"}
-    option: dict[str, object] = {"type": date.fromisoformat if kind is date else kind}
+    option: dict[str, object] = {}
     if typing.get_origin(kind) is Sequence:
-        option = {"type": typing.get_args(kind)[0], "nargs": "+"}
+        kind, option["nargs"] = typing.get_args(kind)[0], "+"
+    option["type"] = READERS.get(kind, kind)
+    if kind is Period:
+        return {**option, "default": parameter.default, "metavar": "FIRST_DAY..LAST_DAY"}
     if parameter.default is parameter.empty:
         return {**option, "required": True}
     return {**option, "default": parameter.default, "help": "default: %(default)s"}
@@ -61,7 +67,7 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     general = shared.add_argument_group("options of every command")
     general.add_argument("--save", metavar="PATH", help="write the result instead of showing it")
@@ -71,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     parser = argparse.ArgumentParser(prog="moodwire", description="News tone analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in COMMANDS:
+    for job in jobs:
         manual = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
@@ -86,8 +92,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = COMMANDS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("moodwire").setLevel(logging.INFO)
     job = arguments.command

@@ -25,5 +25,5 @@ def expand(statement: str) -> str:
 
 
 def definition(name: str) -> str:
-    """A self-contained statement over the six input tables."""
+    """A self-contained statement over the input tables."""
     return expand(_files()[name].read_text(encoding="utf-8"))

@@ -1,5 +1,8 @@
 """Calendar periods in UTC, whatever the session's time zone."""
 
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +12,31 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
+class Period(NamedTuple):
+    """A range of days, both ends included. An end that is not given is open."""
+
+    first_day: date | None = None
+    last_day: date | None = None
+
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """The period written as ``2018-01-01..2018-03-31``."""
+        first_day, last_day = map(date.fromisoformat, text.split(".."))
+        return cls(first_day, last_day)
+
+    def holds(self, day: Column) -> Column:
+        """A test that reaches the scan. Only the period without ends holds a null day."""
+        inside = F.lit(True)
+        if self.first_day:
+            inside &= day >= F.lit(str(self.first_day)).cast("date")
+        if self.last_day:
+            inside &= day <= F.lit(str(self.last_day)).cast("date")
+        return inside
+
+
+ALL_TIME = Period()
+
+
 def period_number(time: Column | str, seconds: int) -> Column:
     """How many whole periods of the given length lie between 1970 and ``time``."""
     return F.floor(F.unix_seconds(time) / seconds)

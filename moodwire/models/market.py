@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.tone import pooled_tone
 from moodwire.operators.joins import lookup_table
 from moodwire.plans.themes.series import DAY, daily_tones
+from moodwire.sources.tables import read_returns
 from moodwire.workspace import checkpoint
 
 TEST = ["theme", "lag"]
@@ -18,6 +19,21 @@ MIN_VARIANCE = 1e-12
 MAX_CORRELATION = 1 - 1e-12
 
 
+def market_returns(returns: DataFrame) -> DataFrame:
+    """Per ``trading_day``, the mean return of the securities, each counting once."""
+    reported = returns.dropna().distinct().groupBy("trading_day", "security_id")
+    per_security = reported.agg(F.avg("daily_return").alias("own_return"))
+    return per_security.groupBy("trading_day").agg(F.avg("own_return").alias("market_return"))
+
+
+def tone_return_signal(
+    spark: SparkSession, data_dir: str, tone_dir: str | None = None
+) -> DataFrame:
+    """Test which themes' daily tone leads the mean return of all securities."""
+    market = market_returns(read_returns(spark, data_dir)).toDF("trading_day", "daily_return")
+    return tone_lead_tests(daily_tones(spark, data_dir, tone_dir), market)
+
+
 def tone_before_returns(
     spark: SparkSession, data_dir: str, returns_path: str, tone_dir: str | None = None
 ) -> DataFrame:

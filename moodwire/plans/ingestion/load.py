@@ -4,12 +4,15 @@ Loading is a scan and a write with no shuffle. No line is rejected: unreadable v
 and repeated lines stay repeated, so the tables account for everything that was delivered.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.operators.joins import union_all
 from moodwire.session import default_settings
-from moodwire.sources.archive import read_archive, restore_files
+from moodwire.sources.archive import read_archive
 from moodwire.sources.feeds import EVENTS, FEEDS, GKG, MENTIONS, Feed, feed_named
 from moodwire.sources.files import read_files
 from moodwire.sources.publisher_names import read_with_publisher_names
@@ -17,6 +20,8 @@ from moodwire.sources.tables import read_table, write_year
 from moodwire.workspace import new_folder, side_by_side
 
 DEFAULT_YEAR = 2018
+# Gives the lines of one feed in the files of one year.
+ReadLines = Callable[[Feed, int], DataFrame]
 
 # Feed files are small and shrink to about a tenth. Unless a task takes hundreds of them, the tables
 # end up in tiny files.
@@ -39,9 +44,22 @@ def run_ingestion(
     The file name alone decides the year. Rows are appended unless ``replace`` asks to redo the
     year. ``cut_at_comma`` reads each line only up to its first comma, as older loads did.
     """
+    read_lines = partial(read_files, spark, input_dir)
+    return ingest_year(spark, read_lines, output_dir, year, replace, cut_at_comma)
+
+
+def ingest_year(
+    spark: SparkSession,
+    read_lines: ReadLines,
+    output_dir: str,
+    year: int,
+    replace: bool = False,
+    cut_at_comma: bool = False,
+) -> DataFrame:
+    """:func:`run_ingestion` for lines from any source."""
 
     def load(feed: Feed) -> None:
-        rows = feed.parse(read_files(spark, input_dir, feed, year), cut_at_comma=cut_at_comma)
+        rows = feed.parse(read_lines(feed, year), cut_at_comma=cut_at_comma)
         write_year(rows, output_dir, feed, year, replace)
 
     with default_settings(spark, SCAN_SETTINGS):
@@ -64,9 +82,9 @@ def import_table(spark: SparkSession, feed: str, path: str, output_dir: str, yea
 def ingest_feeds(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
-    """Restore the archived feed files and run the ingestion job on them."""
+    """Run the ingestion job on the year's files in the archive."""
     output_dir = output_dir or new_folder(spark, "tables")
-    return run_ingestion(spark, restore_files(spark, data_dir), output_dir, year)
+    return ingest_year(spark, partial(read_archive, spark, data_dir), output_dir, year)
 
 
 def ingest_archive(
@@ -110,3 +128,14 @@ def reload_mentions(
 ) -> DataFrame:
     """Load a year's archived mention lines in place of any earlier load, leaving other years."""
     return ingest_archive(spark, data_dir, MENTIONS, year, output_dir, replace=True)
+
+
+def reload_drill(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Recovery drill: load two years of mentions into a new table and the first one again.
+
+    The table that comes back holds each year once.
+    """
+    output_dir = new_folder(spark, "tables")
+    for loaded in (year, year + 1):
+        ingest_mentions(spark, data_dir, loaded, output_dir)
+    return reload_mentions(spark, data_dir, year, output_dir)

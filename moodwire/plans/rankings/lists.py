@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodwire.functions.periods import ALL_TIME, Period
 from moodwire.functions.themes import pieces
 from moodwire.operators.joins import broadcast_if_small, lookup_table
 from moodwire.operators.theme_join import explode_themes
@@ -32,6 +33,10 @@ class Ranking:
     def schema(self) -> str:
         return f"{self.key} string, {self.measure} bigint"
 
+    @property
+    def table(self) -> str:
+        return f"top_{self.name}.parquet"
+
     @property
     def order(self) -> list[Column]:
         """Most frequent first. Ties go to the smaller value, so a rerun gives the same list."""
@@ -61,16 +66,25 @@ class Ranking:
         """The listed values in order, for models that need a fixed vocabulary."""
         return [row[self.key] for row in self.top(self.counts(table)).collect()]
 
-    def publish(self, counts: DataFrame, lists_dir: str | None = None) -> DataFrame:
-        """Overwrite the Parquet list, and append the very same rows to a CSV folder beside it."""
+    def publish(
+        self, counts: DataFrame, lists_dir: str | None = None, edition: str | None = None
+    ) -> DataFrame:
+        """Overwrite the Parquet list, and add the very same rows to a CSV folder beside it.
+
+        A named ``edition`` has a subfolder there, which publishing it again replaces.
+        """
         lists_dir = lists_dir or new_folder(counts.sparkSession, "lists")
-        published = write_result(self.top(counts), f"top_{self.name}.parquet", lists_dir)
-        published.write.options(**CSV_OPTIONS).csv(f"{lists_dir}/top_{self.name}.csv", "append")
+        published = write_result(self.top(counts), self.table, lists_dir)
+        writer, folder = published.write.options(**CSV_OPTIONS), f"{lists_dir}/top_{self.name}.csv"
+        if edition is None:
+            writer.csv(folder, "append")
+        else:
+            writer.csv(f"{folder}/edition={edition}", "overwrite")
         return published
 
     def published_members(self, spark: SparkSession, lists_dir: str) -> DataFrame:
         """A copy of the published values, ready to filter by and safe from the next overwrite."""
-        published = spark.read.schema(self.schema).parquet(f"{lists_dir}/top_{self.name}.parquet")
+        published = spark.read.schema(self.schema).parquet(f"{lists_dir}/{self.table}")
         return lookup_table(published.select(self.key))
 
 
@@ -100,23 +114,33 @@ LEGACY_THEMES = replace(THEMES, occurrences=_themes_trimmed_last)
 
 
 def top_themes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = THEMES.length
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    length: int = THEMES.length,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
     """Publish the most frequent themes, counting every occurrence in every crawl."""
-    return THEMES.of_length(length).publish(theme_counts(spark, data_dir), output_dir)
+    counts = THEMES.counts(read_gkg(spark, data_dir, period))
+    return THEMES.of_length(length).publish(counts, output_dir)
 
 
 def top_sources(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = SOURCES.length
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    length: int = SOURCES.length,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
     """Publish the sources with the most mentions. A null or empty name can take a place."""
-    return SOURCES.of_length(length).publish(source_counts(spark, data_dir), output_dir)
+    counts = SOURCES.counts(read_mentions(spark, data_dir, period))
+    return SOURCES.of_length(length).publish(counts, output_dir)
 
 
-def publish_lists(spark: SparkSession, data_dir: str) -> str:
+def publish_lists(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> str:
     """Run both ranking jobs into a new folder and return its path."""
-    lists_dir = new_folder(spark, "lists")
-    side_by_side(spark, lambda job: job(spark, data_dir, lists_dir), [top_themes, top_sources])
+    lists_dir, jobs = new_folder(spark, "lists"), [top_themes, top_sources]
+    side_by_side(spark, lambda job: job(spark, data_dir, lists_dir, period=period), jobs)
     return lists_dir
 
 

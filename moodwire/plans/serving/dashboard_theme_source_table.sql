@@ -1,5 +1,5 @@
 SELECT
-    theme AS "Themes",
+    theme AS "Theme",
     mention_time_date::TIMESTAMP AS "MentionTimeDate",
     mention_source_name AS "MentionSourceName",
     n_mentions AS "count",

@@ -6,14 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.plans.ingestion.load import DEFAULT_YEAR, run_ingestion
-from moodwire.plans.rankings.lists import top_sources, top_themes
-from moodwire.plans.serving.analysis import run_analysis
+from moodwire.plans.ingestion.load import DEFAULT_YEAR, ReadLines, ingest_year
+from moodwire.plans.rankings.lists import SOURCES, THEMES, Ranking
+from moodwire.plans.serving.analysis import load_serving_table, run_analysis
 from moodwire.plans.serving.theme_tone import THEME_SOURCE_TABLE
-from moodwire.sources.archive import restore_files
+from moodwire.sources.archive import read_archive
 from moodwire.sources.database import Database
+from moodwire.sources.files import read_files
 from moodwire.sources.folders import Folder
-from moodwire.sources.tables import write_result
+from moodwire.sources.tables import read_table, write_result
 from moodwire.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -35,19 +36,34 @@ def run_workflow(
     own output, so one that died halfway is safe to repeat. With ``to_database`` the serving tables
     go to the database in the ``spark.moodwire.jdbc.*`` settings.
     """
+    read_lines = partial(read_files, spark, input_dir)
+    return _run_stages(spark, read_lines, output_dir, year, to_database, cut_at_comma, stop_after)
+
+
+def _run_stages(
+    spark: SparkSession,
+    read_lines: ReadLines,
+    output_dir: str,
+    year: int,
+    to_database: bool = False,
+    cut_at_comma: bool = False,
+    stop_after: str | None = None,
+) -> list[str]:
     tables_dir, lists_dir = f"{output_dir}/tables", f"{output_dir}/lists"
     if to_database:
-        database = Database.from_settings(spark)
-        if database is None:
-            raise ValueError("set spark.moodwire.jdbc.url to serve to a database")
-        serve = partial(database.load, replace=True)
+        serve = partial(load_serving_table, Database.required(spark), replace=True)
     else:
         serve = partial(write_result, output_dir=f"{output_dir}/serving")
-    ingest = partial(run_ingestion, spark, input_dir, tables_dir, year)
+
+    def rank(ranking: Ranking) -> None:
+        counts = ranking.counts(read_table(spark, tables_dir, ranking.feed))
+        ranking.publish(counts, lists_dir, edition=str(year))
+
+    ingest = partial(ingest_year, spark, read_lines, tables_dir, year)
     stages: dict[str, Callable[[], object]] = {
         "ingestion": partial(ingest, replace=True, cut_at_comma=cut_at_comma),
-        "themes": partial(top_themes, spark, tables_dir, lists_dir),
-        "sources": partial(top_sources, spark, tables_dir, lists_dir),
+        "themes": partial(rank, THEMES),
+        "sources": partial(rank, SOURCES),
         "analysis": partial(run_analysis, spark, tables_dir, lists_dir, serve),
     }
     if stop_after is not None and stop_after not in stages:
@@ -73,5 +89,5 @@ def feeds_to_dashboard(
 ) -> DataFrame:
     """Run the whole workflow on the archived feed files and return serving table ``agg2``."""
     output_dir = output_dir or new_folder(spark, "workflow")
-    run_workflow(spark, restore_files(spark, data_dir), output_dir, year)
+    _run_stages(spark, partial(read_archive, spark, data_dir), output_dir, year)
     return spark.read.parquet(f"{output_dir}/serving/{THEME_SOURCE_TABLE}")

@@ -1,19 +1,11 @@
 """Archived feeds: Parquet tables that hold every raw line with the name of its file."""
 
-from collections.abc import Iterator
-from functools import partial
-from urllib.parse import quote
-
-import pyarrow as pa
-import pyarrow.fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.sources.feeds import FEEDS, LINES_SCHEMA, Feed
 from moodwire.sources.files import read_files
-from moodwire.sources.folders import Folder
-from moodwire.workspace import new_folder, side_by_side
+from moodwire.workspace import side_by_side
 
 
 def _path(data_dir: str, feed: Feed) -> str:
@@ -40,40 +32,3 @@ def archive_files(
         read_files(spark, input_dir, feed, year).write.parquet(_path(data_dir, feed), "append")
 
     side_by_side(spark, archive, FEEDS)
-
-
-def restore_files(spark: SparkSession, data_dir: str) -> str:
-    """Write the three archives back out as feed files, in a new folder whose path is returned.
-
-    Each task writes the lines it reads, so nothing is shuffled. A file whose lines were read in
-    several parts is restored as several files of that name, in different subfolders.
-    """
-    path = new_folder(spark, "feeds")
-    folder = Folder(spark, path)
-    folder.create()
-
-    def restore(feed: Feed) -> None:
-        lines = read_archive(spark, data_dir, feed).where(F.col("file_name").endswith(feed.suffix))
-        written = lines.mapInArrow(partial(_write_files, f"{folder.uri}/{feed.name}"), "n bigint")
-        written.write.format("noop").mode("append").save()
-
-    side_by_side(spark, restore, FEEDS)
-    return path
-
-
-def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A file gets its name only when it is whole, and a repeated task leaves whole files alone."""
-    system, root = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    task = TaskContext.get()
-    for number, batch in enumerate(batches):
-        folder = f"{root}/part-{task.partitionId()}-{number}"
-        unfinished = f"{folder}/_attempt-{task.taskAttemptId()}"
-        system.create_dir(folder)
-        by_file = pa.table(batch).group_by("file_name", use_threads=False)
-        for file in by_file.aggregate([("raw_line", "list")]).to_pylist():
-            path = f"{folder}/{quote(file['file_name'], safe='')}"
-            if not system.get_file_info(path).is_file:
-                with system.open_output_stream(unfinished) as out:
-                    out.write("\n".join([*file["raw_line_list"], ""]).encode())
-                system.move(unfinished, path)
-        yield pa.record_batch({"n": [batch.num_rows]})

@@ -3,10 +3,11 @@
 import logging
 import math
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,9 @@ LOAD_ATTEMPTS = 3
 ROWS_PER_READER = 250_000
 # Derby's writers wait for each other on a table's last page, so more of them only slow it down.
 EMBEDDED_WRITERS = 2
+# The column that says what a change does, and its values.
+ACTION = "action"
+INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
 # The SQL state with which Derby reports that it has dropped a database.
 _DERBY_DROPPED = "08006"
@@ -51,6 +55,13 @@ class Database:
         url, writers = options.pop("url"), int(options.pop("writers", cls.writers))
         return cls(spark, url, options, writers)
 
+    @classmethod
+    def required(cls, spark: SparkSession) -> "Database":
+        database = cls.from_settings(spark)
+        if database is None:
+            raise ValueError(f"set {SETTINGS_PREFIX}url to serve to a database")
+        return database
+
     def read(self, table: str) -> DataFrame:
         """A small table or a parenthesised, named subquery, over one connection."""
         return self.spark.read.jdbc(self.url, table, properties=self._options())
@@ -73,61 +84,113 @@ class Database:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         return dialect.quoteIdentifier(column)
 
+    def count(self, table: str) -> int:
+        return self.read(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]
+
+    def create(self, table: str, columns: Mapping[str, str]) -> None:
+        """Create ``table`` with the given SQL declaration of each column, unless it exists."""
+        with self._connection() as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError:
+                declared = ", ".join(f"{self.quoted(name)} {sql}" for name, sql in columns.items())
+                connection.createStatement().executeUpdate(f"CREATE TABLE {table} ({declared})")
+
     def load(
         self, rows: DataFrame, table: str, replace: bool = False, column_types: str | None = None
     ) -> None:
         """Append ``rows`` to ``table`` or swap them in for its rows, creating it if need be."""
-        options = self._options()
-        if column_types:
-            options["createTableColumnTypes"] = column_types
-        rows.limit(0).write.jdbc(self.url, table, "append", options)
-        columns = ", ".join(map(self.quoted, rows.columns))
+        rows.limit(0).write.jdbc(self.url, table, "append", self._options(column_types))
+        clear = [f"DELETE FROM {table}"] if replace else []
+        self._write(rows, table, lambda staging: [*clear, self._copy(rows.columns, staging, table)])
+
+    def apply(self, changes: DataFrame, table: str, key: str, mutable: Sequence[str]) -> None:
+        """Insert, delete or update the ``mutable`` columns of rows, as their ``action`` says.
+
+        ``key`` is a text of up to 64 characters that names a row of ``table``.
+        """
+        key_name, action = self.quoted(key), self.quoted(ACTION)
+
+        def statements(staging: str) -> list[str]:
+            change = f"FROM {staging} s WHERE s.{key_name} = {table}.{key_name}"
+            values = (f"{name} = (SELECT s.{name} {change})" for name in map(self.quoted, mutable))
+            marked = f"EXISTS (SELECT 1 {change} AND s.{action} = '{{}}')".format
+            insert = self._copy(changes.drop(ACTION).columns, staging, table)
+            return [
+                f"CREATE UNIQUE INDEX key_{uuid.uuid4().hex[:12]} ON {staging} ({key_name})",
+                f"DELETE FROM {table} WHERE {marked(DELETED)}",
+                f"UPDATE {table} SET {', '.join(values)} WHERE {marked(UPDATED)}",
+                f"{insert} WHERE {action} = '{INSERTED}'",
+            ]
+
+        self._write(changes, table, statements, f"{key} VARCHAR(64), {ACTION} VARCHAR(8)")
+
+    def execute(self, *statements: str) -> None:
+        """Run SQL statements in one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+
+    def _options(self, column_types: str | None = None) -> dict[str, str]:
+        typed = {"createTableColumnTypes": column_types} if column_types else {}
+        return {"batchsize": "10000", "fetchsize": "10000", **self.options, **typed}
+
+    def _copy(self, columns: Sequence[str], source: str, target: str) -> str:
+        names = ", ".join(map(self.quoted, columns))
+        return f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}"
+
+    def _write(
+        self,
+        rows: DataFrame,
+        table: str,
+        statements: Callable[[str], list[str]],
+        column_types: str | None = None,
+    ) -> None:
+        """Stage exactly ``rows``, and run the ``statements`` for that staging table's name."""
         with cached(rows.repartition(self.writers)) as spread:
             expected = spread.count()
             for _ in range(LOAD_ATTEMPTS):
-                with self._staged(spread, table, options) as staging:
-                    if self._count(staging) == expected:
-                        clear = [f"DELETE FROM {table}"] if replace else []
-                        move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
-                        self.execute(*clear, move)
-                        log.info("loaded %d rows into %s", expected, table)
+                with self._staged(spread, table, self._options(column_types)) as staging:
+                    if self.count(staging) == expected:
+                        self.execute(*statements(staging))
+                        log.info("wrote %d rows to %s", expected, table)
                         return
                 log.warning("a repeated task staged rows of %s twice; starting over", table)
         raise RuntimeError(f"{LOAD_ATTEMPTS} attempts to stage exactly the rows of {table} failed")
 
-    def execute(self, *statements: str) -> None:
-        """Run SQL statements in one transaction."""
+    @contextmanager
+    def _staged(self, rows: DataFrame, table: str, options: dict[str, str]) -> Iterator[str]:
+        staging = f"{table}_load_{uuid.uuid4().hex[:12]}"
+        rows.limit(0).write.jdbc(self.url, staging, "error", options)
+        try:
+            rows.write.jdbc(self.url, staging, "append", options)
+            yield staging
+        finally:
+            self.execute(f"DROP TABLE {staging}")
+
+    @contextmanager
+    def _connection(self) -> Iterator[JavaObject]:
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for key, value in self.options.items():
             properties.setProperty(key, value)
         connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-            connection.commit()
-        except Py4JJavaError:
-            connection.rollback()
-            raise
+            yield connection
         finally:
             connection.close()
 
-    def _options(self) -> dict[str, str]:
-        return {"batchsize": "10000", "fetchsize": "10000", **self.options}
-
-    def _count(self, table: str) -> int:
-        return self.read(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]
 
-    @contextmanager
-    def _staged(self, rows: DataFrame, table: str, options: dict[str, str]) -> Iterator[str]:
-        staging = f"{table}_load_{uuid.uuid4().hex[:12]}"
-        rows.limit(0).write.jdbc(self.url, staging, "error", options)
-        try:
-            rows.write.jdbc(self.url, staging, "append", options)
-            yield staging
-        finally:
-            self.execute(f"DROP TABLE {staging}")
+def configured_or_embedded(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database that the session's settings name, or else an in-memory one for a dry run."""
+    configured = Database.from_settings(spark)
+    return nullcontext(configured) if configured else embedded_database(spark)
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.functions.periods import ALL_TIME, Period
 from moodwire.sources.commits import MARKERS, CommitLog, KeyedTable
 from moodwire.sources.feeds import EVENTS, GKG, MENTIONS, Feed
 from moodwire.sources.folders import Folder
@@ -10,6 +11,8 @@ from moodwire.sources.loads import LEDGER, IncrementalLoader
 from moodwire.workspace import new_folder
 
 YEAR = "delivery_year"
+RETURNS_TABLE = "stock_returns"
+RETURNS_SCHEMA = "security_id bigint, trading_day date, daily_return double"
 
 # With these options a CSV row gives back exactly what was written: null, '' and ' a' all differ.
 CSV_OPTIONS = {
@@ -23,8 +26,13 @@ def table_path(data_dir: str, feed: Feed) -> str:
     return f"{data_dir}/{feed.table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's typed table, whether it is plain Parquet, loaded file by file or merged into."""
+def read_table(
+    spark: SparkSession, data_dir: str, feed: Feed, period: Period = ALL_TIME
+) -> DataFrame:
+    """A feed's typed table, whether it is plain Parquet, loaded file by file or merged into.
+
+    Row groups whose dates all lie outside ``period`` are skipped.
+    """
     path = table_path(data_dir, feed)
     folder = Folder(spark, path)
     if folder.holds(LEDGER):
@@ -35,12 +43,14 @@ def read_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
         rows = KeyedTable(spark, path, feed.schema, ["global_event_id"]).read()
     else:
         rows = CommitLog(spark, path, feed.schema).read()
+    if period != ALL_TIME:
+        rows = rows.where(period.holds(F.col(feed.date_column)))
     return rows.select(*feed.columns)
 
 
-def read_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_mentions(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """One row per mention of an event in an article."""
-    return read_table(spark, data_dir, MENTIONS)
+    return read_table(spark, data_dir, MENTIONS, period)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +58,14 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EVENTS)
 
 
-def read_gkg(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_gkg(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """One row per crawl of an article, with its list of themes."""
-    return read_table(spark, data_dir, GKG)
+    return read_table(spark, data_dir, GKG, period)
+
+
+def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per reported daily return of a security."""
+    return spark.read.schema(RETURNS_SCHEMA).parquet(f"{data_dir}/{RETURNS_TABLE}.parquet")
 
 
 def write_year(rows: DataFrame, data_dir: str, feed: Feed, year: int, replace: bool) -> None:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 
 from moodwire.definitions import definition, expand
 from moodwire.sources.feeds import FEEDS
+from moodwire.sources.tables import RETURNS_TABLE
 
-TABLES = [name for feed in FEEDS for name in (feed.table, feed.archive)]
+TABLES = [name for feed in FEEDS for name in (feed.table, feed.archive)] + [RETURNS_TABLE]
 
 
 def runs(*reports: Callable, on: Sequence[str] = ("medium", "awkward")) -> pytest.MarkDecorator:

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -90,19 +91,31 @@ def data_dir(request: pytest.FixtureRequest, tables: str) -> str:
     return request.getfixturevalue(f"{tables}_dir")
 
 
+@pytest.fixture
+def run(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Runs a report on tables that are given as rows by name."""
+    return lambda report, **tables: report(spark, samples.write_tables(tmp_path, **tables))
+
+
+def generated_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return generated_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.sources.feeds import FEEDS, LINES_SCHEMA
+from moodwire.sources.tables import RETURNS_SCHEMA, RETURNS_TABLE
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -34,11 +35,13 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
-    """Write all six input tables; those not given are empty."""
+    """Write all input tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
+    schemas = {RETURNS_TABLE: RETURNS_SCHEMA}
     for feed in FEEDS:
-        for name, schema in ((feed.table, feed.schema), (feed.archive, LINES_SCHEMA)):
-            pq.write_table(_table(tables.get(name, ()), schema), folder / f"{name}.parquet")
+        schemas |= {feed.table: feed.schema, feed.archive: LINES_SCHEMA}
+    for name, schema in schemas.items():
+        pq.write_table(_table(tables.get(name, ()), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -62,6 +65,10 @@ def gkg_line(article, stamp, codes, source="a.example", counts="", places="", na
     return _line(27, values)
 
 
+def entity_line(record, article, themes="", places="", persons="", organizations="") -> str:
+    return _line(27, {0: record, 4: article, 8: themes, 10: places, 12: persons, 14: organizations})
+
+
 def event_line(*columns: object, actor_place: str = "") -> str:
     """A line from the text of the typed table's columns, in their order."""
     positions = (0, 1, 6, 16, 28, 30, 31, 34, 52, 56, 57)
@@ -72,6 +79,19 @@ def event_row(event, mentions=1, day=date(2018, 3, 1), lat=0.0, long=0.0, actor=
     return (event, day, actor, "B", "04", 1.0, mentions, "0.5", "Town", lat, long)
 
 
+def march(day: int) -> date:
+    """A day counted from the 1st of March 2018, a Thursday."""
+    return date(2018, 3, 1) + timedelta(day - 1)
+
+
+def mention_row(event=1, article="u", day=1, source="a", tone=0.0) -> tuple:
+    return (event, article, day and march(day), source, tone)
+
+
+def crawl_row(themes, article="u", day=1) -> tuple:
+    return (article, day and march(day), "a", themes)
+
+
 # U+FF21 sorts before U+1F600 by its UTF-8 bytes, but after it in UTF-16.
 TRICKY_NAMES = ["Ａ", "\U0001f600", "a", "A", "a ", "a ", 'q"x,y', "é" * 45, "w" * 46]
 SOURCES = [None, "", "hot.example", *TRICKY_NAMES]
@@ -165,4 +185,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "mention_lines": delivered(".mentions.csv", new_mention_line, 500),
         "event_lines": delivered(".export.csv", record_line, 120),
         "gkg_lines": delivered(".gkg.csv", crawl_line, 120),
+        "stock_returns": repeated(
+            [(pick([None, 1, 2]), day(), mostly(rng.gauss(0, 0.01), [None])) for _ in range(500)]
+        ),
     }

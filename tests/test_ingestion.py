@@ -4,15 +4,15 @@ from datetime import date, datetime
 
 import pytest
 
-from moodwire.plans.ingestion.load import import_table, reload_mentions, run_ingestion
+from moodwire.plans.ingestion.load import import_table, ingest_feeds, reload_mentions, run_ingestion
 from moodwire.plans.ingestion.quality import feed_gaps, feed_quarantine
 from moodwire.plans.ingestion.resume import load_new_files
-from moodwire.sources.archive import archive_files, read_archive, restore_files
+from moodwire.sources.archive import archive_files, read_archive
 from moodwire.sources.feeds import FEEDS, MENTIONS
 from moodwire.sources.files import list_files, read_files
 from moodwire.sources.loads import IncrementalLoader
 from moodwire.sources.tables import read_events, read_gkg, read_mentions
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_matches_definition, assert_same_rows, rows_of, sql_rows
 from tests.samples import event_line, frame, gkg_line, mention_line, write_files, write_tables
 
 # Made up for the test; the broken lines are deliberate.
@@ -78,8 +78,21 @@ def test_cutting_at_the_first_comma_loses_the_fields_behind_it(spark, input_dir,
     assert rows_of(read_gkg(spark, output_dir)) == [("u1", NEW_YEARS_EVE, "a.example", None)]
 
 
-def test_an_archive_survives_being_restored_and_archived_again(spark, small_dir, output_dir):
-    archive_files(spark, restore_files(spark, small_dir), output_dir)
+def test_the_archive_is_ingested_on_another_file_system(spark, settings, small_dir, tmp_path):
+    settings("fs.viewfs.mounttable.archive.link./in", f"file://{small_dir}")
+    settings("fs.viewfs.mounttable.archive.link./out", tmp_path.as_uri())
+    report = ingest_feeds(spark, "viewfs://archive/in", output_dir="viewfs://archive/out/tables")
+    assert_matches_definition(report, "ingest_feeds", small_dir)
+
+
+def test_an_archive_survives_being_restored_and_archived_again(
+    spark, small_dir, output_dir, tmp_path
+):
+    files = {}
+    for feed in FEEDS:
+        for name, line in rows_of(read_archive(spark, small_dir, feed)):
+            files.setdefault(name, []).append(line)
+    archive_files(spark, write_files(tmp_path / "restored", files), output_dir)
     for feed in FEEDS:
         original = rows_of(read_archive(spark, small_dir, feed))
         assert_same_rows(read_archive(spark, output_dir, feed), original)

@@ -8,14 +8,17 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from moodwire.models import ridge
+from moodwire.models.allocation import fit_allocation
 from moodwire.models.article_tone import article_tone_prediction, theme_tone_weights
 from moodwire.models.completion import source_theme_tone_completion
 from moodwire.models.follow_up import event_follow_up_model
-from moodwire.models.market import tone_lead_tests
+from moodwire.models.market import tone_lead_tests, tone_return_signal
 from moodwire.models.segments import source_segments
 from moodwire.models.tone_series import best_cuts, theme_tone_forecast, tone_regimes
-from moodwire.models.topics import theme_topics
+from moodwire.models.topics import assign_topics, theme_topics
 from tests.compare import assert_same_rows, rows_of, runs, sql_rows, sql_table
 from tests.samples import awkward_tables, frame, write_tables
 
@@ -320,3 +323,32 @@ def test_two_independent_themes_both_lead_and_a_companion_only_predicts(spark):
         tone_lead_tests(daily, returns).where("predicts").select("theme", "lag", "leads"),
         [("FIRST", 1, True), ("SECOND", 3, True), ("COMPANION", 1, False)],
     )
+
+
+def test_the_rarest_of_very_many_tokens_still_moves_the_prediction(spark):
+    common = "transform(sequence(1, 300), n -> string(id % 400 * 300 + n))"
+    rows = spark.range(1600).selectExpr(f"{common} AS tokens", "0D AS label")
+    rare = spark.range(1).selectExpr("array('rare') AS tokens", "9D AS label")
+    model = ridge.fit_hashed(rows.union(rare), penalty=1e-4)
+    assert model.predict(rare).first().prediction > 5
+
+
+def test_a_regression_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(ridge, "MAX_ITERATIONS", 1)
+    tokens = F.array(F.expr("string(id % 7)"), F.expr("string(-id % 5)")).alias("tokens")
+    with pytest.raises(RuntimeError, match="converge"):
+        ridge.fit_hashed(spark.range(60).select(tokens, F.sin("id").alias("label")), penalty=1e-4)
+
+
+def test_every_article_and_theme_reaches_the_topic_model(spark):
+    own_themes = "transform(sequence(1, 100), n -> string(id * 100 + n)) AS tokens"
+    articles = spark.range(300).selectExpr("string(id) AS document_identifier", own_themes)
+    model = fit_allocation(articles, n_topics=2, seed=0)
+    assert np.sum(model["counts"].to_pylist()) == pytest.approx(300 * 100)
+    assert assign_topics(articles, model).where("topic_share >= 0.5").count() == 300
+
+
+@runs(tone_return_signal, on=["medium"])
+def test_few_of_all_themes_lead_the_market(result):
+    assert result.num_rows > 100
+    assert sum(result["leads"].to_pylist()) < result.num_rows / 20

@@ -10,10 +10,11 @@ from moodwire.plans.serving.analysis import analysis_publish
 from moodwire.plans.serving.declared_types import fit_declared_types, serving_schema_load
 from moodwire.plans.serving.detail import mention_theme_filtered
 from moodwire.plans.serving.event_tone import top_events
+from moodwire.plans.serving.sync import serving_database_sync
 from moodwire.sources.database import SETTINGS_PREFIX, Database, embedded_database
 from moodwire.sources.tables import CSV_OPTIONS
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of, sql_rows
-from tests.samples import event_row, frame, write_tables
+from tests.samples import event_row, frame, gkg_line, mention_line, write_tables
 
 
 @pytest.fixture
@@ -26,6 +27,15 @@ def user_tables(database: Database) -> list[tuple]:
     return rows_of(database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"))
 
 
+def declared_types(database: Database, table: str) -> dict[str, str]:
+    columns = f"""(
+        SELECT columnname, CAST(columndatatype AS VARCHAR(99)) AS declared
+        FROM sys.syscolumns JOIN sys.systables ON referenceid = tableid
+        WHERE tablename = '{table.upper()}'
+    ) t"""
+    return dict(rows_of(database.read(columns)))
+
+
 def test_each_run_overwrites_the_parquet_list_and_appends_the_same_rows_as_csv(
     spark, awkward_dir, tmp_path
 ):
@@ -70,24 +80,26 @@ def test_analysis_follows_the_published_lists_and_appends_or_replaces(
 
     once = publish()
     served = database.read("agg2")
-    assert served.columns == ["Themes", "MentionTimeDate", "MentionSourceName", "count", "AvgTone"]
-    assert served.select("Themes", "MentionSourceName").distinct().count() == 2
+    assert served.columns == ["Theme", "MentionTimeDate", "MentionSourceName", "count", "AvgTone"]
+    assert served.select("Theme", "MentionSourceName").distinct().count() == 2
+    assert database.read("agg1").columns[0] == "Themes"
+    assert declared_types(database, "agg2")["Theme"] == "VARCHAR(512) NOT NULL"
+    assert declared_types(database, "event")["ActionGeo_FullName"] == "VARCHAR(1024)"
     assert publish() == {table: 2 * n_rows for table, n_rows in once.items()}
     assert publish(replace=True) == once
 
 
-def test_the_detail_export_follows_published_lists_and_can_stop_early(spark, awkward_dir, tmp_path):
+def test_the_detail_export_follows_published_lists(spark, awkward_dir, tmp_path):
     theme, _ = top_themes(spark, awkward_dir, str(tmp_path), length=1).first()
     source, _ = top_sources(spark, awkward_dir, str(tmp_path), length=1).first()
     expected = sql_rows(
         awkward_dir,
         f"""
         FROM $mention_theme WHERE theme = '{theme}' AND mention_source_name = '{source}'
-        ORDER BY ALL NULLS FIRST LIMIT 300
         """,
     )
-    assert len(expected) == 300
-    exported = mention_theme_filtered(spark, awkward_dir, lists_dir=str(tmp_path), first=300)
+    assert len(expected) > 300
+    exported = mention_theme_filtered(spark, awkward_dir, lists_dir=str(tmp_path))
     assert_same_rows(exported, expected)
 
 
@@ -117,7 +129,7 @@ def test_a_large_table_is_read_back_whole_by_several_tasks(spark, database, monk
 
 
 def test_rows_that_a_repeated_task_wrote_twice_never_reach_the_table(spark, database, monkeypatch):
-    count, repeated = Database._count, []
+    count, repeated = Database.count, []
 
     def count_after_one_repeat(self, staging):
         if not repeated:
@@ -125,7 +137,7 @@ def test_rows_that_a_repeated_task_wrote_twice_never_reach_the_table(spark, data
             self.execute(f"INSERT INTO {staging} VALUES (0)")
         return count(self, staging)
 
-    monkeypatch.setattr(Database, "_count", count_after_one_repeat)
+    monkeypatch.setattr(Database, "count", count_after_one_repeat)
     database.load(spark.range(5), "numbers")
     assert_same_rows(database.read("numbers"), zip(range(5)))
     assert user_tables(database) == [("NUMBERS",)]
@@ -165,3 +177,45 @@ def test_loading_the_declared_tables_twice_changes_nothing(spark, awkward_dir, t
     serving_schema_load(spark, awkward_dir, str(tmp_path))
     again = serving_schema_load(spark, awkward_dir, str(tmp_path))
     assert_matches_definition(again, "serving_schema_load", awkward_dir)
+
+
+def test_the_declared_tables_can_be_loaded_into_a_database(spark, settings, database, awkward_dir):
+    settings(f"{SETTINGS_PREFIX}url", database.url)
+    serving_schema_load(spark, awkward_dir, to_database=True)
+    again = serving_schema_load(spark, awkward_dir, to_database=True)
+    assert_matches_definition(again, "serving_schema_load", awkward_dir)
+    assert declared_types(database, "agg1") == {
+        "Themes": "VARCHAR(45) NOT NULL",
+        "MentionTimeDate": "TIMESTAMP",
+        "count": "INTEGER",
+        "AvgTone": "DECIMAL(3,0)",
+        "RowKey": "VARCHAR(64) NOT NULL",
+    }
+    with pytest.raises(Exception, match="duplicate key"):
+        database.execute("INSERT INTO agg2 SELECT * FROM agg2")
+
+
+def test_a_sync_touches_only_rows_that_differ_and_none_the_second_time(
+    spark, settings, database, tmp_path
+):
+    day, fillers = date(2018, 7, 1), [f"s{n:02d}" for n in range(98)]
+    folder = write_tables(
+        tmp_path,
+        mentions=[(1, "u1", day, source, 1.0) for source in ("a", "z")]
+        + [(1, "none", day, source, 1.0) for source in fillers],
+        gkg=[("u1", day, "a", "WAR;")],
+        mention_lines=[("m", mention_line(1, "20180701120000", "a ", tone="5"))],
+        gkg_lines=[("g", gkg_line("u1", "20180701120000", "W" * 46))],
+    )
+    settings(f"{SETTINGS_PREFIX}url", database.url)
+    assert_same_rows(
+        serving_database_sync(spark, folder, output_dir=folder).drop("theme", "mention_time"),
+        [
+            ("agg1", None, 2, 1, 2, 3, "updated"),
+            ("agg2", "a", 1, 1, 1, 1, "kept"),
+            ("agg2", "a ", None, None, 1, 5, "inserted"),
+            ("agg2", "z", 1, 1, None, None, "deleted"),
+        ],
+    )
+    assert spark.read.parquet(f"{folder}/rejected").count() == 3
+    assert [row.action for row in serving_database_sync(spark, folder).collect()] == ["kept"] * 3

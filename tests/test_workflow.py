@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 
 from moodwire.plans.serving import workflow
-from moodwire.plans.serving.workflow import run_workflow
+from moodwire.plans.serving.workflow import feeds_to_dashboard, run_workflow
 from moodwire.sources.database import SETTINGS_PREFIX, embedded_database
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.samples import event_line, gkg_line, mention_line, write_files
 
 POLICE, WATER = "ROLE POLICE", "WATER SUPPLY"
@@ -62,6 +62,9 @@ def assert_same_outputs(spark, output_dir: str, expected_dir: str) -> None:
     for output in OUTPUTS:
         expected = rows_of(spark.read.parquet(f"{expected_dir}/{output}"))
         assert_same_rows(spark.read.parquet(f"{output_dir}/{output}"), expected)
+    for output in ("lists/top_theme.csv", "lists/top_source.csv"):
+        expected = rows_of(spark.read.csv(f"{expected_dir}/{output}"))
+        assert_same_rows(spark.read.csv(f"{output_dir}/{output}"), expected)
 
 
 def test_lists_and_serving_tables_hold_the_expected_rows(spark, finished):
@@ -110,16 +113,22 @@ def test_a_run_stopped_after_every_stage_ends_like_an_unbroken_one(
     assert spark.read.csv(f"{tmp_path}/lists/top_theme.csv").count() == 2
 
 
-def test_a_stage_that_died_before_its_marker_is_repeated_without_doubling(
+def test_each_stage_that_died_before_its_marker_is_repeated_without_doubling(
     spark, input_dir, finished, tmp_path, monkeypatch
 ):
-    def die(folder, name):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(workflow.Folder, "touch", die)
-        run_workflow(spark, input_dir, str(tmp_path), 2018)
-    assert run_workflow(spark, input_dir, str(tmp_path), 2018) == STAGES
+    touch, died = workflow.Folder.touch, []
+
+    def die_once(folder, name):
+        if name not in died:
+            died.append(name)
+            raise InterruptedError
+        touch(folder, name)
+
+    monkeypatch.setattr(workflow.Folder, "touch", die_once)
+    for _ in STAGES:
+        with pytest.raises(InterruptedError):
+            run_workflow(spark, input_dir, str(tmp_path), 2018)
+    assert (died, run_workflow(spark, input_dir, str(tmp_path), 2018)) == (STAGES, ["analysis"])
     assert_same_outputs(spark, str(tmp_path), finished)
 
 
@@ -151,3 +160,13 @@ def test_cutting_at_commas_carries_through_to_the_serving_tables(spark, input_di
         events.select("global_event_id", "action_geo_full_name", "event_avg_tone"),
         [(101, None, -1.5), (102, "", None), (100, "Town", 3.0)],
     )
+
+
+def test_a_finished_run_on_an_archive_writes_nothing_more(spark, settings, small_dir, tmp_path):
+    settings("fs.viewfs.mounttable.remote.link./in", f"file://{small_dir}")
+    settings("fs.viewfs.mounttable.remote.link./out", tmp_path.as_uri())
+    arguments = spark, "viewfs://remote/in", 2018, "viewfs://remote/out/news"
+    feeds_to_dashboard(*arguments)
+    written = set(tmp_path.rglob("*"))
+    assert_matches_definition(feeds_to_dashboard(*arguments), "feeds_to_dashboard", small_dir)
+    assert set(tmp_path.rglob("*")) == written
