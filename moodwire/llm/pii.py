@@ -93,16 +93,17 @@ def revealing_terms(docs: DataFrame, entities: DataFrame, policy: Policy = Polic
     supported = lookup_table(audiences.where(F.col("entity.n_texts") >= policy.min_texts))
     holders = lookup_table(holdings.join(supported, "id").select("text_hash", "entity").distinct())
 
-    corpus = texts(without(docs, later_copies(docs)), text_hash())
+    corpus = texts(docs, text_hash())
     held = _terms(corpus.join(holders, "text_hash", "left_semi"), policy).distinct()
     meetings = checkpoint(held.join(holders, "text_hash"))
     pairs = meetings.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
     pairs = checkpoint(pairs.where(F.col("n_both") >= policy.min_texts))
 
     wanted = lookup_table(pairs.select(F.xxhash64("term").alias("wanted")).distinct())
-    everywhere = _terms(corpus, policy).join(wanted, F.xxhash64("term") == F.col("wanted"), "semi")
-    spread = checkpoint(everywhere.groupBy("term").agg(F.count("*").alias("n_term")))
-    prior = F.col("entity.n_texts") / max(corpus.count(), 1)
+    everywhere = _terms(without(corpus, later_copies(docs)), policy)
+    counted = everywhere.join(wanted, F.xxhash64("term") == F.col("wanted"), "left_semi")
+    spread = checkpoint(counted.groupBy("term").agg(F.count("*").alias("n_term")))
+    prior = F.col("entity.n_texts") / max(corpus.select("text_hash").distinct().count(), 1)
     disclosure = F.try_divide(F.log(F.col("n_both") / F.col("n_term") / prior), -F.log(prior))
     revealing = (
         pairs.join(spread, "term")
