@@ -17,15 +17,18 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.llm.corpus import KEY, text_hash
 from moodwire.llm.words import offsets_of
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_SHARD = 2
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 16
+PARCEL = "block long, shard long, gaps binary, counts binary"
+ANSWER = "block long, shard long, counts binary"
 
 
 class Block(Protocol):
@@ -39,13 +42,20 @@ class Block(Protocol):
 
 
 def map_with_counts(
-    docs: DataFrame, read: Callable[[pa.Table], Block], schema: str, spare_bits: int
+    docs: DataFrame,
+    read: Callable[[pa.Table], Block],
+    schema: str,
+    spare_bits: int,
+    notes: DataFrame | None = None,
 ) -> DataFrame:
     """``read`` each block of ``docs`` and ``finish`` it with the counts of all blocks.
 
     Keys are cut to ``spare_bits`` more bits than it takes to number the bytes of the corpus. So at
     every size, up to the full 64 bits, fewer than one key in ``2 ** spare_bits`` shares its count
     with another. A count is never too low, and a key gets the same count in every block.
+
+    The columns of ``notes`` are added to the documents that they are filed under. They meet in the
+    shuffle that forms the blocks, which saves a join of the texts.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     n_blocks = n_bytes // BLOCK_BYTES + 1
@@ -73,13 +83,25 @@ def map_with_counts(
         counts, _ = unpack(answers.sort_by("shard")["counts"])
         return block.finish(counts.astype(np.int64)[distinct_keys(block)[1]])
 
-    block_number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-    blocks = docs.withColumn("block", block_number).groupBy("block")
-    parcels = blocks.applyInArrow(ask, "block long, shard long, gaps binary, counts binary")
-    answers = parcels.groupBy("shard").applyInArrow(_answer, "block long, shard long, counts binary")
+    blocks = _in_blocks(docs, n_blocks, notes).groupBy("block")
+    answers = blocks.applyInArrow(ask, PARCEL).groupBy("shard").applyInArrow(_answer, ANSWER)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
+def _in_blocks(docs: DataFrame, n_blocks: int, notes: DataFrame | None) -> DataFrame:
+    rows, block = docs.withColumn("text_hash", text_hash()), F.pmod(F.xxhash64(*KEY), n_blocks)
+    if notes is None:
+        return rows.withColumn("block", block)
+    same_text = Window.partitionBy("block", *KEY)
+    return (
+        rows.unionByName(notes, allowMissingColumns=True)
+        .withColumn("block", block)
+        .repartition("block")
+        .withColumns({name: F.max(name).over(same_text) for name in notes.drop(*KEY).columns})
+        .where(F.isnotnull("text"))
+    )
+
+
 def _answer(parcels: pa.Table) -> pa.Table:
     gaps, sizes = unpack(parcels["gaps"])
     running, firsts = np.cumsum(gaps), offsets_of(sizes)[:-1]

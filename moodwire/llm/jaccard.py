@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.corpus import KEY, later_copies, text_hash, texts, without
+from moodwire.llm.corpus import KEY, later_copies, texts, without
 from moodwire.llm.counting import map_with_counts
 from moodwire.llm.words import MULTIPLIER, Words, offsets_of, ranges
 from moodwire.operators.components import connected_components
@@ -108,11 +108,12 @@ def choose_matches(frequencies: np.ndarray, shortest_prefix: int) -> int:
 
 
 class _Shingles:
-    """The shingle sets of a block; their counts are the numbers of texts that hold them."""
+    """The shingle sets of a block's texts but later copies. Each adds one to its shingles."""
 
     weights = None
 
     def __init__(self, rows: pa.Table, width: int, percent: int):
+        rows = rows.filter(rows["original_id"].is_null())
         words = Words(pc.ascii_lower(rows["text"]))
         n_windows = np.maximum(words.counts - width + 1, words.counts > 0)
         starts = ranges(words.offsets[:-1], n_windows)
@@ -150,9 +151,9 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, Dat
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     copies = later_copies(docs)
-    originals = texts(without(docs, copies), text_hash())
     read = partial(_Shingles, width=width, percent=percent)
-    return stored(map_with_counts(originals, read, PROFILE, spare_bits=4), "profiles"), copies
+    profiles = map_with_counts(texts(docs), read, PROFILE, spare_bits=4, notes=copies)
+    return stored(profiles, "profiles"), copies
 
 
 def _members(profiles: DataFrame, copies: DataFrame) -> DataFrame:

@@ -15,17 +15,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.llm.corpus import KEY, join_findings, later_copies, text_hash, texts, without
+from moodwire.llm.corpus import KEY, join_findings, later_copies, texts
 from moodwire.llm.counting import map_with_counts
 from moodwire.llm.words import Words, covered, ranges, slices
-from moodwire.operators.joins import broadcast_if_small, lookup_table
+from moodwire.operators.joins import broadcast_if_small
 from moodwire.workspace import checkpoint, stored
 
 SEED = "doc_id long, text_hash long, position long, anchor long, left string, right string"
-WORD = r"[^\x20\x09-\x0D]+"
+MATCH = ["start", "end", "source_id", "source_start"]
 
 
 def maximal_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8) -> DataFrame:
@@ -38,12 +39,13 @@ def maximal_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
     if not 0 < anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")
     docs = texts(docs).where(F.col("doc_id").isNotNull())
-    copies = later_copies(docs)
     read = partial(_Anchors, min_words=min_words, anchor_words=anchor_words)
-    seeds = map_with_counts(texts(without(docs, copies), text_hash()), read, SEED, spare_bits=4)
+    schema = ", ".join([SEED, *(f"{name} long" for name in MATCH)])
+    per_block = map_with_counts(docs, read, schema, spare_bits=4, notes=later_copies(docs))
+    found = stored(per_block, "seeds")
 
     flank_words = min_words - anchor_words
-    extended = _extend(stored(seeds, "seeds"))
+    extended = _extend(found.where(F.isnotnull("anchor")).drop(*MATCH))
     rematched = _extend(_unmatched_windows(extended, flank_words))
     matches = (
         extended.drop("anchor")
@@ -56,8 +58,9 @@ def maximal_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
             "source_id",
             (F.col("source_position") - F.col("n_left")).alias("source_start"),
         )
+        .unionByName(found.where(F.isnull("anchor")).select(*KEY, *MATCH))
     )
-    return _merge(matches).unionByName(_whole_copies(docs, copies, min_words))
+    return _merge(matches)
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8) -> DataFrame:
@@ -80,6 +83,9 @@ class _Anchors:
     weights = None
 
     def __init__(self, rows: pa.Table, min_words: int, anchor_words: int):
+        is_copy = rows["original_id"].is_valid()
+        self.copies, self.min_words = rows.filter(is_copy), min_words
+        rows = rows.filter(pc.invert(is_copy))
         self.rows, self.words, self.width = rows, Words(rows["text"]), anchor_words
         grams, windows = self.words.gram_hashes(anchor_words), self.words.window_starts(min_words)
         # With the position in the low half, one minimum finds the leftmost smallest hash.
@@ -99,7 +105,7 @@ class _Anchors:
         words, shared = self.words, counts > 1
         starts, n_left, n_right = self.starts[shared], self.n_left[shared], self.n_right[shared]
         owner = words.owner[starts]
-        return pa.table(
+        seeds = pa.table(
             {
                 **{name: self.rows[name].take(owner) for name in KEY},
                 "position": starts - words.offsets[owner],
@@ -108,6 +114,14 @@ class _Anchors:
                 "right": words.joined(ranges(starts + self.width, n_right), n_right),
             }
         )
+        return pa.concat_tables([seeds, self._whole_copies()], promote_options="default")
+
+    def _whole_copies(self) -> pa.Table:
+        """A later copy of a text is one match, and can be the first place of nothing."""
+        n_words = Words(self.copies["text"]).counts
+        zeros = np.zeros_like(n_words)
+        columns = [*self.copies.select(KEY), zeros, n_words, self.copies["original_id"], zeros]
+        return pa.table(columns, [*KEY, *MATCH]).filter(n_words >= self.min_words)
 
 
 def _flank(name: str) -> Column:
@@ -189,18 +203,6 @@ def _merge(matches: DataFrame) -> DataFrame:
     )
 
 
-def _whole_copies(docs: DataFrame, copies: DataFrame, min_words: int) -> DataFrame:
-    """A later copy of a text is one repeat, and can be the first place of nothing."""
-    runs = join_findings(docs, lookup_table(copies), "inner").select(
-        *(f"found.{name}" for name in KEY),
-        F.lit(0).cast("long").alias("start"),
-        F.regexp_count("text", F.lit(WORD)).cast("long").alias("end"),
-        F.col("original_id").alias("source_id"),
-        F.lit(0).cast("long").alias("source_start"),
-    )
-    return checkpoint(runs).where(F.col("end") >= min_words)
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, spans = Words(batch["text"]), batch["spans"].flatten()

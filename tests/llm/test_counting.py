@@ -37,14 +37,15 @@ def test_every_block_learns_the_counts_of_the_whole_corpus_from_one_shuffle_of_t
         weights = None
 
         def __init__(self, rows: pa.Table):
-            self.words = Words(rows["text"])
+            self.words = Words(rows.filter(rows["original_id"].is_null())["text"])
             self.keys = self.words.gram_hashes(1)
 
         def finish(self, counts: np.ndarray) -> pa.Table:
             return pa.table({"word": self.words.vocabulary.take(self.words.ids), "n": counts})
 
     rows = [(n, f"the {prose(n, 60, vocabulary=2000)}") for n in range(200)] + [(None, None)]
-    counted = map_with_counts(texts(documents(spark, rows)), WordCounts, "word string, n long", 64)
+    docs = texts(documents(spark, rows + [(1000 + n, rows[0][1]) for n in range(50)]))
+    counted = map_with_counts(docs, WordCounts, "word string, n long", 64, later_copies(docs))
     expected = Counter(word for _, text in rows for word in (text or "").split())
     assert set(counted.collect()) == set(expected.items())
     assert "ReusedExchange" in plan_of(counted)

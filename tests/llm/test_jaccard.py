@@ -95,3 +95,8 @@ def test_the_threshold_is_inclusive_and_odd_rows_have_their_own_results(spark):
         + [(9, 1, 9), (10, 1, 10), (11, 99_996, 11), (12, 99_997, 11)],
     )
     assert classes_of(documents(spark, [])).count() == 0
+
+
+def test_blocks_that_hold_nothing_but_copies(spark, as_if_large):
+    docs = documents(spark, [(n, prose(1, 1000)) for n in range(20)])
+    assert_same_rows(classes_of(docs), [(n, 996, 0) for n in range(20)])

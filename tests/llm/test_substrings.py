@@ -61,3 +61,9 @@ def test_odd_rows_each_get_their_result(spark):
         + [(4, 25, 25, ""), (4, 2, 0, "a b"), (5, 120_000, 60_000, long)],
     )
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_blocks_that_hold_nothing_but_copies(spark, as_if_large):
+    text = prose(1, 1000)
+    cut = remove_repeats(documents(spark, [(n, text) for n in range(20)]))
+    assert_same_rows(cut, [(0, 1000, 0, text), *((n, 1000, 1000, "") for n in range(1, 20))])
