@@ -10,7 +10,6 @@ page that marks its article sets the edges of the second pass there.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -90,9 +89,10 @@ def _settle(judged: Sequence[tuple[Block, str]], in_article: bool) -> Iterator[s
     """
 
     def nearest_decided(run: Sequence[tuple[Block, str]]) -> list[tuple[Block | None, str]]:
-        edge = (None, GOOD if in_article else BAD)
-        found = accumulate(run, lambda last, new: new if new[1] in (GOOD, BAD) else last, initial=edge)
-        return list(found)[1:]
+        found = [(None, GOOD if in_article else BAD)]
+        for block, label in run:
+            found.append((block, label) if label in (GOOD, BAD) else found[-1])
+        return found[1:]
 
     neighbours = zip(nearest_decided(judged), reversed(nearest_decided(judged[::-1])))
     for (block, label), (before, after) in zip(judged, neighbours):

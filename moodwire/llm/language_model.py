@@ -127,7 +127,7 @@ class _Grams:
 
     def __init__(self, rows: pa.Table, smoothing: Smoothing, n_tokens: int, n_types: int):
         words = Words(pc.ascii_lower(rows["text"]))
-        symbols = np.concatenate([words.vocabulary_hashes, _marker_hashes()])
+        symbols = np.concatenate([words.vocabulary_hashes(), _marker_hashes()])
         self.rows, self.smoothing, self.unigram_total = rows, smoothing, n_tokens + n_types + 1
         self.end, self.start, self.n_symbols = len(symbols) - 2, len(symbols) - 1, len(symbols)
         self.owner = np.repeat(np.arange(len(rows)), words.counts + 2)
@@ -201,6 +201,6 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hashes and counts of the tokens, ends included, in each slice of texts."""
     for batch in slices(batches):
         words = Words(pc.ascii_lower(batch["text"]))
-        tokens = np.append(words.vocabulary_hashes, _marker_hashes()[0]).view(np.int64)
+        tokens = np.append(words.vocabulary_hashes(), _marker_hashes()[0]).view(np.int64)
         counts = np.append(np.bincount(words.ids, minlength=len(tokens) - 1), len(batch))
         yield pa.record_batch({"token": tokens[counts > 0], "n": counts[counts > 0]})

@@ -118,7 +118,8 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     rates is real. Each host counts once, so a huge one does not set the norm.
     """
     rate = F.col("n_failed") / F.col("n_docs")
-    mean, variance, noise = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs"))).first()
+    moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs")))
+    mean, variance, noise = moments.first()
     weakest, strongest = PRIOR_STRENGTH
     if mean is None:
         return 0.0, weakest

@@ -46,7 +46,7 @@ class Node:
 
 
 def even_tree(n_shards: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> Node:
-    """Equal shards from 0 on, which fill one rack after the other and one region after the other."""
+    """Equal shards from 0 on, which fill the racks, and these the regions, one by one."""
     level = [Node(shard) for shard in range(n_shards)]
     if not level:
         raise ValueError("there must be at least one shard")

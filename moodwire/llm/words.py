@@ -1,7 +1,6 @@
 """The words of a few megabytes of text as flat NumPy arrays, for use inside a task."""
 
 from collections.abc import Iterable, Iterator
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -64,14 +63,13 @@ class Words:
         self.offsets = np.searchsorted(self.owner, np.arange(len(texts) + 1))
         self.counts = np.diff(self.offsets)
 
-    @cached_property
     def vocabulary_hashes(self) -> np.ndarray:
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def gram_hashes(self, width: int) -> np.ndarray:
         """A 64-bit hash of the ``width`` words from each word on, or of those left in its text."""
-        single = self.vocabulary_hashes[self.ids]
+        single = self.vocabulary_hashes()[self.ids]
         hashes = single.copy()
         for ahead in range(1, width):
             hashes *= MULTIPLIER

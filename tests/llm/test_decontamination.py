@@ -40,7 +40,7 @@ def test_variants_are_caught_only_if_their_slots_are_consistent(spark):
 def test_a_table_of_other_numbers_is_no_variant(spark):
     item, other = (" ".join(map(str, range(start, start + 30))) for start in (0, 100))
     docs = documents(spark, [(1, item), (2, other)])
-    assert [row.doc_id for row in decontaminate(docs, benchmark(spark, [(1, item)])).collect()] == [2]
+    assert_same_rows(decontaminate(docs, benchmark(spark, [(1, item)])).select("doc_id"), [(2,)])
 
 
 def test_odd_rows_and_odd_items_without_broadcasts_or_python(spark, as_if_large):

@@ -16,6 +16,7 @@ from tests.llm.support import plan_of, prose
 LONG = " ".join(["The river rose in the night and it was over the old bridge by the morning."] * 3)
 MEDIUM = "It was the first time in a decade that the water had come so far up the hill."
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>News</a></ul>"
+FRAGMENTS = "< > </ <p> </p> <a <![ <!-- & &#x110000; <li> <td> x ' <br>".split()
 
 
 @runs(page_texts, on=["medium"])
@@ -34,7 +35,7 @@ def test_crawled_pages_give_exactly_their_articles(result, data_dir):
     [
         (f"<p>{LONG}<div>Short.</div><p>{LONG}", [LONG, "Short.", LONG]),
         (f"{LINKS}<p>Short.{LINKS}<p>{LONG}", [LONG]),
-        (f"{LINKS}<h2>Flood</h2><p>{LONG}<p>The end.</p><div>Imprint</div>", ["Flood", LONG, "The end."]),
+        (f"{LINKS}<h2>Flood</h2><p>{LONG}<p>End.</p><div>Imprint</div>", ["Flood", LONG, "End."]),
         (f"<p>{LONG}</p><div>{MEDIUM}</div>{LINKS}<div>{MEDIUM}!</div>", [LONG, MEDIUM]),
         (f"<p>{LONG}<p>{prose(1, 80)}<p><a href=/>{LONG}</a>", [LONG]),
         (f"{LINKS}<p>{MEDIUM}", [MEDIUM]),
@@ -65,7 +66,7 @@ def test_a_teaser_marked_as_an_article_does_not_hide_the_real_one():
     assert main_text(f"<div><p>{LONG}</div>{LINKS}<article>Next up</article>") == LONG
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <a <![ <!-- & &#x110000; <li> <td> x ' <br>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_is_read_as_far_as_it_goes(bits):
     text = main_text("<main>" + "".join(bits))
     assert text == text.strip()

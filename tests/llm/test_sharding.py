@@ -19,7 +19,7 @@ N_KEYS = 60_000
 def moves(spark, before: Node, after: Node) -> Counter:
     """How many keys go from each shard of one tree to each shard of the other."""
     pairs = spark.range(N_KEYS).select(*(shard_of(F.col("id"), t) for t in (before, after)))
-    return Counter({(a, b): n for a, b, n in pairs.toDF("a", "b").groupBy("a", "b").count().collect()})
+    return Counter(map(tuple, pairs.collect()))
 
 
 def with_first_rack(tree: Node, **changes) -> Node:
