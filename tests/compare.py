@@ -11,10 +11,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from moodwire.definitions import definition, expand
-from moodwire.sources.feeds import FEEDS
-from moodwire.sources.tables import RETURNS_TABLE
-
-TABLES = [name for feed in FEEDS for name in (feed.table, feed.archive)] + [RETURNS_TABLE]
 
 
 def runs(*reports: Callable, on: Sequence[str] = ("medium", "awkward")) -> pytest.MarkDecorator:
@@ -26,11 +22,9 @@ def runs(*reports: Callable, on: Sequence[str] = ("medium", "awkward")) -> pytes
 def sql_table(data_dir: str, statement: str) -> pa.Table:
     """Run a statement, which may use ``$name`` definitions, over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = f"{path}/**/*.parquet" if path.is_dir() else str(path)
-                connection.read_parquet(files, hive_partitioning=False).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = f"{path}/**/*.parquet" if path.is_dir() else str(path)
+            connection.read_parquet(files, hive_partitioning=False).create_view(path.stem)
         return connection.sql(expand(statement)).to_arrow_table()
 
 
