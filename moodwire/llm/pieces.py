@@ -67,7 +67,7 @@ def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
-        for batch in batches:
+        for batch in slices(batches, "ids"):
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(batch["ids"])})
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")

@@ -13,10 +13,11 @@ SLICE_BYTES = 2 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into about ``SLICE_BYTES`` of ``text``, to bound working memory."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into about ``SLICE_BYTES`` bytes or items, to bound memory."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        ends = np.cumsum(length(batch[column]).to_numpy(), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
