@@ -1,5 +1,7 @@
 """Intermediate results that outlive any executor, and running independent jobs side by side."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -22,7 +24,7 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session that names none falls back to a temporary folder.
+    Only a local session that names none falls back to a temporary folder, which ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -30,6 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not runs_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="moodwire-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
