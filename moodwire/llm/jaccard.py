@@ -1,9 +1,10 @@
 """An exact Jaccard join on word shingles, with adaptive multi-match prefixes.
 
 With every document's shingles sorted from rare to frequent, two similar documents must share one
-of their first few. If both prefixes are longer by ``m - 1``, they must share ``m`` (Wang, Li and
-Feng, 2012). A longer prefix meets more postings but lets fewer candidates through, so every
-document picks the ``m`` with the lowest estimated cost. Candidates are verified on the whole sets.
+of their first few, which makes them a candidate. If both prefixes are longer by ``m - 1``, they
+must share ``m`` (Wang, Li and Feng, 2012). A longer prefix costs more to compare but lets fewer
+candidates through to be verified on the whole sets, so every document picks the ``m`` with the
+lowest estimated cost.
 
 Two documents are *linked* when their shared shingles are at least ``percent`` of their union.
 Words are the runs between ASCII white space, with A-Z lowered, and shingles are compared by 64-bit
@@ -26,12 +27,10 @@ from moodwire.operators.components import connected_components
 from moodwire.operators.joins import lookup_table
 from moodwire.workspace import checkpoint, stored
 
-# Meeting a posting is a row of a join, which costs about as much as comparing so many shingles.
-POSTING_COST = 8
 # The postings of a frequent shingle are joined in parts of about this many documents.
 DOCUMENTS_PER_PART = 256
 PROFILE = (
-    "doc_id long, text_hash long, size long, n_private long, "
+    "doc_id long, text_hash long, size long, n_private long, rarity double, "
     "matches long, prefix array<long>, shingles array<long>"
 )
 
@@ -97,14 +96,15 @@ def choose_matches(frequencies: np.ndarray, shortest_prefix: int) -> int:
     """How many prefix shingles a partner should share, given a set's ascending frequencies.
 
     Shingles of equal frequency mostly come from one passage, and so lead to the same documents.
-    These are candidates if the passage starts in the shortest prefix and has enough shingles.
+    These are candidates if the passage starts in the shortest prefix, and they have to be verified
+    if it has as many shingles as a partner should share. Costs are counted in shingles compared.
     """
-    size, others = len(frequencies), frequencies - 1
-    postings = np.cumsum(others)[shortest_prefix - 1 :]
-    partners, starts, lengths = np.unique(others, return_index=True, return_counts=True)
+    size = len(frequencies)
+    partners, starts, lengths = np.unique(frequencies - 1, return_index=True, return_counts=True)
     by_length = np.bincount(lengths, partners * (starts < shortest_prefix), minlength=size + 1)
-    candidates = np.cumsum(by_length[::-1])[::-1][1 : len(postings) + 1]
-    return 1 + int(np.argmin(POSTING_COST * postings + 2 * size * candidates))
+    added = np.arange(size - shortest_prefix + 1)
+    verified = np.cumsum(by_length[::-1])[::-1][added + 1]
+    return 1 + int(np.argmin(verified[0] * added + verified * size))
 
 
 class _Shingles:
@@ -140,6 +140,7 @@ class _Shingles:
                 **{name: self.rows[name] for name in KEY},
                 "size": sizes,
                 "n_private": n_private,
+                "rarity": np.bincount(self.owner, 1 / counts, n_docs).astype(float),
                 "matches": matches,
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
                 "shingles": pa.array(sets, pa.list_(pa.int64())),
@@ -171,40 +172,40 @@ def _enough(overlap: Column, sizes: Column, percent: int) -> Column:
 
 
 def _postings(profiles: DataFrame, percent: int) -> DataFrame:
-    """One row per prefix shingle, with the number of shingles ``left`` from there on.
+    """One row per shingle of the shortest prefix, with the number ``left`` from there on.
 
-    The smaller set of a pair needs a shorter prefix; postings within that are ``indexed``.
+    The smaller set of a pair needs a still shorter prefix; postings within that are ``indexed``.
     """
-    left = F.col("size") - F.col("n_private") - F.col("place")
-    rows = profiles.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", "size", "n_private", "matches", F.posexplode("prefix").alias("place", "shingle")
+    shortest = F.slice("prefix", 1, F.size("prefix") - F.col("matches").cast("int") + 1)
+    rows = profiles.where(F.isnotnull("doc_id") & (F.col("matches") > 0)).select(
+        "doc_id", "size", "n_private", "rarity", F.posexplode(shortest).alias("place", "shingle")
     )
-    indexed = _enough(left + F.col("matches") - 1, 2 * F.col("size"), percent)
-    return rows.withColumns({"left": left, "indexed": indexed}).drop("place")
+    left = F.col("size") - F.col("n_private") - F.col("place")
+    return rows.withColumns({"left": left, "indexed": _enough(left, 2 * F.col("size"), percent)})
 
 
 def _central_candidates(postings: DataFrame) -> DataFrame:
-    """One candidate per document: the least edited text under most of its indexed shingles."""
-    indexed = postings.where("indexed")
-    edits = F.shiftleft("n_private", 32) + F.hash("doc_id")
+    """One candidate per document: the text that is the most central under most of its shingles.
+
+    Edits make rare shingles, so of a group of near copies the original has the least ``rarity``.
+    """
     centres = (
-        indexed.groupBy("shingle")
-        .agg(F.min_by("doc_id", edits).alias("b"), F.count("*").alias("n_docs"))
+        postings.groupBy("shingle")
+        .agg(F.min_by("doc_id", "rarity").alias("b"), F.count("*").alias("n_docs"))
         .where(F.col("n_docs") > 1)
     )
     return (
-        indexed.join(lookup_table(centres.drop("n_docs")), "shingle")
+        postings.join(lookup_table(centres.drop("n_docs")), "shingle")
         .where(F.col("doc_id") != F.col("b"))
-        .groupBy("doc_id", "matches", "b")
+        .groupBy(F.col("doc_id").alias("a"), "b")
         .count()
-        .where(F.col("count") >= F.col("matches"))
-        .groupBy(F.col("doc_id").alias("a"))
+        .groupBy("a")
         .agg(F.max_by("b", "count").alias("b"))
     )
 
 
 def _candidates(postings: DataFrame, percent: int) -> DataFrame:
-    """All pairs from different classes that share enough prefix shingles.
+    """All pairs from different classes that share a shingle with enough left to be linked.
 
     Under each shingle, the members of its largest class are dealt to negative parts and all others
     to the remaining ones. Indexed postings are copied to the parts that they must meet, so the
@@ -216,20 +217,18 @@ def _candidates(postings: DataFrame, percent: int) -> DataFrame:
     salt = F.xxhash64("doc_id")
     own_part = F.when(leads, -1 - F.pmod(salt, n_leading)).otherwise(F.pmod(salt, n_other))
     parts_to_meet = F.sequence(F.when(leads, 0).otherwise(-n_leading), n_other - 1)
-    posting = F.struct("size", "doc_id", "component_id", "matches", "left")
+    posting = F.struct("size", "doc_id", "component_id", "left")
     larger = contested.select("shingle", own_part.alias("part"), posting.alias("x"))
     smaller = contested.where("indexed").select(
         "shingle", F.explode(parts_to_meet).alias("part"), posting.alias("y")
     )
     x, y = F.col("x"), F.col("y")
-    matches = F.least(x.matches, y.matches)
     return (
         larger.join(smaller, ["shingle", "part"])
         .where((y < x) & (x.component_id != y.component_id))
-        .where(_enough(F.least(x.left, y.left) + matches - 1, x.size + y.size, percent))
-        .groupBy(F.least(x.doc_id, y.doc_id).alias("a"), F.greatest(x.doc_id, y.doc_id).alias("b"))
-        .agg((F.count("*") >= F.min(matches)).alias("shares_enough"))
-        .where("shares_enough")
+        .where(_enough(F.least(x.left, y.left), x.size + y.size, percent))
+        .select(F.least(x.doc_id, y.doc_id).alias("a"), F.greatest(x.doc_id, y.doc_id).alias("b"))
+        .distinct()
     )
 
 
@@ -245,18 +244,28 @@ def _contested(postings: DataFrame, percent: int) -> DataFrame:
         F.min("smallest").alias("smallest"),
     )
     contested = shingles.where((F.col("n_other") > 0) & F.col("smallest").isNotNull())
-    at_most = F.col("left") + F.col("matches") - 1
     return postings.join(lookup_table(contested), "shingle").where(
-        _enough(at_most, F.col("size") + F.col("smallest"), percent)
+        _enough(F.col("left"), F.col("size") + F.col("smallest"), percent)
     )
 
 
 def _verify(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    sets = profiles.where(F.col("matches") > 0).select("doc_id", "shingles")
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-    overlap = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-    sizes = F.size("of_a").cast("long") + F.size("of_b")
-    linked = both.where(_enough(overlap, sizes, percent))
+    """The linked pairs. Only those whose lengthened prefixes share enough get their whole sets.
+
+    Beyond the prefixes, two sets share at most what is left of the one that has more left.
+    """
+
+    def with_both(rows: DataFrame, *columns: Column | str) -> DataFrame:
+        side = profiles.where(F.col("matches") > 0).select("doc_id", F.struct("size", *columns))
+        return rows.select("a", "b").join(side.toDF("a", "x"), "a").join(side.toDF("b", "y"), "b")
+
+    x, y = F.col("x"), F.col("y")
+    sizes = x.size + y.size
+    rest = (F.col("size") - F.col("n_private") - F.size("prefix")).alias("rest")
+    at_most = F.size(F.array_intersect(x.prefix, y.prefix)) + F.greatest(x.rest, y.rest)
+    promising = with_both(pairs, "prefix", rest).where(_enough(at_most, sizes, percent))
+    overlap = F.size(F.array_intersect(x.shingles, y.shingles)).cast("long")
+    linked = with_both(promising, "shingles").where(_enough(overlap, sizes, percent))
     return linked.select("a", "b", (overlap / (sizes - overlap)).alias("jaccard"))
 
 

@@ -65,7 +65,9 @@ def test_prefixes_grow_only_where_that_saves_candidates():
     assert choose_matches(scattered_phrases, shortest_prefix=21) == 3
 
 
-def test_a_large_group_of_near_copies_takes_one_verification_each(spark, monkeypatch):
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """The number of candidates in each verification."""
     verified, verify = [], jaccard._verify
 
     def counting_verify(pairs, *arguments):
@@ -73,11 +75,22 @@ def test_a_large_group_of_near_copies_takes_one_verification_each(spark, monkeyp
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(jaccard, "_verify", counting_verify)
+    return verified
+
+
+def test_a_large_group_of_near_copies_takes_one_verification_each(spark, verified):
     rows = [(n, edited(prose(1, 200), n, 2)) for n in range(600)]
     assert {row.component_id for row in classes_of(documents(spark, rows)).collect()} == {0}
     assert sum(verified) < len(rows)
 
 
+def test_copies_edited_too_much_to_be_linked_do_not_meet_the_whole_group(spark, verified):
+    rows = [(n, edited(prose(1, 150), n, n % 7)) for n in range(600)]
+    n_classes = classes_of(documents(spark, rows)).select("component_id").distinct().count()
+    assert 50 < n_classes < 300
+    assert sum(verified) < 5 * len(rows)
+
+
 def test_the_threshold_is_inclusive_and_odd_rows_have_their_own_results(spark):
     long = prose(5, 100_000)
     rows = [
