@@ -27,7 +27,10 @@ REMOVED = "[REDACTED]"
 
 @dataclass(frozen=True)
 class Policy:
-    """A term is revealing if it discloses over ``max_disclosure`` in at least ``min_texts`` texts.
+    """A term is revealing if it discloses over ``max_disclosure`` of an entity.
+
+    Any rare word of a text would seem to, so the two must meet in at least ``min_texts`` texts. For
+    an entity that is in fewer, only the terms in it or within ``reach`` characters of it count.
 
     ``broader`` maps lower-case terms to more general ones, such as a town to its country. A number
     of four or more digits is generalised by masking its second half.
@@ -35,6 +38,7 @@ class Policy:
 
     max_disclosure: float = 0.9
     min_texts: int = 2
+    reach: int = 60
     broader: Mapping[str, str] = field(default_factory=dict)
 
     def generalise(self, term: Column) -> Column:
@@ -80,24 +84,27 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
 
 
-def revealing_terms(docs: DataFrame, entities: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def revealing_terms(docs: DataFrame, identifiers: DataFrame, policy: Policy) -> DataFrame:
     """Per ``text_hash``, each ``term`` above the limit, with its highest ``disclosure``.
 
-    ``entities`` lists the protected ``entity`` values of each ``text_hash``. Entities that occur in
-    the very same texts are counted as one, so that a mirrored address book does not pair each of
-    its addresses with each of its words.
+    Entities that occur in the very same texts are counted as one, so that a mirrored address book
+    does not pair each of its addresses with each of its words.
     """
-    holdings = checkpoint(entities.select("text_hash", F.xxhash64("entity").alias("id")).distinct())
+    found = identifiers.select(
+        "text_hash", F.xxhash64("entity").alias("id"), _surroundings(policy).alias("text")
+    )
     audience = F.struct(F.bit_xor("text_hash").alias("texts"), F.count("*").alias("n_texts"))
-    audiences = holdings.groupBy("id").agg(audience.alias("entity"))
-    supported = lookup_table(audiences.where(F.col("entity.n_texts") >= policy.min_texts))
-    holders = lookup_table(holdings.join(supported, "id").select("text_hash", "entity").distinct())
+    audiences = found.drop("text").distinct().groupBy("id").agg(audience.alias("entity"))
+    placed = checkpoint(found.join(lookup_table(audiences), "id"))
+    is_rare = F.col("entity.n_texts") < policy.min_texts
+    holders = lookup_table(placed.where(~is_rare).select("text_hash", "entity").distinct())
 
     corpus = texts(docs, text_hash())
     held = _terms(corpus.join(holders, "text_hash", "left_semi"), policy).distinct()
-    meetings = checkpoint(held.join(holders, "text_hash"))
+    nearby = _terms(placed.where(is_rare), policy, "entity").distinct()
+    meetings = checkpoint(held.join(holders, "text_hash").unionByName(nearby))
     pairs = meetings.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    pairs = checkpoint(pairs.where(F.col("n_both") >= policy.min_texts))
+    pairs = checkpoint(pairs.where(is_rare | (F.col("n_both") >= policy.min_texts)))
 
     wanted = lookup_table(pairs.select(F.xxhash64("term").alias("wanted")).distinct())
     everywhere = _terms(without(corpus, later_copies(docs)), policy)
@@ -117,12 +124,22 @@ def revealing_terms(docs: DataFrame, entities: DataFrame, policy: Policy = Polic
     )
 
 
-def _terms(rows: DataFrame, policy: Policy) -> DataFrame:
+def _surroundings(policy: Policy) -> Column:
+    """An identifier with the text around it, less any word that may have been cut in two."""
+
+    def whole_words(side: str, at_the_cut: str) -> Column:
+        trimmed = F.regexp_replace(side, at_the_cut, "")
+        return F.when(F.length(side) == policy.reach, trimmed).otherwise(F.col(side))
+
+    return F.concat(whole_words("before", f"^{TERM}"), "value", whole_words("after", rf"{TERM}\z"))
+
+
+def _terms(rows: DataFrame, policy: Policy, *keep: str) -> DataFrame:
     """Each different term of each text, and each different generalisation of these."""
     own = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0)).alias("own")
     broader = F.array_compact(F.transform("own", lambda term: F.lower(policy.generalise(term))))
-    both = rows.select("text_hash", own).withColumn("terms", F.array_union("own", broader))
-    return both.select("text_hash", F.explode_outer("terms").alias("term"))
+    both = rows.select("text_hash", *keep, own).withColumn("terms", F.array_union("own", broader))
+    return both.select("text_hash", *keep, F.explode_outer("terms").alias("term"))
 
 
 def _term_spans(docs: DataFrame, identifiers: DataFrame, policy: Policy) -> DataFrame:
@@ -142,7 +159,7 @@ def _term_spans(docs: DataFrame, identifiers: DataFrame, policy: Policy) -> Data
 
 def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
     """The sorted spans of the texts that have any, without terms inside an identifier."""
-    identifiers = checkpoint(find_identifiers(docs))
+    identifiers = checkpoint(find_identifiers(docs, policy.reach))
     masked = identifiers.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     fields = ["start", "rank", "end", "kind", "replacement", "byte_start", "byte_end"]
     earlier = Window.partitionBy(*KEY).orderBy("start", "rank")

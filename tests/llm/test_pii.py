@@ -56,6 +56,7 @@ def test_guarded_patterns_match_like_the_plain_ones(spark):
     bits += ["4111 1111 1111 1111", "4111111111111112", "7", "é", "😀", "x@y.z", "9.9.9.9"]
     texts = ["".join(random.Random(n).choices(bits, k=14)) for n in range(1500)]
     found = find_spans(documents(spark, enumerate(texts)), Policy(min_texts=10_000))
+    found = found.selectExpr("doc_id", "filter(spans, span -> span.kind != 'term') AS spans")
     actual = [[(s.kind, s.start, s.end) for s in row.spans] for row in sorted(found.collect())]
     assert actual == [identifiers(text) for text in texts]
 
@@ -101,11 +102,18 @@ def test_a_term_is_generalised_if_that_is_safe_and_removed_if_not(spark):
     }
 
 
+def test_an_identifier_in_a_single_text_is_revealed_only_by_rare_terms_close_to_it(spark):
+    usual = "write to us at once " * 4
+    rows = [(1, f"Faraway Qx {usual}Zoë at qx@x.test {usual}faraway"), (2, usual), (3, "x test")]
+    cleaned = sanitise(documents(spark, rows)).where("doc_id = 1").first().text
+    assert cleaned == f"Faraway [REDACTED] {usual}[REDACTED] at [EMAIL] {usual}faraway"
+
+
 def test_odd_rows_keep_their_columns_and_need_no_python(spark):
     long = "a" * 300_000 + " " + "1 " * 100_000 + "x@" + "y." * 50_000 + "z"
     rows = [(1, None), (2, ""), (None, "é a@b.c"), (3, "1.2.3.4!"), (3, "1.2.3.4!"), (3, "none")]
     docs = documents(spark, [*rows, (4, "call +1.202.55.101 99 now"), (5, long)])
-    cleaned = sanitise(docs)
+    cleaned = sanitise(docs, Policy(reach=0))
     assert cleaned.columns == docs.columns
     assert_same_rows(
         cleaned.select("doc_id", "text"),
