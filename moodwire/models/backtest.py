@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.periods import month_start
-from moodwire.functions.tone import mean_tone, summed_totals, tone_totals
-from moodwire.models.market import market_returns
+from moodwire.models.market import market_returns, tone_moves
 from moodwire.operators.joins import lookup_table
-from moodwire.operators.theme_join import ARTICLE, explode_themes, with_theme_lists
 from moodwire.operators.top import top_per_group
 from moodwire.plans.themes.series import DAY
 from moodwire.sources.tables import read_gkg, read_mentions, read_returns
@@ -17,21 +15,6 @@ from moodwire.workspace import checkpoint
 MIN_SPREAD = 1e-6
 
 
-def tone_moves(mentions: DataFrame, gkg: DataFrame) -> DataFrame:
-    """Each theme's ``move``: its mean tone on a day minus that of the calendar day before.
-
-    A mention only gets the themes of the crawls made by its own day.
-    """
-    dated = mentions.dropna(subset=[DAY, "mention_doc_tone"])
-    paired = with_theme_lists(dated.groupBy(ARTICLE, DAY).agg(*tone_totals()), gkg, by=["gkg_date"])
-    known = explode_themes(paired.where(F.col("gkg_date") <= F.col(DAY)))
-    in_order = Window.partitionBy("theme").orderBy(DAY)
-    follows = F.datediff(DAY, F.lag(DAY).over(in_order)) == 1
-    move = F.when(follows, mean_tone() - F.lag(mean_tone()).over(in_order))
-    daily = known.groupBy("theme", DAY).agg(*summed_totals(weight="copies"))
-    return daily.select("theme", DAY, move.alias("move")).dropna()
-
-
 def monthly_lines(pairs: DataFrame, n_themes: int, min_pairs: int) -> DataFrame:
     """Per ``month``, the lines of return on move of the themes best correlated before it."""
     last_month = F.lit(pairs.agg(F.max("month").cast("string")).first()[0]).cast("date")

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodwire.functions.tone import pooled_tone
+from moodwire.functions.tone import mean_tone, pooled_tone, summed_totals, tone_totals
 from moodwire.operators.joins import lookup_table
+from moodwire.operators.theme_join import ARTICLE, explode_themes, with_theme_lists
 from moodwire.plans.themes.series import DAY, daily_tones
-from moodwire.sources.tables import read_returns
+from moodwire.sources.tables import read_gkg, read_mentions, read_returns
 from moodwire.workspace import checkpoint
 
 TEST = ["theme", "lag"]
@@ -26,12 +27,27 @@ def market_returns(returns: DataFrame) -> DataFrame:
     return per_security.groupBy("trading_day").agg(F.avg("own_return").alias("market_return"))
 
 
-def tone_return_signal(
-    spark: SparkSession, data_dir: str, tone_dir: str | None = None
-) -> DataFrame:
-    """Test which themes' daily tone leads the mean return of all securities."""
+def tone_moves(mentions: DataFrame, gkg: DataFrame) -> DataFrame:
+    """Each theme's ``move``: its mean tone on a day minus that of the calendar day before.
+
+    A mention only gets the themes of the crawls made by its own day.
+    """
+    dated = mentions.dropna(subset=[DAY, "mention_doc_tone"])
+    paired = with_theme_lists(dated.groupBy(ARTICLE, DAY).agg(*tone_totals()), gkg, by=["gkg_date"])
+    known = explode_themes(paired.where(F.col("gkg_date") <= F.col(DAY)))
+    in_order = Window.partitionBy("theme").orderBy(DAY)
+    follows = F.datediff(DAY, F.lag(DAY).over(in_order)) == 1
+    move = F.when(follows, mean_tone() - F.lag(mean_tone()).over(in_order))
+    daily = known.groupBy("theme", DAY).agg(*summed_totals(weight="copies"))
+    return daily.select("theme", DAY, move.alias("move")).dropna()
+
+
+def tone_return_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test which themes' daily changes of tone lead the mean return of all securities."""
     market = market_returns(read_returns(spark, data_dir)).toDF("trading_day", "daily_return")
-    return tone_lead_tests(daily_tones(spark, data_dir, tone_dir), market)
+    moves = tone_moves(read_mentions(spark, data_dir), read_gkg(spark, data_dir))
+    as_totals = moves.withColumns({"tone_sum": F.col("move"), "n_toned": F.lit(1)})
+    return tone_lead_tests(as_totals, market)
 
 
 def tone_before_returns(
