@@ -5,8 +5,8 @@ BPE models are supported, with or without byte fallback, but not user-defined sy
 """
 
 import os
-from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,15 +20,15 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from moodwire.llm.corpus import texts
 from moodwire.llm.viterbi import Segmenter
-from moodwire.llm.words import lists, offsets_of, ranges, slices
+from moodwire.llm.words import lists, offsets_of, slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # The mark that stands for a space in pieces, and the text that an unknown piece decodes to.
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
-# A worker remembers the ids of so many words of at most so many characters.
-MAX_REMEMBERED_WORDS = 400_000
-MAX_REMEMBERED_LENGTH = 32
+# A worker remembers the words that it has searched and their ids, up to this size.
+MAX_REMEMBERED_BYTES = 48 << 20
+SEARCHED = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.int32())})
 
 
 def encode(docs: DataFrame, model_file: str | None = None, carry: Sequence[str] = ()) -> DataFrame:
@@ -111,19 +111,15 @@ class Codec:
         self._surfaces = pa.array(surfaces, pa.binary())
         self._adds_space = model.normalize("a").startswith(SPACE)
         self._spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
-        self._remembered: dict[str, bytes] = {}
+        self._splits = _unspanned_pairs(self._ids)
+        self._remembered = SEARCHED.empty_table()
 
     def encode(self, batch: list[str]) -> pa.ListArray:
         """Search each different word of the batch once, and lay out the ids in text order."""
         words, text_starts = self._words([self._model.normalize(text).encode() for text in batch])
-        distinct, known = words.dictionary_encode(), self._remembered.get
-        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
-        packed = [known(word) or self._search(word) for word in spellings]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
-        which = distinct.indices.to_numpy()
-        in_order = ids[ranges(offsets_of(sizes)[which], sizes[which])]
-        return lists(in_order, np.diff(offsets_of(sizes[which])[text_starts]))
+        distinct = words.dictionary_encode()
+        by_word = self._ids_of(distinct.dictionary).take(distinct.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(text_starts), by_word.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         numbers = ids.flatten().fill_null(-1).to_numpy()
@@ -135,13 +131,14 @@ class Codec:
         return pa.array(decoded, pa.string())
 
     def _words(self, normalised: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-        """Cut before each run of spaces if no piece spans that place, since all paths meet there.
+        """Cut before spaces and punctuation where no piece can span, as all paths meet there.
 
         Also returns the number of words before each text and in all.
         """
         data = np.frombuffer(b"".join(normalised), np.uint8)
         bounds = offsets_of([len(text) for text in normalised])
         cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = self._splits[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cut[bounds] = True
         if not self._spans_words:
             first, second, third = SPACE.encode()
@@ -153,8 +150,18 @@ class Codec:
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
         return words, np.searchsorted(cuts, bounds)
 
-    def _search(self, word: str) -> bytes:
-        ids = array("i")
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        ids = [self._search(word) for word in new.to_numpy(zero_copy_only=False)]
+        searched = pa.table({"word": new, "ids": ids}, schema=SEARCHED)
+        if self._remembered.nbytes + searched.nbytes <= MAX_REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, searched]).combine_chunks()
+        both = pa.concat_tables([known, searched])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _search(self, word: str) -> list[int]:
+        ids = []
         for certain in self.segmenter.stream(word):
             for piece in certain:
                 if piece in self._ids:
@@ -163,10 +170,16 @@ class Codec:
                     ids.extend(self._byte_ids[byte] for byte in piece.encode())
                 elif not ids or ids[-1] != self._model.unk_id():
                     ids.append(self._model.unk_id())
-        packed = ids.tobytes()
-        if len(word) <= MAX_REMEMBERED_LENGTH and len(self._remembered) < MAX_REMEMBERED_WORDS:
-            self._remembered[word] = packed
-        return packed
+        return ids
+
+
+def _unspanned_pairs(pieces: Collection[str]) -> np.ndarray:
+    """For each pair of bytes, whether the second is a piece and no piece holds the two."""
+    unspanned = np.zeros((256, 256), bool)
+    unspanned[:, [byte for byte in range(128) if chr(byte) in pieces]] = True
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        unspanned[pair] = False
+    return unspanned.ravel()
 
 
 def _is_unigram(model: sentencepiece.SentencePieceProcessor) -> bool:
