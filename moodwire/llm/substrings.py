@@ -4,16 +4,17 @@ A word is repeated if it lies in a window of ``min_words`` words that also start
 document with a smaller id, or further up in its own. Words are the runs between ASCII white space.
 
 Every window chooses its k-gram with the smallest hash as its *anchor* (winnowing: Schleimer,
-Wilkerson and Aiken, 2003). Equal windows choose alike, and neighbouring ones mostly do, so about one
-word in seven starts an anchor. Anchors that occur more than once become *seeds*, which carry the
-words of their windows on either side. Each seed is joined to the first one of its anchor, never to
-all others, and the match is extended to the left and to the right, word by word.
+Wilkerson and Aiken, 2003). Equal windows choose alike, and neighbouring ones mostly do, so about
+one word in seven starts an anchor. Anchors that occur more than once become *seeds*, which carry
+the words of their windows on either side. Each seed is joined to the first one of its anchor, never
+to all others, and the match is extended to the left and to the right, word by word.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -85,8 +86,9 @@ class _Anchors:
     def __init__(self, rows: pa.Table, min_words: int, anchor_words: int):
         is_copy = rows["original_id"].is_valid()
         self.copies, self.min_words = rows.filter(is_copy), min_words
-        rows = rows.filter(pc.invert(is_copy))
-        self.rows, self.words, self.width = rows, Words(rows["text"]), anchor_words
+        distinct = rows.filter(pc.invert(is_copy)).group_by([*KEY, "text"], use_threads=False)
+        in_order = distinct.aggregate([]).sort_by([(name, "ascending") for name in KEY])
+        self.rows, self.words, self.width = in_order, Words(in_order["text"]), anchor_words
         grams, windows = self.words.gram_hashes(anchor_words), self.words.window_starts(min_words)
         # With the position in the low half, one minimum finds the leftmost smallest hash.
         low_half = np.uint64(2**32 - 1)
@@ -101,20 +103,28 @@ class _Anchors:
         self.keys = grams[self.starts]
 
     def finish(self, counts: np.ndarray) -> pa.Table:
-        """The seeds. Both flanks run outwards from the anchor."""
+        """The block's seeds, whose flanks run outwards from the anchor, and its own matches.
+
+        A seed that equals an earlier one of the block to the ends of both flanks is matched right
+        here. So a much-repeated passage leaves each block once.
+        """
         words, shared = self.words, counts > 1
-        starts, n_left, n_right = self.starts[shared], self.n_left[shared], self.n_right[shared]
-        owner = words.owner[starts]
+        at, n_left, n_right = self.starts[shared], self.n_left[shared], self.n_right[shared]
+        owner = words.owner[at]
         seeds = pa.table(
             {
                 **{name: self.rows[name].take(owner) for name in KEY},
-                "position": starts - words.offsets[owner],
+                "position": at - words.offsets[owner],
                 "anchor": self.keys[shared].view(np.int64),
-                "left": words.joined(ranges(starts - 1, n_left, step=-1), n_left),
-                "right": words.joined(ranges(starts + self.width, n_right), n_right),
+                "left": words.joined(ranges(at - 1, n_left, step=-1), n_left),
+                "right": words.joined(ranges(at + self.width, n_right), n_right),
             }
         )
-        return pa.concat_tables([seeds, self._whole_copies()], promote_options="default")
+        first = _first_equal_row(seeds.select(["anchor", "left", "right"]))
+        again, starts, ends = first < np.arange(len(first)), at - n_left, at + self.width + n_right
+        matches = self._chain(starts[again], ends[again], starts[first[again]])
+        parts = [seeds.filter(~again), matches, self._whole_copies()]
+        return pa.concat_tables(parts, promote_options="default")
 
     def _whole_copies(self) -> pa.Table:
         """A later copy of a text is one match, and can be the first place of nothing."""
@@ -123,6 +133,27 @@ class _Anchors:
         columns = [*self.copies.select(KEY), zeros, n_words, self.copies["original_id"], zeros]
         return pa.table(columns, [*KEY, *MATCH]).filter(n_words >= self.min_words)
 
+    def _chain(self, starts: np.ndarray, ends: np.ndarray, sources: np.ndarray) -> pa.Table:
+        """Overlapping matches as one, with positions counted within their texts."""
+        opens = starts >= np.append(0, ends)[:-1]
+        starts, ends, sources = starts[opens], ends[np.roll(opens, -1)], sources[opens]
+        owner, source = self.words.owner[starts], self.words.owner[sources]
+        offsets = self.words.offsets
+        return pa.table(
+            {
+                **{name: self.rows[name].take(owner) for name in KEY},
+                "start": starts - offsets[owner],
+                "end": ends - offsets[owner],
+                "source_id": self.rows["doc_id"].take(source),
+                "source_start": sources - offsets[source],
+            }
+        )
+
+
+def _first_equal_row(rows: pa.Table) -> np.ndarray:
+    codes = [column.combine_chunks().dictionary_encode().indices.to_numpy() for column in rows]
+    return pd.Series(np.arange(len(rows))).groupby(codes, sort=False).transform("min").to_numpy()
+
 
 def _flank(name: str) -> Column:
     return F.array_remove(F.split(name, " "), "")
