@@ -43,10 +43,15 @@ def tone_moves(mentions: DataFrame, gkg: DataFrame) -> DataFrame:
 
 
 def tone_return_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test which themes' daily changes of tone lead the mean return of all securities."""
-    market = market_returns(read_returns(spark, data_dir)).toDF("trading_day", "daily_return")
+    """Test which themes' daily changes of tone lead the mean return of all securities.
+
+    Only the change on the eve of a trading day counts, as those of a weekend would cancel out.
+    """
+    market = market_returns(read_returns(spark, data_dir))
+    market = lookup_table(market.toDF("trading_day", "daily_return"))
     moves = tone_moves(read_mentions(spark, data_dir), read_gkg(spark, data_dir))
-    as_totals = moves.withColumns({"tone_sum": F.col("move"), "n_toned": F.lit(1)})
+    on_eves = moves.join(market, F.date_add(DAY, 1) == F.col("trading_day"), "left_semi")
+    as_totals = on_eves.withColumns({"tone_sum": F.col("move"), "n_toned": F.lit(1)})
     return tone_lead_tests(as_totals, market)
 
 

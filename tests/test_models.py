@@ -348,7 +348,24 @@ def test_every_article_and_theme_reaches_the_topic_model(spark):
     assert assign_topics(articles, model).where("topic_share >= 0.5").count() == 300
 
 
-@runs(tone_return_signal, on=["medium"])
-def test_few_of_all_themes_lead_the_market(result):
-    assert result.num_rows > 100
-    assert sum(result["leads"].to_pylist()) < result.num_rows / 20
+@runs(tone_return_signal, on=["large"])
+def test_the_theme_that_best_foretells_the_market_is_one_of_few_leads(result, data_dir):
+    (best,) = sql_rows(
+        data_dir,
+        """
+        WITH tones AS (
+            SELECT theme, mention_time_date AS day, avg(mention_doc_tone) AS tone
+            FROM $theme_rows GROUP BY ALL
+        )
+        SELECT later.theme, 1 AS lag
+        FROM tones later
+        JOIN tones earlier ON earlier.theme = later.theme AND earlier.day + 1 = later.day
+        JOIN (SELECT trading_day, avg(daily_return) AS gain FROM stock_returns GROUP BY ALL)
+            ON trading_day = later.day + 1
+        GROUP BY later.theme HAVING count(*) >= 60
+        ORDER BY regr_r2(gain, later.tone - earlier.tone) * count(*) DESC LIMIT 1
+        """,
+    )
+    leads = rows_of(result.filter(result["leads"]).select(["theme", "lag"]))
+    assert best in leads
+    assert len(leads) < result.num_rows / 100
