@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from moodwire.llm.corpus import KEY, join_findings, later_copies, texts
 from moodwire.llm.counting import map_with_counts
-from moodwire.llm.words import Words, covered, ranges, slices
+from moodwire.llm.words import MULTIPLIER, Words, covered, ranges, slices
 from moodwire.operators.joins import broadcast_if_small
 from moodwire.workspace import checkpoint, stored
 
@@ -100,7 +100,8 @@ class _Anchors:
         self.starts, first, n_windows = np.unique(chosen, return_index=True, return_counts=True)
         self.n_left = self.starts - windows[first]
         self.n_right = min_words - anchor_words - self.n_left + n_windows - 1
-        self.keys = grams[self.starts]
+        # Smallest hashes crowd at the low end, and would all be counted by the same few shards.
+        self.keys = grams[self.starts] * MULTIPLIER
 
     def finish(self, counts: np.ndarray) -> pa.Table:
         """The block's seeds, whose flanks run outwards from the anchor, and its own matches.
