@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from moodwire.llm.corpus import KEY, join_findings, later_copies, texts
 from moodwire.llm.counting import map_with_counts
 from moodwire.llm.words import MULTIPLIER, Words, covered, ranges, slices
-from moodwire.operators.joins import broadcast_if_small
+from moodwire.operators.joins import broadcast_if_small, lookup_table
 from moodwire.workspace import checkpoint, stored
 
 SEED = "doc_id long, text_hash long, position long, anchor long, left string, right string"
@@ -47,7 +47,9 @@ def maximal_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
 
     flank_words = min_words - anchor_words
     extended = _extend(found.where(F.isnotnull("anchor")).drop(*MATCH))
-    rematched = _extend(_unmatched_windows(extended, flank_words))
+    windows = _unmatched_windows(extended, flank_words)
+    shared = lookup_table(windows.groupBy("anchor").count().where(F.col("count") > 1))
+    rematched = _extend(stored(windows.join(shared, "anchor", "left_semi"), "seeds"))
     matches = (
         extended.drop("anchor")
         .unionByName(rematched.drop("anchor"))
