@@ -50,6 +50,8 @@ def encode(docs: DataFrame, model_file: str | None = None, carry: Sequence[str]
             same = pc.equal(codec.decode(ids), batch["text"])
             rest = batch.drop_columns("text")
             yield rest.append_column("ids", ids).append_column("round_trips", same)
+            # Arrow would keep all that it ever used, on top of what the codec remembers.
+            pa.default_memory_pool().release_unused()
 
     rows = texts(docs, *map(F.col, carry))
     schema = StructType(rows.drop("text").schema.fields[:])
@@ -155,8 +157,8 @@ class Codec:
         new = words.filter(pc.invert(pc.is_in(words, known["word"])))
         ids = [self._search(word) for word in new.to_numpy(zero_copy_only=False)]
         searched = pa.table({"word": new, "ids": ids}, schema=SEARCHED)
-        if self._remembered.nbytes + searched.nbytes <= MAX_REMEMBERED_BYTES:
-            self._remembered = pa.concat_tables([self._remembered, searched]).combine_chunks()
+        if len(new) and self._remembered.nbytes + searched.nbytes <= MAX_REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, searched])
         both = pa.concat_tables([known, searched])
         return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
 
