@@ -1,18 +1,18 @@
 """Joins that treat null as a value, and broadcasting behind a size check."""
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.workspace import checkpoint
 
 # For narrow rows (ids, names, a few figures) this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
-# A narrow row takes about as much memory as this many hashes.
-HASHES_PER_ROW = 4
+# A Bloom filter has at most this many words of 64 bits, and a value sets so many bits in one.
+FILTER_WORDS = 1 << 20
+BITS_PER_VALUE = 4
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
@@ -40,14 +40,33 @@ def not_matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) ->
 
 
 def possibly_matching(rows: DataFrame, columns: Sequence[str], values: DataFrame) -> DataFrame:
-    """At least those ``rows`` whose ``columns`` equal a row of ``values``.
+    """At least those ``rows`` whose ``columns`` equal a row of ``values``, without a shuffle.
 
-    Only 64-bit hashes are compared, so that long values such as URLs can be broadcast and a large
-    table is thinned where it is read. A later join has to decide exactly.
+    The values are folded into a Bloom filter, whose size is bounded however many and long they are,
+    so a large table is always thinned where it is read. Of the other rows, about one in 300 passes
+    at three million values and one in 16 at ten million. A later join has to decide exactly.
     """
-    hashes = values.select(F.xxhash64(*values.columns).alias("_hash")).distinct()
-    wanted = broadcast_if_small(hashes, math.ceil(values.count() / HASHES_PER_ROW))
-    return rows.join(wanted, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
+    value_hash = F.col("_hash")
+    word = F.shiftrightunsigned(value_hash, 32) % FILTER_WORDS
+    bloom_filter = (
+        values.select(F.xxhash64(*values.columns).alias("_hash"))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(_bits_of(value_hash)).alias("_bits"))
+    )
+    all_set = _bits_of(value_hash).bitwiseAND(F.bitwise_not("_bits")) == 0
+    # Words are unique. The optimiser would push a semi-join below the hash and repeat it per bit.
+    return (
+        rows.withColumn("_hash", F.xxhash64(*columns))
+        .join(F.broadcast(bloom_filter), (word == F.col("_word")) & all_set)
+        .drop("_hash", "_word", "_bits")
+    )
+
+
+def _bits_of(value_hash: Column) -> Column:
+    """A word in which each of the hash's lowest groups of six bits has set one bit."""
+    places = (F.shiftright(value_hash, 6 * n).bitwiseAND(63) for n in range(BITS_PER_VALUE))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
 def _filter_join(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:

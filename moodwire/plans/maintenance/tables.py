@@ -34,8 +34,8 @@ class MergedMentions:
         """Insert the typed rows of the distinct ``lines`` that equal no stored row.
 
         Different lines can give equal rows, as two sentences of one article do; all of them are
-        inserted. The stored table is scanned for the hashes of the delivery's rows, and only the
-        few rows that have one are shuffled and compared in full.
+        inserted. The stored table is read through a Bloom filter of the delivery's rows, and only
+        the few rows that pass are shuffled and compared in full.
 
         Returns the whole table, with ``is_new`` for the rows that this call inserted.
         """

@@ -45,12 +45,13 @@ ROUTED_REPORTS = [
 
 @pytest.fixture(scope="module", autouse=True)
 def small_limits(spark):
-    """Makes small tables look large: a few rows are a hot key, and nothing may be broadcast."""
+    """Makes small tables look large: few rows are a hot key, fill a filter or bar a broadcast."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "ROWS_PER_PART", 3)
         patch.setattr(theme_join, "MAX_CRAWLS", 2)
         patch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+        patch.setattr(joins, "FILTER_WORDS", 1)
         yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
