@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.operators.joins import broadcast_if_small
-from moodwire.sources.commits import CommitLog
+from moodwire.sources.commits import COMPACT_AFTER, CommitLog
 from moodwire.sources.feeds import Feed
 from moodwire.sources.folders import Folder
 from moodwire.workspace import checkpoint
@@ -61,7 +61,9 @@ class IncrementalLoader:
         return write
 
     def record(self, files: DataFrame, write: str) -> None:
+        """Publish a stored write. The ledger is folded in time, so a load opens few folders."""
         self.ledger.append(files, write)
+        self.ledger.compact(COMPACT_AFTER)
 
     def table(self) -> DataFrame:
         return self.rows.written_as(self.ledger.labels())

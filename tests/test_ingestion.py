@@ -7,6 +7,7 @@ import pytest
 from moodwire.plans.ingestion.load import import_table, ingest_feeds, reload_mentions, run_ingestion
 from moodwire.plans.ingestion.quality import feed_gaps, feed_quarantine
 from moodwire.plans.ingestion.resume import load_new_files
+from moodwire.sources import loads
 from moodwire.sources.archive import archive_files, read_archive
 from moodwire.sources.feeds import FEEDS, MENTIONS
 from moodwire.sources.files import list_files, read_files
@@ -160,6 +161,19 @@ def test_a_write_that_was_never_recorded_is_neither_seen_nor_doubled(
     assert_same_rows(resumed.table(), sql_rows(awkward_dir, "FROM $typed_mentions"))
 
 
+def test_the_ledger_is_folded_and_still_knows_every_load(
+    spark, awkward_dir, output_dir, monkeypatch
+):
+    monkeypatch.setattr(loads, "COMPACT_AFTER", 2)
+    lines = read_archive(spark, awkward_dir, MENTIONS)
+    loader = IncrementalLoader(spark, output_dir, MENTIONS)
+    assert [loader.load(lines, 1) for _ in range(3)] == [1, 1, 1]
+    assert len({path.rpartition("/")[0] for path in loader.ledger.read().inputFiles()}) == 1
+    assert loader.load(lines) > 0
+    assert loader.load(lines) == 0
+    assert_same_rows(loader.table(), sql_rows(awkward_dir, "FROM $typed_mentions"))
+
+
 def test_accepted_and_quarantined_lines_together_are_the_input(spark, awkward_dir, output_dir):
     reasons = {row.reason for row in feed_quarantine(spark, awkward_dir, output_dir).collect()}
     assert reasons == {"field_count", "event_id", "date", "identifier", "number", "coordinates"}
