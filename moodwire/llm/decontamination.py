@@ -5,8 +5,8 @@ as they are written and once with placeholders. A question with new values still
 its template. But so may a formulaic text about something else, so the slots are checked: a true
 variant replaces a value by the same new value wherever the question repeats it.
 
-Everything is DataFrame functions. The texts are read once and only matching windows are shuffled,
-as long as the benchmark's windows are few enough to be broadcast.
+Everything is DataFrame functions. The texts are read once, and only the windows that pass a Bloom
+filter of the benchmark's can reach a shuffle, so the benchmark need not fit in a broadcast.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from moodwire.llm.corpus import KEY, join_findings, text_hash, texts, whole_text, without
 from moodwire.llm.grams import each_position, window_hash, window_words
 from moodwire.llm.slots import NAME, NUMBER, is_slot, slot_value, with_template
-from moodwire.operators.joins import broadcast_if_small
+from moodwire.operators.joins import broadcast_if_small, possibly_matching
 from moodwire.workspace import checkpoint
 
 FORMS = ("plain", "typed")
@@ -48,10 +48,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """
     items = checkpoint(_items(benchmark, matching))
     n_tokens, widths = items.agg(F.sum("item.length"), F.collect_set("width")).first()
-    index = broadcast_if_small(_item_windows(items, widths), len(FORMS) * (n_tokens or 0))
+    index = _item_windows(items, widths)
     item_tokens = items.select("item", F.posexplode(F.arrays_zip(*FORMS)).alias("place", "wanted"))
 
-    hits = _text_windows(docs, sorted(widths) or [matching.window]).join(index, "window")
+    windows = _text_windows(docs, sorted(widths) or [matching.window])
+    likely = possibly_matching(windows, ["window"], index.select("window"))
+    hits = likely.join(broadcast_if_small(index, len(FORMS) * (n_tokens or 0)), "window")
     seen = F.posexplode(F.slice(F.arrays_zip(*FORMS), 1, "width")).alias("ahead", "seen")
     aligned = (
         hits.select("*", seen)

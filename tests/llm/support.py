@@ -52,6 +52,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """How many rows each shuffle wrote when ``rows`` were collected."""
+    counts, waiting = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        elif step.nodeName() == "Exchange":
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        waiting.extend(step.children().apply(n) for n in range(step.children().size()))
+    return counts
+
+
 def assert_agrees_with(result: pa.Table, name: str, data_dir: str) -> None:
     """The columns that the SQL definition ``name`` states have its types and its rows."""
     with duckdb.connect() as connection:

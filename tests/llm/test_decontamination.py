@@ -1,8 +1,9 @@
 """Benchmark decontamination. All questions are made up for the tests."""
 
-from moodwire.llm.decontamination import decontaminate, flag_documents
+from moodwire.llm.decontamination import decontaminate, find_leaks, flag_documents
+from moodwire.operators import joins
 from tests.compare import assert_same_rows
-from tests.llm.support import documents, plan_of, prose
+from tests.llm.support import documents, plan_of, prose, shuffled_rows
 
 QUESTION = (
     "{} walks {} {} to the market every day and {} walks {} {} to the school nearby. "
@@ -43,6 +44,17 @@ def test_a_table_of_other_numbers_is_no_variant(spark):
     assert_same_rows(decontaminate(docs, benchmark(spark, [(1, item)])).select("doc_id"), [(2,)])
 
 
+def test_a_benchmark_too_large_to_broadcast_does_not_shuffle_clean_windows(
+    spark, settings, monkeypatch
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    rows = [(0, ORIGINAL), *((n, prose(n, 1000)) for n in range(1, 30))]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark))
+    assert [(row.doc_id, row.item_id) for row in leaks.collect()] == [(0, 7)]
+    assert 0 < max(shuffled_rows(leaks)) < 500
+
+
 def test_odd_rows_and_odd_items_without_broadcasts_or_python(spark, as_if_large):
     items = benchmark(spark, [(7, ORIGINAL), (7, ORIGINAL), (None, SHORT), (9, None), (9, "is")])
     long = f"{prose(1, 30_000)} {ORIGINAL}"
