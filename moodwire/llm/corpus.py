@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.operators.joins import lookup_table
+from moodwire.operators.joins import broadcast_if_small, lookup_table, possibly_matching
 from moodwire.workspace import checkpoint
 
 # What a finding is filed under. The hash keeps different texts apart if an id is null or reused.
@@ -42,6 +42,16 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_findings(docs, lookup_table(unwanted.select(KEY)), "left_anti")
 
 
+def texts_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The :data:`KEY` and ``text`` of the rows whose ``text_hash`` occurs in ``wanted``.
+
+    If the hashes are too many to broadcast, a Bloom filter thins the texts before their shuffle.
+    """
+    hashes = checkpoint(wanted.select("text_hash").distinct())
+    likely = possibly_matching(texts(docs, text_hash()), ["text_hash"], hashes)
+    return likely.join(broadcast_if_small(hashes, hashes.count()), "text_hash")
+
+
 def later_copies(docs: DataFrame) -> DataFrame:
     """The :data:`KEY` of each text that a smaller id has too, with the smallest as ``original_id``.
 

@@ -15,9 +15,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.llm.corpus import KEY, join_findings, later_copies, text_hash, texts, without
+from moodwire.llm.corpus import (
+    KEY,
+    join_findings,
+    later_copies,
+    text_hash,
+    texts,
+    texts_among,
+    without,
+)
 from moodwire.llm.identifiers import PATTERNS, find_identifiers, occurrences
-from moodwire.operators.joins import broadcast_if_small, lookup_table
+from moodwire.operators.joins import broadcast_if_small, lookup_table, possibly_matching
 from moodwire.workspace import checkpoint
 
 TERM = r"[\p{L}\p{M}\p{N}]++"
@@ -97,18 +105,18 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, policy: Policy) ->
     audiences = found.drop("text").distinct().groupBy("id").agg(audience.alias("entity"))
     placed = checkpoint(found.join(lookup_table(audiences), "id"))
     is_rare = F.col("entity.n_texts") < policy.min_texts
-    holders = lookup_table(placed.where(~is_rare).select("text_hash", "entity").distinct())
+    shared = placed.where(~is_rare).select("text_hash", "entity")
+    holders = lookup_table(shared.distinct())
 
-    corpus = texts(docs, text_hash())
-    held = _terms(corpus.join(holders, "text_hash", "left_semi"), policy).distinct()
+    held = _terms(texts_among(docs, shared), policy).distinct()
     nearby = _terms(placed.where(is_rare), policy, "entity").distinct()
     meetings = checkpoint(held.join(holders, "text_hash").unionByName(nearby))
     pairs = meetings.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
     pairs = checkpoint(pairs.where(is_rare | (F.col("n_both") >= policy.min_texts)))
 
-    wanted = lookup_table(pairs.select(F.xxhash64("term").alias("wanted")).distinct())
+    corpus = texts(docs, text_hash())
     everywhere = _terms(without(corpus, later_copies(docs)), policy)
-    counted = everywhere.join(wanted, F.xxhash64("term") == F.col("wanted"), "left_semi")
+    counted = possibly_matching(everywhere, ["term"], pairs.select("term"))
     spread = checkpoint(counted.groupBy("term").agg(F.count("*").alias("n_term")))
     prior = F.col("entity.n_texts") / max(corpus.select("text_hash").distinct().count(), 1)
     disclosure = F.try_divide(F.log(F.col("n_both") / F.col("n_term") / prior), -F.log(prior))
@@ -144,8 +152,7 @@ def _terms(rows: DataFrame, policy: Policy, *keep: str) -> DataFrame:
 
 def _term_spans(docs: DataFrame, identifiers: DataFrame, policy: Policy) -> DataFrame:
     revealing = checkpoint(revealing_terms(docs, identifiers, policy))
-    affected = lookup_table(revealing.select("text_hash").distinct())
-    words = occurrences(texts(docs, text_hash()).join(affected, "text_hash"), {"term": TERM})
+    words = occurrences(texts_among(docs, revealing), {"term": TERM})
     safe = F.when(F.col("disclosure").isNull(), F.col("broader"))
     return (
         words.withColumn("term", F.lower("value"))
