@@ -6,12 +6,18 @@ keys and their local counts to the shards that own them, as sorted and delta-cod
 adds them up and answers every parcel with bare counts in the same order, and a cogroup reunites the
 answers with the block. That is three to eight bytes per key.
 
-A key reaches its shard once per block however frequent it is, and nothing is broadcast. The numbers
-of blocks and shards follow the size of the corpus, so that of a group does not. All routing is by
+With millions of shards a parcel would hold a single key. So no sender addresses more than a few
+thousand: beyond that, parcels go to *relays*, each of which sums one wide range of keys for some
+blocks and then asks the shards of that range as if it were a block. One level of relays is needed
+from 32 GB on and suffices up to 128 TB.
+
+A key leaves a block once however frequent it is, and nothing is broadcast. The numbers of blocks,
+relays and shards follow the size of the corpus, so that of a group does not. All routing is by
 hashes of content, so a repeated task sends the same parcels.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -25,6 +31,8 @@ from moodwire.llm.words import offsets_of
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_SHARD = 2
+# The keys of a block or a relay are cut into at most about this many parcels.
+MAX_FAN_OUT = 4096
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 16
 PARCEL = "block long, shard long, gaps binary, counts binary"
@@ -60,7 +68,7 @@ def map_with_counts(
     n_bytes = docs.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     n_blocks = n_bytes // BLOCK_BYTES + 1
     key_bits = min(n_bytes.bit_length() + spare_bits, 64)
-    keys_per_shard = np.uint64((2**key_bits - 1) // (n_blocks // BLOCKS_PER_SHARD + 1))
+    widths = range_widths(key_bits, n_shards=n_blocks // BLOCKS_PER_SHARD + 1)
 
     def distinct_keys(block: Block) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(block.keys >> np.uint64(64 - key_bits), return_inverse=True)
@@ -68,26 +76,26 @@ def map_with_counts(
     def ask(rows: pa.Table) -> pa.Table:
         block = read(rows)
         keys, which = distinct_keys(block)
-        shards, sizes = np.unique(keys // keys_per_shard, return_counts=True)
-        return pa.table(
-            {
-                "block": pa.repeat(rows["block"][0], len(shards)),
-                "shard": shards.astype(np.int64),
-                "gaps": pack(_gaps(keys, sizes), sizes),
-                "counts": pack(np.bincount(which, block.weights), sizes),
-            }
-        )
+        return _parcels(rows["block"][0], keys, np.bincount(which, block.weights), widths[0])
 
     def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = read(rows)
-        counts, _ = unpack(answers.sort_by("shard")["counts"])
-        return block.finish(counts.astype(np.int64)[distinct_keys(block)[1]])
+        return block.finish(_in_key_order(answers)[distinct_keys(block)[1]])
 
     blocks = _in_blocks(docs, n_blocks, notes).groupBy("block")
-    answers = blocks.applyInArrow(ask, PARCEL).groupBy("shard").applyInArrow(_answer, ANSWER)
+    answers = _answers(blocks.applyInArrow(ask, PARCEL), widths)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
+def range_widths(key_bits: int, n_shards: int) -> list[int]:
+    """How many keys an addressee owns at each level of relays, and last how many a shard owns."""
+    n_hops = 1
+    while MAX_FAN_OUT**n_hops < n_shards:
+        n_hops += 1
+    fan_out = min(math.ceil(n_shards ** (1 / n_hops)), MAX_FAN_OUT)
+    return [(2**key_bits - 1) // n_shards * fan_out**level for level in reversed(range(n_hops))]
+
+
 def _in_blocks(docs: DataFrame, n_blocks: int, notes: DataFrame | None) -> DataFrame:
     rows, block = docs.withColumn("text_hash", text_hash()), F.pmod(F.xxhash64(*KEY), n_blocks)
     if notes is None:
@@ -102,13 +110,61 @@ def _in_blocks(docs: DataFrame, n_blocks: int, notes: DataFrame | None) -> DataF
     )
 
 
-def _answer(parcels: pa.Table) -> pa.Table:
-    gaps, sizes = unpack(parcels["gaps"])
-    running, firsts = np.cumsum(gaps), offsets_of(sizes)[:-1]
-    keys = running - np.repeat(running[firsts] - gaps[firsts], sizes)
-    which = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(which, unpack(parcels["counts"])[0])
-    return parcels.select(["block", "shard"]).append_column("counts", pack(totals[which], sizes))
+def _parcels(sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, width: int) -> pa.Table:
+    """Sorted ``keys`` and their ``counts``, as one row for each range of ``width`` keys."""
+    shards, sizes = np.unique(keys // np.uint64(width), return_counts=True)
+    return pa.table(
+        {
+            "block": pa.repeat(sender, len(shards)),
+            "shard": shards.astype(np.int64),
+            "gaps": pack(_gaps(keys, sizes), sizes),
+            "counts": pack(counts, sizes),
+        }
+    )
+
+
+class _Inbox:
+    """The parcels that reached a shard or a relay: their distinct ``keys`` and the ``sums``."""
+
+    def __init__(self, parcels: pa.Table):
+        gaps, self._sizes = unpack(parcels["gaps"])
+        running, firsts = np.cumsum(gaps), offsets_of(self._sizes)[:-1]
+        asked = running - np.repeat(running[firsts] - gaps[firsts], self._sizes)
+        self.keys, self._which = np.unique(asked, return_inverse=True)
+        self.sums = np.bincount(self._which, unpack(parcels["counts"])[0])
+        self._senders = parcels.select(["block", "shard"])
+
+    def reply(self, totals: np.ndarray) -> pa.Table:
+        """The answer to each parcel, given the corpus-wide count of each of ``keys``."""
+        return self._senders.append_column("counts", pack(totals[self._which], self._sizes))
+
+
+def _answers(parcels: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The answers to parcels that were cut by the first of ``widths``."""
+
+    def answer(received: pa.Table) -> pa.Table:
+        inbox = _Inbox(received)
+        return inbox.reply(inbox.sums)
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        inbox = _Inbox(received)
+        return _parcels(received["relay"][0], inbox.keys, inbox.sums, widths[1])
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Inbox(received).reply(_in_key_order(answers))
+
+    if len(widths) == 1:
+        return parcels.groupBy("shard").applyInArrow(answer, ANSWER)
+    fan_out = widths[0] // widths[1]
+    relay, wide_range = (F.floor(F.col(name) / fan_out) for name in ("block", "shard"))
+    relays = parcels.withColumn("relay", relay).groupBy("relay", "shard")
+    answers = _answers(relays.applyInArrow(pass_on, PARCEL), widths[1:])
+    by_relay = answers.withColumn("range", wide_range).groupBy("block", "range")
+    return relays.cogroup(by_relay).applyInArrow(pass_back, ANSWER)
+
+
+def _in_key_order(answers: pa.Table) -> np.ndarray:
+    return unpack(answers.sort_by("shard")["counts"])[0].astype(np.int64)
 
 
 def _gaps(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -8,9 +8,11 @@ from moodwire.operators import joins
 
 @pytest.fixture
 def as_if_large(monkeypatch: pytest.MonkeyPatch, settings) -> None:
-    """Many blocks, shards, slices and parts, and no broadcasts."""
+    """Many blocks, relays, shards, slices and parts, crowded filters and shuffled lookups."""
     monkeypatch.setattr(counting, "BLOCK_BYTES", 6_000)
+    monkeypatch.setattr(counting, "MAX_FAN_OUT", 12)
     monkeypatch.setattr(words, "SLICE_BYTES", 2_000)
     monkeypatch.setattr(jaccard, "DOCUMENTS_PER_PART", 3)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")

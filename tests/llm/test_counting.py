@@ -2,14 +2,17 @@
 
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from moodwire.llm.corpus import later_copies, texts
-from moodwire.llm.counting import map_with_counts, pack, unpack
+from moodwire.llm import counting
+from moodwire.llm.corpus import later_copies, text_hash, texts, texts_among
+from moodwire.llm.counting import map_with_counts, pack, range_widths, unpack
 from moodwire.llm.words import Words
 from tests.compare import assert_same_rows
 from tests.llm.support import documents, plan_of, prose
@@ -30,9 +33,22 @@ def test_words_are_split_at_ascii_white_space_only(batch):
     assert joined == [" ".join(re.findall(r"[^\x20\x09-\x0D]+", text)) for text in batch]
 
 
+@given(st.integers(1, 2**28), st.integers(4, 64))
+def test_ranges_nest_and_no_sender_has_too_many_addressees(n_shards, spare_bits):
+    key_bits = min((n_shards * counting.BLOCK_BYTES).bit_length() + spare_bits, 64)
+    widths = range_widths(key_bits, n_shards)
+    assert 1 <= (2**key_bits - 1) // widths[0] <= counting.MAX_FAN_OUT
+    for wide, narrow in pairwise(widths):
+        assert wide % narrow == 0
+        assert wide // narrow <= counting.MAX_FAN_OUT
+
+
+@pytest.mark.parametrize(("fan_out", "n_relay_levels"), [(4096, 0), (4, 1), (2, 2)])
 def test_every_block_learns_the_counts_of_the_whole_corpus_from_one_shuffle_of_texts(
-    spark, as_if_large
+    spark, as_if_large, monkeypatch, fan_out, n_relay_levels
 ):
+    monkeypatch.setattr(counting, "MAX_FAN_OUT", fan_out)
+
     class WordCounts:
         weights = None
 
@@ -48,7 +64,15 @@ def test_every_block_learns_the_counts_of_the_whole_corpus_from_one_shuffle_of_t
     counted = map_with_counts(docs, WordCounts, "word string, n long", 64, later_copies(docs))
     expected = Counter(word for _, text in rows for word in (text or "").split())
     assert set(counted.collect()) == set(expected.items())
-    assert "ReusedExchange" in plan_of(counted)
+    final_plan = plan_of(counted).partition("== Initial Plan ==")[0]
+    assert final_plan.count("FlatMapCoGroupsInArrow") == 1 + n_relay_levels
+    assert final_plan.count("ReusedExchange") == 1 + n_relay_levels
+
+
+def test_texts_that_pass_the_filter_by_chance_are_left_out(spark, as_if_large):
+    docs = documents(spark, [(n, prose(n, 3)) for n in range(300)] + [(None, prose(0, 3))])
+    found = texts_among(docs, texts(docs.where("doc_id < 100"), text_hash()))
+    assert_same_rows(found.select("doc_id"), [(None,), *((n,) for n in range(100))])
 
 
 def test_later_copies_point_to_the_smallest_id(spark):
