@@ -76,6 +76,25 @@ def similar_pairs(
     return _verify(_candidates(apart, percent), profiles, percent), _members(profiles, copies)
 
 
+def count_links(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Each document's ``n_links``: how many others it is linked to, exact copies included.
+
+    Copies are counted, not paired, but every link of :func:`similar_pairs` is verified. A text
+    without words and a row without an id have no links. Rows that agree in id and text count and
+    are reported once, and different texts under one id share their links.
+    """
+    pairs, members = similar_pairs(docs, shingle_words, percent)
+    members = checkpoint(members)
+    groups = checkpoint(members.groupBy("original_id").agg(F.count_distinct("doc_id").alias("n")))
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("original_id", "partner")
+    partners = pairs.select(both_ways).distinct().join(groups.toDF("partner", "n"), "partner")
+    reached = groups.unionByName(partners.drop("partner")).groupBy("original_id")
+    totals = lookup_table(reached.agg((F.sum("n") - 1).alias("n_links")))
+    return members.join(totals, "original_id", "left").select(
+        *KEY, F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Of each class, the row with the smallest id, unchanged.
 

@@ -1,12 +1,13 @@
 """The Jaccard join against all pairs compared by brute force."""
 
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from moodwire.llm import jaccard
-from moodwire.llm.jaccard import choose_matches, similar_pairs, similarity_classes
+from moodwire.llm.jaccard import choose_matches, count_links, similar_pairs, similarity_classes
 from tests.compare import assert_same_rows
 from tests.llm.support import documents, edited, prose
 
@@ -59,6 +60,16 @@ def test_classes_and_pairs_are_those_of_brute_force(spark, as_if_large, width, p
     assert_same_rows(pairs, all_links([(n, text) for text, n in first.items()], width, percent))
 
 
+def test_links_are_counted_as_by_brute_force_with_copies_and_odd_rows(spark):
+    rows = families()[:60]
+    rows += [(2000 + n, rows[n % 3 * 14][1]) for n in range(12)] + [(3000, ""), (3001, "")]
+    degrees = Counter(end for a, b, _ in all_links(rows, 5, 80) for end in (a, b))
+    odd = [rows[0], (None, rows[0][1]), (3002, None)]
+    counted = count_links(documents(spark, rows + odd)).select("doc_id", "n_links")
+    assert_same_rows(counted, [(n, degrees[n]) for n, _ in rows] + [(None, 0), (3002, 0)])
+    assert count_links(documents(spark, [])).count() == 0
+
+
 def test_prefixes_grow_only_where_that_saves_candidates():
     assert choose_matches(np.array([1] * 5 + [2] * 95), shortest_prefix=21) == 1
     scattered_phrases = np.array([1] * 10 + [n for n in range(2, 47) for _ in range(2)])
