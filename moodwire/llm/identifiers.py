@@ -17,7 +17,7 @@ PATTERNS = {
 }
 
 
-def find_identifiers(docs: DataFrame, reach: int = 0) -> DataFrame:
+def find_identifiers(docs: DataFrame) -> DataFrame:
     """The valid matches of :data:`PATTERNS`, each with its ``entity``: a spelling-free form.
 
     The parts of an IP address are at most 255, a card has 14 to 19 digits and passes the Luhn
@@ -33,23 +33,22 @@ def find_identifiers(docs: DataFrame, reach: int = 0) -> DataFrame:
     )
     spelling = F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(value))
     suspects = texts(docs, text_hash()).where(F.col("text").rlike("[0-9@]"))
-    found = occurrences(suspects, PATTERNS, reach).where(valid)
+    found = occurrences(suspects, PATTERNS).where(valid)
     return found.withColumn("entity", F.concat_ws(":", kind, spelling))
 
 
-def occurrences(rows: DataFrame, patterns: Mapping[str, str], reach: int = 0) -> DataFrame:
+def occurrences(rows: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     """The ``value`` of every leftmost, non-overlapping match of each ``kind``, once per text.
 
     ``start`` and ``end`` count code points and ``byte_start`` and ``byte_end`` UTF-8 bytes. They
     are running sums over the matches and the gaps between them, so no text is searched repeatedly.
-    ``before`` and ``after`` are up to ``reach`` code points of these gaps.
     """
 
     def pieces(kind: str, pattern: str) -> Column:
         values = F.regexp_extract_all("text", F.lit(pattern), 0).alias("values")
         return F.struct(F.lit(kind).alias("kind"), F.split("text", pattern).alias("gaps"), values)
 
-    gap, next_gap = (F.get("gaps", F.col("nth") + ahead) for ahead in (0, 1))
+    gap = F.get("gaps", F.col("nth"))
     so_far = Window.partitionBy(*KEY, "kind").orderBy("nth")
     return (
         rows.select(*KEY, F.inline(F.array(*(pieces(*each) for each in patterns.items()))))
@@ -59,8 +58,6 @@ def occurrences(rows: DataFrame, patterns: Mapping[str, str], reach: int = 0) ->
             "kind",
             "nth",
             "value",
-            F.right(gap, F.lit(reach)).alias("before"),
-            F.left(next_gap, F.lit(reach)).alias("after"),
             F.length(gap).alias("gap"),
             F.octet_length(gap).alias("byte_gap"),
         )
@@ -70,8 +67,6 @@ def occurrences(rows: DataFrame, patterns: Mapping[str, str], reach: int = 0) ->
             *KEY,
             "kind",
             "value",
-            "before",
-            "after",
             F.sum(F.col("gap") + F.length("value")).over(so_far).alias("end"),
             F.sum(F.col("byte_gap") + F.octet_length("value")).over(so_far).alias("byte_end"),
         )

@@ -37,8 +37,8 @@ REMOVED = "[REDACTED]"
 class Policy:
     """A term is revealing if it discloses over ``max_disclosure`` of an entity.
 
-    Any rare word of a text would seem to, so the two must meet in at least ``min_texts`` texts. For
-    an entity that is in fewer, only the terms in it or within ``reach`` characters of it count.
+    All terms of a text are judged, however far from the entity they stand. If the entity is in
+    ``min_texts`` texts or more, the two must meet in that many.
 
     ``broader`` maps lower-case terms to more general ones, such as a town to its country. A number
     of four or more digits is generalised by masking its second half.
@@ -46,7 +46,6 @@ class Policy:
 
     max_disclosure: float = 0.9
     min_texts: int = 2
-    reach: int = 60
     broader: Mapping[str, str] = field(default_factory=dict)
 
     def generalise(self, term: Column) -> Column:
@@ -98,31 +97,31 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, policy: Policy) ->
     Entities that occur in the very same texts are counted as one, so that a mirrored address book
     does not pair each of its addresses with each of its words.
     """
-    found = identifiers.select(
-        "text_hash", F.xxhash64("entity").alias("id"), _surroundings(policy).alias("text")
-    )
+    found = identifiers.select("text_hash", F.xxhash64("entity").alias("id")).distinct()
     audience = F.struct(F.bit_xor("text_hash").alias("texts"), F.count("*").alias("n_texts"))
-    audiences = found.drop("text").distinct().groupBy("id").agg(audience.alias("entity"))
-    placed = checkpoint(found.join(lookup_table(audiences), "id"))
-    is_rare = F.col("entity.n_texts") < policy.min_texts
-    shared = placed.where(~is_rare).select("text_hash", "entity")
-    holders = lookup_table(shared.distinct())
-
-    held = _terms(texts_among(docs, shared), policy).distinct()
-    nearby = _terms(placed.where(is_rare), policy, "entity").distinct()
-    meetings = checkpoint(held.join(holders, "text_hash").unionByName(nearby))
-    pairs = meetings.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    pairs = checkpoint(pairs.where(is_rare | (F.col("n_both") >= policy.min_texts)))
+    audiences = found.groupBy("id").agg(audience.alias("entity"))
+    holders = lookup_table(found.join(lookup_table(audiences), "id").drop("id").distinct())
+    held = _terms(checkpoint(texts_among(docs, identifiers).dropDuplicates(["text_hash"])), policy)
 
     corpus = texts(docs, text_hash())
     everywhere = _terms(without(corpus, later_copies(docs)), policy)
-    counted = possibly_matching(everywhere, ["term"], pairs.select("term"))
+    counted = possibly_matching(everywhere, ["term"], held.select("term"))
     spread = checkpoint(counted.groupBy("term").agg(F.count("*").alias("n_term")))
     prior = F.col("entity.n_texts") / max(corpus.select("text_hash").distinct().count(), 1)
-    disclosure = F.try_divide(F.log(F.col("n_both") / F.col("n_term") / prior), -F.log(prior))
+
+    def disclosure(n_both: Column) -> Column:
+        return F.try_divide(F.log(n_both / F.col("n_term") / prior), -F.log(prior))
+
+    # Two cannot meet in more texts than the rarer is in, so this bound loses no revealing pair.
+    at_most = disclosure(F.least("entity.n_texts", "n_term"))
+    meetings = checkpoint(
+        held.join(holders, "text_hash").join(spread, "term").where(at_most > policy.max_disclosure)
+    )
     revealing = (
-        pairs.join(spread, "term")
-        .select("entity", "term", disclosure.alias("disclosure"))
+        meetings.groupBy("entity", "term", "n_term")
+        .agg(F.count("*").alias("n_both"))
+        .where((F.col("entity.n_texts") < policy.min_texts) | (F.col("n_both") >= policy.min_texts))
+        .select("entity", "term", disclosure(F.col("n_both")).alias("disclosure"))
         .where(F.col("disclosure") > policy.max_disclosure)
     )
     return (
@@ -132,22 +131,12 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, policy: Policy) ->
     )
 
 
-def _surroundings(policy: Policy) -> Column:
-    """An identifier with the text around it, less any word that may have been cut in two."""
-
-    def whole_words(side: str, at_the_cut: str) -> Column:
-        trimmed = F.regexp_replace(side, at_the_cut, "")
-        return F.when(F.length(side) == policy.reach, trimmed).otherwise(F.col(side))
-
-    return F.concat(whole_words("before", f"^{TERM}"), "value", whole_words("after", rf"{TERM}\z"))
-
-
-def _terms(rows: DataFrame, policy: Policy, *keep: str) -> DataFrame:
+def _terms(rows: DataFrame, policy: Policy) -> DataFrame:
     """Each different term of each text, and each different generalisation of these."""
     own = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0)).alias("own")
     broader = F.array_compact(F.transform("own", lambda term: F.lower(policy.generalise(term))))
-    both = rows.select("text_hash", *keep, own).withColumn("terms", F.array_union("own", broader))
-    return both.select("text_hash", *keep, F.explode_outer("terms").alias("term"))
+    both = rows.select("text_hash", own).withColumn("terms", F.array_union("own", broader))
+    return both.select("text_hash", F.explode_outer("terms").alias("term"))
 
 
 def _term_spans(docs: DataFrame, identifiers: DataFrame, policy: Policy) -> DataFrame:
@@ -166,7 +155,7 @@ def _term_spans(docs: DataFrame, identifiers: DataFrame, policy: Policy) -> Data
 
 def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
     """The sorted spans of the texts that have any, without terms inside an identifier."""
-    identifiers = checkpoint(find_identifiers(docs, policy.reach))
+    identifiers = checkpoint(find_identifiers(docs))
     masked = identifiers.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     fields = ["start", "rank", "end", "kind", "replacement", "byte_start", "byte_end"]
     earlier = Window.partitionBy(*KEY).orderBy("start", "rank")

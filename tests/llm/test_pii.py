@@ -102,23 +102,23 @@ def test_a_term_is_generalised_if_that_is_safe_and_removed_if_not(spark):
     }
 
 
-def test_an_identifier_in_a_single_text_is_revealed_only_by_rare_terms_close_to_it(spark):
+def test_a_term_reveals_an_identifier_from_anywhere_in_the_text(spark):
     usual = "write to us at once " * 4
     rows = [(1, f"Faraway Qx {usual}Zoë at qx@x.test {usual}faraway"), (2, usual), (3, "x test")]
     cleaned = sanitise(documents(spark, rows)).where("doc_id = 1").first().text
-    assert cleaned == f"Faraway [REDACTED] {usual}[REDACTED] at [EMAIL] {usual}faraway"
+    assert cleaned == f"[REDACTED] [REDACTED] {usual}[REDACTED] at [EMAIL] {usual}[REDACTED]"
 
 
 def test_odd_rows_keep_their_columns_and_need_no_python(spark):
     long = "a" * 300_000 + " " + "1 " * 100_000 + "x@" + "y." * 50_000 + "z"
     rows = [(1, None), (2, ""), (None, "é a@b.c"), (3, "1.2.3.4!"), (3, "1.2.3.4!"), (3, "none")]
     docs = documents(spark, [*rows, (4, "call +1.202.55.101 99 now"), (5, long)])
-    cleaned = sanitise(docs, Policy(reach=0))
+    cleaned = sanitise(docs)
     assert cleaned.columns == docs.columns
     assert_same_rows(
         cleaned.select("doc_id", "text"),
-        [(1, None), (2, ""), (None, "é [EMAIL]"), (3, "[IP]!"), (3, "[IP]!"), (3, "none")]
-        + [(4, "call [PHONE] now"), (5, long[:500_001] + "[EMAIL]")],
+        [(1, None), (2, ""), (None, "[REDACTED] [EMAIL]"), (3, "[IP]!"), (3, "[IP]!"), (3, "none")]
+        + [(4, "[REDACTED] [PHONE] [REDACTED]"), (5, f"[REDACTED]{long[300_000:500_001]}[EMAIL]")],
     )
     assert "Python" not in plan_of(cleaned)
     assert find_spans(documents(spark, [])).count() == 0
