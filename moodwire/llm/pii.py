@@ -15,15 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.llm.corpus import (
-    KEY,
-    join_findings,
-    later_copies,
-    text_hash,
-    texts,
-    texts_among,
-    without,
-)
+from moodwire.llm.corpus import KEY, join_findings, text_hash, texts, texts_among
 from moodwire.llm.identifiers import PATTERNS, find_identifiers, occurrences
 from moodwire.operators.joins import broadcast_if_small, lookup_table, possibly_matching
 from moodwire.workspace import checkpoint
@@ -37,15 +29,14 @@ REMOVED = "[REDACTED]"
 class Policy:
     """A term is revealing if it discloses over ``max_disclosure`` of an entity.
 
-    All terms of a text are judged, however far from the entity they stand. If the entity is in
-    ``min_texts`` texts or more, the two must meet in that many.
+    All terms of a text are judged by this one rule, however far from the entity they stand and
+    however many texts hold it. A word that never occurs without the entity discloses all of it.
 
     ``broader`` maps lower-case terms to more general ones, such as a town to its country. A number
     of four or more digits is generalised by masking its second half.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
     broader: Mapping[str, str] = field(default_factory=dict)
 
     def generalise(self, term: Column) -> Column:
@@ -103,11 +94,11 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, policy: Policy) ->
     holders = lookup_table(found.join(lookup_table(audiences), "id").drop("id").distinct())
     held = _terms(checkpoint(texts_among(docs, identifiers).dropDuplicates(["text_hash"])), policy)
 
-    corpus = texts(docs, text_hash())
-    everywhere = _terms(without(corpus, later_copies(docs)), policy)
+    copies = checkpoint(docs.groupBy(text_hash()).count())
+    everywhere = _terms(_each_text_once(docs, copies.where(F.col("count") > 1)), policy)
     counted = possibly_matching(everywhere, ["term"], held.select("term"))
     spread = checkpoint(counted.groupBy("term").agg(F.count("*").alias("n_term")))
-    prior = F.col("entity.n_texts") / max(corpus.select("text_hash").distinct().count(), 1)
+    prior = F.col("entity.n_texts") / max(copies.count(), 1)
 
     def disclosure(n_both: Column) -> Column:
         return F.try_divide(F.log(n_both / F.col("n_term") / prior), -F.log(prior))
@@ -120,7 +111,6 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, policy: Policy) ->
     revealing = (
         meetings.groupBy("entity", "term", "n_term")
         .agg(F.count("*").alias("n_both"))
-        .where((F.col("entity.n_texts") < policy.min_texts) | (F.col("n_both") >= policy.min_texts))
         .select("entity", "term", disclosure(F.col("n_both")).alias("disclosure"))
         .where(F.col("disclosure") > policy.max_disclosure)
     )
@@ -131,6 +121,13 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, policy: Policy) ->
     )
 
 
+def _each_text_once(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row per different text, whatever its ids. Only the ``repeated`` ones are grouped."""
+    hashes = lookup_table(repeated.select("text_hash"))
+    single = texts(docs, text_hash()).join(hashes, "text_hash", "left_anti")
+    return single.unionByName(texts_among(docs, repeated).dropDuplicates(["text_hash"]))
+
+
 def _terms(rows: DataFrame, policy: Policy) -> DataFrame:
     """Each different term of each text, and each different generalisation of these."""
     own = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0)).alias("own")

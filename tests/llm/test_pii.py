@@ -6,6 +6,7 @@ import random
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from moodwire.llm.pii import Policy, find_spans, sanitise
 from moodwire.llm.queries import personal_data
@@ -55,7 +56,7 @@ def test_guarded_patterns_match_like_the_plain_ones(spark):
     bits = ["a", "_", "@", "b.c", ".", " ", "-", "+", "+1 (555) 010-", "1.2.", "0000255", "256"]
     bits += ["4111 1111 1111 1111", "4111111111111112", "7", "é", "😀", "x@y.z", "9.9.9.9"]
     texts = ["".join(random.Random(n).choices(bits, k=14)) for n in range(1500)]
-    found = find_spans(documents(spark, enumerate(texts)), Policy(min_texts=10_000))
+    found = find_spans(documents(spark, enumerate(texts)))
     found = found.selectExpr("doc_id", "filter(spans, span -> span.kind != 'term') AS spans")
     actual = [[(s.kind, s.start, s.end) for s in row.spans] for row in sorted(found.collect())]
     assert actual == [identifiers(text) for text in texts]
@@ -72,7 +73,7 @@ def test_revealing_terms_are_those_of_brute_force(spark, as_if_large):
         holders = range(owner, 40, 9)
         both, prior = sum(term in terms[n] for n in holders), len(holders) / len(texts)
         posterior = both / sum(term in each for each in terms)
-        return both >= 2 and math.log(posterior / prior) / -math.log(prior) > 0.55
+        return both > 0 and math.log(posterior / prior) / -math.log(prior) > 0.55
 
     expected = [
         (n, word.start())
@@ -109,6 +110,14 @@ def test_a_term_reveals_an_identifier_from_anywhere_in_the_text(spark):
     assert cleaned == f"[REDACTED] [REDACTED] {usual}[REDACTED] at [EMAIL] {usual}[REDACTED]"
 
 
+@pytest.mark.parametrize("added", [(4, "qx@x.test"), (1, "Zoe at qx@x.test")])
+def test_a_bare_identifier_or_a_repeated_row_does_not_undo_a_redaction(spark, added):
+    rows = [(1, "Zoe at qx@x.test"), (2, "at home"), (3, "at work")]
+    for corpus in (rows, [*rows, added]):
+        cleaned = sanitise(documents(spark, corpus)).where("doc_id = 1").collect()
+        assert {row.text for row in cleaned} == {"[REDACTED] at [EMAIL]"}
+
+
 def test_odd_rows_keep_their_columns_and_need_no_python(spark):
     long = "a" * 300_000 + " " + "1 " * 100_000 + "x@" + "y." * 50_000 + "z"
     rows = [(1, None), (2, ""), (None, "é a@b.c"), (3, "1.2.3.4!"), (3, "1.2.3.4!"), (3, "none")]
