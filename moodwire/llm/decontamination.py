@@ -3,7 +3,8 @@
 Items and documents are turned into templates, and their rolling windows are joined by hash, once
 as they are written and once with placeholders. A question with new values still has the windows of
 its template. But so may a formulaic text about something else, so the slots are checked: a true
-variant replaces a value by the same new value wherever the question repeats it.
+variant replaces a value by the same new value wherever the question repeats it. It also keeps some
+of the question's *fixed* words, those that are no slots, which a mere table of numbers does not.
 
 Everything is DataFrame functions. The texts are read once, and only the windows that pass a Bloom
 filter of the benchmark's can reach a shuffle, so the benchmark need not fit in a broadcast.
@@ -38,6 +39,9 @@ class Matching:
     min_item_tokens: int = 5
     # Two numbers of a question can be equal by chance, so this many may go separate ways.
     max_number_conflicts: int = 1
+    # A passage with other values must match so many fixed words, or all of an item that has fewer.
+    # An item without any has no wording to be known by, and matches only as it is written.
+    min_fixed_words: int = 3
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -106,11 +110,12 @@ def decontaminate(
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     rows = benchmark.select("item_id", whole_text().alias("text"), text_hash()).distinct()
     length = F.size("plain")
+    n_fixed = (length - F.size(F.filter("typed", is_slot))).alias("n_fixed")
     return (
         with_template(rows)
         .where(length >= matching.min_item_tokens)
         .select(
-            F.struct("item_id", "text_hash", length.alias("length")).alias("item"),
+            F.struct("item_id", "text_hash", length.alias("length"), n_fixed).alias("item"),
             F.least(length, F.lit(matching.window)).alias("width"),
             *FORMS,
         )
@@ -118,18 +123,18 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
-    """Every window as written, and with placeholders unless these are most of it."""
+    """Every window as written, and with placeholders if it has any."""
 
     def hashed(form: str) -> Column:
         by_width = (F.when(F.col("width") == n, window_hash(form, n)) for n in widths)
         return F.coalesce(*by_width, F.lit(0).cast("long"))
 
-    n_slots = F.size(F.filter(F.slice("typed", F.col("position") + 1, "width"), is_slot))
+    has_slots = F.exists(F.slice("typed", F.col("position") + 1, "width"), is_slot)
     return (
         each_position(items, "plain")
         .where(F.col("position") + F.col("width") <= F.col("item.length"))
         .withColumn("verbatim", F.explode(F.lit([True, False])))
-        .where(F.col("verbatim") | n_slots.between(1, F.col("width") / 2))
+        .where(F.col("verbatim") | has_slots)
         .select(
             F.when(F.col("verbatim"), hashed("plain")).otherwise(hashed("typed")).alias("window"),
             F.col("position").alias("place"),
@@ -155,9 +160,10 @@ def _text_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _passages(aligned: DataFrame, matching: Matching) -> DataFrame:
-    """The item's ``places`` that each passage covers; only verbatim ones if its slots conflict.
+    """The item's ``places`` that each passage covers; only verbatim ones unless it is a variant.
 
-    A value conflicts if it is replaced in two ways, and so do two names that become one.
+    A variant has enough fixed words, and its slots do not conflict. A value conflicts if it is
+    replaced in two ways, and so do two names that become one.
     """
     wanted, seen, slots = F.col("wanted"), F.col("seen"), F.col("slots")
     filling = F.struct(
@@ -171,6 +177,7 @@ def _passages(aligned: DataFrame, matching: Matching) -> DataFrame:
         .agg(
             F.collect_set("place").alias("places"),
             F.collect_set(F.when(F.col("verbatim"), F.col("place"))).alias("verbatim_places"),
+            F.collect_set(F.when(~is_slot(wanted.typed), F.col("place"))).alias("fixed_places"),
             F.collect_set(F.when(is_slot(wanted.typed), filling)).alias("slots"),
         )
     )
@@ -184,9 +191,11 @@ def _passages(aligned: DataFrame, matching: Matching) -> DataFrame:
         & (n_repeats(F.filter(slots, lambda slot: slot.kind != NUMBER).old) == 0)
         & (n_repeats(F.filter(slots, lambda slot: slot.kind == NAME).new) == 0)
     )
+    n_needed = F.greatest(F.least("item.n_fixed", F.lit(matching.min_fixed_words)), F.lit(1))
+    is_variant = consistent & (F.size("fixed_places") >= n_needed)
     return passages.select(
         *KEY,
         "item",
-        F.when(consistent, F.col("places")).otherwise(F.col("verbatim_places")).alias("places"),
-        (consistent & F.exists(slots, lambda slot: slot.old != slot.new)).alias("reparameterised"),
+        F.when(is_variant, F.col("places")).otherwise(F.col("verbatim_places")).alias("places"),
+        (is_variant & F.exists(slots, lambda slot: slot.old != slot.new)).alias("reparameterised"),
     )

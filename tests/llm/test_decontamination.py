@@ -44,6 +44,28 @@ def test_a_table_of_other_numbers_is_no_variant(spark):
     assert_same_rows(decontaminate(docs, benchmark(spark, [(1, item)])).select("doc_id"), [(2,)])
 
 
+def test_questions_that_are_mostly_slots_are_caught_with_other_values(spark):
+    race = "{} ran {} miles, {} ran {} miles and {} ran {} miles in {} hours. Who won?"
+    mean = "What is the mean of {}?"
+    numbers, others = (" ".join(map(str, range(start, start + 30))) for start in (0, 100))
+    items = [
+        (1, race.format("Tom", 3, "Ann", 5, "Bob", 7, 2)),
+        (2, mean.format(numbers)),
+        (3, "Convert 5 miles 300 yards to km."),
+    ]
+    texts = [
+        f"{prose(1, 20)} {race.format('Maria', 4, 'Li', 6, 'Omar', 9, 3)} {prose(2, 20)}",
+        mean.format(others),
+        "Convert 7 miles 20 yards to km.",
+        race.format("Li", 4, "Li", 6, "Li", 9, 3),
+        others,
+        f"A list of {others}",
+    ]
+    flagged = flag_documents(documents(spark, enumerate(texts)), benchmark(spark, items))
+    found = [(row.item_ids, row.coverage, row.reparameterised) for row in sorted(flagged.collect())]
+    assert found == [([item_id], 1, True) for item_id in (1, 2, 3)] + [([], 0, False)] * 3
+
+
 def test_a_benchmark_too_large_to_broadcast_does_not_shuffle_clean_windows(
     spark, settings, monkeypatch
 ):
