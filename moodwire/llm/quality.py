@@ -90,15 +90,15 @@ def keep_good(docs: DataFrame, rules: Rules = Rules(), host: str = "source") ->
 def host_verdicts(judged: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per host of judged rows: the failures of each rule, the shrunk rate and the verdict.
 
-    Short documents are no evidence: good hosts have many stubs, and shares mean little in them.
+    Every document counts. Being short is not itself a failure here, as good hosts have many stubs.
     """
-    failed = F.col("failed_rules")
+    failed = F.array_remove("failed_rules", "too_short")
     by_rule = [
         F.count_if(F.array_contains(failed, name)).alias(f"n_failed_{name}")
         for name in rules.broken()
         if name != "too_short"
     ]
-    evidence = judged.where(F.col("host").isNotNull() & ~F.array_contains(failed, "too_short"))
+    evidence = judged.where(F.col("host").isNotNull())
     hosts = checkpoint(
         evidence.groupBy("host").agg(
             F.count("*").alias("n_docs"), F.count_if(F.size(failed) > 0).alias("n_failed"), *by_rule
