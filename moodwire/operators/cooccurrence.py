@@ -7,6 +7,8 @@ item is spread over all tasks like the baskets that hold it.
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A task multiplies baskets with about this many items at a time, which bounds its memory.
-ITEMS_PER_BLOCK = 4_000_000
-ITEMS_PER_OUTPUT_BATCH = 128
+ITEMS_PER_BLOCK = 1_000_000
+# Only about this many items are handled as text at a time; a block holds them as numbers.
+ITEMS_PER_SLICE = 100_000
+ITEMS_PER_OUTPUT_BATCH = 32
+
+
+class _Coded(NamedTuple):
+    """Sorted baskets end to end: each item's place in ``names``, and how many items follow it."""
+
+    names: pa.Array
+    codes: np.ndarray
+    n_later: np.ndarray
 
 
 def pair_counts(baskets: DataFrame, items: str, only: Sequence[str] | None = None) -> DataFrame:
@@ -48,18 +60,28 @@ def _multiply_blocks(
     only: Sequence[str] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     block, n_items = [], 0
-    for batch in batches:
-        block.append(batch.column(0))
-        n_items += len(batch.column(0).values)
+    for baskets in _slices(batches):
+        coded = _encode(baskets, only)
+        if len(coded.codes):
+            block.append(coded)
+            n_items += len(coded.codes)
         if n_items >= ITEMS_PER_BLOCK:
-            yield from _multiply(pa.concat_arrays(block), only)
+            yield from _multiply(block)
             block, n_items = [], 0
     if block:
-        yield from _multiply(pa.concat_arrays(block), only)
+        yield from _multiply(block)
 
 
-def _multiply(baskets: pa.ListArray, only: Sequence[str] | None) -> Iterator[pa.RecordBatch]:
-    """The upper triangle of one block's product, a row at a time (Gustavson, 1978)."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ListArray]:
+    """Runs of whole baskets, cut by their items: a batch of long baskets can fill many blocks."""
+    for batch in batches:
+        baskets = batch.column(0)
+        runs = baskets.offsets.to_numpy()[:-1] // ITEMS_PER_SLICE
+        _, starts = np.unique(runs, return_index=True)
+        yield from (baskets[start:end] for start, end in pairwise([*starts, len(baskets)]))
+
+
+def _encode(baskets: pa.ListArray, only: Sequence[str] | None) -> _Coded:
     items, basket = baskets.flatten(), baskets.value_parent_indices()
     if only is not None:
         wanted = pc.is_in(items, pa.array(only, items.type))
@@ -67,8 +89,18 @@ def _multiply(baskets: pa.ListArray, only: Sequence[str] | None) -> Iterator[pa.
     names = items.unique().sort()
     basket = basket.to_numpy()
     codes = pc.index_in(items, names).to_numpy()
-    codes = codes[np.lexsort((codes, basket))]
     n_later = np.searchsorted(basket, basket, side="right") - np.arange(len(codes)) - 1
+    return _Coded(names, codes[np.lexsort((codes, basket))], n_later.astype(np.int32))
+
+
+def _multiply(block: Sequence[_Coded]) -> Iterator[pa.RecordBatch]:
+    """The upper triangle of one block's product, a row at a time (Gustavson, 1978)."""
+    own_names = pa.concat_arrays([part.names for part in block])
+    names = own_names.unique().sort()
+    ends = np.cumsum([len(part.names) for part in block])
+    recoded = np.split(pc.index_in(own_names, names).to_numpy(), ends[:-1])
+    codes = np.concatenate([new[part.codes] for new, part in zip(recoded, block)])
+    n_later = np.concatenate([part.n_later for part in block])
     places = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
 
     def later_items(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
