@@ -7,6 +7,7 @@ per article, lists cross the shuffle as one string and are split after the join,
 articles are folded into one weighted row per theme and spread over many tasks.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,18 @@ ARTICLE = "mention_identifier"
 # An article with more crawls than this is folded. Up to here, its lists of about eight themes each
 # are together no longer than the list of all themes.
 MAX_CRAWLS = 256
+# A task that multiplies articles by their themes takes about this many mentions and crawls.
+ROWS_PER_TASK = 400_000
+
+
+def article_partitions(mentions: DataFrame, gkg: DataFrame) -> int:
+    """How many partitions by article give each task a fixed share of these tables' rows.
+
+    Adaptive execution sizes tasks by the bytes that they read, not by the rows that they make of
+    them, and never plans more tasks than the session has shuffle partitions.
+    """
+    needed = math.ceil((mentions.count() + gkg.count()) / ROWS_PER_TASK)
+    return max(needed, gkg.sparkSession.sparkContext.defaultParallelism)
 
 
 def explode_themes(rows: DataFrame, keep_blank: bool = False) -> DataFrame:
@@ -64,12 +77,15 @@ def folded_lists(gkg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _fold(crawls, HotKeys(crawls, ARTICLE, MAX_CRAWLS))
 
 
-def gathered_lists(gkg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The folded lists, partitioned by article.
+def gathered_lists(
+    gkg: DataFrame, by: Sequence[str] = (), partitions: int | None = None
+) -> DataFrame:
+    """The folded lists, partitioned by article; into so many ``partitions``, if given.
 
     Nearly every article has one crawl, so grouping them before this shuffle would be wasted.
     """
-    return folded_lists(gkg, by).repartition(ARTICLE, *by)
+    lists, key = folded_lists(gkg, by), [ARTICLE, *by]
+    return lists.repartition(partitions, *key) if partitions else lists.repartition(*key)
 
 
 def with_theme_lists(

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.periods import month_start
 from moodwire.functions.tone import mean_tone, summed_totals, tone_totals
-from moodwire.operators.theme_join import ARTICLE, explode_themes, gathered_lists, only_listed
+from moodwire.operators.theme_join import (
+    ARTICLE,
+    article_partitions,
+    explode_themes,
+    gathered_lists,
+    only_listed,
+)
 from moodwire.plans.rankings.lists import SOURCES, THEMES
 from moodwire.sources.tables import read_gkg, read_mentions
 
@@ -37,20 +43,22 @@ def theme_source_month_cube(
     An article's cells are the product of its sources and months with its themes. Each factor is
     rolled up per article before the join, which then yields each article once per cell, so a plain
     count replaces a distinct count over eight copies of all theme rows. Both roll-ups happen after
-    the shuffle by article, so the copies are never shuffled.
+    the shuffle by article, so the copies are never shuffled. That shuffle gains partitions with the
+    input, so the copies that one task holds do not grow.
     """
+    partitions = article_partitions(mentions, gkg)
     places = (
         only_listed(mentions, sources)
         .groupBy(ARTICLE, SOURCE, month_start("mention_time_date").alias(MONTH))
         .agg(*tone_totals())
-        .repartition(ARTICLE)
+        .repartition(partitions, ARTICLE)
     )
     by_place = (
         _with_subtotals(places, "place_level", [0, 1, 2, 3])
         .groupBy(ARTICLE, "place_level", SOURCE, MONTH)
         .agg(*summed_totals())
     )
-    occurrences = only_listed(explode_themes(gathered_lists(gkg)), themes)
+    occurrences = only_listed(explode_themes(gathered_lists(gkg, partitions=partitions)), themes)
     by_theme = (
         _with_subtotals(occurrences, "theme_level", [0, 4])
         .groupBy(ARTICLE, "theme_level", "theme")

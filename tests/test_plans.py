@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from moodwire.models.market import tone_lead_tests
-from moodwire.plans.dashboard.cube import tone_cube
+from moodwire.plans.dashboard.cube import theme_source_month_cube, tone_cube
 from moodwire.plans.dashboard.views import tone_evolution, topic_by_source
 from moodwire.plans.ingestion.links import link_audit
 from moodwire.plans.ingestion.quality import check_lines
@@ -106,3 +106,20 @@ def test_lead_tests_are_spread_by_theme_although_the_calendar_is_one_partition(
     plan = plan_of(tone_lead_tests(daily_tones(spark, small_dir), returns))
     assert re.search(r"BroadcastHashJoin \[mention_time_date.*BuildRight", plan)
     assert re.search(r"hashpartitioning\(theme#\d+, lag", plan)
+
+
+def tasks_by_article(plan: str) -> set[int]:
+    return set(map(int, re.findall(r"hashpartitioning\(mention_identifier#\d+, (\d+)\)", plan)))
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(200_000_000, 500), (400_000_000, 1000)])
+def test_the_cube_takes_more_tasks_for_more_rows(spark, plan_of, n_rows, n_tasks):
+    mentions = spark.range(n_rows - 1).selectExpr(
+        "string(id) AS mention_identifier",
+        "string(id % 7) AS mention_source_name",
+        "date_from_unix_date(int(id % 90)) AS mention_time_date",
+        "float(id % 5) AS mention_doc_tone",
+    )
+    gkg = frame(spark, [("1", "WAR")], "document_identifier string, themes string")
+    cube = theme_source_month_cube(mentions, gkg, THEMES.members(gkg), SOURCES.members(mentions))
+    assert tasks_by_article(plan_of(cube)) == {n_tasks}
