@@ -34,3 +34,9 @@ def test_a_task_does_not_hold_the_text_of_its_baskets():
     counts, megabytes = counts_and_megabytes(copies_of(NAMES[:10], 10_000) for _ in range(25))
     assert counts == dict.fromkeys(combinations(NAMES[:10], 2), 250_000)
     assert megabytes < 80
+
+
+def test_one_batch_of_long_baskets_is_cut_into_several_blocks():
+    counts, megabytes = counts_and_megabytes([copies_of(NAMES[::-1], 100_000)])
+    assert counts == dict.fromkeys(combinations(NAMES, 2), 100_000)
+    assert megabytes < 80
