@@ -40,3 +40,11 @@ def test_one_batch_of_long_baskets_is_cut_into_several_blocks():
     counts, megabytes = counts_and_megabytes([copies_of(NAMES[::-1], 100_000)])
     assert counts == dict.fromkeys(combinations(NAMES, 2), 100_000)
     assert megabytes < 80
+
+
+def test_ignored_items_take_no_room_in_a_block():
+    batches = (copies_of(NAMES, 1000) for _ in range(80))
+    counts, megabytes = counts_and_megabytes(batches, only=NAMES[:2])
+    assert counts == {(NAMES[0], NAMES[1]): 80_000}
+    assert megabytes < 20
+    assert not counts_and_megabytes([copies_of(NAMES, 5)], only=["absent"])[0]
