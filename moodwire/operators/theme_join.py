@@ -140,7 +140,12 @@ def theme_rows(
     )
 
 
-def theme_sets(gkg: DataFrame, by: Sequence[str] = (), keep_unnamed: bool = False) -> DataFrame:
+def theme_sets(
+    gkg: DataFrame,
+    by: Sequence[str] = (),
+    keep_unnamed: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
     """The array of distinct ``themes`` over all crawls of each article that has any.
 
     The empty identifier is an article only with ``keep_unnamed``. Folding comes first, so what is
@@ -149,7 +154,7 @@ def theme_sets(gkg: DataFrame, by: Sequence[str] = (), keep_unnamed: bool = Fals
     articles = gkg if keep_unnamed else gkg.where(F.col("document_identifier") != "")
     joined = F.array_join(F.collect_list("themes"), SEPARATOR)
     return (
-        gathered_lists(articles, by)
+        gathered_lists(articles, by, partitions)
         .where(F.btrim("themes", F.lit(f" {SEPARATOR}")) != "")
         .groupBy(F.col(ARTICLE).alias("document_identifier"), *by)
         .agg(distinct_items(joined).alias("themes"))

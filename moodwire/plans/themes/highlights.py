@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.functions.periods import month_start, week_start
-from moodwire.operators.theme_join import only_listed, theme_sets
+from moodwire.operators.theme_join import article_partitions, only_listed, theme_sets
 from moodwire.operators.top import top_per_group
 from moodwire.plans.rankings.lists import THEMES
 from moodwire.sources.tables import read_gkg, read_mentions
@@ -41,16 +41,21 @@ def trending_themes(spark: SparkSession, data_dir: str, per_week: int = 10) -> D
 
 
 def theme_extreme_articles(spark: SparkSession, data_dir: str, per_side: int = 3) -> DataFrame:
-    """The most negative and the most positive articles of each top theme and month."""
-    gkg, tone = read_gkg(spark, data_dir), F.col("mention_doc_tone")
+    """The most negative and the most positive articles of each top theme and month.
+
+    A task sorts two rows per theme of its articles, so the number of tasks follows the input.
+    """
+    mentions, gkg = read_mentions(spark, data_dir), read_gkg(spark, data_dir)
+    partitions, tone = article_partitions(mentions, gkg), F.col("mention_doc_tone")
     extremes = F.create_map(F.lit("negative"), F.min(tone), F.lit("positive"), F.max(tone))
     articles = (
-        read_mentions(spark, data_dir)
-        .where(F.col("mention_time_date").isNotNull() & tone.isNotNull())
+        mentions.where(F.col("mention_time_date").isNotNull() & tone.isNotNull())
         .groupBy("mention_identifier", month_start("mention_time_date").alias("month_start"))
         .agg(extremes.alias("extremes"))
+        .repartition(partitions, "mention_identifier")
     )
-    sets = theme_sets(gkg, keep_unnamed=True).toDF("mention_identifier", "themes")
+    sets = theme_sets(gkg, keep_unnamed=True, partitions=partitions)
+    sets = sets.toDF("mention_identifier", "themes")
     themed = articles.join(sets, "mention_identifier").withColumn("theme", F.explode("themes"))
     candidates = only_listed(themed, THEMES.members(gkg)).select(
         "theme", "month_start", "mention_identifier", F.explode("extremes").alias("side", "tone")

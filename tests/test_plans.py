@@ -20,7 +20,7 @@ from moodwire.plans.themes.series import daily_tones, theme_tone_as_of
 from moodwire.sources.archive import read_archive
 from moodwire.sources.feeds import FEEDS, MENTIONS
 from moodwire.sources.tables import read_table
-from tests.samples import frame
+from tests.samples import crawl_row, frame, mention_row
 
 
 @pytest.fixture
@@ -123,3 +123,11 @@ def test_the_cube_takes_more_tasks_for_more_rows(spark, plan_of, n_rows, n_tasks
     gkg = frame(spark, [("1", "WAR")], "document_identifier string, themes string")
     cube = theme_source_month_cube(mentions, gkg, THEMES.members(gkg), SOURCES.members(mentions))
     assert tasks_by_article(plan_of(cube)) == {n_tasks}
+
+
+def test_a_task_sorts_the_themes_of_a_fixed_share_of_articles(run, plan_of, monkeypatch):
+    monkeypatch.setattr("moodwire.operators.theme_join.ROWS_PER_TASK", 2)
+    mentions = [mention_row(article=f"u{n}") for n in range(700)]
+    gkg = [crawl_row("WAR", f"u{n}") for n in range(300)]
+    plan = plan_of(run(theme_extreme_articles, mentions=mentions, gkg=gkg))
+    assert tasks_by_article(plan) == {500}
