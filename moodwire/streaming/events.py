@@ -171,7 +171,7 @@ class BreakingEvents(LiveJob):
                 "seconds_to_alert": F.col("fifth") - F.col("first"),
             }
         )
-        return {"alerts": each_batch(alerts, self.alerts, self.alerts.upsert, mode="append")}
+        return {"alerts": each_batch(alerts, self.alerts, self.alerts.upsert)}
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -66,10 +66,7 @@ class LiveJob(ABC):
 
 
 def each_batch(
-    stream: DataFrame,
-    table: CommitLog,
-    apply: Callable[[DataFrame, str], None],
-    mode: str = "update",
+    stream: DataFrame, table: CommitLog, apply: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
     """Have ``apply`` write each micro-batch to ``table``, once, under the label it is given."""
 
@@ -81,7 +78,7 @@ def each_batch(
         else:
             apply(batch, label)
 
-    return stream.writeStream.outputMode(mode).foreachBatch(write)
+    return stream.writeStream.outputMode("update").foreachBatch(write)
 
 
 def parquet_sink(stream: DataFrame, path: str) -> DataStreamWriter:

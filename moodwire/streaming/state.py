@@ -1,15 +1,25 @@
-"""A small summary per key in Spark's state store, so that a batch touches only its own keys."""
+"""A small summary per key from Spark's state store, so that a batch touches only its own keys.
+
+The state is an ordinary streaming aggregate, and Python meets it thousands of keys at a time.
+Spark's Python state functions build several DataFrames per key, which costs far more than the
+few rows of a typical key do.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # From a key's summary and its new rows, gives the next summary and the rows to emit.
 Update = Callable[[list[tuple], Iterable[tuple]], tuple[list[tuple], list[tuple]]]
 
+ROWS_PER_OUTPUT_BATCH = 10_000
+
 
 def summarise_by_key(
     rows: DataFrame, shrink: Callable[[pd.DataFrame], pd.DataFrame], update: Update, emits: str
@@ -17,20 +27,44 @@ def summarise_by_key(
     """Keep a summary for each value of the first column, and emit it with the columns ``emits``.
 
     A summary is a list of rows of the other columns; no column may hold nulls. Every task first
-    lets ``shrink`` reduce what it has read, so a hot key reaches its state as a few rows.
+    lets ``shrink`` reduce what it has read, so a hot key reaches its state as a few rows. The state
+    keeps those rows, and a key's summary is rebuilt from them when a batch brings more, so it must
+    not depend on how they were batched. The stream has to be written in update mode.
     """
-    key, *values = rows.schema.fields
-    output = StructType([key, *StructType.fromDDL(emits)])
-
-    def step(group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-        new = (tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy(object).tolist())
-        summary, emitted = update(list(map(tuple, state.get[0])) if state.exists else [], new)
-        state.update((summary,))
-        if emitted:
-            yield pd.DataFrame([(*group, *row) for row in emitted], columns=output.names)
-
-    shrunk = rows.mapInPandas(lambda chunks: map(shrink, chunks), rows.schema)
-    summary_type = StructType().add("rows", ArrayType(StructType(values)))
-    return shrunk.groupBy(key.name).applyInPandasWithState(
-        step, output, summary_type, "append", GroupStateTimeout.NoTimeout
+    key, *values = rows.columns
+    output = StructType([rows.schema[key], *StructType.fromDDL(emits)])
+    arrow_output = to_arrow_schema(output)
+
+    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            groups, earlier, latest = batch.columns
+            for group, old, new in zip(groups.to_pylist(), _tuples(earlier), _tuples(latest)):
+                known = update([], old)[0] if old else []
+                for row in update(known, new)[1]:
+                    yield group, *row
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        emitted = changes(batches)
+        while some := list(islice(emitted, ROWS_PER_OUTPUT_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_output)
+
+    # In a stream this is the start of the micro-batch, also when it is repeated after a failure.
+    now = F.current_timestamp()
+    gathered = (
+        rows.mapInPandas(lambda chunks: map(shrink, chunks), rows.schema)
+        .select(key, F.struct(now.alias("arrival"), F.struct(*values).alias("row")).alias("entry"))
+        .groupBy(key)
+        .agg(F.collect_list("entry").alias("entries"))
     )
+    return gathered.select(
+        key,
+        F.filter("entries", lambda entry: entry.arrival != now).row.alias("earlier"),
+        F.filter("entries", lambda entry: entry.arrival == now).row.alias("latest"),
+    ).mapInArrow(step, output)
+
+
+def _tuples(lists: pa.ListArray) -> Iterator[list[tuple]]:
+    """Each list of structs as a list of tuples, converted a column at a time."""
+    fields = lists.flatten().flatten()
+    rows = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
+    return (list(islice(rows, length)) for length in lists.value_lengths().to_pylist())

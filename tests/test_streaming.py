@@ -174,3 +174,20 @@ def test_a_small_batch_reads_no_more_after_ten_times_the_history(
     finally:
         query.stop()
     assert 0 < late <= 1.1 * early
+
+
+def catch_up(job, feeds: str) -> set[str]:
+    """Run a job over the files that it has not seen, and name the operators that hold its state."""
+    (query,) = job.start(lambda feed: stream_files(job.spark, feeds, feed))
+    query.awaitTermination()
+    return {operator.operatorName for operator in query.lastProgress.stateOperators}
+
+
+def test_many_articles_are_paired_without_a_python_state_call_each(spark, history_dir, tmp_path):
+    job = LiveThemeTone(spark, f"{tmp_path}/live", publish_lists(spark, history_dir))
+    mentions = [mention_line(1, stamp(1), article=f"u{n}") for n in range(300)]
+    crawls = [gkg_line(f"u{n}", stamp(1), "WAR;") for n in range(100, 400)]
+    for wave in 1, 2, 3:
+        files = {f"{stamp(wave)}.mentions.csv": mentions, f"{stamp(wave)}.gkg.csv": crawls}
+        assert catch_up(job, write_files(tmp_path / "feeds", files)) == {"stateStoreSave"}
+        assert rows_of(job.result()) == [("WAR", DAY, 200 * wave**2, 1.0)]
