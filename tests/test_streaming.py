@@ -191,3 +191,14 @@ def test_many_articles_are_paired_without_a_python_state_call_each(spark, histor
         files = {f"{stamp(wave)}.mentions.csv": mentions, f"{stamp(wave)}.gkg.csv": crawls}
         assert catch_up(job, write_files(tmp_path / "feeds", files)) == {"stateStoreSave"}
         assert rows_of(job.result()) == [("WAR", DAY, 200 * wave**2, 1.0)]
+
+
+def test_only_changed_alerts_are_written_without_a_python_state_call_each(spark, tmp_path):
+    job = BreakingEvents(spark, f"{tmp_path}/live")
+    five = [mention_line(n, stamp(h), f"s{h}") for n in range(1, 301) for h in range(2, 7)]
+    sixth = [mention_line(n, stamp(1 if n == 7 else 9), "late") for n in range(1, 301)]
+    for wave, lines in enumerate([five, sixth]):
+        feeds = write_files(tmp_path / "feeds", {f"{stamp(wave)}.mentions.csv": lines})
+        assert catch_up(job, feeds) == {"stateStoreSave"}
+    assert job.result().count() == 300
+    assert rows_of(job.alerts.written_as({"batch-1"})) == [(7, "late", at(1), "s5", at(5), 14_400)]
