@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ PASSES = 12
 STEPS_PER_ROW = 12
 # Keeps a token that no topic has seen from having no probability at all.
 TOKEN_PRIOR = 0.05
+# Rows take their steps in tiles of about this many tokens, which stay in the processor's cache.
+TOKENS_PER_TILE = 4096
 
 
 def fit_allocation(rows: DataFrame, n_topics: int, seed: int) -> pa.Table:
@@ -40,7 +43,7 @@ def with_mixes(rows: DataFrame, model: pa.Table) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def mix(slots: pa.Array) -> pa.Array:
-        mixes, _ = _Topics(shared.value).infer(slots)
+        mixes = _Topics(shared.value).mixes(slots)
         return _as_lists(mixes / mixes.sum(axis=1, keepdims=True))
 
     return _with_slots(rows).withColumn("mix", mix("slots")).drop("slots")
@@ -50,22 +53,49 @@ class _Topics:
     """The probability of each used slot in each topic. One more line stands for all others."""
 
     def __init__(self, model: pa.Table):
-        counts = np.stack(model["counts"].to_numpy())
+        counts = pc.list_flatten(model["counts"]).to_numpy().reshape(len(model), -1)
         smoothed = np.vstack([counts, np.zeros(counts.shape[1])]) + TOKEN_PRIOR
         self.probabilities = _exp_digamma(smoothed) / _exp_digamma(smoothed.sum(axis=0))
         self.line_of = np.full(SLOTS, len(counts))
         self.line_of[model["slot"].to_numpy()] = np.arange(len(counts))
 
-    def infer(self, slots: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The weight of each topic in each row, and its share in each token."""
+    def mixes(self, slots: pa.ListArray) -> np.ndarray:
+        """The weight of each topic in each row."""
+        mixes = np.empty((len(slots), self.probabilities.shape[1]))
+        for rows, lines in self._tiles(slots):
+            mixes[rows], _ = self._infer(lines)
+        return mixes
+
+    def add_counts(self, slots: pa.ListArray, counts: np.ndarray) -> None:
+        """Add each topic's share in each token to the token's line of ``counts``."""
+        n_topics = counts.shape[1]
+        for _, lines in self._tiles(slots):
+            _, shares = self._infer(lines)
+            cells = lines[:, :, None] * n_topics + np.arange(n_topics)
+            np.add.at(counts.ravel(), cells.ravel(), shares.ravel())
+
+    def _tiles(self, slots: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some rows of equal length at a time, with the matrix of their tokens' lines."""
         lengths = slots.value_lengths().to_numpy()
-        likelihoods = self.probabilities[self.line_of[slots.flatten().to_numpy()]]
-        mixes = np.ones((len(slots), likelihoods.shape[1]))
+        starts, lines = np.cumsum(lengths) - lengths, self.line_of[slots.flatten().to_numpy()]
+        for length in np.unique(lengths):
+            alike, per_tile = np.flatnonzero(lengths == length), max(TOKENS_PER_TILE // length, 1)
+            for rows in np.split(alike, range(per_tile, len(alike), per_tile)):
+                yield rows, lines[starts[rows, None] + np.arange(length)]
+
+    def _infer(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each topic in each row of a tile, and its share in each token.
+
+        A step needs only each row's sum of shares, which is two matrix products.
+        """
+        likelihoods = self.probabilities[lines]
+        n_rows, _, n_topics = likelihoods.shape
+        mixes = np.ones((n_rows, n_topics))
         for _ in range(STEPS_PER_ROW):
-            shares = likelihoods * np.repeat(_exp_digamma(mixes), lengths, axis=0)
-            shares /= shares.sum(axis=1, keepdims=True)
-            mixes = np.add.reduceat(shares, np.cumsum(lengths) - lengths) + 1 / mixes.shape[1]
-        return mixes, shares
+            weights = _exp_digamma(mixes)
+            scales = 1 / np.einsum("rtk,rk->rt", likelihoods, weights)
+            mixes = weights * np.einsum("rtk,rt->rk", likelihoods, scales) + 1 / n_topics
+        return mixes, np.einsum("rtk,rk,rt->rtk", likelihoods, weights, scales)
 
 
 def _expected_counts(slotted: DataFrame, model: pa.Table) -> DataFrame:
@@ -73,11 +103,12 @@ def _expected_counts(slotted: DataFrame, model: pa.Table) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         topics = _Topics(shared.value)
+        counts = np.zeros(topics.probabilities.shape)
         for batch in batches:
-            _, shares = topics.infer(batch["slots"])
-            slots, which = np.unique(batch["slots"].flatten(), return_inverse=True)
-            counts = np.column_stack([np.bincount(which, share) for share in shares.T])
-            yield pa.record_batch({"slot": slots, "counts": _as_lists(counts)})
+            topics.add_counts(batch["slots"], counts)
+        seen = np.flatnonzero(counts.any(axis=1))
+        slots = shared.value["slot"].to_numpy()[seen]
+        yield pa.record_batch({"slot": slots, "counts": _as_lists(counts[seen])})
 
     return slotted.mapInArrow(count, "slot long, counts array<double>")
 
@@ -89,7 +120,8 @@ def _with_slots(rows: DataFrame) -> DataFrame:
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
     """The usual close fit, which lowers a large count by a half and a small one to nearly 0."""
-    return np.where(x > 1, x - 0.5, x * x / 2)
+    capped = np.minimum(x, 1)
+    return capped * (x - 0.5 * capped)
 
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:

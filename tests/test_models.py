@@ -7,10 +7,11 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.models import ridge
+from moodwire.models import allocation, ridge
 from moodwire.models.allocation import fit_allocation
 from moodwire.models.article_tone import article_tone_prediction, theme_tone_weights
 from moodwire.models.completion import source_theme_tone_completion
@@ -369,3 +370,23 @@ def test_the_theme_that_best_foretells_the_market_is_one_of_few_leads(result, da
     leads = rows_of(result.filter(result["leads"]).select(["theme", "lag"]))
     assert best in leads
     assert len(leads) < result.num_rows / 100
+
+
+def test_tiles_give_the_mixes_and_counts_of_single_rows(monkeypatch):
+    monkeypatch.setattr(allocation, "TOKENS_PER_TILE", 16)
+    rng, n_topics = np.random.default_rng(0), 4
+    model = pa.table({"slot": range(9), "counts": list(rng.gamma(1, 9, (9, n_topics)))})
+    topics = allocation._Topics(model)
+    rows = [rng.integers(9, size=length) for length in [*rng.integers(1, 6, 80), 40]]
+    mixes, counts = np.ones((len(rows), n_topics)), np.zeros((10, n_topics))
+    for row, mix in zip(rows, mixes):
+        for _ in range(allocation.STEPS_PER_ROW):
+            shares = topics.probabilities[row] * np.where(mix > 1, mix - 0.5, mix * mix / 2)
+            shares /= shares.sum(axis=1, keepdims=True)
+            mix[:] = shares.sum(axis=0) + 1 / n_topics
+        np.add.at(counts, row, shares)
+    slots, added = pa.array(rows), np.zeros_like(counts)
+    topics.add_counts(slots, added)
+    assert added == pytest.approx(counts, rel=1e-9)
+    assert topics.mixes(slots) == pytest.approx(mixes, rel=1e-9)
+    assert all(lines.size <= 16 or len(lines) == 1 for _, lines in topics._tiles(slots))
