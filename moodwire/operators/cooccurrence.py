@@ -16,8 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A task multiplies baskets with about this many items at a time, which bounds its memory.
+# A task multiplies baskets with up to about this many items at a time, which bounds its memory.
 ITEMS_PER_BLOCK = 1_000_000
+# A block only serves to send a pair less often, and is large enough with this many items per pair.
+ITEMS_PER_PAIR = 10
 # Only about this many items are handled as text at a time; a block holds them as numbers.
 ITEMS_PER_SLICE = 100_000
 ITEMS_PER_OUTPUT_BATCH = 32
@@ -59,14 +61,18 @@ def with_item_counts(pairs: DataFrame, singles: DataFrame) -> DataFrame:
 def _multiply_blocks(
     only: Sequence[str] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    block, n_items = [], 0
+    """Each block is sized by the different pairs of the one before, not by the task's share."""
+    block, n_items, n_pairs = [], 0, 0
     for baskets in _slices(batches):
         coded = _encode(baskets, only)
         if len(coded.codes):
             block.append(coded)
             n_items += len(coded.codes)
-        if n_items >= ITEMS_PER_BLOCK:
-            yield from _multiply(block)
+        if n_items >= min(max(ITEMS_PER_PAIR * n_pairs, ITEMS_PER_SLICE), ITEMS_PER_BLOCK):
+            n_pairs = 0
+            for pairs in _multiply(block):
+                n_pairs += len(pairs)
+                yield pairs
             block, n_items = [], 0
     if block:
         yield from _multiply(block)

@@ -48,3 +48,19 @@ def test_ignored_items_take_no_room_in_a_block():
     assert counts == {(NAMES[0], NAMES[1]): 80_000}
     assert megabytes < 20
     assert not counts_and_megabytes([copies_of(NAMES, 5)], only=["absent"])[0]
+
+
+def test_more_baskets_with_the_same_pairs_take_no_more_memory():
+    batch = copies_of(NAMES[:10], 10_000)
+    _, for_few = counts_and_megabytes([batch] * 2)
+    counts, for_many = counts_and_megabytes([batch] * 20)
+    assert counts == dict.fromkeys(combinations(NAMES[:10], 2), 200_000)
+    assert for_many < 1.2 * for_few
+
+
+def test_blocks_grow_where_there_are_many_different_pairs():
+    names = [f"{n:03d}" for n in range(500)]
+    shares = pa.Table.from_batches(_multiply_blocks(None, [copies_of(names, 200)] * 4))
+    totals = shares.group_by(["item_a", "item_b"]).aggregate([("n", "sum")])
+    assert totals["n_sum"].to_pylist() == [800] * (500 * 499 // 2)
+    assert len(shares) <= 2 * len(totals)
