@@ -108,11 +108,13 @@ def theme_rules(
 def theme_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top themes grouped into families that are reported together, as a topic menu.
 
-    Spark weighs the links over all articles; the graph itself has only the listed themes.
+    Spark weighs the links over all articles; the graph itself has only the listed themes. The
+    others are dropped before Python, so what it receives of an article is bounded by the list.
     """
     gkg = read_gkg(spark, data_dir)
     listed = THEMES.names(gkg)
-    families = modularity_communities(pair_counts(theme_sets(gkg), "themes", only=listed))
+    nodes = F.filter("themes", lambda theme: theme.isin(listed)).alias("nodes")
+    families = modularity_communities(pair_counts(theme_sets(gkg).select(nodes), "nodes"))
     themes = spark.createDataFrame(pa.table({"node": pa.array(listed, pa.string())}))
     return themes.join(families, "node", "left").select(
         F.col("node").alias("theme"),

@@ -7,7 +7,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from moodwire.operators.cooccurrence import _multiply_blocks
+from moodwire.operators.cooccurrence import _multiply_blocks, pair_counts
+from moodwire.plans.rankings.lists import THEMES
+from moodwire.plans.themes import associations
 
 NAMES = [f"{n:060d}" for n in range(30)]
 
@@ -64,3 +66,19 @@ def test_blocks_grow_where_there_are_many_different_pairs():
     totals = shares.group_by(["item_a", "item_b"]).aggregate([("n", "sum")])
     assert totals["n_sum"].to_pylist() == [800] * (500 * 499 // 2)
     assert len(shares) <= 2 * len(totals)
+
+
+def test_communities_send_only_listed_themes_to_python(run, monkeypatch):
+    sent = []
+
+    def recorded(baskets, items, only=None):
+        sent.extend(sorted(row[items]) for row in baskets.collect())
+        return pair_counts(baskets, items, only)
+
+    monkeypatch.setattr(associations, "pair_counts", recorded)
+    listed = [f"COMMON {n:03d}" for n in range(THEMES.length)]
+    gkg = [(f"u{n}", None, "a.example", ";".join([*listed, f"RARE {n}"])) for n in range(3)]
+    families = run(associations.theme_communities, gkg=[*gkg, ("v", None, "a.example", "ALONE")])
+    strengths = {row.theme: row.strength for row in families.collect()}
+    assert strengths == dict.fromkeys(listed, 3 * (len(listed) - 1))
+    assert sorted(sent) == [[], listed, listed, listed]
