@@ -145,8 +145,9 @@ class EventBursts(LiveJob):
 class BreakingEvents(LiveJob):
     """Raises one alert per event as soon as a fifth source has reported it.
 
-    Only an event's five earliest sources are kept. Any other source can overtake them only with a
-    new, earlier line, which brings its time along. Such a line corrects the alert in place.
+    Only an event's five earliest sources matter. Any other source can overtake them only with a
+    new, earlier line, which brings its time along. Such a line corrects the alert in place. Most
+    events never get five reports, and their sources are never put in order.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -164,7 +165,10 @@ class BreakingEvents(LiveJob):
             EVENT, F.unix_seconds(TIME).alias("second"), SOURCE
         )
         ends = "first bigint, first_source string, fifth bigint, fifth_source string"
-        alerts = summarise_by_key(reports, _earliest_reports, _update_alert, ends).withColumns(
+        due = summarise_by_key(
+            reports, _earliest_reports, _update_alert, ends, min_rows=SOURCES_TO_ALERT
+        )
+        alerts = due.withColumns(
             {
                 "first_time": F.timestamp_seconds("first"),
                 "alert_time": F.timestamp_seconds("fifth"),

@@ -22,7 +22,11 @@ ROWS_PER_OUTPUT_BATCH = 10_000
 
 
 def summarise_by_key(
-    rows: DataFrame, shrink: Callable[[pd.DataFrame], pd.DataFrame], update: Update, emits: str
+    rows: DataFrame,
+    shrink: Callable[[pd.DataFrame], pd.DataFrame],
+    update: Update,
+    emits: str,
+    min_rows: int = 1,
 ) -> DataFrame:
     """Keep a summary for each value of the first column, and emit it with the columns ``emits``.
 
@@ -30,6 +34,8 @@ def summarise_by_key(
     lets ``shrink`` reduce what it has read, so a hot key reaches its state as a few rows. The state
     keeps those rows, and a key's summary is rebuilt from them when a batch brings more, so it must
     not depend on how they were batched. The stream has to be written in update mode.
+
+    Until a key has the ``min_rows`` that it needs to emit anything, it only waits in the state.
     """
     key, *values = rows.columns
     output = StructType([rows.schema[key], *StructType.fromDDL(emits)])
@@ -55,6 +61,7 @@ def summarise_by_key(
         .select(key, F.struct(now.alias("arrival"), F.struct(*values).alias("row")).alias("entry"))
         .groupBy(key)
         .agg(F.collect_list("entry").alias("entries"))
+        .where(F.size("entries") >= min_rows)
     )
     return gathered.select(
         key,

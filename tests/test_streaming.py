@@ -10,7 +10,7 @@ from moodwire.plans.rankings.lists import publish_lists
 from moodwire.sources.commits import KeyedTable
 from moodwire.sources.files import stream_files
 from moodwire.sources.tables import read_mentions
-from moodwire.streaming.events import BreakingEvents, EventBursts, LiveEventTone
+from moodwire.streaming.events import BreakingEvents, EventBursts, LiveEventTone, _update_alert
 from moodwire.streaming.follow import follow_feeds
 from moodwire.streaming.replay import replay
 from moodwire.streaming.themes import LiveThemeTone
@@ -202,3 +202,16 @@ def test_only_changed_alerts_are_written_without_a_python_state_call_each(spark,
         assert catch_up(job, feeds) == {"stateStoreSave"}
     assert job.result().count() == 300
     assert rows_of(job.alerts.written_as({"batch-1"})) == [(7, "late", at(1), "s5", at(5), 14_400)]
+
+
+def test_an_event_waits_in_the_state_until_it_has_five_reports(deliver, monkeypatch):
+    def five_or_more(known, new):
+        if len(known) + len(new) < 5 and any(source == "lone" for _, source in new):
+            raise ValueError("an event that cannot raise an alert was put in order")
+        return _update_alert(known, new)
+
+    monkeypatch.setattr("moodwire.streaming.events._update_alert", five_or_more)
+    four = [mention_line(1, stamp(hour), f"s{hour}") for hour in range(2, 6)]
+    assert deliver("breaking-events", [*four, mention_line(2, stamp(1), "lone")]) == []
+    fifth = [mention_line(1, stamp(1), "late")]
+    assert deliver("breaking-events", fifth) == [(1, "late", at(1), "s5", at(5), 14_400)]
