@@ -6,6 +6,7 @@ in RocksDB, off the heap, and every result is independent of arrival order and b
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,6 +27,8 @@ STATE_SETTINGS = {
     # Chained stateful steps can only lose rows to a watermark, and there is none.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
+# Jobs share their session's settings, so one must not take them back while another is starting.
+_STARTING = Lock()
 
 
 class LiveJob(ABC):
@@ -48,7 +51,7 @@ class LiveJob(ABC):
     def start(self, open_feed: OpenFeed, every: str | None = None) -> list[StreamingQuery]:
         """Resume from the saved progress: poll ``every`` interval, or stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with default_settings(self.spark, STATE_SETTINGS):
+        with _STARTING, default_settings(self.spark, STATE_SETTINGS):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
                 for name, writer in self.writers(open_feed).items()
